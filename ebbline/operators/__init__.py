@@ -1,8 +1 @@
 """Transformations from DataFrames to DataFrames. They know no input or output paths."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few functions that run inside tasks travel with them, so executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

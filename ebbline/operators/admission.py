@@ -54,11 +54,11 @@ def _settled_fills(contenders: DataFrame, symbol_cap: int, exchange_cap: int) ->
         return play(contenders.withColumn(CHUNK, F.lit(0))).filter(F.col("turn") != _HANDED_OVER)
 
     rows = checkpoint(timeline.rows.select(*_BOOK, "symbol", "arrival", "release", "turn"))
-    chunks = F.broadcast(checkpoint(rows.filter(f"{CHUNK} > 0").select(*_BOOK).distinct()))
+    chunks = F.broadcast(checkpoint(rows.filter(timeline.is_long).select(*_BOOK).distinct()))
     outcome = checkpoint(play(rows))
     assumed = rows.limit(0)
     while True:
-        leftovers = outcome.filter(f"turn = {_HANDED_OVER} AND {CHUNK} > 0").withColumn(CHUNK, F.col(CHUNK) + 1)
+        leftovers = outcome.filter(F.col("turn") == _HANDED_OVER).withColumn(CHUNK, F.col(CHUNK) + 1)
         handed = checkpoint(leftovers.join(chunks, _BOOK, "left_semi"))
         misjudged = checkpoint(handed.exceptAll(assumed).union(assumed.exceptAll(handed)).select(*_BOOK).distinct())
         if misjudged.isEmpty():

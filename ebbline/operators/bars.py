@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.utc import utc_date, utc_midnight
-from ebbline.operators.series import Nearby, Series, count, in_order, newest, previous, product, trailing
+from ebbline.operators.series import Nearby, Series, count, in_order, newest, previous, product, trailing_min
 from ebbline.sources.tables import PRICES
 
 BAR_KEY = ("symbol", "ts")
@@ -35,7 +35,7 @@ def bar_series(
 
 def rolling_low(length: int, low: str = "low") -> Nearby:
     """The lowest low of the last `length` bars; null unless all of them have a low."""
-    return trailing(F.min, low, length)
+    return trailing_min(low, length)
 
 
 def period_prices() -> list[Column]:

@@ -2,20 +2,20 @@
 
 A series is long if it holds more than one shuffle partition's share of the rows. So there are
 fewer long series than partitions, and only a few chunks per partition: whatever is collected or
-broadcast here is bounded by the session's settings and does not grow with the data.
+broadcast about them is bounded by the session's settings and does not grow with the data.
+Where the cuts fall affects only how work is spread, never a result.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
 CHUNK = "_chunk"
+IS_OWN = "_is_own"
 
 # A series with at most this many rows is never cut, however large its share.
 MIN_ROWS_SETTING = "spark.ebbline.series.minRows"
@@ -24,67 +24,106 @@ SHARES_SETTING = "spark.ebbline.series.shares"
 
 _DEFAULT_MIN_ROWS = 50_000
 _CHUNKS_PER_SHARE = 4
-_MARKERS_PER_CHUNK = 16
+# Hashing spreads a handful of chunks unevenly, so even on a small cluster a chunk is at most this part of the rows.
+_MIN_CHUNKS = 256
+_MARKERS_PER_MARGIN_ROW = 32
 
 
 @dataclass(frozen=True)
 class LongSeries:
-    """The keys of the long series, and about how many rows a chunk of them should hold."""
+    """A condition on the keys that picks the long series, the most rows for one task, and the rows per chunk."""
 
-    keys: DataFrame
+    condition: Column
+    fair_share: int
     chunk_rows: int
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Where the long series are cut.
+
+    Attributes:
+        position: SQL for a row's position as a whole number.
+        cuts: One row per cut, sorted, with the series' keys and `bounds`: the start of the overlap,
+            the cut itself and the end of the overlap.
+        is_crowded: Whether rows that share a position would still overload a chunk.
+    """
+
+    keys: list[str]
+    position: str
+    cuts: pa.Table
+    is_crowded: bool
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row its chunk. A row in an overlap is also lent to the chunk across the cut.
+
+        The chunks of a series have consecutive numbers. A row's `_zone`, the number of bounds below
+        it, is found by a binary search that is unrolled so that it stays in generated code.
+        """
+        bounds = [bound for three in self.cuts["bounds"].to_pylist() for bound in three]
+        numbered = self.cuts.append_column("_cut", pa.array(range(len(self.cuts)), pa.int32()))
+        own_cuts = numbered.group_by(self.keys).aggregate([("_cut", "min"), ("_cut", "max")])
+        zoned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(own_cuts)), self.keys, "left")
+        zoned = zoned.withColumn("_zone", F.lit(0))
+        for height in reversed(range(len(bounds).bit_length())):
+            level = ", ".join(f"{bound}L" for bound in bounds[(1 << height) - 1 :: 2 << height])
+            cut = f"(shiftleft(2 * _zone + 1, {height}) - 1) DIV 3"
+            is_below = f"{cut} < _cut_min OR {cut} <= _cut_max AND get(array({level}), _zone) < {self.position}"
+            zoned = zoned.withColumn("_zone", F.expr(f"2 * _zone + if({is_below}, 1, 0)"))
+        return zoned.withColumn("_across", F.expr("explode(if(_zone % 3 = 0, array(0), array(0, 1)))")).selectExpr(
+            *rows.columns, f"_zone DIV 3 + _across AS {CHUNK}", f"_across = _zone % 3 DIV 2 AS {IS_OWN}"
+        )
+
+
 def find_long_series(rows: DataFrame, keys: Sequence[str]) -> LongSeries | None:
     """Count the rows of each key, reading only the key columns. None if no series is long."""
-    spark = rows.sparkSession
-    shares = _shares(spark)
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    sizes = rows.groupBy(*keys).count()
+    shares = _shares(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    # A single key is tested as it is, so that the scan can skip the files of other series.
+    identity = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    sizes = rows.groupBy(identity).count()
     largest = sizes.filter(f"count > {min_rows}").orderBy(F.desc("count")).limit(shares).collect()
     if not largest:
         return None
-    fair_share = max(min_rows, rows.count() // shares)
-    too_long = [size.asDict() for size in largest if size["count"] > fair_share]
-    if not too_long:
-        return None
-    long_keys = spark.createDataFrame(pa.Table.from_pylist(too_long), sizes.schema).drop("count")
-    return LongSeries(F.broadcast(long_keys), max(1, fair_share // _CHUNKS_PER_SHARE))
+    all_rows = rows.count()
+    fair_share = max(min_rows, all_rows // shares)
+    chunk_rows = max(min_rows // _CHUNKS_PER_SHARE, all_rows // max(_MIN_CHUNKS, shares * _CHUNKS_PER_SHARE))
+    too_long = [key for key, size in largest if size > fair_share]
+    return LongSeries(identity.isin(too_long), fair_share, chunk_rows) if too_long else None
 
 
-def chunk_number(rows: DataFrame, keys: Sequence[str], order: str, chunk_rows: int, at_least: int) -> Column:
-    """An expression that numbers the chunks of each series consecutively, all above 0.
+def plan_cuts(rows: DataFrame, keys: Sequence[str], order: str, long: LongSeries, before: int, after: int) -> Cuts:
+    """Cut the long series so that chunks overlap by at least `before` and `after` distinct positions.
 
-    A hash picks marker rows evenly from each series, and a chunk ends at every so many markers.
-    That follows bursts and gaps in the data, is not misled by copies of a row, and gives the same
-    cuts when a task is run again. Every chunk but the last of a series holds `at_least` distinct
-    positions.
+    Marker rows are drawn at random from each series, which follows its bursts and gaps. A chunk
+    ends at every so many markers, and overlaps are measured in markers too, so they are sure to be
+    wide enough. A position that is drawn again and again shows that copies pile up there.
     """
-    markers_per_chunk = max(_MARKERS_PER_CHUNK, at_least)
-    is_instant = isinstance(rows.schema[order].dataType, TimestampType)
-    position = (F.unix_micros(order) if is_instant else F.col(order)).alias("position")
-    place = F.struct(*keys, position)
-    cuts = (
-        rows.filter(F.pmod(F.xxhash64(*keys, order), F.lit(max(1, chunk_rows // markers_per_chunk))) == 0)
-        .select(*keys, position)
-        .distinct()
-        .withColumn("marker", F.row_number().over(Window.partitionBy(*keys).orderBy("position")))
-        .filter(F.col("marker") % markers_per_chunk == 0)
-        .drop("marker")
-    )
-    return 1 + _count_below(cuts, place)
-
-
-def _count_below(cuts: DataFrame, value: Column) -> Column:
-    """How many rows of a small table sort before a struct, by binary search in a constant array."""
-    size, as_json = cuts.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(F.struct("*"))))).first()
-    ordered = F.from_json(F.lit(as_json), ArrayType(cuts.schema))
-    steps = F.array(*(F.lit(1 << power) for power in range(size.bit_length(), -1, -1)))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(ordered, below + step - 1) < value, below + step).otherwise(below),
+    margin = max(1, before + after)
+    chunk_rows = max(margin, long.chunk_rows)
+    markers_per_chunk = min(chunk_rows, _MARKERS_PER_MARGIN_ROW * margin)
+    rate = markers_per_chunk / chunk_rows
+
+    position = f"unix_micros({order})" if isinstance(rows.schema[order].dataType, TimestampType) else order
+    series = Window.partitionBy(*keys).orderBy("_at")
+    overlap = F.array(F.lag("_at", before).over(series), "_at", F.lead("_at", after).over(series))
+    chunks = (
+        rows.filter(long.condition)
+        .sample(rate, seed=0)
+        .groupBy(*keys, F.expr(f"{position} AS _at"))
+        .count()
+        .withColumns({"marker": F.row_number().over(series), "overlap": overlap})
+        .groupBy(*keys, F.expr(f"(marker - 1) DIV {markers_per_chunk} AS {CHUNK}"))
+        .agg(
+            F.expr("sum(count) AS draws"),
+            F.expr("max_by(overlap, marker) AS bounds"),
+            F.expr(f"count(overlap[2]) = {markers_per_chunk} AND max(marker) > {before} AS is_complete"),
+        )
+        .toArrow()
     )
+    cuts = chunks.filter(chunks["is_complete"]).sort_by([(name, "ascending") for name in (*keys, CHUNK)])
+    is_crowded = any(draws / rate > long.fair_share for draws in chunks["draws"].to_pylist())
+    return Cuts(list(keys), position, cuts.select([*keys, "bounds"]), is_crowded)
 
 
 def _shares(spark: SparkSession) -> int:

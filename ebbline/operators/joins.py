@@ -13,14 +13,15 @@ _DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table with one row per key to rows that may crowd on one key.
+    """Join a table of unknown size to rows that may crowd on one key. Null keys match each other.
 
-    Adaptive execution splits a skewed join only if no later step relies on its partitioning.
-    A null-safe condition hashes on derived values, which a later grouping by the keys cannot reuse.
+    Neither side is broadcast, because Spark's size estimates do not see through an `explode`.
+    Adaptive execution splits the crowded key, but only if no later step relies on the join's
+    partitioning; a null-safe condition hashes on derived values, which no later grouping can reuse.
     """
     renamed = table.withColumnsRenamed({key: f"_other_{key}" for key in keys})
     same_key = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys))
-    return rows.join(renamed, same_key, how).drop(*(f"_other_{key}" for key in keys))
+    return rows.join(renamed.hint("merge"), same_key, how).drop(*(f"_other_{key}" for key in keys))
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

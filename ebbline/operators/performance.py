@@ -116,12 +116,12 @@ def by_year(trades: DataFrame, key: str) -> DataFrame:
     return trade_statistics(trades.withColumn("year", utc_year("entry_date")), [key, "year"])
 
 
-def equity_rows(trades: Series) -> DataFrame:
+def equity_rows(trades: Series, *keep: str) -> DataFrame:
     """Equity, peak and drawdown after each trade of a series indexed by `trade_no`; null without a profit."""
     amounts = (
         dollars(f"if(pnl_dollars IS NULL, NULL, {name}_cents)").alias(name) for name in ("equity", "peak", "drawdown")
     )
-    return with_drawdown(trades).rows.select(*trades.keys, "entry_index", "trade_no", "pnl_dollars", *amounts)
+    return with_drawdown(trades).rows.select(*trades.keys, "entry_index", "trade_no", "pnl_dollars", *amounts, *keep)
 
 
 def underwater_spells(trades: Series) -> DataFrame:

@@ -12,7 +12,7 @@ _LOOKBACK = r"\A(?:max|([1-9][0-9]{0,2})(d|mo|y))\z"
 
 
 def with_effective_lookback(requests: DataFrame) -> DataFrame:
-    """Leave `lookback` null only where the dates apply, and mark one that cannot be read as `bad_lookback`.
+    """Leave each request either a `lookback` or two dates, and mark an unreadable lookback as `bad_lookback`.
 
     A lookback wins over dates, and dates count only in pairs.
     """
@@ -21,7 +21,8 @@ def with_effective_lookback(requests: DataFrame) -> DataFrame:
                  WHEN start_date IS NULL OR end_date IS NULL THEN '{DEFAULT_LOOKBACK}' END"""
     )
     is_unreadable = F.coalesce(~F.col("lookback").rlike(_LOOKBACK), F.lit(False))
-    return requests.withColumn("lookback", lookback).withColumn("bad_lookback", is_unreadable)
+    dates = {name: F.expr(f"if(lookback IS NULL, {name}, NULL)") for name in ("start_date", "end_date")}
+    return requests.withColumn("lookback", lookback).withColumns({**dates, "bad_lookback": is_unreadable})
 
 
 def resolve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:

@@ -15,13 +15,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbline.operators.chunks import CHUNK, chunk_number, find_long_series
+from ebbline.operators.chunks import CHUNK, IS_OWN, find_long_series, plan_cuts
 from ebbline.sources.folders import checkpoint
 
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+_Merge = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Nearby:
@@ -42,12 +44,13 @@ def following(value: Column | str, offset: int = 1) -> Nearby:
     return Nearby(F.lead(value, offset).over, after=offset)
 
 
-def trailing(aggregate: Callable[[Column | str], Column], value: Column | str, length: int) -> Nearby:
-    """An aggregate of the last `length` values, the row's own included; null unless all are there."""
+def trailing_min(value: str, length: int) -> Nearby:
+    """The least of the last `length` finite values, the row's own included; null unless all are there."""
+    gap = F.lit(float("-inf"))
 
     def over(window: WindowSpec) -> Column:
-        frame = window.rowsBetween(1 - length, Window.currentRow)
-        return F.when(F.count(value).over(frame) == length, aggregate(value).over(frame))
+        least = F.min(F.coalesce(value, gap)).over(window.rowsBetween(1 - length, Window.currentRow))
+        return F.when(F.lag(value, length - 1).over(window).isNotNull(), F.nullif(least, gap))
 
     return Nearby(over, before=length - 1)
 
@@ -60,19 +63,19 @@ class Fold:
         value: What is aggregated.
         reduce: The aggregate, as a window function.
         combine: Joins the non-null results of an earlier and a later stretch.
-        pick: For an aggregate that depends on row order, `min_by` or `max_by`.
+        is_last: Whether it takes the last value, and so depends on the order of rows.
     """
 
     value: Column
     reduce: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-    pick: Callable[[Column, Column], Column] | None = None
+    combine: _Merge
+    is_last: bool = False
 
     def of_chunk(self, order: str) -> Column:
         """The aggregate of a whole chunk, whose rows may come in any order."""
-        if self.pick is None:
-            return self.reduce(self.value)
-        return self.pick(self.value, F.when(self.value.isNotNull(), F.col(order)))
+        if self.is_last:
+            return F.max_by(self.value, F.when(self.value.isNotNull(), F.col(order)))
+        return self.reduce(self.value)
 
 
 def _expression(value: Column | str) -> Column:
@@ -99,14 +102,9 @@ def highest(value: Column | str) -> Fold:
     return Fold(_expression(value), F.max, F.greatest)
 
 
-def lowest(value: Column | str) -> Fold:
-    """The minimum."""
-    return Fold(_expression(value), F.min, F.least)
-
-
 def latest(value: Column | str) -> Fold:
-    """The last non-null value. To look ahead, use `Series.upcoming`."""
-    return Fold(_expression(value), lambda column: F.last(column, True), lambda _, later: later, F.max_by)
+    """The last non-null value."""
+    return Fold(_expression(value), lambda column: F.last(column, True), lambda _, later: later, is_last=True)
 
 
 @dataclass(frozen=True)
@@ -114,15 +112,18 @@ class Series:
     """Rows in order within each key. Build one with `in_order`.
 
     Attributes:
-        is_cut: Whether some series are cut into chunks. `rows` then has a chunk column, which is 0
-            for the series that are whole. Only series of a bounded length, such as one row per
-            calendar day, may be declared whole without counting.
+        is_long: Picks the series that are cut, if any are. `rows` then has a chunk column.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: str
-    is_cut: bool = False
+    is_long: Column | None = None
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether some series are cut into chunks."""
+        return self.is_long is not None
 
     def with_columns(self, **columns: Column) -> Series:
         """Add columns that depend on their own row only."""
@@ -134,22 +135,24 @@ class Series:
 
     def running(self, **folds: Fold) -> Series:
         """Add aggregates of the rows up to and including each row."""
-        return self._fold(folds, lambda window, order: window.orderBy(order).rowsBetween(*_THROUGH), _BEFORE)
+        return self._fold(folds, F.asc, _THROUGH, _BEFORE)
 
     def before(self, **folds: Fold) -> Series:
         """Add aggregates of the rows strictly before each row."""
-        return self._fold(folds, lambda window, order: window.orderBy(order).rowsBetween(*_BEFORE), _BEFORE)
+        return self._fold(folds, F.asc, _BEFORE, _BEFORE)
 
     def after(self, **folds: Fold) -> Series:
         """Add aggregates of the rows strictly after each row.
 
         The series is walked backwards, because Spark recomputes a forward frame for every row.
         """
-        return self._fold(folds, lambda window, order: window.orderBy(F.desc(order)).rowsBetween(*_BEFORE), _BEFORE)
+        if any(fold.is_last for fold in folds.values()):
+            raise ValueError("use `upcoming` to find the next value")
+        return self._fold(folds, F.desc, _BEFORE, _BEFORE)
 
     def overall(self, **folds: Fold) -> Series:
         """Add aggregates of the whole series to each of its rows."""
-        return self._fold(folds, lambda window, order: window.orderBy(order).rowsBetween(*_ALL), _ALL)
+        return self._fold(folds, F.asc, _ALL, _ALL)
 
     def upcoming(self, **values: Column) -> Series:
         """Add the first non-null value strictly after each row, in one forward pass."""
@@ -158,7 +161,7 @@ class Series:
             return rows.withColumns({name: F.expr(f"lead({name}) IGNORE NULLS").over(window) for name in values})
 
         marked = self.rows.withColumns(values)
-        local = looking_ahead(marked, self._chunks().orderBy(self.order))
+        local = looking_ahead(marked, Window.partitionBy(*self._chunk_key).orderBy(self.order))
         if not self.is_cut:
             return replace(self, rows=local)
         firsts = {name: F.expr(f"min_by({name}, if({name} IS NULL, NULL, {self.order}))") for name in values}
@@ -167,50 +170,68 @@ class Series:
 
     def derive(self, rows: DataFrame, keys: Sequence[str], order: str) -> Series:
         """Order rows that were made from this series and form series no longer than its own."""
-        if self.is_cut:
-            return in_order(checkpoint(rows.drop(CHUNK)), keys, order)
-        return Series(rows, tuple(keys), order)
+        return in_order(checkpoint(rows), keys, order) if self.is_cut else Series(rows, tuple(keys), order)
 
-    def _chunks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([CHUNK] if self.is_cut else []))
+    @property
+    def _chunk_key(self) -> list[str]:
+        return [*self.keys, CHUNK] if self.is_cut else list(self.keys)
 
     def _per_chunk(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        chunks = rows.filter(f"{CHUNK} > 0").groupBy(*self.keys, CHUNK)
+        chunks = rows.filter(self.is_long).groupBy(*self._chunk_key)
         return chunks.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
     def _fold(
         self,
         folds: Mapping[str, Fold],
-        frame: Callable[[WindowSpec, str], WindowSpec],
+        direction: Callable[[str], Column],
+        own_rows: tuple[int, int],
         other_chunks: tuple[int, int],
     ) -> Series:
-        within = frame(self._chunks(), self.order)
+        within = Window.partitionBy(*self._chunk_key).orderBy(direction(self.order)).rowsBetween(*own_rows)
         local = self.rows.withColumns({name: fold.reduce(fold.value).over(within) for name, fold in folds.items()})
         if not self.is_cut:
             return replace(self, rows=local)
 
-        def merge(fold: Fold) -> Callable[[Column, Column], Column]:
+        def merge(fold: Fold) -> _Merge:
             if other_chunks == _ALL:
                 return lambda own, handed: F.coalesce(handed, own)
             return lambda own, handed: F.coalesce(fold.combine(handed, own), own, handed)
 
-        across = frame(Window.partitionBy(*self.keys), CHUNK).rowsBetween(*other_chunks)
+        across = Window.partitionBy(*self.keys).orderBy(direction(CHUNK)).rowsBetween(*other_chunks)
         summaries = self._per_chunk(self.rows, {name: fold.of_chunk(self.order) for name, fold in folds.items()})
         handed = summaries.withColumns({name: fold.reduce(F.col(name)).over(across) for name, fold in folds.items()})
-        return self._receive(local, handed, {name: merge(fold) for name, fold in folds.items()})
+        # Folds are often chained, and without a checkpoint each link would double the plan.
+        return self._receive(local, checkpoint(handed), {name: merge(fold) for name, fold in folds.items()})
 
-    def _receive(
-        self, local: DataFrame, handed: DataFrame, merges: Mapping[str, Callable[[Column, Column], Column]]
-    ) -> Series:
+    def _receive(self, local: DataFrame, handed: DataFrame, merges: Mapping[str, _Merge]) -> Series:
         """Merge what each chunk is handed by the others, one row per chunk, into its own results."""
-        handed = checkpoint(handed.withColumnsRenamed({name: f"_handed_{name}" for name in merges}))
+        handed = handed.withColumnsRenamed({name: f"_handed_{name}" for name in merges})
         rows = (
-            local.join(F.broadcast(handed), [*self.keys, CHUNK], "left")
+            local.join(F.broadcast(handed), self._chunk_key, "left")
             .withColumns({name: merge(F.col(name), F.col(f"_handed_{name}")) for name, merge in merges.items()})
             .drop(*(f"_handed_{name}" for name in merges))
         )
         return replace(self, rows=rows)
 
+    def _arranged(self, version: str | None, index: str | None, nearby: Mapping[str, Nearby]) -> Series:
+        """Drop superseded rows, add the nearby columns and drop the lent rows, all in one shuffle and one sort."""
+        chunk = Window.partitionBy(*self._chunk_key)
+        window = chunk.orderBy(self.order)
+        rows = self.rows.repartition(*self._chunk_key)
+        if version:
+            successor = F.lead(self.order).over(chunk.orderBy(self.order, version))
+            rows = rows.withColumn("_next", successor).filter(f"NOT _next <=> {self.order}").drop("_next")
+        rows = rows.select("*", *(column.over(window).alias(name) for name, column in nearby.items()))
+        if self.is_cut:
+            rows = rows.filter(IS_OWN).drop(IS_OWN)
+        if index:
+            rows = rows.withColumn(index, F.row_number().over(window).cast("long") - 1)
+        if not (index and self.is_cut):
+            return replace(self, rows=rows)
+        sizes = self._per_chunk(self.rows.filter(IS_OWN), {index: F.count_distinct(self.order)})
+        earlier = F.sum(index).over(Window.partitionBy(*self.keys).orderBy(CHUNK).rowsBetween(*_BEFORE))
+        return self._receive(rows, sizes.withColumn(index, earlier), {index: lambda own, n: own + F.zeroifnull(n)})
+
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
     """One row per key: the one with the greatest `version`. Copies are folded before the shuffle."""
@@ -242,57 +263,13 @@ def in_order(
         sized_by: Rows that are cheaper to count than `rows`, and at least as many for each key.
     """
     keys, nearby = tuple(keys), nearby or {}
-    too_long = find_long_series(rows if sized_by is None else sized_by, keys)
-    if too_long is None:
-        whole = _windowed(rows, keys, order, version, nearby)
-        if index:
-            whole = whole.withColumn(index, F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - F.expr("1L"))
-        return Series(whole, keys, order)
-
+    long = find_long_series(rows if sized_by is None else sized_by, keys)
+    if long is None:
+        return Series(rows, keys, order)._arranged(version, index, nearby)
     before = max((column.before for column in nearby.values()), default=0)
     after = max((column.after for column in nearby.values()), default=0)
-    long_rows = rows.join(too_long.keys, list(keys), "left_semi")
-    chunk = chunk_number(long_rows, keys, order, too_long.chunk_rows, at_least=max(before, after))
-    pieces = checkpoint((newest(long_rows, [*keys, order], version) if version else long_rows).withColumn(CHUNK, chunk))
-    short_rows = rows.join(too_long.keys, list(keys), "left_anti").withColumn(CHUNK, F.lit(0))
-
-    padded = short_rows.unionByName(pieces).withColumn("_is_own", F.lit(True))
-    for margin, direction, nearest_first in ((before, 1, F.desc(order)), (after, -1, F.asc(order))):
-        if margin:
-            padded = padded.unionByName(_lent_rows(pieces, keys, margin, direction, nearest_first))
-    chunked = _windowed(padded, (*keys, CHUNK), order, version, nearby).filter("_is_own").drop("_is_own")
-    if index:
-        chunked = _indexed(chunked, pieces, keys, order, index)
-    return Series(chunked, keys, order, is_cut=True)
-
-
-def _windowed(
-    rows: DataFrame, partition: Sequence[str], order: str, version: str | None, nearby: Mapping[str, Nearby]
-) -> DataFrame:
-    """Drop superseded rows and add the nearby columns, all within one shuffle and one sort."""
-    chunk = Window.partitionBy(*partition)
-    rows = rows.repartition(*partition)
-    if version:
-        successor = F.lead(order).over(chunk.orderBy(order, version))
-        rows = rows.withColumn("_successor", successor).filter(f"NOT _successor <=> {order}").drop("_successor")
-    window = chunk.orderBy(order)
-    return rows.select("*", *(column.over(window).alias(name) for name, column in nearby.items()))
-
-
-def _lent_rows(pieces: DataFrame, keys: Sequence[str], margin: int, direction: int, nearest_first: Column) -> DataFrame:
-    """Copies of the `margin` rows at one edge of each chunk, labelled for the chunk beyond that edge."""
-    from_edge = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(nearest_first))
-    edges = pieces.withColumn("_from_edge", from_edge).filter(f"_from_edge <= {margin}").drop("_from_edge")
-    return checkpoint(edges.withColumns({CHUNK: F.col(CHUNK) + direction, "_is_own": F.lit(False)}))
-
-
-def _indexed(rows: DataFrame, pieces: DataFrame, keys: Sequence[str], order: str, index: str) -> DataFrame:
-    """Number rows inside their chunk and add the number of rows in the chunks before."""
-    earlier_rows = F.sum("count").over(Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(*_BEFORE))
-    offsets = checkpoint(pieces.groupBy(*keys, CHUNK).count().select(*keys, CHUNK, earlier_rows.alias("_offset")))
-    return (
-        rows.withColumn(index, F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(order)))
-        .join(F.broadcast(offsets), [*keys, CHUNK], "left")
-        .withColumn(index, F.expr(f"coalesce(_offset, 0L) + {index} - 1"))
-        .drop("_offset")
-    )
+    cuts = plan_cuts(rows, keys, order, long, before, after)
+    if version and cuts.is_crowded:
+        folded = checkpoint(newest(rows.filter(long.condition), [*keys, order], version))
+        rows = rows.filter(~long.condition).unionByName(folded)
+    return Series(cuts.deal(rows), keys, order, long.condition)._arranged(version, index, nearby)

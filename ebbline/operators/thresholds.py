@@ -31,13 +31,16 @@ def grid_point(rule: Rule) -> Point:
 def grid_scores(bars: DataFrame, instruments: DataFrame, rule: Rule) -> DataFrame:
     """`trades` and `total_cents` per asset class and point (`entry_step`, `exit_step`) that has trades."""
     series = tradable_series(bars, rule)
-    sales = {f"sale_{step}": sale_after(F.col("ibs") > step / GRID_STEPS) for step in range(2, GRID_STEPS)}
+    exit_steps = range(2, GRID_STEPS)
+    sales = {}
+    for step in exit_steps:
+        sales |= sale_after(F.col("ibs") > step / GRID_STEPS, f"_{step}")
     weak_from = " ".join(f"WHEN ibs < {step / GRID_STEPS}D THEN {step}" for step in range(1, GRID_STEPS - 1))
-    by_exit_step = ", ".join(f"{step}, {sale}" for step, sale in enumerate(sales, start=2))
+    by_exit_step = ", ".join(f"{step}, sale_{step}" for step in exit_steps)
     lows = series.upcoming(**sales).rows.filter("low <= min_last_days")
     entries = (
         lows.selectExpr("*", f"CASE {weak_from} END AS weak_from")
-        .selectExpr("symbol", *PURCHASE, "weak_from", f"stack({len(sales)}, {by_exit_step}) AS (exit_step, sale)")
+        .selectExpr("symbol", *PURCHASE, "weak_from", f"stack({len(exit_steps)}, {by_exit_step}) AS (exit_step, sale)")
         .filter("weak_from < exit_step AND sale IS NOT NULL")
         .select("*", "sale.*")
         .drop("sale")
@@ -61,7 +64,7 @@ def _with_capped_from(entries: DataFrame, cap: int) -> DataFrame:
     The k-th smallest of a prefix is the least, over its rows, of the greater of the row's own
     value and the (k-1)-th smallest before it. That makes one running minimum per slot.
     """
-    cycle = Window.partitionBy("symbol", "exit_step", "exit_index").orderBy("entry_index")
+    cycle = Window.partitionBy("symbol", "exit_step", "exit_date").orderBy("entry_date")
     earlier = cycle.rowsBetween(Window.unboundedPreceding, -1)
     entries = entries.withColumn("capped_from", F.lit(0))
     for _ in range(cap):

@@ -6,7 +6,7 @@ are answered by windows.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,16 +34,20 @@ class Backtest:
 
     def in_entry_order(self) -> Series:
         """The profit of each trade as one series per key, for running totals."""
-        return self.bars.derive(self.trades.select(*self.keys, "entry_index", "pnl_dollars"), self.keys, "entry_index")
+        return self.bars.derive(self.trades.select(*self.keys, "entry_date", "pnl_dollars"), self.keys, "entry_date")
 
 
-def sale_after(is_exit: Column) -> Column:
-    """The sale that an exit signal causes at the next bar.
+def sale_after(is_exit: Column, suffix: str = "") -> dict[str, Column]:
+    """The `sale` that an exit signal causes at the next bar, and that bar's `exit_index`.
 
-    It is a struct so that a sale at a missing open stays a sale, and is not skipped as a null.
+    The sale is a struct so that one at a missing open is not skipped as a null. The index stands
+    apart so that Spark does not number the bars for a job that never looks at it.
     """
-    sale = "struct(next_ts AS exit_date, next_open AS exit_price, bar_index + 1 AS exit_index)"
-    return F.when(is_exit, F.expr(f"if(next_ts IS NULL, NULL, {sale})"))
+    is_filled = is_exit & F.col("next_ts").isNotNull()
+    return {
+        f"sale{suffix}": F.when(is_filled, F.expr("struct(next_ts AS exit_date, next_open AS exit_price)")),
+        f"exit_index{suffix}": F.when(is_filled, F.expr("bar_index + 1")),
+    }
 
 
 def within_cap(entries: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
@@ -51,7 +55,7 @@ def within_cap(entries: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
 
     Spark applies a constant limit before any shuffle, so a long wait does not crowd one task.
     """
-    slot = F.row_number().over(Window.partitionBy(*keys, "exit_index").orderBy("entry_index"))
+    slot = F.row_number().over(Window.partitionBy(*keys, "exit_date").orderBy("entry_date"))
     return entries.withColumn("slot", slot).filter(f"slot <= {cap}")
 
 
@@ -61,8 +65,12 @@ def positions(signals: Series, rule: Rule, *keep: str) -> DataFrame:
     Args:
         keep: Columns of the entry signal's bar to carry along.
     """
-    entries = signals.upcoming(sale=sale_after(F.col("signal_exit"))).rows.filter("signal_entry AND next_ts IS NOT NULL")
-    return within_cap(entries.selectExpr(*signals.keys, *PURCHASE, "sale.*", *keep), signals.keys, rule.max_open_positions)
+    entries = (
+        signals.upcoming(**sale_after(F.col("signal_exit")))
+        .rows.filter("signal_entry AND next_ts IS NOT NULL")
+        .selectExpr(*signals.keys, *PURCHASE, "sale.*", "exit_index", *keep)
+    )
+    return within_cap(entries, signals.keys, rule.max_open_positions)
 
 
 def settle(held: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ def settle(held: DataFrame) -> DataFrame:
         "*",
         "exit_price - entry_price AS pnl_points",
         "(exit_price - entry_price) * point_value AS pnl_dollars",
-        "CASE WHEN exit_price > entry_price THEN 'win' WHEN exit_index IS NOT NULL THEN 'loss' END AS result",
+        "CASE WHEN exit_price > entry_price THEN 'win' WHEN exit_date IS NOT NULL THEN 'loss' END AS result",
     )
     amounts = (name for name, kind in TRADE_COLUMNS.items() if kind == "double")
     return unrounded.withColumns({name: round_to_cent(name) for name in amounts})
@@ -79,7 +87,7 @@ def settle(held: DataFrame) -> DataFrame:
 
 def closed_trades(held: DataFrame, instruments: DataFrame, *attributes: str) -> DataFrame:
     """The positions that were closed, settled at their point values and with further instrument attributes."""
-    return settle(with_instrument(held.filter("exit_index IS NOT NULL"), instruments, "point_value", *attributes))
+    return settle(with_instrument(held.filter("exit_date IS NOT NULL"), instruments, "point_value", *attributes))
 
 
 def backtest(
@@ -106,7 +114,9 @@ def entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple[
     exits = sorted({rule.exit_threshold for rule in rules.values()})
     floors = {f"floor_{length}": rolling_low(length) for length in lengths}
     series = bar_series(bars, index="bar_index", **next_bar(), **floors).with_columns(ibs=trading_ibs())
-    sales = {f"sale_{number}": sale_after(F.col("ibs") > threshold) for number, threshold in enumerate(exits)}
+    sales = {}
+    for number, threshold in enumerate(exits):
+        sales |= sale_after(F.col("ibs") > threshold, f"_{number}")
     settings = [
         {
             "set_id": set_id,
@@ -118,15 +128,18 @@ def entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple[
         for set_id, rule in rules.items()
     ]
     fields = "set_id bigint, entry_threshold double, exit_number int, min_last_days int, max_open_positions int"
-    floor = " ".join(f"WHEN {length} THEN floor_{length}" for length in lengths)
-    sale = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(sales))
+    weakest = max(rule.entry_threshold for rule in rules.values())
+
+    def own(column: str, setting: str, values: Iterable[int]) -> Column:
+        return F.expr(f"CASE {setting} {' '.join(f'WHEN {value} THEN {column}_{value}' for value in values)} END")
+
     entries = (
         series.upcoming(**sales)
-        .rows.filter(f"low <= floor_{lengths[0]} AND next_ts IS NOT NULL")
+        .rows.filter(F.expr(f"low <= floor_{lengths[0]} AND next_ts IS NOT NULL") & (F.col("ibs") < weakest))
         .select("*", F.inline(F.from_json(F.lit(json.dumps(settings)), f"array<struct<{fields}>>")))
-        .filter(f"ibs < entry_threshold AND low <= CASE min_last_days {floor} END")
-        .withColumn("sale", F.expr(f"CASE exit_number {sale} END"))
-        .selectExpr("symbol", "set_id", *PURCHASE, "sale.*", "min_last_days", "max_open_positions")
+        .filter(F.expr("ibs < entry_threshold") & (F.col("low") <= own("floor", "min_last_days", lengths)))
+        .withColumns({name: own(name, "exit_number", range(len(exits))) for name in ("sale", "exit_index")})
+        .selectExpr("symbol", "set_id", *PURCHASE, "sale.*", "exit_index", "min_last_days", "max_open_positions")
     )
     return series, entries
 

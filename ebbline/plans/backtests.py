@@ -13,7 +13,7 @@ from ebbline.operators.joins import first_at_or_after
 from ebbline.operators.performance import summarize
 from ebbline.operators.ranges import rows_in_ranges
 from ebbline.operators.requests import resolve_requests
-from ebbline.operators.series import following, highest, latest
+from ebbline.operators.series import count, following, latest
 from ebbline.operators.signals import next_bar, signal_series, tradable_series, with_cycles
 from ebbline.operators.trades import backtest, closed_trades, entries_by_rule, positions, totals, within_own_cap
 from ebbline.settings import DEFAULT_RULE, Rule
@@ -88,14 +88,14 @@ def exit_cycles(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT
 def open_positions(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """List the positions still open at the end of the data, valued at the last known close."""
     signals = tradable_series(read_bars(spark, data_dir), rule)
-    ends = signals.overall(last_index=highest("bar_index"), last_close=latest("close"))
-    still_open = positions(ends, rule, "last_index", "last_close").filter("exit_index IS NULL")
+    ends = signals.overall(bars=count(), last_close=latest("close"))
+    still_open = positions(ends, rule, "bars", "last_close").filter("exit_date IS NULL")
     return with_instrument(still_open, read_instruments(spark, data_dir), "point_value").select(
         "symbol",
         "entry_index",
         "entry_date",
         round_to_cent("entry_price").alias("entry_price"),
-        F.expr("last_index - entry_index AS bars_held"),
+        F.expr("bars - 1 - entry_index AS bars_held"),
         "last_close",
         round_to_cent("(last_close - entry_price) * point_value").alias("unrealized_dollars"),
     )

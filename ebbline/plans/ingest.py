@@ -1,25 +1,19 @@
-"""Getting price history in from CSV downloads, and out again for those who request it."""
+"""Checking CSV downloads and loading them as bars."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators.bars import BAR_KEY, latest_bars
-from ebbline.operators.ranges import rows_in_ranges
-from ebbline.operators.requests import resolve_requests
+from ebbline.operators.bars import BAR_KEY
 from ebbline.sources.bar_csv import check_files, files_in_force, parse_lines
-from ebbline.sources.exports import history_csv
-from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
-from ebbline.sources.saved import SavedTable, together
+from ebbline.sources.folders import PathLike, checkpoint, output_folder
+from ebbline.sources.saved import SavedTable
 from ebbline.sources.stores import DownloadStore
-from ebbline.sources.tables import PRICES, read_bars, read_table
+from ebbline.sources.tables import PRICES, read_table
 
 log = logging.getLogger(__name__)
 
-# A folder per request would mean millions of tiny files, so this many neighbouring ids share one.
-_REQUESTS_PER_SHELF = 128
-
 
 def import_bar_files(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
     """Load raw CSV downloads into a typed bar table, and return that table.
@@ -58,46 +52,3 @@ def validate_bar_files(spark: SparkSession, data_dir: PathLike, out_dir: PathLik
         )
     )
     return report.read()
-
-
-def extract_requested_history(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
-    """Serve each request for a symbol's history as CSV bars, and return one status row per request.
-
-    `read_extract` fetches the bars of a request. Nothing is written for one without data.
-    """
-    versions = read_bars(spark, data_dir, "volume")
-    requests, bars = together(
-        spark,
-        lambda: checkpoint(resolve_requests(read_table(spark, data_dir, "run_configs"), versions)),
-        lambda: checkpoint(latest_bars(versions)),
-    )
-    taken = rows_in_ranges(bars, "ts", requests, ["symbol"])
-    shelved = taken.withColumn("shelf", F.expr(f"config_id - pmod(config_id, {_REQUESTS_PER_SHELF})"))
-    sizes = taken.groupBy("config_id").agg(
-        F.count("*").alias("bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    statuses = requests.join(sizes, "config_id", "left").selectExpr(
-        "config_id",
-        "symbol",
-        "CASE WHEN bad_lookback THEN 'bad_lookback' WHEN bars IS NULL THEN 'no_data' ELSE 'saved' END AS status",
-        "coalesce(bars, 0) AS bars",
-        "first_ts",
-        "last_ts",
-    )
-    out = output_folder(spark, out_dir)
-    report = SavedTable(out / "history_status")
-
-    def save_report() -> None:
-        report.replace(statuses)
-        if unserved := report.read().filter("status != 'saved'").count():
-            log.warning("%d requests have no data, and nothing is written for them; see %s", unserved, report.folder)
-
-    together(spark, save_report, lambda: history_csv(out).replace(shelved.orderBy("shelf", "config_id", "ts")))
-    return report.read()
-
-
-def read_extract(spark: SparkSession, out_dir: PathLike, config_id: int) -> DataFrame:
-    """The bars that `extract_requested_history` saved for one request, in time order."""
-    shelf = config_id - config_id % _REQUESTS_PER_SHELF
-    saved = history_csv(Folder(spark, out_dir)).read()
-    return saved.filter((F.col("shelf") == shelf) & (F.col("config_id") == config_id)).drop("shelf").orderBy("ts")

@@ -15,7 +15,7 @@ from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.folders import PathLike, checkpoint, output_folder
 from ebbline.sources.saved import KeyedTable, together
 from ebbline.sources.stores import BarStore
-from ebbline.sources.tables import PRICES, read_bar_updates, read_bars, read_instruments
+from ebbline.sources.tables import BAR_EXTRAS, PRICES, read_bar_updates, read_bars, read_instruments
 
 _INDICATORS = ("ibs", "min_last_days", "signal_entry", "signal_exit")
 _TRADE_TERMS = ("entry_price", "exit_date", "exit_price", "pnl_points", "pnl_dollars", "result")
@@ -42,7 +42,7 @@ def merge_bar_updates(spark: SparkSession, data_dir: PathLike, out_dir: PathLike
     The row that was fetched last wins whole; on a tie the update does.
     """
     store = BarStore(output_folder(spark, out_dir))
-    store.start_from(read_bars(spark, data_dir, "volume", "dividends", "stock_splits"))
+    store.start_from(read_bars(spark, data_dir, *BAR_EXTRAS))
     store.merge(read_bar_updates(spark, data_dir))
     return store.bars().select(*BAR_KEY, *PRICES, "volume", "fetched_at", "origin")
 

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.operators.pages import front_pages, trade_pages
 from ebbline.operators.performance import (
     SUMMARY_FIGURES,
     YEARLY_FIGURES,
@@ -14,6 +15,7 @@ from ebbline.operators.performance import (
     trade_series,
 )
 from ebbline.operators.reports import headline_text, trade_text, yearly_text
+from ebbline.operators.series import count
 from ebbline.sources.folders import Folder, PathLike, output_folder
 from ebbline.sources.saved import SavedTable, together
 from ebbline.sources.tables import read_trade_records
@@ -73,3 +75,24 @@ def yearly_report(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 def headline_report(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Format the headline, breakdown and risk figures of each run's dashboard."""
     return headline_text(summarize(trade_series(read_trade_records(spark, data_dir))), "run_id")
+
+
+def dashboard_pages(
+    spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, trades_per_page: int = 500
+) -> DataFrame:
+    """Render each run's report as HTML pages, and save them as `dashboard_pages`.
+
+    Page 0 shows the figures, the equity curve and the yearly table; the pages after it list the trades.
+    """
+    records = read_trade_records(spark, data_dir)
+    shown = [name for name in records.columns if name not in ("run_id", "entry_index", "pnl_dollars")]
+    series = trade_series(records, "run_id", *shown, index="trade_no")
+    fronts = front_pages(
+        headline_text(summarize(series), "run_id"),
+        yearly_text(by_year(series.rows, "run_id"), "run_id"),
+        equity_rows(series.overall(trades=count()), "trades"),
+        "run_id",
+    )
+    table = SavedTable(output_folder(spark, out_dir) / "dashboard_pages")
+    table.replace(fronts.union(trade_pages(trade_text(series.rows, "run_id", "trade_no"), "run_id", trades_per_page)))
+    return table.read()

@@ -5,10 +5,11 @@ files, cannot read them together. Columns are instead located per file and cells
 position. No input can raise an error: whatever is wrong with a line or a file becomes a reason.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.sources.tables import PRICES, clean_prices
+from ebbline.sources.folders import Folder, PathLike
+from ebbline.sources.tables import PRICES, InputError, clean_prices
 
 # The columns that a download must have, in the order in which missing ones are reported.
 REQUIRED_COLUMNS = ("High", "Low", "Close", "Open")
@@ -21,6 +22,20 @@ _TIME = r"\A\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d([+-]\d\d:\d\d)?)?\z"
 _FULL_TIME = "yyyy-MM-dd 00:00:00+00:00"
 
 
+def read_csv_downloads(spark: SparkSession, csv_dir: PathLike) -> DataFrame:
+    """The files `<symbol>.csv` of a folder in the shape of bar_files, fetched when they were last modified."""
+    folder = Folder(spark, csv_dir)
+    if not folder.exists():
+        raise InputError(f"the folder of downloads {folder} is missing")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.regexp_extract("path", r"([^/]*)\.csv$", 1).alias("symbol"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").cast("string").alias("content"),
+    )
+
+
 def _blocks(files: DataFrame) -> DataFrame:
     """The lines of each file in blocks, spread over the cluster so that a huge file is not one task's work."""
     blocks = (

@@ -2,10 +2,9 @@
 
 from ebbline.sources.folders import Folder
 from ebbline.sources.saved import CsvTable
-from ebbline.sources.tables import PRICES, TRADE_COLUMNS
+from ebbline.sources.tables import PRICES, PROVIDER_HEADINGS, TRADE_COLUMNS
 
 _BAR = {"symbol": "string", "ts": "timestamp"}
-_PRICE_HEADINGS = {price: price.title() for price in PRICES}
 
 
 def _doubles(*names: str) -> dict[str, str]:
@@ -26,7 +25,7 @@ def strength_csv(out: Folder) -> CsvTable:
 def signals_csv(out: Folder) -> CsvTable:
     """Entry and exit signals with their bars."""
     columns = {**_BAR, **_doubles(*PRICES, "ibs"), "tag": "string"}
-    return CsvTable(out / "signals", columns, {"ts": "timestamp", **_PRICE_HEADINGS})
+    return CsvTable(out / "signals", columns, {"ts": "timestamp", **PROVIDER_HEADINGS})
 
 
 def trade_record_csv(out: Folder, name: str = "trade_record") -> CsvTable:
@@ -36,5 +35,5 @@ def trade_record_csv(out: Folder, name: str = "trade_record") -> CsvTable:
 
 def history_csv(out: Folder) -> CsvTable:
     """The bars served to history requests, in one subfolder per `shelf` of neighbouring requests."""
-    columns = {"config_id": "bigint", **_BAR, **_doubles(*PRICES), "volume": "bigint", "shelf": "bigint"}
-    return CsvTable(out / "history", columns, {"ts": "Date", **_PRICE_HEADINGS, "volume": "Volume"}, ["shelf"])
+    columns = {"config_id": "bigint", **_BAR, **_doubles(*PROVIDER_HEADINGS), "volume": "bigint", "shelf": "bigint"}
+    return CsvTable(out / "history", columns, {"ts": "Date", **PROVIDER_HEADINGS}, ["shelf"])

@@ -11,8 +11,20 @@ from ebbline.settings import Rule
 from ebbline.sources.folders import Folder, PathLike
 
 PRICES = ("open", "high", "low", "close")
+BAR_EXTRAS = ("volume", "dividends", "stock_splits")
 TRADE_AMOUNTS = ("entry_price", "exit_price", "pnl_points", "pnl_dollars")
 
+# What market-data providers call the columns of a bar.
+PROVIDER_HEADINGS = {
+    "open": "Open",
+    "high": "High",
+    "low": "Low",
+    "close": "Close",
+    "volume": "Volume",
+    "dividends": "Dividends",
+    "stock_splits": "Stock Splits",
+}
+
 TRADE_COLUMNS = {
     "entry_date": "timestamp",
     "entry_price": "double",

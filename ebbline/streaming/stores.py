@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.operators.bars import BAR_KEY
 from ebbline.sources.folders import Folder, PathLike, output_folder
 from ebbline.sources.stores import BarStore, DownloadStore
-from ebbline.sources.tables import PRICES, clean_prices, read_bars, read_table
+from ebbline.sources.tables import BAR_EXTRAS, PRICES, clean_prices, read_bars, read_table
 from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay
 
 
@@ -59,7 +59,7 @@ def stream_bar_store(
     """
     updates = read_table(spark, data_dir, "bar_updates")
     job = LiveBarStore(output_folder(spark, out_dir))
-    job.store.start_from(read_bars(spark, data_dir, "volume", "dividends", "stock_splits"))
+    job.store.start_from(read_bars(spark, data_dir, *BAR_EXTRAS))
     for feed in replay(updates, "fetched_at", job.out, deliveries):
         job.catch_up(feed)
     named = job.store.table.read().join(updates.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")

@@ -92,7 +92,7 @@ class LiveSeries(LiveJob):
                 last_index=highest("bar_index"),
             )
             .with_columns(bar_index=F.expr("bar_index + forgotten"), last_index=F.expr("last_index + forgotten"))
-            .upcoming(sale=sale_after(F.col("signal_exit")))
+            .upcoming(**sale_after(F.col("signal_exit")))
             .rows
         )
 
@@ -126,10 +126,10 @@ class LivePositions(LiveSeries):
 
     def act(self, bars: DataFrame, version: int) -> None:
         filled = bars.filter("signal_entry AND next_ts IS NOT NULL AND bar_index >= last_known")
-        entries = filled.selectExpr("symbol", *PURCHASE, "sale", "true AS is_new")
+        entries = filled.selectExpr("symbol", *PURCHASE, "sale", "exit_index", "true AS is_new")
         if version > 1:
-            first_sale = F.coalesce(sale_after(F.col("signal_exit")), "sale").alias("sale")
-            sales = bars.filter("bar_index = last_known").select("symbol", first_sale, F.lit(False).alias("is_new"))
+            first_sale = (F.coalesce(own, name).alias(name) for name, own in sale_after(F.col("signal_exit")).items())
+            sales = bars.filter("bar_index = last_known").select("symbol", *first_sale, F.lit(False).alias("is_new"))
             entries = entries.unionByName(self.still_open.read(through=version - 1).join(sales, "symbol"))
         held = within_cap(entries.select("*", "sale.*").drop("sale"), ["symbol"], self.rule.max_open_positions)
         unsold = held.filter("exit_index IS NULL").select("symbol", "entry_date", "entry_price", "entry_index")

@@ -32,17 +32,17 @@ def values_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns))), key=_sort_key)
 
 
-def _run_sql(data_dir: Path, name: str) -> pa.Table:
+def _run_sql(data_dir: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return pa.table(connection.sql(statement(name)))
+        return pa.table(connection.sql(sql))
 
 
-def stated_rows(data_dir: Path, name: str) -> list[dict]:
+def stated_rows(data_dir: Path, name: str, columns: str = "*", where: str = "true") -> list[dict]:
     """The rows that a plain SQL statement gives on the tables in a folder."""
-    return _rows(_run_sql(data_dir, name))
+    return _rows(_run_sql(data_dir, f"SELECT {columns} FROM ({statement(name)}) WHERE {where}"))
 
 
 def _sort_key(values) -> list:
@@ -71,6 +71,6 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def assert_matches_sql(result: DataFrame, data_dir: Path, name: str) -> None:
     """A result has the columns, types and rows of the plain SQL statement `name`."""
-    actual, expected = result.toArrow(), _run_sql(data_dir, name)
+    actual, expected = result.toArrow(), _run_sql(data_dir, statement(name))
     assert _kinds(actual) == _kinds(expected), f"{_kinds(actual)} instead of {_kinds(expected)}"
     assert_same_rows(_rows(actual), _rows(expected))
