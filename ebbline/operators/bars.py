@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.utc import utc_date, utc_midnight
+from ebbline.operators.joins import look_up
 from ebbline.operators.series import Nearby, Series, count, in_order, newest, previous, product, trailing_min
+from ebbline.sources.folders import checkpoint
 from ebbline.sources.tables import PRICES
 
 BAR_KEY = ("symbol", "ts")
 
-# The calendar unit behind each bar size that is coarser than a day.
-_PERIODS = {"1wk": "week", "1mo": "month"}
-
 
 def latest_bars(versions: DataFrame) -> DataFrame:
     """The last-fetched version of each bar, for work that needs no order."""
@@ -33,6 +32,11 @@ def bar_series(
     return in_order(bars, keys, "ts", version=version, index=index, nearby=nearby, sized_by=sized_by)
 
 
+def bars_by_symbol(versions: DataFrame) -> DataFrame:
+    """`latest_bars`, laid out so that grouping them by symbol and period needs no further shuffle of the bars."""
+    return bar_series(versions).rows
+
+
 def rolling_low(length: int, low: str = "low") -> Nearby:
     """The lowest low of the last `length` bars; null unless all of them have a low."""
     return trailing_min(low, length)
@@ -49,19 +53,13 @@ def period_prices() -> list[Column]:
 
 
 def resample(bars: DataFrame) -> DataFrame:
-    """Daily, weekly and monthly bars in UTC, told apart by `bar_size`. `bars` counts the source bars.
-
-    Weeks and months are built from the days, so intraday bars are read and folded only once.
-    """
-    days = bars.groupBy("symbol", utc_date("ts").alias("day")).agg(
-        *period_prices(), F.expr("sum(coalesce(volume, 0)) AS volume"), F.count("*").alias("bars")
-    )
-    starts = ", ".join(f"'{size}', trunc(ts, '{unit}')" for size, unit in _PERIODS.items())
+    """Daily, weekly and monthly bars in UTC, told apart by `bar_size`. `bars` counts the source bars."""
+    starts = "stack(3, '1d', day, '1wk', trunc(day, 'week'), '1mo', trunc(day, 'month')) AS (bar_size, start)"
     return (
-        days.withColumnRenamed("day", "ts")
-        .selectExpr("*", f"explode(map('1d', ts, {starts})) AS (bar_size, start)")
+        bars.withColumn("day", utc_date("ts"))
+        .selectExpr("*", starts)
         .groupBy("symbol", "bar_size", "start")
-        .agg(*period_prices(), F.sum("volume").alias("volume"), F.sum("bars").alias("bars"))
+        .agg(*period_prices(), F.expr("sum(coalesce(volume, 0)) AS volume"), F.count("*").alias("bars"))
         .select("symbol", "bar_size", utc_midnight("start").alias("ts"), *PRICES, "volume", "bars")
     )
 
@@ -90,14 +88,13 @@ def revision_history(versions: DataFrame) -> DataFrame:
     )
 
 
-def precedence() -> Column:
-    """Orders the versions of a bar: the later fetch wins, and at the same time an update does."""
-    return F.expr("unix_micros(fetched_at) * 2 + int(is_update)")
-
-
 def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The bars that remain once new, corrected and withdrawn bars are applied to the stored versions."""
-    versions = stored.selectExpr("*", "false AS withdrawn", "false AS is_update").unionByName(
-        updates.selectExpr(*stored.columns, "withdrawn", "true AS is_update")
-    )
-    return newest(versions, BAR_KEY, precedence()).filter("NOT withdrawn").drop("withdrawn", "is_update", "fetched_at")
+    """The versions that remain once new, corrected and withdrawn bars are applied to the stored ones.
+
+    An update removes the stored versions that are no newer than itself. That is a filter, so a
+    modest number of updates costs no shuffle of the stored bars.
+    """
+    winners = checkpoint(latest_bars(updates))
+    dated = look_up(stored, winners.selectExpr(*BAR_KEY, "fetched_at AS updated_at"), BAR_KEY)
+    unbeaten = dated.filter("updated_at IS NULL OR fetched_at > updated_at").select(*stored.columns)
+    return unbeaten.union(winners.filter("NOT withdrawn").select(*stored.columns))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.money import cents
 from ebbline.operators.joins import attach
+from ebbline.session import fixed_partitions
 from ebbline.sources.folders import checkpoint
 
 TRADES_PER_SHARD = 10_000
@@ -31,7 +32,7 @@ def mean_intervals(
         F.expr("count(*) AS trades"), F.expr("sum(pnl_cents) / count(*) / 100 AS avg_pnl")
     )
     # Shards are small in bytes but heavy in work, so their partitions must not be coalesced.
-    partitions = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = fixed_partitions(trades.sparkSession)
     shards = checkpoint(
         attach(profits, runs.filter(f"trades >= {min_trades}"), ["run_id"], "inner")
         .withColumn("seed", F.expr(f"xxhash64(run_id, pmod(xxhash64(entry_index), ceil(trades / {shard_size}))) >>> 1"))

@@ -12,6 +12,12 @@ BROADCAST_ROWS_SETTING = "spark.ebbline.lookup.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
+    renamed = table.withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    same_key = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys))
+    return rows.join(renamed.hint(strategy), same_key, how).drop(*(f"_other_{key}" for key in keys))
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table of unknown size to rows that may crowd on one key. Null keys match each other.
 
@@ -19,35 +25,27 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution splits the crowded key, but only if no later step relies on the join's
     partitioning; a null-safe condition hashes on derived values, which no later grouping can reuse.
     """
-    renamed = table.withColumnsRenamed({key: f"_other_{key}" for key in keys})
-    same_key = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys))
-    return rows.join(renamed.hint("merge"), same_key, how).drop(*(f"_other_{key}" for key in keys))
+    return _join(rows, table, keys, how, "merge")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """`attach` for a table that is cheap to count: if it proves small, `rows` are not shuffled at all."""
     limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    if table.count() <= limit:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return attach(rows, table, keys, how)
+    return _join(rows, table, keys, how, "broadcast" if table.count() <= limit else "merge")
 
 
-def first_at_or_after(probes: DataFrame, rows: DataFrame, value: str, sized_by: DataFrame | None = None) -> DataFrame:
+def first_at_or_after(probes: DataFrame, rows: DataFrame, value: str) -> DataFrame:
     """Forward as-of join: give each probe the `value` of its symbol's first row at or after its `ts`.
 
     Probes and rows are merged into one series per symbol, so the cost is their sum and not their
     product. `rows` must be unique by symbol and ts, with a non-null `value`.
-
-    Args:
-        sized_by: Rows that are cheaper to count than `rows`, and at least as many for each symbol.
     """
     position = F.expr("unix_micros(ts) * 2")
     probes = probes.withColumn("_position", position)
     merged = rows.select("symbol", (position + 1).alias("_position"), value).unionByName(
         probes.select("symbol", "_position"), allowMissingColumns=True
     )
-    sizes = None if sized_by is None else sized_by.select("symbol").union(probes.select("symbol"))
-    series = in_order(merged, ["symbol"], "_position", version="_position", sized_by=sizes)
+    series = in_order(merged, ["symbol"], "_position", version="_position")
     answers = series.upcoming(_found=F.col(value)).rows.filter(F.col(value).isNull())
     answers = answers.select("symbol", "_position", F.col("_found").alias(value))
     return attach(probes, answers, ["symbol", "_position"]).drop("_position")

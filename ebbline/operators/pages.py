@@ -87,4 +87,5 @@ def front_pages(headlines: DataFrame, years: DataFrame, equity: DataFrame, key:
 def trade_pages(trades: DataFrame, key: str, trades_per_page: int) -> DataFrame:
     """Pages from 1 with all of each run's trades, from display rows that have a `trade_no`."""
     pages = trades.groupBy(key, F.expr(f"trade_no DIV {trades_per_page} + 1 AS page"))
-    return pages.agg(_table(_TRADE_COLUMNS, "trade_no").alias("listed")).select(key, "page", _page(key, F.col("listed")))
+    tables = pages.agg(_table(_TRADE_COLUMNS, "trade_no").alias("listed"))
+    return tables.select(key, "page", _page(key, F.col("listed")))

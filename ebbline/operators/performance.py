@@ -41,10 +41,9 @@ def distinct_trades(records: DataFrame, key: str = "run_id") -> DataFrame:
     return records.dropDuplicates([key, "entry_index"])
 
 
-def trade_series(records: DataFrame, key: str = "run_id", *keep: str, index: str | None = None) -> Series:
-    """The profits of each run in entry order, repeated rows counted once."""
-    profits = records.select(key, "entry_index", "pnl_dollars", *keep)
-    return in_order(profits, [key], "entry_index", version="entry_index", index=index)
+def trade_series(records: DataFrame, key: str = "run_id", index: str | None = None) -> Series:
+    """The trades of each run in entry order, repeated rows counted once."""
+    return in_order(records, [key], "entry_index", version="entry_index", index=index)
 
 
 def with_drawdown(trades: Series) -> Series:
@@ -105,10 +104,9 @@ def trade_statistics(trades: DataFrame, keys: Sequence[str], *also: Column) -> D
     )
 
 
-def summarize(trades: Series) -> DataFrame:
-    """`trade_statistics` of each series together with its `max_drawdown`."""
-    deepest = dollars("min(drawdown_cents)").alias("max_drawdown")
-    return trade_statistics(with_drawdown(trades).rows, trades.keys, deepest)
+def summarize(curve: Series) -> DataFrame:
+    """`trade_statistics` and the `max_drawdown` of each series `with_drawdown`."""
+    return trade_statistics(curve.rows, curve.keys, dollars("min(drawdown_cents)").alias("max_drawdown"))
 
 
 def by_year(trades: DataFrame, key: str) -> DataFrame:
@@ -116,12 +114,12 @@ def by_year(trades: DataFrame, key: str) -> DataFrame:
     return trade_statistics(trades.withColumn("year", utc_year("entry_date")), [key, "year"])
 
 
-def equity_rows(trades: Series, *keep: str) -> DataFrame:
-    """Equity, peak and drawdown after each trade of a series indexed by `trade_no`; null without a profit."""
+def equity_rows(curve: Series, *keep: str) -> DataFrame:
+    """Equity, peak and drawdown after each `trade_no` of a series `with_drawdown`; null without a profit."""
     amounts = (
         dollars(f"if(pnl_dollars IS NULL, NULL, {name}_cents)").alias(name) for name in ("equity", "peak", "drawdown")
     )
-    return with_drawdown(trades).rows.select(*trades.keys, "entry_index", "trade_no", "pnl_dollars", *amounts, *keep)
+    return curve.rows.select(*curve.keys, "entry_index", "trade_no", "pnl_dollars", *amounts, *keep)
 
 
 def underwater_spells(trades: Series) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators.series import in_order, total
+from ebbline.sources.folders import checkpoint
 
 
 def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -20,6 +21,19 @@ def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, weigh
     return middle.groupBy(*keys).agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
 
 
+def profit_distribution(profits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, for profits in `cents`: `size`, `known`, `winners`, and the exact `total_pnl` and `median_pnl`."""
+    frequencies = checkpoint(profits.groupBy(*keys, "cents").count())
+    figures = frequencies.groupBy(*keys).agg(
+        F.expr("sum(count) AS size"),
+        F.expr("sum(if(cents IS NULL, 0, count)) AS known"),
+        F.expr("sum(if(cents > 0, count, 0)) AS winners"),
+        F.expr("sum(coalesce(cents, 0) * count) / 100 AS total_pnl"),
+    )
+    medians = exact_medians(frequencies, keys, "cents", "count").selectExpr(*keys, "median / 100 AS median_pnl")
+    return figures.join(medians, list(keys), "left")
+
+
 def percentile_map(value: str, percentiles: Sequence[int], rank_error: float) -> Column:
     """Aggregate: a map from each percentile to a value whose rank is off by at most `rank_error` of the count.
 

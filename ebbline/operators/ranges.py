@@ -26,6 +26,27 @@ def rows_in_ranges(rows: DataFrame, instant: str, ranges: DataFrame, keys: Seque
     return paired.filter(f"{instant} >= start AND {instant} < end").drop("_period")
 
 
+def locate_ranges(ranges: DataFrame, start: str, end: str, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each range the `first_index` of its symbol's bars from `start`, and the number of `bars` until `end`.
+
+    The bounds are sorted in among the bars, each before a bar of the same instant, and the bars
+    are counted. Also returns the bars with their `bar_index`.
+    """
+    ranges = ranges.selectExpr("*", f"unix_micros({start}) * 2 AS _from", f"unix_micros({end}) * 2 AS _until")
+    merged = versions.selectExpr("*", "unix_micros(ts) * 2 + 1 AS position").unionByName(
+        ranges.selectExpr("symbol", "explode(array(_from, _until)) AS position"), allowMissingColumns=True
+    )
+    version = "fetched_at" if "fetched_at" in versions.columns else "position"
+    counted = in_order(merged, ["symbol"], "position", version=version).running(seen=count("ts IS NOT NULL"))
+    counted = checkpoint(counted.rows)
+    marks = counted.filter("ts IS NULL")
+    for bound, seen in (("_from", "first_index"), ("_until", "_seen")):
+        counts = marks.selectExpr("symbol", f"position AS {bound}", f"seen AS {seen}")
+        ranges = attach(ranges, counts, ["symbol", bound])
+    located = ranges.selectExpr("*", "greatest(_seen - first_index, 0) AS bars").drop("_from", "_until", "_seen")
+    return checkpoint(located), counted.filter("ts IS NOT NULL").selectExpr(*versions.columns, "seen - 1 AS bar_index")
+
+
 def extremes_while_open(trades: DataFrame, keys: Sequence[str], versions: DataFrame) -> DataFrame:
     """Add the number of `bars` from each trade's entry up to its exit, and their `lowest`, `lowest_ts`, `highest`.
 
@@ -37,37 +58,21 @@ def extremes_while_open(trades: DataFrame, keys: Sequence[str], versions: DataFr
         keys: The columns that identify a trade.
         versions: Downloaded versions of bars; the last-fetched counts.
     """
-    ends = ("unix_micros(entry_date) * 2 AS _from", "unix_micros(exit_date) * 2 AS _until")
-    trades = checkpoint(trades.selectExpr("*", *ends))
-    counted = _bars_counted(versions, trades.selectExpr("symbol", "explode(array(_from, _until)) AS position"))
-    marks = counted.filter("ts IS NULL")
-    spans = attach(trades, marks.selectExpr("symbol", "position AS _from", "seen AS _first"), ["symbol", "_from"])
-    spans = attach(spans, marks.selectExpr("symbol", "position AS _until", "seen AS _end"), ["symbol", "_until"])
-    spans = checkpoint(spans.selectExpr("*", "greatest(_end - _first, 0) AS bars").drop("_from", "_until"))
-
+    spans, bars = locate_ranges(checkpoint(trades), "entry_date", "exit_date", versions.drop("open", "close"))
     longest = spans.agg(F.max("bars")).first()[0] or 1
     shifts = list(range(0, longest.bit_length(), _LEVEL_BITS))
-    blocks = _block_summaries(counted.filter("ts IS NOT NULL"), shifts)
     extremes = (
-        attach(_tiling(spans, keys, shifts), blocks, ["symbol", "shift", "block"], "inner")
+        attach(_tiling(spans, keys, shifts), _block_summaries(bars, shifts), ["symbol", "shift", "block"], "inner")
         .groupBy(*keys)
         .agg(F.min("trough").alias("trough"), F.max("high").alias("highest"))
         .selectExpr(*keys, "trough.low AS lowest", "trough.ts AS lowest_ts", "highest")
     )
-    return spans.drop("_first", "_end").join(extremes, list(keys), "left")
-
-
-def _bars_counted(versions: DataFrame, marks: DataFrame) -> DataFrame:
-    """Bars and marks in one series with the bars `seen` so far. A mark comes before a bar of its instant."""
-    bars = versions.selectExpr("symbol", "unix_micros(ts) * 2 + 1 AS position", "ts", "low", "high", "fetched_at")
-    merged = in_order(bars.unionByName(marks, allowMissingColumns=True), ["symbol"], "position", version="fetched_at")
-    counted = merged.running(seen=count("ts IS NOT NULL")).rows
-    return checkpoint(counted.select("symbol", "position", "ts", "low", "high", "seen"))
+    return attach(spans, extremes, keys)
 
 
 def _block_summaries(bars: DataFrame, shifts: Sequence[int]) -> DataFrame:
     single = bars.selectExpr(
-        "symbol", "0 AS shift", "seen - 1 AS block", "if(low IS NULL, NULL, struct(low, ts)) AS trough", "high"
+        "symbol", "0 AS shift", "bar_index AS block", "if(low IS NULL, NULL, struct(low, ts)) AS trough", "high"
     )
     if len(shifts) == 1:
         return single
@@ -83,8 +88,9 @@ def _tiling(spans: DataFrame, keys: Sequence[str], shifts: Sequence[int]) -> Dat
     """On each level, the blocks that lie inside a span but not inside a wider block that does."""
     fan = 1 << _LEVEL_BITS
     return (
-        spans.select(*keys, "symbol", "_first", "_end", F.explode(F.lit(shifts)).alias("shift"))
-        .selectExpr("*", "-shiftright(-_first, shift) AS inner_first", "shiftright(_end, shift) AS inner_end")
+        spans.select(*keys, "symbol", "first_index", "bars", F.explode(F.lit(shifts)).alias("shift"))
+        .selectExpr("*", "-shiftright(-first_index, shift) AS inner_first")
+        .selectExpr("*", "shiftright(first_index + bars, shift) AS inner_end")
         .selectExpr("*", f"least(inner_first + pmod(-inner_first, {fan}), inner_end) AS left_end")
         .selectExpr("*", f"greatest(inner_end - inner_end % {fan}, left_end) AS right_first")
         .selectExpr("*", "stack(2, inner_first, left_end, right_first, inner_end) AS (run_first, run_end)")

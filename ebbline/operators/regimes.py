@@ -30,11 +30,8 @@ def market_stress(bars: DataFrame, smoothing_days: int) -> DataFrame:
         F.abs(F.log(F.col("close") / F.lag("close").over(history.orderBy("market_date")))).alias("move_level"),
     )
     levels = sizes.withColumns({name: F.try_divide(name, F.median(name).over(history)) for name in STRESS_MEASURES})
-    market = (
-        levels.dropna()
-        .groupBy("market_date")
-        .agg(F.count("*").alias("symbols"), *(F.expr(f"avg(least({name}, {_MAX_LEVEL})) {name}") for name in STRESS_MEASURES))
-    )
+    averages = (F.expr(f"avg(least({name}, {_MAX_LEVEL})) AS {name}") for name in STRESS_MEASURES)
+    market = levels.dropna().groupBy("market_date").agg(F.count("*").alias("symbols"), *averages)
     recent = Window.orderBy("market_date").rowsBetween(1 - smoothing_days, Window.currentRow)
     return market.withColumns({name: F.round(F.avg(name).over(recent), 9) for name in STRESS_MEASURES})
 

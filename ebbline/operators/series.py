@@ -129,9 +129,9 @@ class Series:
         """Add columns that depend on their own row only."""
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def transform(self, add: Callable[..., DataFrame], *arguments: object) -> Series:
-        """Apply a function that adds columns and keeps the rows, such as a lookup."""
-        return replace(self, rows=add(self.rows, *arguments))
+    def transform(self, step: Callable[..., DataFrame], *arguments: object) -> Series:
+        """Apply a step that keeps all rows and columns, such as a lookup or a checkpoint."""
+        return replace(self, rows=step(self.rows, *arguments))
 
     def running(self, **folds: Fold) -> Series:
         """Add aggregates of the rows up to and including each row."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.utc import utc_date
-from ebbline.operators.joins import attach
+from ebbline.operators.joins import look_up
 from ebbline.sources.folders import checkpoint
 
 SHAPES_PER_CELL = 32
@@ -51,7 +51,8 @@ def nearest_earlier(
     radius = F.lit([_first_radius(era.shapes, len(gridded), matches) for era in eras])[F.col("era")]
 
     filed = shapes.selectExpr("*", f"explode(sequence(0, {own_era})) AS era").withColumn("bits", bits)
-    filed = filed.selectExpr("era", _own_cell(gridded), *(f"{name} AS match_{name}" for name in ("symbol", "ts", *axes)))
+    as_matches = (f"{name} AS match_{name}" for name in ("symbol", "ts", *axes))
+    filed = filed.selectExpr("era", _own_cell(gridded), *as_matches)
     pending = probes.withColumn("day", day).withColumn("era", F.expr(own_era))
     pending = pending.withColumns({"bits": bits, "radius": radius})
     diameter = math.sqrt(len(axes))
@@ -128,7 +129,7 @@ def _nearest_within_radius(probes: DataFrame, filed: DataFrame, axes: Sequence[s
     squares = " + ".join(f"({axis} - match_{axis}) * ({axis} - match_{axis})" for axis in axes)
     probe = Window.partitionBy("symbol")
     return (
-        attach(filed, _with_cells_in_reach(probes, axes[:-1]), ["era", "cell"], "inner")
+        look_up(filed, checkpoint(_with_cells_in_reach(probes, axes[:-1])), ["era", "cell"], "inner")
         .selectExpr("symbol", "ts", "radius", "match_symbol", "match_ts", f"sqrt({squares}) AS distance")
         .filter("match_ts < ts AND distance <= radius AND match_symbol != symbol")
         .withColumn("place", F.row_number().over(probe.orderBy("distance", "match_symbol", "match_ts")))

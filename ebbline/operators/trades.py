@@ -16,6 +16,8 @@ from ebbline.functions.money import exact_total, round_to_cent
 from ebbline.functions.strength import trading_ibs
 from ebbline.operators.bars import bar_series, rolling_low
 from ebbline.operators.instruments import with_instrument
+from ebbline.operators.joins import look_up
+from ebbline.operators.ranges import rows_in_ranges
 from ebbline.operators.series import Series
 from ebbline.operators.signals import next_bar, tradable_series
 from ebbline.settings import Rule
@@ -104,7 +106,7 @@ def backtest(
     return Backtest(signals, trades.select(*keys, *TRADE_COLUMNS, *attributes), tuple(keys))
 
 
-def entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple[Series, DataFrame]:
+def _entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple[Series, DataFrame]:
     """The bar series, and the entries of many rules with their exits, before any cap applies.
 
     Bars are shuffled and sorted once. Each distinct window length and exit threshold is worked
@@ -144,8 +146,8 @@ def entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple[
     return series, entries
 
 
-def within_own_cap(entries: DataFrame, keys: Sequence[str], rules: Mapping[int | None, Rule]) -> DataFrame:
-    """`within_cap` for the rows of `entries_by_rule`, each under the cap of its own rule."""
+def _within_own_cap(entries: DataFrame, keys: Sequence[str], rules: Mapping[int | None, Rule]) -> DataFrame:
+    """`within_cap` for the rows of `_entries_by_rule`, each under the cap of its own rule."""
     widest = max(rule.max_open_positions for rule in rules.values())
     return within_cap(entries, keys, widest).filter("slot <= max_open_positions")
 
@@ -153,11 +155,29 @@ def within_own_cap(entries: DataFrame, keys: Sequence[str], rules: Mapping[int |
 def sweep(bars: DataFrame, instruments: DataFrame, rules: Mapping[int, Rule]) -> Backtest:
     """Trade every rule on every symbol. The trades are keyed by symbol and `set_id`."""
     keys = ("symbol", "set_id")
-    series, entries = entries_by_rule(bars, rules)
-    trades = closed_trades(within_own_cap(entries, keys, rules), instruments)
+    series, entries = _entries_by_rule(bars, rules)
+    trades = closed_trades(_within_own_cap(entries, keys, rules), instruments)
     return Backtest(series, trades.select(*keys, *TRADE_COLUMNS), keys)
 
 
+def positions_in_ranges(bars: DataFrame, ranges: DataFrame, rules: Mapping[int | None, Rule]) -> DataFrame:
+    """The closed positions of each `config_id` of `locate_ranges`, as if only its bars existed.
+
+    Bars are not copied per range. A range sees the signals of the whole history, less those whose
+    rolling low reaches before its start and those sold after its end. So only entry signals are
+    matched with ranges, and the cap applies after that.
+    """
+    keys = ["symbol", "set_id"]
+    _, entries = _entries_by_rule(bars, rules)
+    wanted = look_up(entries, ranges.select(*keys), keys, "left_semi")
+    in_range = (
+        rows_in_ranges(wanted, "entry_date", ranges, keys)
+        .withColumns({index: F.col(index) - F.col("first_index") for index in ("entry_index", "exit_index")})
+        .filter("entry_index >= min_last_days AND exit_date < end")
+    )
+    return _within_own_cap(in_range, ["config_id"], rules)
+
+
 def totals(trades: DataFrame, *keys: str) -> DataFrame:
     """Trades, wins and losses by `result`, and the exact sums of points and dollars."""
     return trades.groupBy(*keys).agg(

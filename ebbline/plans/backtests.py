@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.money import round_to_cent
 from ebbline.operators.admission import decide_entries
-from ebbline.operators.bars import latest_bars, resample
+from ebbline.operators.bars import BAR_KEY, bars_by_symbol, resample
 from ebbline.operators.instruments import with_instrument
-from ebbline.operators.joins import first_at_or_after
-from ebbline.operators.performance import summarize
-from ebbline.operators.ranges import rows_in_ranges
+from ebbline.operators.joins import look_up
+from ebbline.operators.performance import summarize, with_drawdown
+from ebbline.operators.ranges import locate_ranges
 from ebbline.operators.requests import resolve_requests
 from ebbline.operators.series import count, following, latest
 from ebbline.operators.signals import next_bar, signal_series, tradable_series, with_cycles
-from ebbline.operators.trades import backtest, closed_trades, entries_by_rule, positions, totals, within_own_cap
+from ebbline.operators.trades import backtest, closed_trades, positions, positions_in_ranges, totals
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.exports import trade_record_csv
 from ebbline.sources.folders import PathLike, checkpoint, output_folder
@@ -74,7 +74,7 @@ def exit_cycles(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT
     A cycle is `closed` once the exit signal that ends it has been filled.
     """
     signals = signal_series(read_bars(spark, data_dir), rule, next_ts=following("ts"))
-    cycles = with_cycles(signals).upcoming(sold_at=F.expr("if(signal_exit, next_ts, NULL)"))
+    cycles = signals.running(cycle=count("signal_exit")).upcoming(sold_at=F.expr("if(signal_exit, next_ts, NULL)"))
     return cycles.rows.groupBy("symbol", "cycle").agg(
         F.expr("min(ts) AS first_ts"),
         F.expr("max(ts) AS last_ts"),
@@ -120,27 +120,17 @@ def next_open_orders(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DE
 def configured_backtests(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
     """Run a batch of backtests, each with its own symbol, range and parameter set; one row per request.
 
-    Bars are not copied per request. A range sees the signals of the whole history, less those
-    whose rolling low reaches before its start and those sold after its end, so only entry signals
-    are matched with requests before the cap applies. The trades are saved as `configured_trades`,
-    where they replace earlier results of the same `config_id`.
+    A request that cannot be served gets a `status` that says why. The trades are saved as
+    `configured_trades`, where they replace earlier results of the same `config_id`.
     """
-    bars = read_bars(spark, data_dir)
+    stored = read_bars(spark, data_dir)
     sets = read_rules(spark, data_dir)
-    rules = {None: DEFAULT_RULE, **sets}
-    requests = checkpoint(resolve_requests(read_table(spark, data_dir, "run_configs"), bars))
-    series, entries = entries_by_rule(bars, rules)
-
-    starts = requests.filter("start < end").withColumn("ts", F.col("start"))
-    numbered = series.rows.selectExpr("symbol", "ts", "struct(ts, bar_index AS first_index) AS first_bar")
-    ranges = first_at_or_after(starts, numbered, "first_bar", sized_by=bars).filter("first_bar.ts < end")
-    ranges = checkpoint(ranges.select("config_id", "symbol", "set_id", "start", "end", "first_bar.first_index"))
-    in_range = (
-        rows_in_ranges(entries, "entry_date", ranges, ["symbol", "set_id"])
-        .withColumns({index: F.col(index) - F.col("first_index") for index in ("entry_index", "exit_index")})
-        .filter("entry_index >= min_last_days AND exit_date < end")
-    )
-    trades = closed_trades(within_own_cap(in_range, ["config_id"], rules), read_instruments(spark, data_dir))
+    requests = checkpoint(resolve_requests(read_table(spark, data_dir, "run_configs"), stored))
+    bars = look_up(stored, requests.select("symbol"), ["symbol"], "left_semi")
+    ranges, _ = locate_ranges(requests.filter("start < end"), "start", "end", bars.select(*BAR_KEY))
+    ranges = ranges.filter("bars > 0")
+    held = positions_in_ranges(bars, ranges, {None: DEFAULT_RULE, **sets})
+    trades = closed_trades(held, read_instruments(spark, data_dir))
     record = KeyedTable(output_folder(spark, out_dir) / "configured_trades", "config_id")
     record.upsert(trades.select("config_id", "symbol", *TRADE_COLUMNS), cleared=requests)
 
@@ -163,8 +153,9 @@ def configured_backtests(spark: SparkSession, data_dir: PathLike, out_dir: PathL
 def interval_comparison(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Compare the rule on daily, weekly and monthly bars of the same symbols."""
     keys = ["symbol", "bar_size"]
-    bars = checkpoint(resample(latest_bars(read_bars(spark, data_dir, "volume"))).drop("volume", "bars"))
-    summary = summarize(backtest(bars, read_instruments(spark, data_dir), rule, keys=keys).in_entry_order())
+    bars = checkpoint(resample(bars_by_symbol(read_bars(spark, data_dir, "volume"))).drop("volume", "bars"))
+    trades = backtest(bars, read_instruments(spark, data_dir), rule, keys=keys).in_entry_order()
+    summary = summarize(with_drawdown(trades))
     return (
         bars.groupBy(*keys)
         .agg(F.count("*").alias("bars"))

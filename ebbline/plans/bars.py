@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.operators.bars import adjust_for_corporate_actions, latest_bars, resample, revision_history
+from ebbline.operators.bars import adjust_for_corporate_actions, bars_by_symbol, resample, revision_history
 from ebbline.sources.folders import PathLike, output_folder
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.tables import read_bars
@@ -10,7 +10,7 @@ from ebbline.sources.tables import read_bars
 
 def coarser_bars(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Resample bars to UTC days, weeks and months. Faulty prices are not repaired."""
-    return resample(latest_bars(read_bars(spark, data_dir, "volume")))
+    return resample(bars_by_symbol(read_bars(spark, data_dir, "volume")))
 
 
 def adjusted_bars(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:

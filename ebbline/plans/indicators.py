@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators.bars import BAR_KEY, latest_bars
+from ebbline.operators.bars import BAR_KEY, bars_by_symbol
 from ebbline.operators.signals import export_flags, rolling_low_rows, signal_list, signal_series, strength_rows
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.exports import rolling_low_csv, signals_csv, strength_csv
@@ -15,18 +15,18 @@ def rolling_low_table(
     spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, rule: Rule = DEFAULT_RULE
 ) -> DataFrame:
     """Compute the lowest low of the last bars for every bar, and save it as the CSV table `rolling_low`."""
-    lows = checkpoint(rolling_low_rows(read_bars(spark, data_dir), rule))
-    rolling_low_csv(output_folder(spark, out_dir)).replace(lows)
-    return lows
+    table = rolling_low_csv(output_folder(spark, out_dir))
+    table.replace(rolling_low_rows(read_bars(spark, data_dir), rule))
+    return table.read()
 
 
 def ibs_indicator_table(
     spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, rule: Rule = DEFAULT_RULE
 ) -> DataFrame:
     """Compute each bar's strength with an entry or exit tag, and save it as the CSV table `bar_strength`."""
-    strengths = checkpoint(strength_rows(latest_bars(read_bars(spark, data_dir)), rule))
-    strength_csv(output_folder(spark, out_dir)).replace(strengths.sortWithinPartitions(*BAR_KEY))
-    return strengths
+    table = strength_csv(output_folder(spark, out_dir))
+    table.replace(strength_rows(bars_by_symbol(read_bars(spark, data_dir)), rule))
+    return table.read()
 
 
 def signal_export(

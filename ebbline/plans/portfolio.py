@@ -8,13 +8,13 @@ from ebbline.functions.utc import day_label, utc_date
 from ebbline.operators.holdings import mark_to_market, with_holdings
 from ebbline.operators.instruments import with_instrument
 from ebbline.operators.performance import trade_statistics
-from ebbline.operators.quantiles import exact_medians
+from ebbline.operators.quantiles import profit_distribution
 from ebbline.operators.series import Series
 from ebbline.operators.signals import next_bar, signal_series, tradable_series
 from ebbline.operators.trades import closed_trades, positions
 from ebbline.plans.backtests import stored_trades
 from ebbline.settings import DEFAULT_RULE, Rule
-from ebbline.sources.folders import PathLike, checkpoint
+from ebbline.sources.folders import PathLike
 from ebbline.sources.tables import read_bars, read_instruments
 
 
@@ -73,16 +73,11 @@ def buy_and_hold_comparison(spark: SparkSession, data_dir: PathLike, *, rule: Ru
 def holding_period_stats(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Show how profit depends on holding time and on whether a position was the first, second or third bought."""
     held = positions(tradable_series(read_bars(spark, data_dir), rule), rule)
-    trades = closed_trades(held, read_instruments(spark, data_dir)).selectExpr("*", "exit_index - entry_index bars_held")
-    group = ["slot", "bars_held"]
-    frequencies = checkpoint(trades.groupBy(*group, cents("pnl_dollars").alias("cents")).count())
-    figures = frequencies.groupBy(*group).agg(
-        F.expr("sum(count) AS trades"),
-        F.expr("sum(if(cents > 0, count, 0)) AS winners"),
-        F.expr("sum(coalesce(cents, 0) * count) / 100 AS total_pnl"),
+    profits = closed_trades(held, read_instruments(spark, data_dir)).select(
+        "slot", F.expr("exit_index - entry_index AS bars_held"), cents("pnl_dollars").alias("cents")
     )
-    medians = exact_medians(frequencies, group, "cents", "count").selectExpr(*group, "median / 100 AS median_pnl")
-    return figures.join(medians, group, "left")
+    figures = profit_distribution(profits, ["slot", "bars_held"])
+    return figures.selectExpr("slot", "bars_held", "size AS trades", "winners", "total_pnl", "median_pnl")
 
 
 def pnl_rollup(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:

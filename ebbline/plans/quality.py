@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.strength import export_ibs, indicator_ibs, strength_tag, trading_ibs
 from ebbline.functions.utc import add_utc_days, utc_date, utc_midnight
 from ebbline.operators.bars import BAR_KEY, bar_series, latest_bars, period_prices, rolling_low
-from ebbline.operators.joins import attach, look_up
+from ebbline.operators.joins import look_up
 from ebbline.operators.series import count
 from ebbline.operators.signals import signal_columns, signal_series, tagged
 from ebbline.operators.ticks import session_bars, with_session_date
@@ -93,12 +93,12 @@ def missing_sessions(spark: SparkSession, data_dir: PathLike) -> DataFrame:
         read_table(spark, data_dir, "market_holidays")
         .filter("weekday(holiday_date) < 5")
         .groupBy("exchange")
-        .agg(F.collect_set("holiday_date").alias("holidays"))
+        .agg(F.collect_set(F.unix_date("holiday_date")).alias("holidays"))
     )
     listed = look_up(gaps, read_table(spark, data_dir, "instruments", "symbol", "exchange"), ["symbol"])
-    closed = "array_size(filter(holidays, day -> day > previous_date AND day < next_date))"
+    closed = "array_size(array_intersect(holidays, sequence(unix_date(previous_date) + 1, unix_date(next_date) - 1)))"
     return (
-        attach(listed, closed_days, ["exchange"])
+        look_up(listed, closed_days, ["exchange"])
         .selectExpr("symbol", "previous_date", "next_date", f"weekdays - coalesce({closed}, 0) AS missing")
         .filter("missing > 0")
     )

@@ -13,10 +13,11 @@ from ebbline.operators.performance import (
     equity_rows,
     summarize,
     trade_series,
+    with_drawdown,
 )
 from ebbline.operators.reports import headline_text, trade_text, yearly_text
 from ebbline.operators.series import count
-from ebbline.sources.folders import Folder, PathLike, output_folder
+from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
 from ebbline.sources.saved import SavedTable, together
 from ebbline.sources.tables import read_trade_records
 
@@ -25,15 +26,14 @@ log = logging.getLogger(__name__)
 
 def save_reports(records: DataFrame, key: str, out: Folder) -> DataFrame:
     """Save `summary`, `equity_curve`, `yearly_stats` and `trade_list` for each `key`. Returns the summary."""
-    trades = distinct_trades(records, key)
-    series = trade_series(records, key, index="trade_no")
+    curve = with_drawdown(trade_series(records, key, index="trade_no")).transform(checkpoint)
     summary = SavedTable(out / "summary")
     together(
         out.spark,
-        lambda: summary.replace(summarize(series).select(key, *SUMMARY_FIGURES)),
-        lambda: SavedTable(out / "equity_curve").replace(equity_rows(series)),
-        lambda: SavedTable(out / "yearly_stats").replace(by_year(trades, key).select(key, "year", *YEARLY_FIGURES)),
-        lambda: SavedTable(out / "trade_list").replace(trade_text(trades, key)),
+        lambda: summary.replace(summarize(curve).select(key, *SUMMARY_FIGURES)),
+        lambda: SavedTable(out / "equity_curve").replace(equity_rows(curve)),
+        lambda: SavedTable(out / "yearly_stats").replace(by_year(curve.rows, key).select(key, "year", *YEARLY_FIGURES)),
+        lambda: SavedTable(out / "trade_list").replace(trade_text(curve.rows, key)),
     )
     return summary.read()
 
@@ -47,13 +47,13 @@ def performance_summary(spark: SparkSession, data_dir: PathLike, out_dir: PathLi
     records = read_trade_records(spark, data_dir)
     if records.isEmpty():
         log.warning("the trade record in %s holds no trades; no report is written", data_dir)
-        return summarize(trade_series(records)).select("run_id", *SUMMARY_FIGURES)
+        return summarize(with_drawdown(trade_series(records))).select("run_id", *SUMMARY_FIGURES)
     return save_reports(records, "run_id", output_folder(spark, out_dir))
 
 
 def equity_curve(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Give each run's accumulated profit, peak and drawdown after every trade."""
-    return equity_rows(trade_series(read_trade_records(spark, data_dir), index="trade_no"))
+    return equity_rows(with_drawdown(trade_series(read_trade_records(spark, data_dir), index="trade_no")))
 
 
 def yearly_stats(spark: SparkSession, data_dir: PathLike) -> DataFrame:
@@ -74,7 +74,7 @@ def yearly_report(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 def headline_report(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Format the headline, breakdown and risk figures of each run's dashboard."""
-    return headline_text(summarize(trade_series(read_trade_records(spark, data_dir))), "run_id")
+    return headline_text(summarize(with_drawdown(trade_series(read_trade_records(spark, data_dir)))), "run_id")
 
 
 def dashboard_pages(
@@ -84,15 +84,14 @@ def dashboard_pages(
 
     Page 0 shows the figures, the equity curve and the yearly table; the pages after it list the trades.
     """
-    records = read_trade_records(spark, data_dir)
-    shown = [name for name in records.columns if name not in ("run_id", "entry_index", "pnl_dollars")]
-    series = trade_series(records, "run_id", *shown, index="trade_no")
+    trades = trade_series(read_trade_records(spark, data_dir), index="trade_no").overall(trades=count())
+    curve = with_drawdown(trades).transform(checkpoint)
     fronts = front_pages(
-        headline_text(summarize(series), "run_id"),
-        yearly_text(by_year(series.rows, "run_id"), "run_id"),
-        equity_rows(series.overall(trades=count()), "trades"),
+        headline_text(summarize(curve), "run_id"),
+        yearly_text(by_year(curve.rows, "run_id"), "run_id"),
+        equity_rows(curve, "trades"),
         "run_id",
     )
     table = SavedTable(output_folder(spark, out_dir) / "dashboard_pages")
-    table.replace(fronts.union(trade_pages(trade_text(series.rows, "run_id", "trade_no"), "run_id", trades_per_page)))
+    table.replace(fronts.union(trade_pages(trade_text(curve.rows, "run_id", "trade_no"), "run_id", trades_per_page)))
     return table.read()

@@ -1,4 +1,6 @@
-WITH raw AS (SELECT symbol, count(*) AS raw_rows, count(DISTINCT (ts, fetched_at)) AS fetches FROM price_bars GROUP BY ALL)
+WITH raw AS (
+    SELECT symbol, count(*) AS raw_rows, count(DISTINCT (ts, fetched_at)) AS fetches FROM price_bars GROUP BY ALL
+)
 SELECT symbol, raw_rows, raw_rows - fetches AS repeats, fetches - count(*) AS superseded, count(*) AS bars,
     min(ts) AS first_ts, max(ts) AS last_ts,
     count(*) FILTER (open + high + low + close IS NULL) AS missing_price,

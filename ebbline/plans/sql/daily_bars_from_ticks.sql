@@ -6,5 +6,6 @@ WITH zoned AS (
         last(price ORDER BY ts, tick_id) AS close, coalesce(sum(quantity), 0)::BIGINT AS volume, count(*) AS tick_count
     FROM zoned GROUP BY ALL
 )
-SELECT symbol, session_date, timezone(zone_name, session_date::TIMESTAMP) AS ts, open, high, low, close, volume, tick_count
+SELECT symbol, session_date, timezone(zone_name, session_date::TIMESTAMP) AS ts,
+    open, high, low, close, volume, tick_count
 FROM days

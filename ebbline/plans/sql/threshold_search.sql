@@ -9,7 +9,8 @@ WITH RECURSIVE grid AS MATERIALIZED (
     SELECT here.asset_class, here.e, here.x, there.e AS next_e, there.x AS next_x
     FROM grid AS here JOIN grid AS there USING (asset_class)
     WHERE abs(here.e - there.e) + abs(here.x - there.x) = 1 AND there.score > here.score
-    QUALIFY row_number() OVER (PARTITION BY here.asset_class, here.e, here.x ORDER BY -there.score, there.e, there.x) = 1
+    QUALIFY row_number() OVER (PARTITION BY here.asset_class, here.e, here.x
+        ORDER BY there.score DESC, there.e, there.x) = 1
 ), path AS (
     SELECT asset_class, 0 AS step, e, x FROM grid WHERE e = 4 AND x = 12
     UNION ALL

@@ -16,5 +16,6 @@ SELECT symbol, session_date,
          WHEN apart = '' THEN 'match' ELSE 'mismatch' END AS status,
     if(status = 'mismatch', apart, '') AS differing, tick_close, bar_close
 FROM compared
-JOIN (SELECT symbol, min(session_date) AS first_day, max(session_date) AS last_day FROM tick GROUP BY ALL) USING (symbol)
+JOIN (SELECT symbol, min(session_date) AS first_day, max(session_date) AS last_day FROM tick GROUP BY ALL)
+    USING (symbol)
 WHERE session_date BETWEEN first_day AND last_day

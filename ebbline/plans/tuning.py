@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ebbline.functions.money import total_cents
 from ebbline.functions.utc import utc_month, utc_year
 from ebbline.operators.instruments import with_instrument
-from ebbline.operators.performance import summarize
-from ebbline.operators.quantiles import exact_medians
+from ebbline.operators.performance import summarize, with_drawdown
+from ebbline.operators.quantiles import profit_distribution
 from ebbline.operators.thresholds import GRID_STEPS, climb, grid_point, grid_scores
 from ebbline.operators.trades import sweep
 from ebbline.settings import DEFAULT_RULE, Rule
-from ebbline.sources.folders import PathLike, checkpoint
+from ebbline.sources.folders import PathLike
 from ebbline.sources.tables import InputError, read_bars, read_instruments, read_rules
 
 _GRID_FIGURES = (
@@ -46,7 +46,7 @@ def parameter_sweep(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     run = _Sweep(spark, data_dir)
     return (
         run.for_each_set(run.bars.select("symbol").distinct())
-        .join(summarize(run.backtest.in_entry_order()), ["symbol", "set_id"], "left")
+        .join(summarize(with_drawdown(run.backtest.in_entry_order())), ["symbol", "set_id"], "left")
         .select("set_id", "symbol", "trades", "winners", "total_pnl", "profit_factor", "max_drawdown", "sharpe")
         .fillna(0, ["trades", "winners", "total_pnl"])
     )
@@ -58,15 +58,11 @@ def parameter_ranking(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     group = ["asset_class", "set_id"]
     traded = run.backtest.trades.groupBy("symbol", "set_id").agg(total_cents("pnl_dollars").alias("cents"))
     pairs = run.for_each_set(with_instrument(run.bars.select("symbol").distinct(), run.instruments, "asset_class"))
-    frequencies = checkpoint(pairs.join(traded, ["symbol", "set_id"], "left").groupBy(*group, "cents").count())
-    figures = frequencies.groupBy(*group).agg(
-        F.expr("sum(if(cents IS NULL, 0, count)) AS traded_symbols"),
-        F.expr("sum(if(cents > 0, count, 0)) AS profitable_symbols"),
-        F.expr("sum(coalesce(cents, 0) * count) / 100 AS total_pnl"),
+    figures = profit_distribution(pairs.join(traded, ["symbol", "set_id"], "left"), group).selectExpr(
+        *group, "known AS traded_symbols", "winners AS profitable_symbols", "total_pnl", "median_pnl"
     )
-    medians = exact_medians(frequencies, group, "cents", "count").selectExpr(*group, "median / 100 AS median_pnl")
     ranking = Window.partitionBy("asset_class").orderBy(F.desc("profitable_symbols"), F.desc("total_pnl"), "set_id")
-    return figures.join(medians, group, "left").withColumn("place", F.row_number().over(ranking))
+    return figures.withColumn("place", F.row_number().over(ranking))
 
 
 def walk_forward(spark: SparkSession, data_dir: PathLike, *, train_years: int = 3, min_trades: int = 10) -> DataFrame:

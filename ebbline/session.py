@@ -1,6 +1,7 @@
-"""A Spark session tuned for the jobs. Results do not depend on any of these settings."""
+"""Starting and inspecting Spark sessions. Results do not depend on any of the settings here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, with no executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a stage that Spark cannot coalesce. On one machine, more than its cores only cost time."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,6 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.session import is_local
+
 PathLike = str | os.PathLike
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -79,7 +81,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     in_use = context.getCheckpointDir()
     path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="ebbline-")
     if not in_use:

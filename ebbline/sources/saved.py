@@ -164,6 +164,8 @@ class CsvTable(SavedTable):
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
+    # An empty cell is null in any case. A null marker that never occurs keeps quoted empty text from becoming one.
+    _READ_OPTIONS = {**_OPTIONS, "mode": "FAILFAST", "multiLine": "true", "lineSep": "\n", "nullValue": "\0"}
 
     def __init__(
         self,
@@ -182,7 +184,7 @@ class CsvTable(SavedTable):
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in zip(self.headings, self.columns.values(), strict=True))
-        reader = self.folder.spark.read.schema(schema).options(mode="FAILFAST", multiLine="true", **self._OPTIONS)
+        reader = self.folder.spark.read.schema(schema).options(**self._READ_OPTIONS)
         return reader.csv([str(version.folder) for version in versions]).toDF(*self.columns)
 
 

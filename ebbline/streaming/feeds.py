@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbline.session import fixed_partitions, session_settings
 from ebbline.sources.folders import Folder
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.tables import schema_of
@@ -47,7 +48,13 @@ class LiveJob(ABC):
             .foreachBatch(lambda batch, number: self.apply(batch, number + 1))
             .option("checkpointLocation", str(self.out / "stream_progress"))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query keeps the settings that it starts with. No job here emits anything unless rows arrive.
+        settings = {
+            "spark.sql.shuffle.partitions": str(fixed_partitions(feed.spark)),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with session_settings(feed.spark, settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: Folder, files_per_batch: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""

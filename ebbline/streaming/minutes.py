@@ -44,8 +44,6 @@ class LiveMinuteBars(LiveJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         ticks = checkpoint(batch)
-        if self.parts.exists(version - 1) and ticks.isEmpty():
-            return
         minutes = ticks.filter("reason IS NULL").groupBy("symbol", utc_minute("ts").alias("minute"))
         parts = minutes.agg(
             F.expr("min(struct(ts, tick_id, price)) AS first_tick"),

@@ -46,7 +46,8 @@ def stream_file_import(
     job = LiveImport(output_folder(spark, out_dir))
     for feed in replay(read_table(spark, data_dir, "bar_files"), "file_id", job.out, deliveries):
         job.catch_up(feed)
-    files = job.store.files.read().groupBy("symbol").agg(F.count("*").alias("files"), F.count("fault").alias("rejected"))
+    by_symbol = job.store.files.read().groupBy("symbol")
+    files = by_symbol.agg(F.count("*").alias("files"), F.count("fault").alias("rejected"))
     return files.join(job.store.coverage(), "symbol", "left").fillna({"bars": 0})
 
 

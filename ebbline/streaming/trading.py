@@ -84,8 +84,9 @@ class LiveSeries(LiveJob):
         seniority = F.expr(f"if(known_index IS NULL, -unix_micros(fetched_at), {2**63 - 1})")
         firsts = in_order(rows.withColumn("seniority", seniority), ["symbol"], "ts", version="seniority")
         accepted = firsts.after(rival=highest("seniority")).rows.filter("rival IS NULL OR rival <= seniority")
+        accepted = accepted.select(*rows.columns)
         return (
-            tradable_series(accepted.select(*rows.columns), self.rule, sized_by=rows)
+            tradable_series(checkpoint(accepted) if firsts.is_cut else accepted, self.rule, sized_by=rows)
             .overall(
                 forgotten=highest("coalesce(known_index - bar_index, 0)"),
                 last_known=highest("coalesce(known_index, -1)"),

@@ -67,8 +67,10 @@ def _bar_updates(random: Random, stored: list[dict]) -> list[dict]:
         for delay in random.sample((-1, 0, 5, 6), 2):
             updates.append({**row, "low": 50.0 + delay, "fetched_at": row["fetched_at"] + timedelta(days=delay)})
     withdrawals = [{**row, **dict.fromkeys(PRICES), "withdrawn": True} for row in random.sample(updates, 80)]
-    withdrawals += [bar(10, symbol="UNDONE", fetched_at=day(999), withdrawn=True), bar(0, symbol="NONE", withdrawn=True)]
-    by_fetch = {(row["symbol"], row["ts"], row["fetched_at"]): {"withdrawn": False, **row} for row in updates + withdrawals}
+    withdrawals += [bar(10, symbol=symbol, fetched_at=day(999), withdrawn=True) for symbol in ("UNDONE", "UNKNOWN")]
+    by_fetch = {
+        (row["symbol"], row["ts"], row["fetched_at"]): {"withdrawn": False, **row} for row in updates + withdrawals
+    }
     return [*by_fetch.values(), *random.sample(list(by_fetch.values()), 20)]
 
 
@@ -79,14 +81,17 @@ def _bar_files(random: Random) -> list[dict]:
         bars = random_bars(random, "", [day(first_day + n) for n in range(count)])
         return [f"{row['ts']:%Y-%m-%d} 19:00:00-05:00," + ",".join(str(row[p]) for p in PRICES) + ",7" for row in bars]
 
+    padded_header = header.lower().replace(",", " , ")
+    odd_numbers = ["9,1e1,.5,1e999,+3.,4,2024-05-05", "9,0x1,1d,1_0,-0,4,2024-05-06 01:02:03"]
+    newest_first_then_corrected = [header, *reversed(lines(150, 700)), "  ", header, *lines(3, 700), ""]
     contents = [
         ("A", "\n".join([header, *lines(60, 0)])),
-        ("A", "﻿" + "\r\n".join([header, *reversed(lines(150, 700)), "  ", header, *lines(3, 700), ""])),
+        ("A", "\N{BYTE ORDER MARK}" + "\r\n".join(newest_first_then_corrected)),
         ("A", "<html>\n<p>Try again, later</p>\n</html>"),
-        (" A", "\n".join([header.lower().replace(",", " , "), *lines(80, -8800), "2001-02-30,1,2,1,2,7", "2001-03-01,1"])),
+        (" A", "\n".join([padded_header, *lines(80, -8800), "2001-02-30,1,2,1,2,7", "2001-03-01,1"])),
         ('Q,"1"', "\n".join([header.replace("Date", "Datetime"), *lines(2100, -2000)])),
         ("a", "\n".join([header.upper(), *lines(5, 0)])),
-        ("ONE", "x,Close,Low,High,Open,Open,Date\n9,1e1,.5,1e999,+3.,4,2024-05-05\n9,0x1,1d,1_0,-0,4,2024-05-06 01:02:03"),
+        ("ONE", "\n".join(["x,Close,Low,High,Open,Open,Date", *odd_numbers])),
         ("BAD", f"{header}\n05.01.2024,1,2,1,2,7\n2024-01-05T00:00:00,1,2,1,2,7\n2024-01-05 24:00:00,1,2,1,2,7"),
         *(("EMPTY", content) for content in (None, "", header, f"{header}\n \n", f"\n{header}")),
     ]
@@ -98,19 +103,21 @@ def _bar_files(random: Random) -> list[dict]:
 
 def _ticks(random: Random) -> list[dict]:
     rows = []
-    for symbol, days in ((BUSY, range(66, 72)), ("A", (65, 70)), ("a", (70,)), ("^X.Y-Z", (68, 69)), ("UNLISTED", (69,))):
+    traded_days = {BUSY: range(66, 72), "A": (65, 70), "a": (70,), "^X.Y-Z": (68, 69), "UNLISTED": (69,)}
+    for symbol, days in traded_days.items():
         for number in days:
             level = 60.0
             for second in sorted(random.choices(range(-1200, 1200), k=130)):
                 level += random.randint(-2, 2) / 8
                 instant = day(number) + timedelta(seconds=second, microseconds=random.choice((0, 0, 999_999)))
+                delay = random.choice([1] * 20 + [600, 600.000001, -90_000])
                 rows.append(
                     {
                         "symbol": symbol,
                         "ts": instant,
                         "price": level if random.random() < 0.95 else random.choice(FAULTY_PRICES),
                         "quantity": random.choice((None, 1, 5)),
-                        "received_at": instant + timedelta(seconds=random.choice([1] * 20 + [600, 600.000001, -90_000])),
+                        "received_at": instant + timedelta(seconds=delay),
                     }
                 )
     random.shuffle(rows)
@@ -144,7 +151,8 @@ def _trade_records(random: Random) -> list[dict]:
 
 
 def _run_configs(random: Random) -> list[dict]:
-    lookbacks = (None, None, None, "", "max", "1d", "400d", "1mo", "13mo", "2y", "999y", "0d", "01y", "1000d", "1Y", "1y\n")
+    lookbacks = (None, None, None, "", "max", "1d", "400d", "1mo", "13mo", "2y", "999y")
+    lookbacks += ("0d", "01y", "1000d", "1Y", "1y\n")
     dates = (None, date(1, 1, 1), date(2023, 1, 31), date(2024, 1, 11), date(2024, 3, 22), date(9999, 12, 31))
     return [
         {

@@ -1,14 +1,12 @@
 """Helpers that build small, made-up input tables."""
 
 import csv
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
 
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.tables import SCHEMAS
@@ -87,19 +85,3 @@ def csv_rows(table: SavedTable) -> list[dict]:
 def files_under(folder: object) -> set[Path]:
     """Every file in a folder, at any depth."""
     return {path for path in Path(str(folder)).rglob("*") if path.is_file()}
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -9,10 +9,9 @@ from pyspark.sql import SparkSession
 
 from ebbline.operators.chunks import MIN_ROWS_SETTING, SHARES_SETTING
 from ebbline.operators.joins import BROADCAST_ROWS_SETTING
-from ebbline.session import build_session
+from ebbline.session import build_session, session_settings
 from ebbline.sources.folders import Folder
 from tests.awkward import write_awkward_tables
-from tests.builders import session_settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -21,7 +20,11 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -2,7 +2,6 @@
 
 import logging
 from collections import Counter, defaultdict
-from dataclasses import asdict
 from random import Random
 
 import pytest
@@ -103,8 +102,8 @@ def _series_of(tables):
 def test_random_rules_trade_as_a_walk_through_the_bars_does(spark, awkward):
     random = Random(5)
     rules = {
-        number: Rule(random.random(), random.choice((0.1, 0.5, 0.9)), random.choice((1, 2, 7, 30)), random.randint(1, 6))
-        for number in range(25)
+        number: Rule(random.random(), random.choice((0.1, 0.5, 0.9)), window, random.randint(1, 6))
+        for number, window in enumerate((1, 2, 7, 30) * 7)
     }
     trades = sweep(read_bars(spark, awkward), read_instruments(spark, awkward), rules).trades
     expected = [
@@ -118,7 +117,7 @@ def test_random_rules_trade_as_a_walk_through_the_bars_does(spark, awkward):
 
 
 def test_holdings_follow_a_rule_whose_thresholds_overlap(spark, awkward):
-    rule = Rule(**{**asdict(Rule()), "entry_threshold": 0.7, "min_last_days": 2, "max_open_positions": 4})
+    rule = Rule(entry_threshold=0.7, min_last_days=2, max_open_positions=4)
     expected = [
         (symbol, row["ts"], held)
         for symbol, bars in _series_of(awkward).items()
@@ -141,7 +140,9 @@ def _admit_one_by_one(tables, exchanges, exchange_cap):
             continue
         is_full = sum(entry["exchange"] == exchange for entry in held) == exchange_cap
         decision = "symbol_cap" if len(own) == 3 else "exchange_cap" if is_full else "filled"
-        decisions.append(dict(symbol=symbol, fill_ts=row["next_ts"], exchange=exchange, decision=decision, exit_ts=None))
+        decisions.append(
+            {"symbol": symbol, "fill_ts": row["next_ts"], "exchange": exchange, "decision": decision, "exit_ts": None}
+        )
         held += decisions[-1:] if decision == "filled" else []
     return decisions
 

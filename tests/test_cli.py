@@ -6,7 +6,7 @@ from ebbline.catalog import all_jobs
 from ebbline.cli import main
 from ebbline.sources.exports import trade_record_csv
 from ebbline.sources.saved import SavedTable
-from ebbline.sources.tables import PRICES, read_table
+from ebbline.sources.tables import read_table
 from tests.builders import scripted_bars
 from tests.compare import values_of
 
@@ -14,12 +14,12 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_from_a_folder_of_csv_files_to_a_headline_report(spark, tmp_path, out):
-    lines = [f"{row['ts']}," + ",".join(str(row[price]) for price in PRICES) + ",7" for row in scripted_bars("..bbs.bs.")]
-    (tmp_path / "NQ=F 1%.csv").write_text("\n".join(["Date,Open,High,Low,Close,Volume", *lines]))
+    lines = ["{ts},{open},{high},{low},{close},7".format(**row) for row in scripted_bars("..bbs.bs.")]
+    (tmp_path / "AB=F 1%.csv").write_text("\n".join(["Date,Open,High,Low,Close,Volume", *lines]))
     data = str(tmp_path / "data")
     for _ in range(2):
         assert main(["add_csv_bars", data, "--csv-dir", str(tmp_path), "--point-value", "50"]) == 0
-    assert values_of(read_table(spark, data, "price_bars"), "symbol", "volume") == [("NQ=F 1%", 7)] * 9
+    assert values_of(read_table(spark, data, "price_bars"), "symbol", "volume") == [("AB=F 1%", 7)] * 9
 
     options = ["--min-last-days", "3", "--end", "2024-01-08", "--out", str(out)]
     assert main(["full_workflow", data, *options]) == 0

@@ -8,6 +8,7 @@ from ebbline.plans.history import download_provider_history, read_history
 from ebbline.plans.ingest import import_bar_files, validate_bar_files
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.stores import DownloadStore
+from ebbline.sources.tables import PRICES
 from tests.builders import day, write_tables
 from tests.compare import values_of
 
@@ -19,9 +20,10 @@ def _download(file_id, symbol, *lines):
 
 
 def test_columns_are_found_by_name_and_the_others_are_kept(spark, tmp_path, out):
-    lines = ("﻿when , close,Note,low,High,open,Open,Note\r", " 2024-03-10 00:00:00-05:00 ,4, x ,2,n/a,0,1e0,y\r", "")
+    header = "\N{BYTE ORDER MARK}when , close,Note,low,High,open,Open,Note\r"
+    lines = (header, " 2024-03-10 00:00:00-05:00 ,4, x ,2,n/a,0,1e0,y\r", "")
     bars = import_bar_files(spark, write_tables(tmp_path, bar_files=[_download(1, "A", *lines)]), out.path)
-    assert values_of(bars, "ts", "open", "high", "low", "close") == [(datetime(2024, 3, 10, 5, tzinfo=UTC), 1, None, 2, 4)]
+    assert values_of(bars, "ts", *PRICES) == [(datetime(2024, 3, 10, 5, tzinfo=UTC), 1, None, 2, 4)]
     assert DownloadStore(out).bars.read().first().other_columns == {"Note": "x", "open": "0"}
 
 

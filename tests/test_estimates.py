@@ -30,7 +30,8 @@ def tables(request, awkward, data_sets):
 
 def test_strength_percentiles(spark, tables):
     groups = defaultdict(list)
-    for row in stated_rows(tables, "ibs_indicator_table", "symbol, ibs_value", "high > low AND close BETWEEN low AND high"):
+    is_sound = "high > low AND close BETWEEN low AND high"
+    for row in stated_rows(tables, "ibs_indicator_table", "symbol, ibs_value", is_sound):
         groups[row["symbol"],].append(row["ibs_value"])
     _assert_percentiles(values_of(ibs_quantiles(spark, tables), "*"), groups, 0.005, percentiles=6)
 
@@ -82,7 +83,8 @@ def test_bootstrap_intervals_agree_with_brute_force_resampling(spark, request, d
 
 
 def test_a_sharded_run_is_resampled_as_a_whole_and_in_any_row_order(spark, tmp_path):
-    runs = {1: [1.0] * 899 + [90_000.0], 2: np.random.default_rng(1).normal(3, 50, 700).round(2).tolist(), 3: [0.07] * 400}
+    ordinary = np.random.default_rng(1).normal(3, 50, 700).round(2).tolist()
+    runs = {1: [1.0] * 899 + [90_000.0], 2: ordinary, 3: [0.07] * 400}
     tables = write_tables(tmp_path, trade_records=[trade for run in runs.items() for trade in run_of(*run)])
     trades = read_trade_records(spark, tables)
     first, second = (mean_intervals(rows, 0.95, 1000, 30, shard_size=100) for rows in (trades, trades.repartition(7)))

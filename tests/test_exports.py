@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from html.parser import HTMLParser
+from itertools import cycle
 
 import pytest
 
@@ -12,7 +13,7 @@ from ebbline.plans.reports import dashboard_pages, performance_summary
 from ebbline.sources.exports import history_csv, rolling_low_csv, signals_csv, strength_csv
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.tables import PRICES
-from tests.builders import csv_rows, run_of, scripted_bars, write_tables
+from tests.builders import bar, csv_rows, day, run_of, scripted_bars, write_tables
 from tests.compare import assert_matches_sql, rows_of, stated_rows, values_of
 
 
@@ -24,11 +25,19 @@ from tests.compare import assert_matches_sql, rows_of, stated_rows, values_of
         (signal_export, signals_csv, "symbol,timestamp,Open,High,Low,Close,ibs,tag"),
     ],
 )
-def test_an_export_has_its_header_replaces_the_last_one_and_reads_back_exactly(spark, awkward, out, job, export, header):
+def test_an_export_replaces_the_last_one_and_reads_back_exactly(spark, awkward, out, job, export, header):
     job(spark, awkward, out.path, rule=Rule(0.9, 0.1, 2))
-    result = job(spark, awkward, out.path)
+    job(spark, awkward, out.path)
     assert ",".join(csv_rows(export(out))[0]) == header
-    assert values_of(export(out).read(), *result.columns) == values_of(result, *result.columns)
+    assert_matches_sql(export(out).read(), awkward, job.__name__)
+
+
+def test_any_symbol_price_and_instant_survives_csv(spark, tmp_path):
+    symbols = ["", " ", "\t", "symbol", "#1", "a\nb", "a\r\nb", '"', "\\", "null", "\N{BYTE ORDER MARK}"]
+    lows = cycle([0.1 + 0.2, 5e-324, 2e23, 1.7976931348623157e308])
+    bars = [bar(0, symbol=symbol, low=next(lows), ts=day(-0.123456789)) for symbol in symbols]
+    saved = rolling_low_table(spark, write_tables(tmp_path, price_bars=bars))
+    assert values_of(saved, "symbol", "ts", "low") == sorted((row["symbol"], row["ts"], row["low"]) for row in bars)
 
 
 def test_signals_are_written_in_time_order_and_under_both_tags_if_thresholds_overlap(spark, tmp_path, out):

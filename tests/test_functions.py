@@ -14,7 +14,7 @@ from ebbline.functions.display import money_text, percent_text, plain_text, roun
 from ebbline.functions.money import exact_total, finite, round_to_cent
 from ebbline.functions.strength import export_ibs, indicator_ibs, trading_ibs
 from ebbline.functions.utc import add_utc_months, local_midnight, utc_date, utc_minute
-from tests.builders import session_settings
+from ebbline.session import session_settings
 from tests.compare import rows_of
 
 INF = math.inf
@@ -23,7 +23,8 @@ INF = math.inf
 @pytest.fixture
 def evaluate(spark):
     def values(expression, **columns):
-        return [row["value"] for row in rows_of(spark.createDataFrame(pa.table(columns)).select(expression.alias("value")))]
+        frame = spark.createDataFrame(pa.table(columns))
+        return [row["value"] for row in rows_of(frame.select(expression.alias("value")))]
 
     return values
 

@@ -11,7 +11,8 @@ import pytest
 from ebbline.operators.clustering import with_cluster
 from ebbline.plans.models import entry_win_model, market_regime_performance, market_regimes, symbol_clusters
 from ebbline.plans.research import next_return_regression
-from tests.builders import bar, day, scripted_bars, session_settings, write_tables
+from ebbline.session import session_settings
+from tests.builders import bar, day, scripted_bars, write_tables
 from tests.compare import rows_of, stated_rows, values_of
 
 
@@ -63,7 +64,8 @@ def test_win_probabilities_do_not_depend_on_later_bars(spark, awkward, tmp_path)
     results = []
     for number, rows in enumerate((bars, altered)):
         scored = entry_win_model(spark, write_tables(tmp_path / str(number), price_bars=rows), cutoff=date(2024, 6, 1))
-        results.append([row for row in values_of(scored, "entry_date", "symbol", "win_probability") if row[0] <= changed_from])
+        probabilities = values_of(scored, "entry_date", "symbol", "win_probability")
+        results.append([row for row in probabilities if row[0] <= changed_from])
     assert len({row[2] for row in results[0]}) > 5
     assert set(results[0]) <= set(results[1])
 
@@ -88,7 +90,8 @@ def test_clusters_are_tight_settled_and_repeatable(spark, market):
 def test_cluster_features_describe_the_symbols_trades(spark, awkward):
     trades = defaultdict(list)
     for row in stated_rows(awkward, "closed_trades"):
-        trades[row["symbol"]].append(((row["pnl"] or 0) > 0, row["exit_index"] - row["entry_index"], row["series_bars"]))
+        won = (row["pnl"] or 0) > 0
+        trades[row["symbol"]].append((won, row["exit_index"] - row["entry_index"], row["series_bars"]))
     rows = values_of(symbol_clusters(spark, awkward), "*")
     assert [row[0] for row in rows] == sorted(symbol for symbol in trades if len(trades[symbol]) >= 10)
     for symbol, *features, _ in rows:
@@ -113,7 +116,7 @@ def test_a_planted_storm_is_found_and_every_trade_gets_a_regime(spark, tmp_path)
             path = price * np.exp(random.normal(0, 0.001 * (1 + symbol) * (3 if number in storm else 1), 8).cumsum())
             bars.append(bar(number, path[0], path.max(), path.min(), price := path[-1], symbol=f"S{symbol}"))
     tables = write_tables(tmp_path, price_bars=bars)
-    stressed = {when for (when,) in values_of(market_regimes(spark, tables).filter("regime = 'stressed'"), "market_date")}
+    stressed = {row["market_date"] for row in rows_of(market_regimes(spark, tables)) if row["regime"] == "stressed"}
     assert len(stressed ^ {day(number).date() for number in storm}) <= 6
 
     regimes = {row["regime"]: row for row in rows_of(market_regime_performance(spark, tables))}

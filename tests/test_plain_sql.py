@@ -4,7 +4,8 @@ import pytest
 
 from ebbline.catalog import all_jobs
 from ebbline.plain_sql import has_statement
-from tests.builders import session_settings, write_tables
+from ebbline.session import session_settings
+from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 
 JOBS = all_jobs()

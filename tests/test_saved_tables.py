@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.session import session_settings
 from ebbline.sources.folders import CHECKPOINT_SETTING, output_folder, shared_folder
 from ebbline.sources.saved import KeyedTable, SavedTable, together
 from ebbline.sources.tables import InputError, read_bars
-from tests.builders import files_under, session_settings
+from tests.builders import files_under
 from tests.compare import values_of
 
 
@@ -68,7 +69,8 @@ def test_reading_a_table_that_was_never_saved_fails_clearly(out):
 def test_a_missing_input_or_column_fails_clearly(spark, tmp_path):
     with pytest.raises(InputError, match="price_bars is missing"):
         read_bars(spark, tmp_path)
-    spark.sql("SELECT 'A' symbol, now() ts, 1D open, 1D high, now() fetched_at").write.parquet(f"{tmp_path}/price_bars.parquet")
+    incomplete = spark.sql("SELECT 'A' symbol, now() ts, 1D open, 1D high, now() fetched_at")
+    incomplete.write.parquet(f"{tmp_path}/price_bars.parquet")
     with pytest.raises(InputError, match="lacks the columns: low, close"):
         read_bars(spark, tmp_path)
 

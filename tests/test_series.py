@@ -11,7 +11,8 @@ from ebbline.operators.chunks import CHUNK, MIN_ROWS_SETTING
 from ebbline.operators.joins import first_at_or_after
 from ebbline.operators.quantiles import exact_medians
 from ebbline.operators.series import count, following, highest, in_order, latest, previous, total, trailing_min
-from tests.builders import day, session_settings
+from ebbline.session import session_settings
+from tests.builders import day
 from tests.compare import assert_same_rows, rows_of, values_of
 
 
@@ -62,7 +63,9 @@ def test_cut_series_equal_a_walk_through_lists(spark, length):
         .overall(size=count())
         .upcoming(next_known=F.col("value"))
     )
-    expected = [{"key": key, **_expected_row(values, at, length)} for key, values in series.items() for at in range(len(values))]
+    expected = [
+        {"key": key, **_expected_row(values, at, length)} for key, values in series.items() for at in range(len(values))
+    ]
     assert result.is_cut
     assert_same_rows(rows_of(result.rows.select(*expected[0])), expected)
 
@@ -93,7 +96,8 @@ def test_series_may_be_keyed_by_instants(spark):
     rows = spark.range(600).selectExpr("'A' AS symbol", "timestamp_micros(id % 2) AS ts", "id")
     series = in_order(rows, ["symbol", "ts"], "id", index="place", nearby={"before": previous("id")})
     assert series.rows.select(CHUNK).distinct().count() > 4
-    assert values_of(series.rows, "id", "place", "before") == [(n, n // 2, n - 2 if n > 1 else None) for n in range(600)]
+    expected = [(n, n // 2, n - 2 if n > 1 else None) for n in range(600)]
+    assert values_of(series.rows, "id", "place", "before") == expected
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -109,5 +113,7 @@ def test_as_of_join_takes_the_row_at_or_after_each_probe(spark):
     rows = spark.createDataFrame([("A", day(n), n) for n in known], "symbol string, ts timestamp, found long")
     asked = [(symbol, day(n), n) for n in range(0, known[-1] + 9, 3) for symbol in "AAB"]
     answers = first_at_or_after(spark.createDataFrame(asked, "symbol string, ts timestamp, asked long"), rows, "found")
-    expected = [(symbol, n, next((k for k in known if k >= n and symbol == "A"), None)) for symbol, _, n in sorted(asked)]
+    expected = [
+        (symbol, n, next((k for k in known if k >= n and symbol == "A"), None)) for symbol, _, n in sorted(asked)
+    ]
     assert values_of(answers, "symbol", "asked", "found") == expected

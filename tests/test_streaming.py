@@ -1,5 +1,6 @@
 """Live jobs give the same result however their feed is batched, and after a failure inside a batch."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -39,13 +40,17 @@ def _run_with_a_failure(new_job, deliveries, monkeypatch, lost_table=None):
     job = new_job()
     apply, save = job.apply, SavedTable._save
 
+    def save_unless_lost(table, *arguments):
+        if Path(str(table.folder)).name != lost_table:
+            save(table, *arguments)
+
     def apply_and_fail(batch, version):
         apply(batch, version)
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up failure"):
         patched.setattr(job, "apply", apply_and_fail)
-        patched.setattr(SavedTable, "_save", lambda table, *rest: Path(str(table.folder)).name == lost_table or save(table, *rest))
+        patched.setattr(SavedTable, "_save", save_unless_lost)
         _deliver(job, second)
     for rows in rest:
         _deliver(new_job(), rows)
@@ -85,7 +90,8 @@ def test_live_positions_when_batches_cut_through_downloads(spark, awkward, out,
     instruments = read_instruments(spark, awkward)
     deliveries = _parts(awkward, "price_bars", "fetched_at", parts=4)
     assert deliveries[1][-1]["fetched_at"] == deliveries[2][0]["fetched_at"]
-    _run_with_a_failure(lambda: LivePositions(out, instruments, whole_downloads=False), deliveries, monkeypatch, "ledger")
+    cautious = partial(LivePositions, out, instruments, whole_downloads=False)
+    _run_with_a_failure(cautious, deliveries, monkeypatch, "ledger")
     job = LivePositions(out, instruments)
     _deliver(job, [])
     assert_matches_sql(job.ledger.read(), awkward, "stream_positions")
