@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.utc import utc_date, utc_midnight
 from ebbline.operators.joins import look_up
-from ebbline.operators.series import Nearby, Series, count, in_order, newest, previous, product, trailing_min
+from ebbline.operators.series import Nearby, Series, count, highest, in_order, newest, previous, product, trailing_min
 from ebbline.sources.folders import checkpoint
 from ebbline.sources.tables import PRICES
 
 BAR_KEY = ("symbol", "ts")
 
+# New shares per old share from a bar on; 1 unless the bar records a usable split.
+SPLIT_RATIO = "if(stock_splits > 0 AND stock_splits < double('Infinity'), stock_splits, 1)"
+
 
 def latest_bars(versions: DataFrame) -> DataFrame:
     """The last-fetched version of each bar, for work that needs no order."""
@@ -37,6 +40,19 @@ def bars_by_symbol(versions: DataFrame) -> DataFrame:
     return bar_series(versions).rows
 
 
+def first_hand_bars(versions: DataFrame, is_settled: str = "false") -> DataFrame:
+    """The bars as a live system saw them: without those that an earlier fetch had reached or passed.
+
+    Args:
+        is_settled: A condition for rows that were acted on already, and so count as fetched first.
+    """
+    seniority = F.expr(f"if({is_settled}, {2**63 - 1}, -unix_micros(fetched_at))")
+    firsts = in_order(versions.withColumn("seniority", seniority), ["symbol"], "ts", version="seniority")
+    in_time = firsts.after(rival=highest("seniority")).rows.filter("rival IS NULL OR rival <= seniority")
+    accepted = in_time.select(*versions.columns)
+    return checkpoint(accepted) if firsts.is_cut else accepted
+
+
 def rolling_low(length: int, low: str = "low") -> Nearby:
     """The lowest low of the last `length` bars; null unless all of them have a low."""
     return trailing_min(low, length)
@@ -66,9 +82,9 @@ def resample(bars: DataFrame) -> DataFrame:
 
 def adjust_for_corporate_actions(bars: DataFrame) -> DataFrame:
     """Scale each bar's prices by the `factor` that undoes all later splits and dividends."""
-    split = "if(stock_splits > 0 AND stock_splits < double('Infinity'), 1 / stock_splits, 1)"
     dividend = "if(dividends > 0 AND dividends < previous_close, 1 - dividends / previous_close, 1)"
-    series = bar_series(bars, previous_close=previous("close")).after(factor=product(f"{split} * {dividend}"))
+    events = product(f"1 / {SPLIT_RATIO} * {dividend}")
+    series = bar_series(bars, previous_close=previous("close")).after(factor=events)
     return series.rows.fillna({"factor": 1.0}).selectExpr(
         *BAR_KEY, "factor", *(f"{price} * factor AS {price}" for price in PRICES)
     )

@@ -20,7 +20,7 @@ _UNLISTED_ZONES = ("EST", "HST", "MST")
 
 def with_instrument(rows: DataFrame, instruments: DataFrame, *attributes: str) -> DataFrame:
     """Add the named attributes of each row's symbol. A time zone that is unknown counts as missing."""
-    listed = instruments.select("symbol", *attributes)
+    listed = instruments.select("symbol", *dict.fromkeys(attributes))
     if "time_zone" in attributes:
         listed = listed.withColumn("time_zone", F.when(_is_known_zone(rows.sparkSession), F.col("time_zone")))
     return look_up(rows, listed, ["symbol"]).fillna({name: DEFAULTS[name] for name in attributes})

@@ -62,7 +62,7 @@ def extremes_while_open(trades: DataFrame, keys: Sequence[str], versions: DataFr
     longest = spans.agg(F.max("bars")).first()[0] or 1
     shifts = list(range(0, longest.bit_length(), _LEVEL_BITS))
     extremes = (
-        attach(_tiling(spans, keys, shifts), _block_summaries(bars, shifts), ["symbol", "shift", "block"], "inner")
+        attach(_tiling(spans, shifts), _block_summaries(bars, shifts), ["symbol", "shift", "block"], "inner")
         .groupBy(*keys)
         .agg(F.min("trough").alias("trough"), F.max("high").alias("highest"))
         .selectExpr(*keys, "trough.low AS lowest", "trough.ts AS lowest_ts", "highest")
@@ -84,16 +84,16 @@ def _block_summaries(bars: DataFrame, shifts: Sequence[int]) -> DataFrame:
     return single.unionByName(wider)
 
 
-def _tiling(spans: DataFrame, keys: Sequence[str], shifts: Sequence[int]) -> DataFrame:
+def _tiling(spans: DataFrame, shifts: Sequence[int]) -> DataFrame:
     """On each level, the blocks that lie inside a span but not inside a wider block that does."""
     fan = 1 << _LEVEL_BITS
     return (
-        spans.select(*keys, "symbol", "first_index", "bars", F.explode(F.lit(shifts)).alias("shift"))
+        spans.withColumn("shift", F.explode(F.lit(shifts)))
         .selectExpr("*", "-shiftright(-first_index, shift) AS inner_first")
         .selectExpr("*", "shiftright(first_index + bars, shift) AS inner_end")
         .selectExpr("*", f"least(inner_first + pmod(-inner_first, {fan}), inner_end) AS left_end")
         .selectExpr("*", f"greatest(inner_end - inner_end % {fan}, left_end) AS right_first")
         .selectExpr("*", "stack(2, inner_first, left_end, right_first, inner_end) AS (run_first, run_end)")
         .filter("run_first < run_end")
-        .selectExpr(*keys, "symbol", "shift", "explode(sequence(run_first, run_end - 1)) AS block")
+        .selectExpr("*", "explode(sequence(run_first, run_end - 1)) AS block")
     )

@@ -112,8 +112,8 @@ def _entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple
     Bars are shuffled and sorted once. Each distinct window length and exit threshold is worked
     out once, however many rules share it, and only bars that signal an entry are multiplied.
     """
-    lengths = sorted({rule.min_last_days for rule in rules.values()})
-    exits = sorted({rule.exit_threshold for rule in rules.values()})
+    lengths = sorted({rule.min_last_days for rule in rules.values()} or {1})
+    exits = sorted({rule.exit_threshold for rule in rules.values()} or {1.0})
     floors = {f"floor_{length}": rolling_low(length) for length in lengths}
     series = bar_series(bars, index="bar_index", **next_bar(), **floors).with_columns(ibs=trading_ibs())
     sales = {}
@@ -130,7 +130,7 @@ def _entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple
         for set_id, rule in rules.items()
     ]
     fields = "set_id bigint, entry_threshold double, exit_number int, min_last_days int, max_open_positions int"
-    weakest = max(rule.entry_threshold for rule in rules.values())
+    weakest = max((rule.entry_threshold for rule in rules.values()), default=0.0)
 
     def own(column: str, setting: str, values: Iterable[int]) -> Column:
         return F.expr(f"CASE {setting} {' '.join(f'WHEN {value} THEN {column}_{value}' for value in values)} END")
@@ -148,7 +148,7 @@ def _entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple
 
 def _within_own_cap(entries: DataFrame, keys: Sequence[str], rules: Mapping[int | None, Rule]) -> DataFrame:
     """`within_cap` for the rows of `_entries_by_rule`, each under the cap of its own rule."""
-    widest = max(rule.max_open_positions for rule in rules.values())
+    widest = max((rule.max_open_positions for rule in rules.values()), default=1)
     return within_cap(entries, keys, widest).filter("slot <= max_open_positions")
 
 

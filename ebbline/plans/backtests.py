@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.money import round_to_cent
+from ebbline.functions.money import cents, round_to_cent
 from ebbline.operators.admission import decide_entries
-from ebbline.operators.bars import BAR_KEY, bars_by_symbol, resample
+from ebbline.operators.bars import BAR_KEY, bars_by_symbol, first_hand_bars, resample
 from ebbline.operators.instruments import with_instrument
 from ebbline.operators.joins import look_up
 from ebbline.operators.performance import summarize, with_drawdown
@@ -58,6 +58,20 @@ def run_totals(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_
     return bars.select("symbol").distinct().join(totals(trades, "symbol"), "symbol", "left").fillna(0)
 
 
+def live_backtest_drift(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Compare each symbol's backtest on today's corrected bars with one on the bars as they first arrived.
+
+    `drift` is the profit that the backtest owes to corrections and late bars, which nobody could have traded on.
+    """
+    versions, instruments = read_bars(spark, data_dir), read_instruments(spark, data_dir)
+    symbols = versions.select("symbol").distinct()
+    for history, bars in (("live", first_hand_bars(versions)), ("final", versions)):
+        figures = totals(backtest(bars, instruments, rule, sized_by=versions).trades, "symbol")
+        named = figures.selectExpr("symbol", f"trades AS {history}_trades", f"total_dollars AS {history}_pnl")
+        symbols = symbols.join(named, "symbol", "left")
+    return symbols.fillna(0).withColumn("drift", (cents("final_pnl") - cents("live_pnl")) / 100)
+
+
 def entry_decisions(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Show for every entry signal whether it was filled, dropped by the cap, or still waits for a next bar."""
     signals = with_cycles(signal_series(read_bars(spark, data_dir), rule, **next_bar()))

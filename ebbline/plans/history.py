@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators.bars import latest_bars
-from ebbline.operators.joins import attach
+from ebbline.operators.joins import attach, look_up
 from ebbline.operators.ranges import rows_in_ranges
 from ebbline.operators.requests import resolve_requests, with_effective_lookback
 from ebbline.sources.exports import history_csv
@@ -41,10 +41,11 @@ def extract_requested_history(spark: SparkSession, data_dir: PathLike, out_dir:
     A lookback such as '5d', '6mo', '1y' or 'max' counts back from the symbol's last bar.
     """
     versions = read_bars(spark, data_dir, *BAR_EXTRAS)
+    configs = read_table(spark, data_dir, "run_configs")
     requests, bars = together(
         spark,
-        lambda: checkpoint(resolve_requests(read_table(spark, data_dir, "run_configs"), versions)),
-        lambda: checkpoint(latest_bars(versions)),
+        lambda: checkpoint(resolve_requests(configs, versions)),
+        lambda: checkpoint(latest_bars(look_up(versions, configs.select("symbol"), ["symbol"], "left_semi"))),
     )
     taken = rows_in_ranges(bars, "ts", requests, ["symbol"])
     sizes = taken.groupBy("config_id").agg(

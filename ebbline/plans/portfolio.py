@@ -1,5 +1,7 @@
 """The backtest seen as a portfolio: equity over time, attribution and benchmarks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ebbline.operators.holdings import mark_to_market, with_holdings
 from ebbline.operators.instruments import with_instrument
 from ebbline.operators.performance import trade_statistics
 from ebbline.operators.quantiles import profit_distribution
+from ebbline.operators.ranges import extremes_while_open
 from ebbline.operators.series import Series
 from ebbline.operators.signals import next_bar, signal_series, tradable_series
 from ebbline.operators.trades import closed_trades, positions
@@ -80,6 +83,32 @@ def holding_period_stats(spark: SparkSession, data_dir: PathLike, *, rule: Rule
     return figures.selectExpr("slot", "bars_held", "size AS trades", "winners", "total_pnl", "median_pnl")
 
 
+def stop_loss_comparison(
+    spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE, stop_percents: Sequence[int] = (2, 5, 10)
+) -> DataFrame:
+    """Show per asset class what selling at a fixed loss would have done to the trades with a known profit.
+
+    A trade is stopped if a low reaches its stop while it is open. It is sold at exactly that price
+    and frees no room under the cap, so gaps through the stop and replacement trades are left out.
+    """
+    trades = stored_trades(spark, data_dir, rule, "asset_class", "point_value")
+    priced = trades.filter("entry_price > 0 AND pnl_dollars IS NOT NULL")
+    outcomes = (
+        extremes_while_open(priced, ["symbol", "entry_date"], read_bars(spark, data_dir))
+        .withColumn("stop_percent", F.explode(F.lit(list(stop_percents))))
+        .withColumn("stop_points", F.expr("entry_price * stop_percent / 100"))
+        .withColumn("is_stopped", F.expr("lowest <= entry_price - stop_points"))
+        .withColumn("loss_at_stop", round_to_cent("-stop_points * point_value"))
+    )
+    return outcomes.groupBy("asset_class", "stop_percent").agg(
+        F.expr("count(*) AS trades"),
+        F.expr("count_if(is_stopped) AS stopped"),
+        F.expr("count_if(is_stopped AND pnl_dollars > 0) AS stopped_winners"),
+        exact_total("pnl_dollars").alias("rule_pnl"),
+        exact_total("if(is_stopped, loss_at_stop, pnl_dollars)").alias("pnl_with_stop"),
+    )
+
+
 def pnl_rollup(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Attribute backtest profit to asset classes and to the years and months of entry, with subtotals."""
     day = day_label("entry_date")

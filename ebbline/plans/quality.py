@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.strength import export_ibs, indicator_ibs, strength_tag, trading_ibs
 from ebbline.functions.utc import add_utc_days, utc_date, utc_midnight
-from ebbline.operators.bars import BAR_KEY, bar_series, latest_bars, period_prices, rolling_low
+from ebbline.operators.bars import BAR_KEY, SPLIT_RATIO, bar_series, latest_bars, period_prices, rolling_low
 from ebbline.operators.joins import look_up
-from ebbline.operators.series import count
+from ebbline.operators.series import count, following, previous
 from ebbline.operators.signals import signal_columns, signal_series, tagged
 from ebbline.operators.ticks import session_bars, with_session_date
 from ebbline.settings import DEFAULT_RULE, Rule
@@ -70,6 +70,27 @@ def bar_quality_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     )
 
 
+def price_jumps(spark: SparkSession, data_dir: PathLike, *, factor: float = 1.25) -> DataFrame:
+    """Find closes that moved by more than `factor` in one bar although no recorded split explains it.
+
+    A 'spike' is undone by the very next close and is probably a bad print. A 'step' stays, and is
+    a crash or a split that the provider missed. Either makes a false low or a false profit.
+    """
+
+    def apart(one: str, other: str) -> str:
+        return f"({one} > {factor}D * {other} OR {other} > {factor}D * {one})"
+
+    close = F.expr("if(close > 0, close, NULL)")
+    around = {"close_before": previous(close, 2), "previous_close": previous(close), "next_close": following(close)}
+    return (
+        bar_series(read_bars(spark, data_dir, "stock_splits"), **around)
+        .rows.withColumn("unsplit", close * F.expr(SPLIT_RATIO))
+        .filter(f"{apart('unsplit', 'previous_close')} AND {apart('unsplit', 'close_before')} IS NOT FALSE")
+        .withColumn("kind", F.expr(f"if(NOT {apart('next_close', 'previous_close')}, 'spike', 'step')"))
+        .select(*BAR_KEY, "kind", "previous_close", "close", "next_close")
+    )
+
+
 def _weekdays_before(day: str) -> str:
     """The number of Mondays to Fridays from a fixed Monday up to but excluding a date."""
     days = f"datediff({day}, DATE'0001-01-01')"

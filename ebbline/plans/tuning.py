@@ -14,7 +14,7 @@ from ebbline.operators.thresholds import GRID_STEPS, climb, grid_point, grid_sco
 from ebbline.operators.trades import sweep
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.folders import PathLike
-from ebbline.sources.tables import InputError, read_bars, read_instruments, read_rules
+from ebbline.sources.tables import read_bars, read_instruments, read_rules
 
 _GRID_FIGURES = (
     f"entry_step / {GRID_STEPS} AS entry_threshold",
@@ -29,8 +29,6 @@ class _Sweep:
 
     def __init__(self, spark: SparkSession, data_dir: PathLike) -> None:
         self.rules = read_rules(spark, data_dir)
-        if not self.rules:
-            raise InputError(f"parameter_sets in {data_dir} is empty, so there is nothing to compare")
         self.bars = read_bars(spark, data_dir)
         self.instruments = read_instruments(spark, data_dir)
         self.backtest = sweep(self.bars, self.instruments, self.rules)
@@ -38,7 +36,7 @@ class _Sweep:
 
     def for_each_set(self, rows: DataFrame) -> DataFrame:
         """Repeat rows for every `set_id`, so that sets without trades are reported too."""
-        return rows.selectExpr("*", f"explode(array({', '.join(f'{set_id}L' for set_id in self.rules)})) AS set_id")
+        return rows.withColumn("set_id", F.explode(F.lit(list(self.rules)).cast("array<long>")))
 
 
 def parameter_sweep(spark: SparkSession, data_dir: PathLike) -> DataFrame:

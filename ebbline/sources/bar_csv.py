@@ -44,7 +44,7 @@ def _blocks(files: DataFrame) -> DataFrame:
     )
     header = "regexp_replace(lines[0], '^\N{BYTE ORDER MARK}', '')"
     return (
-        files.select(*_FILE, F.split(F.coalesce("content", F.lit("")), r"\r?\n").alias("lines"))
+        files.selectExpr(*_FILE, r"split(replace(coalesce(content, ''), '\r\n', '\n'), '\n') AS lines")
         .selectExpr(*_FILE, "lines", f"transform(split({header}, ','), name -> trim(name)) AS names")
         .selectExpr(*_FILE, "names", f"inline({blocks})")
         .repartition("file_id", "first_line")

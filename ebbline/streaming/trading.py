@@ -11,9 +11,10 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators.bars import BAR_KEY
+from ebbline.operators.bars import BAR_KEY, first_hand_bars
 from ebbline.operators.instruments import with_instrument
-from ebbline.operators.series import highest, in_order
+from ebbline.operators.joins import attach
+from ebbline.operators.series import highest
 from ebbline.operators.signals import tagged, tradable_series
 from ebbline.operators.trades import PURCHASE, sale_after, settle, within_cap
 from ebbline.settings import DEFAULT_RULE, Rule
@@ -60,7 +61,7 @@ class LiveSeries(LiveJob):
         rows, waiting = self._ready_and_waiting(rows)
         bars = checkpoint(self._extended_series(rows))
         recent = bars.filter(f"bar_index > last_index - {self.rule.min_last_days}").select(*_FEED_COLUMNS, "bar_index")
-        refused = rows.filter("known_index IS NULL").join(bars, [*BAR_KEY, "fetched_at"], "left_anti")
+        refused = attach(rows.filter("known_index IS NULL"), bars, [*BAR_KEY, "fetched_at"], "left_anti")
         together(
             bars.sparkSession,
             lambda: self.remembered.replace(waiting.union(recent), version),
@@ -76,17 +77,9 @@ class LiveSeries(LiveJob):
         return rows.filter(~waits), rows.filter(waits)
 
     def _extended_series(self, rows: DataFrame) -> DataFrame:
-        """The remembered and the accepted bars with their signals.
-
-        Remembered bars are the most senior, then the earlier fetches. Of an instant's rows the
-        most senior counts, and it is accepted unless a later instant has a more senior row still.
-        """
-        seniority = F.expr(f"if(known_index IS NULL, -unix_micros(fetched_at), {2**63 - 1})")
-        firsts = in_order(rows.withColumn("seniority", seniority), ["symbol"], "ts", version="seniority")
-        accepted = firsts.after(rival=highest("seniority")).rows.filter("rival IS NULL OR rival <= seniority")
-        accepted = accepted.select(*rows.columns)
+        """The remembered and the accepted bars with their signals, numbered on from the bars that are forgotten."""
         return (
-            tradable_series(checkpoint(accepted) if firsts.is_cut else accepted, self.rule, sized_by=rows)
+            tradable_series(first_hand_bars(rows, "known_index IS NOT NULL"), self.rule, sized_by=rows)
             .overall(
                 forgotten=highest("coalesce(known_index - bar_index, 0)"),
                 last_known=highest("coalesce(known_index, -1)"),

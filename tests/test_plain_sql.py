@@ -1,7 +1,10 @@
 """Every job against the plain SQL that states its result."""
 
+from dataclasses import asdict
+
 import pytest
 
+from ebbline import Rule
 from ebbline.catalog import all_jobs
 from ebbline.plain_sql import has_statement
 from ebbline.session import session_settings
@@ -28,6 +31,11 @@ def test_on_awkward_data_cut_into_chunks_in_a_foreign_time_zone(spark, awkward,
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_MORE_THAN_TABLES])
 def test_on_empty_tables(spark, tmp_path, name):
-    rule = {"set_id": 1, "entry_threshold": 0.2, "exit_threshold": 0.6, "min_last_days": 10, "max_open_positions": 3}
-    result = JOBS[name](spark, write_tables(tmp_path, parameter_sets=[rule]))
-    assert len(result.collect()) == (70 if name == "sweep_overfit_check" else 0)
+    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
+
+
+def test_a_parameter_set_without_any_trades_is_still_checked_for_overfit(spark, tmp_path):
+    tables = write_tables(tmp_path, parameter_sets=[{"set_id": 1, **asdict(Rule())}])
+    result = JOBS["sweep_overfit_check"](spark, tables)
+    assert result.count() == 70
+    assert_matches_sql(result, tables, "sweep_overfit_check")

@@ -78,9 +78,10 @@ def _made_up_returns():
     )
 
 
-@pytest.mark.parametrize("block_size", [7, 512])
-def test_correlation_links_connect_what_all_pairs_would(spark, block_size):
-    returns = _made_up_returns()
+@pytest.mark.parametrize(("block_size", "bystanders"), [(7, 0), (None, 600)])
+def test_correlation_links_connect_what_all_pairs_would(spark, block_size, bystanders):
+    unrelated = pd.DataFrame(np.random.default_rng(4).normal(0, 0.01, (400, bystanders))).add_prefix("other")
+    returns = _made_up_returns().join(unrelated[100:170])
     correlations = returns.corr(min_periods=60).stack()
     expected = _groups(pair for pair in correlations[correlations >= 0.9].index if pair[0] != pair[1])
     long_form = returns.rename_axis(index="day", columns="symbol").stack().rename("change").reset_index()
