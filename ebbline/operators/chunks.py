@@ -66,9 +66,9 @@ class Cuts:
         zoned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(own_cuts)), self.keys, "left")
         zoned = zoned.withColumn("_zone", F.lit(0))
         for height in reversed(range(len(bounds).bit_length())):
-            level = ", ".join(f"{bound}L" for bound in bounds[(1 << height) - 1 :: 2 << height])
+            level = f"from_json('{bounds[(1 << height) - 1 :: 2 << height]}', 'array<long>')"
             cut = f"(shiftleft(2 * _zone + 1, {height}) - 1) DIV 3"
-            is_below = f"{cut} < _cut_min OR {cut} <= _cut_max AND get(array({level}), _zone) < {self.position}"
+            is_below = f"{cut} < _cut_min OR {cut} <= _cut_max AND get({level}, _zone) < {self.position}"
             zoned = zoned.withColumn("_zone", F.expr(f"2 * _zone + if({is_below}, 1, 0)"))
         return zoned.withColumn("_across", F.expr("explode(if(_zone % 3 = 0, array(0), array(0, 1)))")).selectExpr(
             *rows.columns, f"_zone DIV 3 + _across AS {CHUNK}", f"_across = _zone % 3 DIV 2 AS {IS_OWN}"

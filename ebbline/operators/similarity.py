@@ -22,8 +22,9 @@ from ebbline.sources.folders import checkpoint
 SHAPES_PER_CELL = 32
 
 _ERA_GROWTH = 4
-_RADIUS_GROWTH = 1.5
-_MATCHES_TO_SPARE = 8
+_RADIUS_GROWTH = 1.6
+# Much of a ball near the walls of the cube lies outside it, so the first one is sized generously.
+_MATCHES_TO_SPARE = 48
 # Keeps a shape on the very edge of the ball from being lost to rounding.
 _EDGE_SLACK = 1e-9
 

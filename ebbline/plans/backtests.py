@@ -118,17 +118,17 @@ def open_positions(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFA
 def next_open_orders(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Screen every symbol's last bar and say what to buy or sell at the next open."""
     cap = rule.max_open_positions
-    signals = with_cycles(signal_series(read_bars(spark, data_dir), rule, next_ts=following("ts")))
+    signals = signal_series(read_bars(spark, data_dir), rule, next_ts=following("ts"))
+    symbols = signals.upcoming(sold_at=F.expr("if(signal_exit, next_ts, NULL)")).rows.groupBy("symbol")
+    last_bars = symbols.agg(
+        *(F.max_by(name, "ts").alias(name) for name in ("ts", "ibs", "signal_entry", "signal_exit")),
+        F.expr(f"int(least(count_if(signal_entry AND next_ts IS NOT NULL AND sold_at IS NULL), {cap})) AS positions"),
+    )
     action = f"""CASE WHEN signal_exit AND positions > 0 THEN 'sell'
                       WHEN signal_entry AND positions < {cap} THEN 'buy'
                       WHEN positions > 0 THEN 'hold' ELSE 'none' END"""
-    return (
-        signals.before(waiting=latest("slot"))
-        .rows.filter("next_ts IS NULL")
-        .selectExpr("*", f"int(least(coalesce(waiting, 0), {cap})) AS positions")
-        .selectExpr("symbol", "ts", "ibs", "positions", f"{action} AS action")
-        .selectExpr("*", "CASE action WHEN 'sell' THEN positions WHEN 'buy' THEN 1 ELSE 0 END AS quantity")
-    )
+    orders = last_bars.selectExpr("symbol", "ts", "ibs", "positions", f"{action} AS action")
+    return orders.selectExpr("*", "CASE action WHEN 'sell' THEN positions WHEN 'buy' THEN 1 ELSE 0 END AS quantity")
 
 
 def configured_backtests(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:

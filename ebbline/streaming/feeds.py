@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,6 +62,20 @@ class LiveJob(ABC):
         self.start(feed, files_per_batch, availableNow=True).awaitTermination()
 
 
+def thin_copies(stream: DataFrame, *key: str) -> DataFrame:
+    """Drop the copies of a row that are read close together.
+
+    Unlike its batch form, a stream's `dropDuplicates` folds nothing before its shuffle, so a flood
+    of copies of one row would all reach one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(first_copies, stream.schema)
+
+
 def replay(rows: DataFrame, arrival: str, out: Folder, deliveries: int) -> Iterator[Folder]:
     """Deliver all rows to a feed folder in about equal parts, in `arrival` order, yielding after each.
 

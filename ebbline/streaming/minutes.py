@@ -9,7 +9,7 @@ from ebbline.operators.ticks import HAS_VALID_PRICE, tick_activity
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
 from ebbline.sources.saved import SavedTable, together
 from ebbline.sources.tables import read_table
-from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay
+from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay, thin_copies
 
 MAX_DELAY_SECONDS = 600
 
@@ -37,7 +37,8 @@ class LiveMinuteBars(LiveJob):
         is_invalid = F.expr(f"({HAS_VALID_PRICE}) IS NOT TRUE")
         is_late = F.col("received_at") > add_seconds("ts", self.max_delay_seconds)
         return (
-            stream.withWatermark("received_at", f"{self.max_delay_seconds + 1} seconds")
+            thin_copies(stream, "tick_id")
+            .withWatermark("received_at", f"{self.max_delay_seconds + 1} seconds")
             .dropDuplicates(["tick_id", "received_at"])
             .withColumn("reason", F.when(is_invalid, "invalid_price").when(is_late, "late"))
         )

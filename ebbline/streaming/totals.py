@@ -8,7 +8,7 @@ from ebbline.operators.performance import distinct_trades, profit_factor
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
 from ebbline.sources.saved import KeyedTable
 from ebbline.sources.tables import clean_amounts, read_table
-from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay
+from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay, thin_copies
 
 
 class LiveRunTotals(LiveJob):
@@ -27,7 +27,7 @@ class LiveRunTotals(LiveJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         trades = clean_amounts(stream).select("run_id", "entry_index", "exit_date", cents("pnl_dollars").alias("cents"))
-        runs = distinct_trades(trades).groupBy("run_id")
+        runs = distinct_trades(thin_copies(trades, "run_id", "entry_index")).groupBy("run_id")
         return runs.agg(
             F.expr("count(*) AS trades"),
             F.expr("count_if(cents > 0) AS winners"),

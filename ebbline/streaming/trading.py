@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ebbline.operators.bars import BAR_KEY, first_hand_bars
 from ebbline.operators.instruments import with_instrument
-from ebbline.operators.joins import attach
 from ebbline.operators.series import highest
 from ebbline.operators.signals import tagged, tradable_series
 from ebbline.operators.trades import PURCHASE, sale_after, settle, within_cap
@@ -61,11 +60,12 @@ class LiveSeries(LiveJob):
         rows, waiting = self._ready_and_waiting(rows)
         bars = checkpoint(self._extended_series(rows))
         recent = bars.filter(f"bar_index > last_index - {self.rule.min_last_days}").select(*_FEED_COLUMNS, "bar_index")
-        refused = attach(rows.filter("known_index IS NULL"), bars, [*BAR_KEY, "fetched_at"], "left_anti")
+        fetch = [*BAR_KEY, "fetched_at"]
+        refused = rows.filter("known_index IS NULL").dropDuplicates(fetch).join(bars.hint("merge"), fetch, "left_anti")
         together(
             bars.sparkSession,
             lambda: self.remembered.replace(waiting.union(recent), version),
-            lambda: self.set_aside.append(refused.select(*_FEED_COLUMNS).distinct(), version),
+            lambda: self.set_aside.append(refused.select(*_FEED_COLUMNS), version),
             lambda: self.act(bars, version),
         )
 
