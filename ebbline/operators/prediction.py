@@ -22,7 +22,7 @@ def described_trades(bars: DataFrame, instruments: DataFrame, rule: Rule) -> Dat
     """The trades with a known profit, whether each `won`, and features that use no bar after its signal.
 
     The two reversion features measure how reliably, in the symbol's past, a weak close was
-    followed by a rising bar and by a strong close, and the other way round.
+    followed by a rising bar and by a strong close, and a strong close by the opposite.
     """
     weakness = "(0.5D - previous_strength)"
     signals = (

@@ -3,6 +3,8 @@
 Each table is a Parquet file or folder named `<table>.parquet` inside a data folder.
 """
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from ebbline.functions.money import finite
 from ebbline.settings import Rule
 from ebbline.sources.folders import Folder, PathLike
 
+log = logging.getLogger(__name__)
+
 PRICES = ("open", "high", "low", "close")
 BAR_EXTRAS = ("volume", "dividends", "stock_splits")
 TRADE_AMOUNTS = ("entry_price", "exit_price", "pnl_points", "pnl_dollars")
@@ -153,8 +157,14 @@ def read_instruments(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, data_dir: PathLike) -> dict[int, Rule]:
-    """The parameter sets by `set_id`, ascending."""
+    """The parameter sets by `set_id`, ascending. An impossible one is reported and does not stop the others."""
     sets = read_table(spark, data_dir, "parameter_sets").take(MAX_PARAMETER_SETS + 1)
     if len(sets) > MAX_PARAMETER_SETS:
         raise InputError(f"parameter_sets holds more than {MAX_PARAMETER_SETS} sets; run them in several batches")
-    return {set_id: Rule(*values) for set_id, *values in sorted(sets)}
+    rules = {}
+    for set_id, *values in sorted(sets):
+        try:
+            rules[set_id] = Rule(*values)
+        except ValueError as error:
+            log.warning("parameter set %d is left out: %s", set_id, error)
+    return rules

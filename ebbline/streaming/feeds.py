@@ -19,9 +19,9 @@ DEFAULT_DELIVERIES = 2
 class LiveJob(ABC):
     """A streaming query that turns one input table's feed into saved tables under `out`.
 
-    Spark logs which files make up each batch, and every table is written under the batch's number.
-    A batch that is repeated after a failure therefore completes the writes that are missing and
-    skips the others.
+    Spark logs which files make up each batch, and every write is either harmless to repeat or
+    made under the batch's number. A batch that is run again after a failure therefore completes
+    what is missing and doubles nothing.
     """
 
     feed_table: str
@@ -36,7 +36,7 @@ class LiveJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Save what one batch changes, as table version `version`, counting from 1."""
+        """Save what one batch changes. `version` is its number, counting from 1."""
 
     def start(self, feed: Folder, files_per_batch: int | None = None, **trigger: str | bool) -> StreamingQuery:
         """Start the query where it last stopped. `trigger` is passed on, such as `processingTime="1 minute"`."""

@@ -20,7 +20,7 @@ class LiveImport(LiveJob):
         self.store = DownloadStore(out)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.store.load(batch, version)
+        self.store.load(batch)
 
 
 class LiveBarStore(LiveJob):
@@ -36,7 +36,7 @@ class LiveBarStore(LiveJob):
         return clean_prices(stream)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.store.merge(batch, version)
+        self.store.merge(batch)
 
 
 def stream_file_import(

@@ -22,6 +22,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

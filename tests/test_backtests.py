@@ -2,13 +2,20 @@
 
 import logging
 from collections import Counter, defaultdict
+from dataclasses import asdict
 from random import Random
 
 import pytest
 
 from ebbline import Rule
 from ebbline.operators.trades import sweep
-from ebbline.plans.backtests import backtest_trades, next_open_orders, open_positions, shared_cap_backtest
+from ebbline.plans.backtests import (
+    backtest_trades,
+    configured_backtests,
+    next_open_orders,
+    open_positions,
+    shared_cap_backtest,
+)
 from ebbline.plans.portfolio import marked_equity
 from ebbline.sources.exports import trade_record_csv
 from ebbline.sources.tables import TRADE_COLUMNS, read_bars, read_instruments
@@ -76,6 +83,17 @@ def test_the_record_is_saved_in_entry_order_and_replaced_even_by_no_trades(spark
     assert trade_record_csv(out).read().count() == 0
 
 
+def test_an_impossible_parameter_set_does_not_stop_other_requests(spark, tmp_path, caplog):
+    tables = write_tables(
+        tmp_path,
+        price_bars=scripted_bars(SCRIPTS["plain"]),
+        parameter_sets=[{"set_id": cap, **asdict(Rule()), "max_open_positions": cap} for cap in (0, 1)],
+        run_configs=[{"config_id": set_id, "symbol": "A", "set_id": set_id} for set_id in (0, 1)],
+    )
+    assert values_of(configured_backtests(spark, tables), "config_id", "status") == [(0, "unknown_set"), (1, "ok")]
+    assert "parameter set 0 is left out" in caplog.text
+
+
 def _walk(bars, rule):
     """The (entry, exit) bar numbers of one series, and the number of positions held during each bar."""
     held, trades, exposure = [], [], []

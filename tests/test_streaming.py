@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ebbline.plans.ingest import import_bar_files
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.tables import BAR_EXTRAS, PRICES, read_bars, read_instruments
 from ebbline.streaming.minutes import LiveMinuteBars
@@ -71,6 +72,15 @@ def test_live_bar_store(spark, awkward, out, monkeypatch):
     assert_matches_sql(bars, awkward, "merge_bar_updates")
 
 
+def test_a_stream_can_take_over_a_store_from_batch_imports(spark, awkward, tmp_path, out):
+    *imported, streamed = _parts(awkward, "bar_files")
+    for number, files in enumerate(imported):
+        import_bar_files(spark, write_table(tmp_path / str(number), "bar_files", files), out.path)
+    _deliver(LiveImport(out), streamed)
+    assert LiveImport(out).store.files.read().count() == sum(map(len, [*imported, streamed]))
+    assert_matches_sql(LiveImport(out).store.bars.read().drop("other_columns"), awkward, "import_bar_files")
+
+
 def test_live_minute_bars(awkward, out, monkeypatch):
     deliveries = _parts(awkward, "ticks", "received_at")
     job = _run_with_a_failure(lambda: LiveMinuteBars(out), deliveries, monkeypatch, "ticks_set_aside")
