@@ -49,5 +49,9 @@ def total_cents(amount: str) -> Column:
 
 
 def exact_total(amount: str) -> Column:
-    """Aggregate: `total_cents` as an amount."""
-    return total_cents(amount) / 100
+    """Aggregate: `total_cents` as an amount.
+
+    One absurd price must not fail a backtest, so amounts too large for whole cents are added as doubles.
+    """
+    whole = f"try_cast(rint(({amount}) * 100) AS bigint)"
+    return F.expr(f"coalesce(if(count({whole}) = count({amount}), try_sum({whole}) / 100, NULL), sum({amount}), 0)")

@@ -12,7 +12,7 @@ from ebbline.sources.tables import PRICES
 HAS_VALID_PRICE = "price > 0 AND price < double('Infinity')"
 
 
-def tick_prices() -> list[Column]:
+def _tick_prices() -> list[Column]:
     """Aggregates: open, high, low and close of a group of ticks. Repeated ticks do not change them."""
     return [
         F.expr("min_by(price, struct(ts, tick_id)) AS open"),
@@ -22,15 +22,10 @@ def tick_prices() -> list[Column]:
     ]
 
 
-def tick_activity() -> list[Column]:
-    """Aggregates: volume and number of a group of distinct ticks."""
-    return [F.expr("sum(coalesce(quantity, 0)) AS volume"), F.expr("count(*) AS tick_count")]
-
-
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """The prices of each UTC minute that has a valid tick."""
     minutes = ticks.filter(HAS_VALID_PRICE).groupBy("symbol", utc_minute("ts").alias("minute"))
-    return minutes.agg(*tick_prices()).withColumnRenamed("minute", "ts")
+    return minutes.agg(*_tick_prices()).withColumnRenamed("minute", "ts")
 
 
 def with_session_date(rows: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -42,7 +37,9 @@ def with_session_date(rows: DataFrame, instruments: DataFrame) -> DataFrame:
 def session_bars(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """One bar per symbol and local day of its exchange, stamped with that day's first instant."""
     counted = with_session_date(ticks.filter(HAS_VALID_PRICE).dropDuplicates(["tick_id", "symbol"]), instruments)
-    sessions = counted.groupBy("symbol", "session_date", "time_zone").agg(*tick_prices(), *tick_activity())
+    sessions = counted.groupBy("symbol", "session_date", "time_zone").agg(
+        *_tick_prices(), F.expr("sum(coalesce(quantity, 0)) AS volume"), F.count("*").alias("tick_count")
+    )
     start = local_midnight("session_date", F.col("time_zone")).alias("ts")
     return sessions.select("symbol", "session_date", start, *PRICES, "volume", "tick_count")
 

@@ -5,24 +5,29 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.strength import trading_ibs
 from ebbline.functions.utc import add_seconds, utc_minute
-from ebbline.operators.ticks import HAS_VALID_PRICE, tick_activity
+from ebbline.operators.ticks import HAS_VALID_PRICE
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
 from ebbline.sources.saved import SavedTable, together
-from ebbline.sources.tables import read_table
+from ebbline.sources.tables import PRICES, read_table
 from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay, thin_copies
 
 MAX_DELAY_SECONDS = 600
 
+_BAR_COLUMNS = ("symbol", "ts", *PRICES, "volume", "tick_count", "ibs")
+# How the columns of two parts of the same minute combine.
+_MERGES = {"first_tick": F.min, "last_tick": F.max, "high": F.max, "low": F.min, "volume": F.sum, "tick_count": F.sum}
+
 
 class LiveMinuteBars(LiveJob):
-    """Appends each batch's minute bars, and sets late and invalid ticks aside with a reason.
+    """Appends each minute's bar once it is final, and sets late and invalid ticks aside with a reason.
 
     The feed must be in `received_at` order, give or take the allowed delay. The watermark follows
     that column, which copies of a tick share, so a tick with a wrong exchange time cannot push
-    others out, and lateness is judged per tick and not by how batches fall.
+    others out, and whether a tick is late does not depend on how batches fall.
 
     Attributes:
-        parts: One bar per minute and batch. A minute that straddles batches has several.
+        finished: The bars that no tick can still reach in time.
+        unfinished: The bars of the last minutes as they stand.
     """
 
     feed_table = "ticks"
@@ -30,7 +35,8 @@ class LiveMinuteBars(LiveJob):
     def __init__(self, out: Folder, max_delay_seconds: int = MAX_DELAY_SECONDS) -> None:
         super().__init__(out)
         self.max_delay_seconds = max_delay_seconds
-        self.parts = SavedTable(out / "minute_bars")
+        self.finished = SavedTable(out / "live_minute_bars")
+        self.unfinished = SavedTable(out / "unfinished_minutes")
         self.set_aside = SavedTable(out / "ticks_set_aside")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -45,31 +51,44 @@ class LiveMinuteBars(LiveJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         ticks = checkpoint(batch)
-        minutes = ticks.filter("reason IS NULL").groupBy("symbol", utc_minute("ts").alias("minute"))
-        parts = minutes.agg(
-            F.expr("min(struct(ts, tick_id, price)) AS first_tick"),
-            F.expr("max(price) AS high"),
-            F.expr("min(price) AS low"),
-            F.expr("max(struct(ts, tick_id, price)) AS last_tick"),
-            *tick_activity(),
+        bars, (clock,) = together(
+            ticks.sparkSession,
+            lambda: checkpoint(self._updated_minutes(ticks.filter("reason IS NULL"), version)),
+            ticks.agg(F.unix_seconds(F.max("received_at"))).first,
         )
+        last_arrival = F.unix_seconds("ts") + 60 + 2 * self.max_delay_seconds
+        is_final = F.coalesce(last_arrival < clock, F.lit(False))
         together(
             ticks.sparkSession,
-            lambda: self.parts.append(parts.withColumnRenamed("minute", "ts"), version),
+            lambda: self.finished.append(bars.filter(is_final).select(*_BAR_COLUMNS), version),
+            lambda: self.unfinished.replace(bars.filter(~is_final), version),
             lambda: self.set_aside.append(ticks.filter("reason IS NOT NULL"), version),
         )
 
     def bars(self) -> DataFrame:
-        """The bars so far with their strength, one per symbol and minute."""
-        minutes = self.parts.read().groupBy("symbol", "ts")
-        return minutes.agg(
-            F.expr("min(first_tick).price AS open"),
-            F.expr("max(high) AS high"),
-            F.expr("min(low) AS low"),
-            F.expr("max(last_tick).price AS close"),
-            F.expr("sum(volume) AS volume"),
-            F.expr("sum(tick_count) AS tick_count"),
-        ).withColumn("ibs", trading_ibs())
+        """All bars so far, the unfinished ones included, as of the last batch that saved both tables."""
+        version = min(table.versions()[-1].number for table in (self.finished, self.unfinished))
+        return self.finished.read(version).union(self.unfinished.read(version).select(*_BAR_COLUMNS))
+
+    def _updated_minutes(self, ticks: DataFrame, version: int) -> DataFrame:
+        """The unfinished bars merged with new ticks, each of which is a bar of its own."""
+        tick = "struct(ts, tick_id, price)"
+        parts = ticks.selectExpr(
+            "symbol",
+            "ts",
+            f"{tick} AS first_tick",
+            f"{tick} AS last_tick",
+            "price AS high",
+            "price AS low",
+            "coalesce(quantity, 0) AS volume",
+            "1L AS tick_count",
+        ).withColumn("ts", utc_minute("ts"))
+        if version > 1:
+            parts = parts.union(self.unfinished.read(through=version - 1).select(*parts.columns))
+        merged = parts.groupBy("symbol", "ts").agg(*(merge(name).alias(name) for name, merge in _MERGES.items()))
+        return merged.withColumns(
+            {"open": F.col("first_tick.price"), "close": F.col("last_tick.price"), "ibs": trading_ibs()}
+        )
 
 
 def stream_minute_bars(

@@ -43,6 +43,11 @@ def test_totals_are_exact_in_cents(evaluate):
     assert evaluate(exact_total("amount"), amount=pa.array([None], pa.float64())) == [0.0]
 
 
+def test_absurd_amounts_do_not_fail_a_total(evaluate):
+    assert evaluate(exact_total("amount"), amount=[1e300, 5.0]) == [1e300]
+    assert evaluate(exact_total("amount"), amount=[2.0**56] * 8) == [2.0**59]
+
+
 def test_only_finite_amounts_are_kept(evaluate):
     assert evaluate(finite("x"), x=[1.5, -1e308, math.nan, INF, -INF, None]) == [1.5, -1e308, None, None, None, None]
 

@@ -85,6 +85,7 @@ def test_live_minute_bars(awkward, out, monkeypatch):
     deliveries = _parts(awkward, "ticks", "received_at")
     job = _run_with_a_failure(lambda: LiveMinuteBars(out), deliveries, monkeypatch, "ticks_set_aside")
     assert_matches_sql(job.bars(), awkward, "stream_minute_bars")
+    assert job.finished.read(through=1).count() < job.finished.read().count() < job.bars().count()
     aside = values_of(job.set_aside.read(), "reason")
     assert set(aside) == {("late",), ("invalid_price",)}
     counted = sum(ticks for (ticks,) in values_of(job.bars(), "tick_count"))
