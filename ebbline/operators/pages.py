@@ -1,6 +1,6 @@
-"""Self-contained HTML pages, assembled with string expressions so that any number of runs render in parallel.
+"""Self-contained HTML pages, assembled with string expressions so that any number of them render in parallel.
 
-Long content is split over pages of a bounded size; no task holds a whole long run.
+Long content is split over pages of a bounded size; no task holds a whole long run or series.
 """
 
 from collections.abc import Sequence
@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.utc import day_label
 from ebbline.operators.reports import HEADLINE_FIGURES
 
 _STYLE = (
     "body{font-family:sans-serif;margin:2em}table{border-collapse:collapse;margin:1em 0}"
     "td,th{padding:.3em .8em;border-bottom:1px solid #ddd;text-align:right}"
     ".profit td:last-child{color:#087443}.loss td:last-child{color:#b42318}"
-    "svg{width:100%;height:20em;border:1px solid #ddd}"
+    "svg{width:100%;height:28em;border:1px solid #ddd}"
+    "path{stroke:currentColor;fill:currentColor;stroke-linecap:round;vector-effect:non-scaling-stroke}"
+    "path.up,path.entry,path.win{color:#087443}path.down,path.exit,path.loss{color:#b42318}"
+    "path.floor{color:#175cd3}path.entry,path.exit{stroke-width:6}path.win,path.loss{stroke-width:3;opacity:.5}"
 )
 _YEAR_COLUMNS = ("year", "trades", "win_rate", "avg_pnl", "profit_factor", "sharpe", "sortino", "total_pnl")
 _TRADE_COLUMNS = ("entry_day", "entry_price", "exit_day", "exit_price", "result", "pnl_points", "pnl_dollars")
@@ -89,3 +93,42 @@ def trade_pages(trades: DataFrame, key: str, trades_per_page: int) -> DataFrame:
     pages = trades.groupBy(key, F.expr(f"trade_no DIV {trades_per_page} + 1 AS page"))
     tables = pages.agg(_table(_TRADE_COLUMNS, "trade_no").alias("listed"))
     return tables.select(key, "page", _page(key, F.col("listed")))
+
+
+def _path(style: str, *outline: str) -> str:
+    """SQL for an SVG path, or for null if a coordinate is missing. Prices are negated, as SVG counts downwards."""
+    return f"""concat('<path class="', {style}, '" d="', {", ".join(outline)}, '"/>')"""
+
+
+def chart_pages(bars: DataFrame, trades: DataFrame, bars_per_page: int) -> DataFrame:
+    """Each symbol's candles, rolling low, signal dots and trade lines, on as many pages as it needs.
+
+    Args:
+        bars: Numbered bars with their rolling low, and the prices `entry_dot` and `exit_dot` where they signal.
+    """
+    direction = "if(close < open, 'down', 'up')"
+    shapes = (
+        _path(direction, "'M'", "bar_index", "' '", "-high", "'V'", "-low"),
+        _path(direction, "'M'", "bar_index - 0.3", "' '", "-open", "'h.6V'", "-close", "'h-.6Z'"),
+        _path("'floor'", "'M'", "bar_index - 0.5", "' '", "-min_last_days", "'h1'"),
+        *(_path(f"'{tag}'", "'M'", "bar_index", "' '", f"-{tag}_dot", "'h0'") for tag in ("entry", "exit")),
+    )
+    candles = (
+        bars.selectExpr("*", f"concat_ws('', {', '.join(shapes)}) AS shapes")
+        .groupBy("symbol", F.expr(f"bar_index DIV {bars_per_page} AS page"))
+        .agg(
+            _in_order_of("bar_index", F.col("shapes")).alias("candles"),
+            F.expr("coalesce(min(least(low, entry_dot)), 0) AS bottom"),
+            F.expr("coalesce(max(greatest(high, exit_dot)), 0) AS top"),
+            _text(day_label(F.min("ts")), " to ", day_label(F.max("ts"))).alias("dates"),
+        )
+    )
+    line = _path("result", "'M'", "entry_index", "' '", "-entry_price", "'L'", "exit_index", "' '", "-exit_price")
+    crossed = f"sequence(entry_index DIV {bars_per_page}, exit_index DIV {bars_per_page})"
+    on_page = trades.selectExpr("*", f"explode({crossed}) AS page").groupBy("symbol", "page")
+    lines = on_page.agg(_in_order_of("entry_index", F.expr(line)).alias("lines"))
+    box = F.expr(f"concat_ws(' ', page * {bars_per_page} - 1, -top, {bars_per_page + 1}, greatest(top - bottom, 1e-6))")
+    caption = _text(F.col("dates"), ", prices from ", F.format_number("bottom", 2), " to ", F.format_number("top", 2))
+    picture = _text('<svg preserveAspectRatio="none" viewBox="', box, '">', F.col("candles"), F.col("lines"), "</svg>")
+    pages = candles.join(lines, ["symbol", "page"], "left")
+    return pages.select("symbol", "page", _page("symbol", "<h2>", caption, "</h2>", picture))

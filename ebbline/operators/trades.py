@@ -5,24 +5,20 @@ it, and it is filled if fewer earlier entries than the cap wait for that same ex
 are answered by windows.
 """
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import exact_total, round_to_cent
-from ebbline.functions.strength import trading_ibs
-from ebbline.operators.bars import bar_series, rolling_low
 from ebbline.operators.instruments import with_instrument
-from ebbline.operators.joins import look_up
-from ebbline.operators.ranges import rows_in_ranges
 from ebbline.operators.series import Series
-from ebbline.operators.signals import next_bar, tradable_series
+from ebbline.operators.signals import tradable_series
 from ebbline.settings import Rule
-from ebbline.sources.tables import TRADE_COLUMNS
+from ebbline.sources.tables import TRADE_AMOUNTS, TRADE_COLUMNS
 
+# The purchase that an entry signal causes at the next bar.
 PURCHASE = ("next_ts AS entry_date", "next_open AS entry_price", "bar_index + 1 AS entry_index")
 
 
@@ -83,8 +79,7 @@ def settle(held: DataFrame) -> DataFrame:
         "(exit_price - entry_price) * point_value AS pnl_dollars",
         "CASE WHEN exit_price > entry_price THEN 'win' WHEN exit_date IS NOT NULL THEN 'loss' END AS result",
     )
-    amounts = (name for name, kind in TRADE_COLUMNS.items() if kind == "double")
-    return unrounded.withColumns({name: round_to_cent(name) for name in amounts})
+    return unrounded.withColumns({name: round_to_cent(name) for name in TRADE_AMOUNTS})
 
 
 def closed_trades(held: DataFrame, instruments: DataFrame, *attributes: str) -> DataFrame:
@@ -106,78 +101,6 @@ def backtest(
     return Backtest(signals, trades.select(*keys, *TRADE_COLUMNS, *attributes), tuple(keys))
 
 
-def _entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple[Series, DataFrame]:
-    """The bar series, and the entries of many rules with their exits, before any cap applies.
-
-    Bars are shuffled and sorted once. Each distinct window length and exit threshold is worked
-    out once, however many rules share it, and only bars that signal an entry are multiplied.
-    """
-    lengths = sorted({rule.min_last_days for rule in rules.values()} or {1})
-    exits = sorted({rule.exit_threshold for rule in rules.values()} or {1.0})
-    floors = {f"floor_{length}": rolling_low(length) for length in lengths}
-    series = bar_series(bars, index="bar_index", **next_bar(), **floors).with_columns(ibs=trading_ibs())
-    sales = {}
-    for number, threshold in enumerate(exits):
-        sales |= sale_after(F.col("ibs") > threshold, f"_{number}")
-    settings = [
-        {
-            "set_id": set_id,
-            "entry_threshold": rule.entry_threshold,
-            "exit_number": exits.index(rule.exit_threshold),
-            "min_last_days": rule.min_last_days,
-            "max_open_positions": rule.max_open_positions,
-        }
-        for set_id, rule in rules.items()
-    ]
-    fields = "set_id bigint, entry_threshold double, exit_number int, min_last_days int, max_open_positions int"
-    weakest = max((rule.entry_threshold for rule in rules.values()), default=0.0)
-
-    def own(column: str, setting: str, values: Iterable[int]) -> Column:
-        return F.expr(f"CASE {setting} {' '.join(f'WHEN {value} THEN {column}_{value}' for value in values)} END")
-
-    entries = (
-        series.upcoming(**sales)
-        .rows.filter(F.expr(f"low <= floor_{lengths[0]} AND next_ts IS NOT NULL") & (F.col("ibs") < weakest))
-        .select("*", F.inline(F.from_json(F.lit(json.dumps(settings)), f"array<struct<{fields}>>")))
-        .filter(F.expr("ibs < entry_threshold") & (F.col("low") <= own("floor", "min_last_days", lengths)))
-        .withColumns({name: own(name, "exit_number", range(len(exits))) for name in ("sale", "exit_index")})
-        .selectExpr("symbol", "set_id", *PURCHASE, "sale.*", "exit_index", "min_last_days", "max_open_positions")
-    )
-    return series, entries
-
-
-def _within_own_cap(entries: DataFrame, keys: Sequence[str], rules: Mapping[int | None, Rule]) -> DataFrame:
-    """`within_cap` for the rows of `_entries_by_rule`, each under the cap of its own rule."""
-    widest = max((rule.max_open_positions for rule in rules.values()), default=1)
-    return within_cap(entries, keys, widest).filter("slot <= max_open_positions")
-
-
-def sweep(bars: DataFrame, instruments: DataFrame, rules: Mapping[int, Rule]) -> Backtest:
-    """Trade every rule on every symbol. The trades are keyed by symbol and `set_id`."""
-    keys = ("symbol", "set_id")
-    series, entries = _entries_by_rule(bars, rules)
-    trades = closed_trades(_within_own_cap(entries, keys, rules), instruments)
-    return Backtest(series, trades.select(*keys, *TRADE_COLUMNS), keys)
-
-
-def positions_in_ranges(bars: DataFrame, ranges: DataFrame, rules: Mapping[int | None, Rule]) -> DataFrame:
-    """The closed positions of each `config_id` of `locate_ranges`, as if only its bars existed.
-
-    Bars are not copied per range. A range sees the signals of the whole history, less those whose
-    rolling low reaches before its start and those sold after its end. So only entry signals are
-    matched with ranges, and the cap applies after that.
-    """
-    keys = ["symbol", "set_id"]
-    _, entries = _entries_by_rule(bars, rules)
-    wanted = look_up(entries, ranges.select(*keys), keys, "left_semi")
-    in_range = (
-        rows_in_ranges(wanted, "entry_date", ranges, keys)
-        .withColumns({index: F.col(index) - F.col("first_index") for index in ("entry_index", "exit_index")})
-        .filter("entry_index >= min_last_days AND exit_date < end")
-    )
-    return _within_own_cap(in_range, ["config_id"], rules)
-
-
 def totals(trades: DataFrame, *keys: str) -> DataFrame:
     """Trades, wins and losses by `result`, and the exact sums of points and dollars."""
     return trades.groupBy(*keys).agg(

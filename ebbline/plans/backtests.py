@@ -15,7 +15,8 @@ from ebbline.operators.ranges import locate_ranges
 from ebbline.operators.requests import resolve_requests
 from ebbline.operators.series import count, following, latest
 from ebbline.operators.signals import next_bar, signal_series, tradable_series, with_cycles
-from ebbline.operators.trades import backtest, closed_trades, positions, positions_in_ranges, totals
+from ebbline.operators.sweeps import positions_in_ranges
+from ebbline.operators.trades import backtest, closed_trades, positions, totals
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.exports import trade_record_csv
 from ebbline.sources.folders import PathLike, checkpoint, output_folder

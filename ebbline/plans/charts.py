@@ -1,4 +1,4 @@
-"""The data behind the charts. The horizontal axis is the bar index, which has no weekend gaps."""
+"""Charts and the data behind them. The horizontal axis is the bar index, which has no weekend gaps."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from ebbline.functions.strength import export_ibs
 from ebbline.functions.utc import day_label, within
 from ebbline.operators.bars import BAR_KEY, bar_series, rolling_low
+from ebbline.operators.pages import chart_pages
 from ebbline.operators.performance import distinct_trades
 from ebbline.operators.series import count, in_order
 from ebbline.operators.signals import signal_series, tagged
 from ebbline.plans.backtests import stored_trades
 from ebbline.settings import DEFAULT_DATES, DEFAULT_RULE, DateRange, Rule
-from ebbline.sources.folders import PathLike
+from ebbline.sources.folders import PathLike, output_folder
+from ebbline.sources.saved import SavedTable
 from ebbline.sources.tables import PRICES, read_bars, read_table, read_trade_records
 
 # Per chart, the factors that set an entry dot below the low and an exit dot above the high.
@@ -75,3 +77,23 @@ def trade_segments(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFA
         1, exit_index, exit_date, exit_price
     ) AS (point, bar_index, ts, price)"""
     return stored_trades(spark, data_dir, rule).selectExpr("symbol", "entry_index", ends)
+
+
+def price_chart_pages(
+    spark: SparkSession,
+    data_dir: PathLike,
+    out_dir: PathLike | None = None,
+    *,
+    rule: Rule = DEFAULT_RULE,
+    bars_per_page: int = 250,
+) -> DataFrame:
+    """Draw each symbol's candles, rolling low, signals and trades as HTML pages, saved as `price_chart_pages`."""
+    below, above = MARKER_OFFSETS["trades"]
+    bars = signal_series(read_bars(spark, data_dir), rule, index="bar_index").rows.selectExpr(
+        "*",
+        f"if(signal_entry, low * {below}D, NULL) AS entry_dot",
+        f"if(signal_exit, high * {above}D, NULL) AS exit_dot",
+    )
+    table = SavedTable(output_folder(spark, out_dir) / "price_chart_pages")
+    table.replace(chart_pages(bars, stored_trades(spark, data_dir, rule), bars_per_page))
+    return table.read()

@@ -10,8 +10,8 @@ from ebbline.functions.utc import utc_month, utc_year
 from ebbline.operators.instruments import with_instrument
 from ebbline.operators.performance import summarize, with_drawdown
 from ebbline.operators.quantiles import profit_distribution
+from ebbline.operators.sweeps import sweep
 from ebbline.operators.thresholds import GRID_STEPS, climb, grid_point, grid_scores
-from ebbline.operators.trades import sweep
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.folders import PathLike
 from ebbline.sources.tables import read_bars, read_instruments, read_rules

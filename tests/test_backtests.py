@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from ebbline import Rule
-from ebbline.operators.trades import sweep
+from ebbline.operators.sweeps import sweep
 from ebbline.plans.backtests import (
     backtest_trades,
     configured_backtests,
