@@ -38,6 +38,10 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address with its scheme, for libraries that would take a bare path as local."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies at this path."""
         return self._file_system.exists(self._location)

@@ -4,6 +4,7 @@ Each table is a Parquet file or folder named `<table>.parquet` inside a data fol
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,12 @@ def schema_of(name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: PathLike, name: str, *columns: str) -> DataFrame:
-    """Read the named columns of an input table, or all of them, as stored and with their fixed types.
+    """Read the named columns of an input table, or all of them, as stored and with their fixed types."""
+    return read_columns(spark, data_dir, name, {column: SCHEMAS[name][column] for column in columns or SCHEMAS[name]})
+
+
+def read_columns(spark: SparkSession, data_dir: PathLike, name: str, types: Mapping[str, str]) -> DataFrame:
+    """Read some columns of a table in a data folder, each cast to its type.
 
     Raises:
         InputError: The table or one of the columns is missing.
@@ -119,11 +125,10 @@ def read_table(spark: SparkSession, data_dir: PathLike, name: str, *columns: str
         stored = spark.read.parquet(str(path))
     except AnalysisException as error:
         raise InputError(f"input table {name} is missing or empty at {path}") from error
-    wanted = columns or tuple(SCHEMAS[name])
     present = {column.lower() for column in stored.columns}
-    if missing := [column for column in wanted if column not in present]:
+    if missing := [column for column in types if column not in present]:
         raise InputError(f"input table {name} at {path} lacks the columns: {', '.join(missing)}")
-    return stored.selectExpr(*(f"cast({column} AS {SCHEMAS[name][column]}) AS {column}" for column in wanted))
+    return stored.selectExpr(*(f"cast({column} AS {kind}) AS {column}" for column, kind in types.items()))
 
 
 def clean_prices(bars: DataFrame) -> DataFrame:
