@@ -4,7 +4,6 @@ Every stage takes the session, the documents that the stage before it kept and t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbline.llm.byte_bpe import BytePairCodec
 from ebbline.llm.jobs import RANK_FILE, toxicity_model
@@ -39,9 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataF
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
     """Give each row its token ids, and the digest of what they decode to, which is that of its text."""
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
-    return codec.encode(docs).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(codec.decoded("ids"), 256)}
-    )
+    encoded = codec.encode(docs, decode=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [

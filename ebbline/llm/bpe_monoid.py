@@ -11,7 +11,6 @@ There is one such proof inside a match of the split pattern, and one between mat
 
 import base64
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -28,7 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SPACES = b" \t\n\v\f\r"
 _NO_RANK = 1 << 62
-_CACHED_MATCHES = 1 << 18
+_CACHED_MATCHES = 340_000
+_LONGEST_CACHED = 64
 _DECODING_FAN_IN = 256
 
 
@@ -45,6 +45,21 @@ def reduce_tree[Part](parts: Sequence[Part], join: Callable[[Part, Part], Part])
     return join(reduce_tree(parts[:half], join), reduce_tree(parts[half:], join)) if half else parts[0]
 
 
+class _Memo(dict):
+    """Remembers a function's results for short arguments, and starts afresh when it is full."""
+
+    def __init__(self, function: Callable, size: int) -> None:
+        self._function, self._size = function, size
+
+    def __missing__(self, argument: str | bytes) -> tuple[int, ...]:
+        result = self._function(argument)
+        if len(self) >= self._size:
+            self.clear()
+        if len(argument) <= _LONGEST_CACHED:
+            self[argument] = result
+        return result
+
+
 class Encoder:
     """Halves texts down to `leaf_chars` and matches down to `leaf_bytes`. Neither size changes a result."""
 
@@ -52,8 +67,8 @@ class Encoder:
         self._tokens, self._leaf_chars, self._leaf_bytes = tokens, leaf_chars, leaf_bytes
         self._ranks = {token: rank for rank, token in enumerate(tokens)}
         self._matches = regex.compile(SPLIT_PATTERN).findall
-        self._match_ids = lru_cache(_CACHED_MATCHES)(self._encode_match)
-        self._merged = lru_cache(_CACHED_MATCHES // 2)(self._merge)
+        self._match_ids = _Memo(self._encode_match, _CACHED_MATCHES).__getitem__
+        self._merged = _Memo(self._merge, _CACHED_MATCHES // 2).__getitem__
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""

@@ -5,29 +5,55 @@ spans that Spark spreads over the cluster, and the top of its tree joins their i
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.bpe_monoid import Encoder, concatenate, read_ranks, reduce_tree
-from ebbline.llm.pieces import as_numpy, or_empty, slices, text_slices
+from ebbline.llm.pieces import as_numpy, map_texts, or_empty, slices
 from ebbline.session import fixed_partitions
 from ebbline.sources.folders import PathLike
 
 _IDS_AT_ONCE = 1 << 20
+_RESULT = "ids array<int>, decoded binary"
+
+
+class _Vocabulary:
+    """The tokens by rank. Once broadcast, each worker builds its encoder once and keeps its caches."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self._tokens = tokens
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self._tokens)
+
+    @cached_property
+    def table(self) -> pa.BinaryArray:
+        return pa.array(self._tokens, pa.binary())
+
+    def result(self, encoded: list[list[int]], decode: bool) -> pa.StructArray:
+        ids = pa.array(encoded, pa.list_(pa.int32()))
+        decoded = concatenate(self.table, ids) if decode else pa.nulls(len(ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
 
 class BytePairCodec:
     """Encodes and decodes by a rank file, which is read where the application starts and then broadcast."""
 
     def __init__(self, spark: SparkSession, ranks: PathLike) -> None:
-        self._tokens = spark.sparkContext.broadcast(read_ranks(ranks))
+        self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(read_ranks(ranks)))
 
-    def encode(self, documents: DataFrame, span_chars: int = 1 << 16) -> DataFrame:
+    def encode(self, documents: DataFrame, span_chars: int = 1 << 16, *, decode: bool = False) -> DataFrame:
         """For each row, repeated or without an id alike, its `doc_id` and the `ids` of its whole `text`.
 
         There are no special tokens. Null and empty texts have no ids, and no rows give no rows.
+
+        Args:
+            span_chars: Longer texts are spread over tasks in spans of this length.
+            decode: Also give the bytes that the ids are `decoded` to, without a second trip to Python.
         """
         texts = documents.select("doc_id", or_empty("text").alias("text"))
         is_long = F.octet_length("text") > span_chars
@@ -39,47 +65,42 @@ class BytePairCodec:
             .withColumn("digest", F.sha2("text", 256))
             .select("doc_id", "digest", "n_rows", F.posexplode(spans).alias("place", "text"))
             .repartition(fixed_partitions(documents.sparkSession), "doc_id", "digest", "place")
-            .withColumn("span", F.struct("place", self._encoded("text").alias("ids")))
+            .withColumn("span", F.struct("place", self._encoded("text", decode=False).ids.alias("ids")))
             .groupBy("doc_id", "digest", "n_rows")
             .agg(F.sort_array(F.collect_list("span")).alias("spans"))
-            .withColumn("ids", self._joined("spans.ids"))
+            .withColumn("result", self._joined("spans.ids", decode))
             .withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
         )
-        short = texts.filter(~is_long).withColumn("ids", self._encoded("text"))
-        return short.select("doc_id", "ids").union(long.select("doc_id", "ids"))
+        short = texts.filter(~is_long).select("doc_id", self._encoded("text", decode).alias("result"))
+        results = short.union(long.select(*short.columns)).select("doc_id", "result.*")
+        return results if decode else results.drop("decoded")
 
     def decoded(self, ids: Column | str) -> Column:
         """The bytes that a list of ids stands for. A null list has none; a null id makes the result null."""
-        tokens = self._tokens
+        vocabulary = self._vocabulary
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = pa.array(tokens.value, pa.binary())
             for lists in batches:
                 for part in slices(as_numpy(lists.value_lengths()), _IDS_AT_ONCE):
-                    yield concatenate(table, lists[part])
+                    yield concatenate(vocabulary.value.table, lists[part])
 
         return F.arrow_udf(decode, "binary")(F.coalesce(ids, F.array()))
 
-    def _encoded(self, text: str) -> Column:
-        tokens = self._tokens
+    def _encoded(self, text: str, decode: bool) -> Column:
+        vocabulary = self._vocabulary
 
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = None
-            for texts in batches:
-                encoder = encoder or Encoder(tokens.value)
-                for part in text_slices(texts):
-                    yield pa.array([encoder.encode(text) for text in texts[part].to_pylist()], pa.list_(pa.int32()))
+        def encode(texts: pa.Array) -> pa.StructArray:
+            return vocabulary.value.result(list(map(vocabulary.value.encoder.encode, texts.to_pylist())), decode)
 
-        return F.arrow_udf(encode, "array<int>")(text)
+        return map_texts(text, encode, _RESULT)
 
-    def _joined(self, spans: str) -> Column:
-        tokens = self._tokens
+    def _joined(self, spans: str, decode: bool) -> Column:
+        vocabulary = self._vocabulary
 
         def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = None
             for documents in batches:
-                encoder = encoder or Encoder(tokens.value)
                 for document in documents:
-                    yield pa.array([reduce_tree(document.as_py(), encoder.join)], pa.list_(pa.int32()))
+                    ids = reduce_tree(document.as_py(), vocabulary.value.encoder.join)
+                    yield vocabulary.value.result([ids], decode)
 
-        return F.arrow_udf(join, "array<int>")(spans)
+        return F.arrow_udf(join, _RESULT)(spans)

@@ -76,11 +76,11 @@ def source_mix(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: PathLike, *, tokenizer_dir: PathLike | None = None) -> DataFrame:
     """Encode each document and decode it again; return its token count and digests of the ids and of the bytes."""
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE, tokenizer_dir))
-    return codec.encode(read_corpus(spark, data_dir, "documents", "doc_id", "text")).select(
+    return codec.encode(read_corpus(spark, data_dir, "documents", "doc_id", "text"), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decoded("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

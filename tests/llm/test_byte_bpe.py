@@ -59,8 +59,8 @@ def test_concatenation_handles_lists_of_any_length():
 @pytest.mark.parametrize("span_chars", [1 << 16, 37])
 def test_odd_rows_round_trip_whole_or_spread_over_tasks(spark, library_ids, span_chars):
     codec, rows = BytePairCodec(spark, tokenizer_file(RANK_FILE)), [*odd_rows(), (200, "a🙂 " * 30_000)]
-    encoded = codec.encode(documents(spark, rows), span_chars).withColumn("decoded", codec.decoded("ids"))
-    expected = [(doc_id, library_ids(text or ""), (text or "").encode()) for doc_id, text in rows]
+    encoded = codec.encode(documents(spark, rows), span_chars, decode=True).withColumn("again", codec.decoded("ids"))
+    expected = [(doc_id, library_ids(text or ""), *[(text or "").encode()] * 2) for doc_id, text in rows]
     assert ordered(encoded.collect()) == ordered(expected)
     assert codec.encode(documents(spark, []), span_chars).count() == 0
 
