@@ -51,14 +51,15 @@ class TokenStore:
         """
         if (self.folder / "manifest").exists():
             raise FileExistsError(f"{self.folder} already holds a token store")
-        definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+        definition = Path(tokenizer).read_text(encoding="utf-8")
+        shipped = documents.sparkSession.sparkContext.broadcast(CachingTokenizer(definition))
         uri = self.folder.uri()
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = small_batches(batches, segment_bytes)
             if (first := next(runs, None)) is None:
                 return
-            encoder, part = CachingTokenizer(definition.value), TaskContext.get().partitionId()
+            encoder, part = shipped.value, TaskContext.get().partitionId()
             name = f"{part:06d}-{uuid.uuid4().hex}.dac"
             files, root = FileSystem.from_uri(uri)
             files.create_dir(root)
@@ -66,6 +67,7 @@ class TokenStore:
                 for run in chain([first], runs):
                     offset, (content, sizes) = file.tell(), _segment(run["doc_id"], encoder.encode(run["text"]), end_id)
                     file.write(content)
+                    pa.default_memory_pool().release_unused()
                     yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "offset": offset, **sizes}])
 
         order = ["doc_id", F.xxhash64("text")]

@@ -1,7 +1,8 @@
 """Encoding with the `tokenizers` library without paying again for every repeat of a word."""
 
 import json
-from itertools import batched, chain
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ from tokenizers import Tokenizer
 
 from ebbline.llm.pieces import as_lists, as_numpy, offsets_of
 
-_MOST_CACHED_WORDS = 1 << 20
+_CACHED_BYTES = 6 << 20
 _WORDS_PER_CALL = 200
 
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Bytes that begin a character which is certainly not white space.
 _BEGINS_WORD = np.arange(256) > ord(" ")
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -21,57 +23,65 @@ _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 class CachingTokenizer:
     """Gives the ids that the library gives for whole texts, without special tokens.
 
-    A plain byte-level tokenizer always starts anew at a space that precedes a word. Texts are cut
-    there, and the library sees each distinct word once. Any other tokenizer gets the whole texts.
+    A plain byte-level tokenizer always starts anew at a space that precedes a word, and where a run
+    of letters ends. Texts are cut there, and the library sees each distinct word once. Any other
+    tokenizer gets the whole texts. Broadcast an unused one, and each worker keeps its own cache.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text."""
         if self._token_bytes is None:
-            return pa.array(self._library_ids(texts.to_pylist()), pa.list_(pa.int32()))
+            return self._encode_each(texts)
         text_offsets = offsets_of(as_numpy(pc.binary_length(texts)))
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_letter, is_cut = _IS_LETTER[data], np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
         is_cut[text_offsets - 1] = False
+        is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         encoded = self._look_up(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, text_offsets)), encoded.values)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > _MOST_CACHED_WORDS:
-            self._forget()
-        new = words.filter(pc.invert(pc.is_in(words, self._words)))
-        joinable = pc.match_substring_regex(new, r"^ [\pL\pN\pP\pS]")
-        spaced, others = new.filter(joinable), new.filter(pc.invert(joinable))
-        alone = pa.array(self._library_ids(others.to_pylist()), self._ids.type)
-        self._words = pa.concat_arrays([self._words, spaced, others])
-        self._ids = pa.concat_arrays([self._ids, self._encode_joined(spaced), alone])
-        return self._ids.take(pc.index_in(words, self._words))
+        """The ids of distinct words. The cache keeps those that it met first, which are mostly the frequent ones."""
+        places = as_numpy(pc.index_in(words, self._words).fill_null(-1)).copy()
+        new = np.flatnonzero(places < 0)
+        is_spaced = as_numpy(pc.match_substring_regex(words.take(new), r"^ [\pL\pN\pP\pS]"))
+        spaced, others = words.take(new[is_spaced]), words.take(new[~is_spaced])
+        places[np.concatenate([new[is_spaced], new[~is_spaced]])] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_joined(spaced), self._encode_each(others)])
+        if self._words.nbytes < _CACHED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, spaced, others]), ids
+        return ids.take(places)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._library_ids, texts.to_pylist()), self._ids.type)
 
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
-        joined = ["".join(some) for some in batched(words.to_pylist(), _WORDS_PER_CALL)]
-        ids = np.fromiter(chain.from_iterable(self._library_ids(joined)), np.int32)
+        joined = pc.binary_join(as_lists(words, np.bincount(np.arange(len(words)) // _WORDS_PER_CALL)), "")
+        ids = np.fromiter(chain.from_iterable(map(self._library_ids, joined.to_pylist())), np.int32)
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(as_numpy(pc.binary_length(words))))
         return as_lists(ids, np.diff(offsets))
 
-    def _library_ids(self, texts: list[str]) -> list[list[int]]:
-        calls = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 16))
-        return [encoding.ids for encodings in calls for encoding in encodings]
+    def _library_ids(self, text: str) -> list[int]:
+        """One text per call keeps the library on the task's own thread."""
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
