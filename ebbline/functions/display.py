@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 def rounded_quotient(numerator: str, denominator: str, decimals: int) -> Column:
     """A quotient of whole numbers, rounded in integer arithmetic; null if `denominator` is 0.
 
-    Dividing doubles first would move a tie such as 1/40 off its half.
+    Dividing doubles first would move a tie such as 1/40 off its half. Numbers too large to be exact are just divided.
     """
     top = f"abs(cast({numerator} AS decimal(30, 0)) * {10**decimals})"
-    bottom = f"nullif(abs({denominator}), 0)"
+    bottom = f"nullif(abs(cast({denominator} AS decimal(30, 0))), 0)"
     whole = f"({top} DIV {bottom})"
     rounds_up = f"2 * ({top} % {bottom}) + {whole} % 2 > {bottom}"
     sign = f"if(signum({numerator}) * signum({denominator}) < 0, -1D, 1D)"
-    return F.expr(f"{sign} * ({whole} + int({rounds_up})) / {10**decimals}")
+    is_exact = f"abs({numerator}) < least(1e30, 1e16 * abs({denominator})) AND abs({denominator}) < 1e30"
+    rounded = f"{sign} * ({whole} + int({rounds_up})) / {10**decimals}"
+    return F.expr(f"if({is_exact}, {rounded}, try_divide({numerator}, {denominator}))")
 
 
 def rounded_ratio(ratio: str) -> Column:
@@ -26,7 +28,8 @@ def rounded_ratio(ratio: str) -> Column:
 
     Cutting it to twelve decimals first removes floating-point noise, so a true tie stays one.
     """
-    return F.expr(f"if({ratio} < 0, -1D, 1D) * double(bround(cast(abs({ratio}) AS decimal(38, 12)), 2))")
+    rounded = f"double(bround(try_cast(abs({ratio}) AS decimal(38, 12)), 2))"
+    return F.expr(f"coalesce(if({ratio} < 0, -1D, 1D) * {rounded}, {ratio})")
 
 
 def _text(figure: Column, pattern: str) -> Column:

@@ -1,7 +1,9 @@
 """Cleaning, rounding and exact addition of amounts.
 
-Amounts are stored as doubles with two decimals and added as whole cents, so a total does not
-depend on the order in which Spark meets the rows. Arguments are column names or SQL expressions.
+Amounts are stored with two decimals and added as whole cents, so a total does not depend on the
+order in which Spark meets the rows. Cents are doubles too: up to 90 trillion dollars they are exact,
+and an absurd price costs its own totals some digits but fails no job. Arguments are column names
+or SQL expressions.
 """
 
 from pyspark.sql import Column
@@ -17,7 +19,12 @@ def finite(amount: str) -> Column:
 
 
 def round_to_cent(amount: str) -> Column:
-    """Round to two decimals by the exact binary value, ties to even, as printing a float does.
+    """Round to two decimals by the exact binary value, ties to even, as printing a float does."""
+    return F.expr(round_to_cent_sql(amount))
+
+
+def round_to_cent_sql(amount: str) -> str:
+    """`round_to_cent` as SQL.
 
     Spark's `round` and `bround` go by the shortest decimal text instead, and so take 2.675
     (really 2.67499...) for a tie. Scaling by 100 is safe unless the product lands on a half. In
@@ -26,32 +33,31 @@ def round_to_cent(amount: str) -> Column:
     value = f"({amount})"
     scaled = f"({value} * 100)"
     error = f"{value} * 64 - {scaled} + {value} * 32 + {value} * 4"
-    return F.expr(
-        f"""CASE WHEN abs({value}) >= {_COARSER_THAN_CENTS} THEN {value}
-                 WHEN abs({scaled} - rint({scaled})) = 0.5 THEN rint({scaled} + signum({error}) / 4) / 100
-                 ELSE rint({scaled}) / 100 END"""
-    )
+    return f"""CASE WHEN abs({value}) >= {_COARSER_THAN_CENTS} THEN {value}
+                    WHEN abs({scaled} - rint({scaled})) = 0.5 THEN rint({scaled} + signum({error}) / 4) / 100
+                    ELSE rint({scaled}) / 100 END"""
 
 
 def cents(amount: str) -> Column:
-    """An amount with at most two decimals as whole cents."""
-    return F.expr(f"bigint(rint(({amount}) * 100))")
+    """An amount with at most two decimals as whole cents, never -0."""
+    return F.expr(cents_sql(amount))
+
+
+def cents_sql(amount: str) -> str:
+    """`cents` as SQL."""
+    return f"(rint(({amount}) * 100) + 0D)"
 
 
 def dollars(whole_cents: str) -> Column:
     """Cents as the nearest double amount."""
-    return F.expr(f"double({whole_cents}) / 100")
+    return F.expr(f"({whole_cents}) / 100")
 
 
 def total_cents(amount: str) -> Column:
     """Aggregate: the exact sum in cents of two-decimal amounts, skipping nulls; 0 without any."""
-    return F.coalesce(F.sum(cents(amount)), F.lit(0))
+    return F.coalesce(F.sum(cents(amount)), F.lit(0.0))
 
 
 def exact_total(amount: str) -> Column:
-    """Aggregate: `total_cents` as an amount.
-
-    One absurd price must not fail a backtest, so amounts too large for whole cents are added as doubles.
-    """
-    whole = f"try_cast(rint(({amount}) * 100) AS bigint)"
-    return F.expr(f"coalesce(if(count({whole}) = count({amount}), try_sum({whole}) / 100, NULL), sum({amount}), 0)")
+    """Aggregate: `total_cents` as an amount."""
+    return total_cents(amount) / 100

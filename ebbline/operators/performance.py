@@ -35,6 +35,8 @@ SUMMARY_FIGURES = (
 )
 YEARLY_FIGURES = ("trades", "win_rate", "total_pnl", "avg_pnl", "profit_factor", "sharpe", "sortino")
 
+_LARGEST_EXACT_CENTS = 10**14
+
 
 def distinct_trades(records: DataFrame, key: str = "run_id") -> DataFrame:
     """Count repeated rows of a trade record once."""
@@ -156,33 +158,41 @@ def trailing_statistics(records: DataFrame, days: int, key: str = "run_id") -> D
 
     A trade joins the window at its exit and leaves it `days` later, so the window's sums are
     running totals of these two events, however many trades it holds. They are whole numbers,
-    which keeps the subtraction exact.
+    which keeps the subtraction exact. Profits too large for that are summed apart, so that they
+    leave no trace in the windows after them.
     """
     priced = records.filter("pnl_dollars IS NOT NULL")
     events = distinct_trades(priced, key).select(
         key, "exit_date", cents("pnl_dollars").alias("pnl_cents"), F.expr("explode(array(1L, -1L)) AS sign")
     )
+    events = events.withColumn("absurd", F.expr(f"if(abs(pnl_cents) > {_LARGEST_EXACT_CENTS}, pnl_cents, 0)"))
     changes = {
         "trades": "sign",
         "winners": "sign * int(pnl_cents > 0)",
-        "sum_cents": "sign * pnl_cents",
-        "squares": "cast(sign * pnl_cents AS decimal(19, 0)) * pnl_cents",
+        "sum_cents": "sign * bigint(pnl_cents - absurd)",
+        "squares": "cast(sign * bigint(pnl_cents - absurd) AS decimal(19, 0)) * bigint(pnl_cents - absurd)",
+        "absurd_trades": "sign * int(absurd != 0)",
+        "absurd_cents": "sign * absurd",
+        "absurd_squares": "sign * absurd * absurd",
     }
     moment = F.when(F.col("sign") > 0, F.col("exit_date")).otherwise(add_utc_days("exit_date", days))
     moments = events.groupBy(key, moment.alias("moment")).agg(
         F.expr("max(sign) > 0 AS is_exit"), *(F.expr(f"sum({change}) AS {name}") for name, change in changes.items())
     )
     windows = in_order(moments, [key], "moment", sized_by=priced).running(**{name: total(name) for name in changes})
+    exact_scatter = "double(trades * squares - cast(sum_cents AS decimal(19, 0)) * sum_cents)"
+    rough_scatter = "trades * (squares + absurd_squares) - all_cents * all_cents"
     return (
         windows.rows.filter("is_exit")
-        .selectExpr("*", "double(trades * squares - cast(sum_cents AS decimal(19, 0)) * sum_cents) AS scatter")
+        .selectExpr("*", "sum_cents + if(absurd_trades = 0, 0, absurd_cents) AS all_cents")
+        .selectExpr("*", f"if(absurd_trades = 0, {exact_scatter}, {rough_scatter}) AS scatter")
         .selectExpr(
             key,
             "moment AS exit_date",
             "trades",
             "100 * winners / trades AS win_rate",
-            "sum_cents / 100 AS total_pnl",
-            """CASE WHEN scatter > 0 THEN sum_cents / trades / sqrt(scatter / trades / (trades - 1))
-                    WHEN trades > 1 THEN 0 END AS sharpe""",
+            "all_cents / 100 AS total_pnl",
+            """CASE WHEN trades = 1 THEN NULL WHEN scatter <= 0 THEN 0
+                    ELSE all_cents / trades / sqrt(scatter / trades / (trades - 1)) END AS sharpe""",
         )
     )

@@ -15,8 +15,9 @@ def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, weigh
     Spark's own `median` gathers all distinct values of a group in one task. Here they are ranked
     by a running count, and only the middle one or two are kept.
     """
-    known = frequencies.filter(f"{value} IS NOT NULL").select(*keys, value, weight)
-    ranked = in_order(known, keys, value).running(reached=total(weight)).overall(size=total(weight))
+    position = F.expr(f"bigint(greatest(least({value}, 9e18), -9e18)) AS position")
+    known = frequencies.filter(f"{value} IS NOT NULL").select(*keys, value, weight, position)
+    ranked = in_order(known, keys, "position").running(reached=total(weight)).overall(size=total(weight))
     middle = ranked.rows.filter(f"2 * reached >= size AND 2 * (reached - {weight}) <= size")
     return middle.groupBy(*keys).agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
 
