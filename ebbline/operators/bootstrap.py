@@ -1,9 +1,9 @@
 """Bootstrap confidence intervals for the mean profit of each run.
 
-A run of ordinary length is resampled in one task. A longer one is dealt into shards, and in each
-resample a shard draws a Poisson number of its own values; together the shards then draw from the
-whole run with replacement, without having to talk to each other. Seeds and shards follow from the
-data alone, so the result does not depend on row order, partitioning or retries.
+A run's trades are cut into shards. Every resample makes exactly as many draws as the run has
+trades, split over the shards multinomially, and each shard draws its part from its own values.
+Seeds and shards follow from the data alone, so the result does not depend on row order,
+partitioning or retries.
 """
 
 from collections.abc import Iterator
@@ -14,70 +14,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import cents
-from ebbline.operators.joins import attach
+from ebbline.operators.series import count, in_order, total
 from ebbline.session import fixed_partitions
 from ebbline.sources.folders import checkpoint
 
 TRADES_PER_SHARD = 10_000
 
 _DRAWS_AT_ONCE = 1_000_000
+_RUN = ["run_id", "trades", "pnl_cents"]
 
 
 def mean_intervals(
     trades: DataFrame, confidence: float, resamples: int, min_trades: int, shard_size: int = TRADES_PER_SHARD
 ) -> DataFrame:
-    """`trades`, `avg_pnl`, `ci_low` and `ci_high` per `run_id`, from distinct trades with a known profit."""
-    profits = trades.select("run_id", "entry_index", cents("pnl_dollars").alias("pnl_cents"))
-    runs = profits.groupBy("run_id").agg(
-        F.expr("count(*) AS trades"), F.expr("sum(pnl_cents) / count(*) / 100 AS avg_pnl")
-    )
+    """`trades`, `avg_pnl`, `ci_low` and `ci_high` per `run_id`, from trades with a known profit; copies count once."""
+    profits = trades.select("run_id", "entry_index", cents("pnl_dollars").alias("profit"))
+    numbered = in_order(profits, ["run_id"], "entry_index", version="entry_index", index="trade_no")
     # Shards are small in bytes but heavy in work, so their partitions must not be coalesced.
-    partitions = fixed_partitions(trades.sparkSession)
     shards = checkpoint(
-        attach(profits, runs.filter(f"trades >= {min_trades}"), ["run_id"], "inner")
-        .withColumn("seed", F.expr(f"xxhash64(run_id, pmod(xxhash64(entry_index), ceil(trades / {shard_size}))) >>> 1"))
-        .repartition(partitions, "seed")
-        .groupBy(*runs.columns, "seed")
-        .agg(F.expr("sort_array(collect_list(pnl_cents)) AS profits"))
+        numbered.overall(trades=count(), pnl_cents=total("profit"))
+        .rows.filter(f"trades >= {min_trades}")
+        .withColumn("shard", F.expr(f"trade_no DIV {shard_size}"))
+        .repartition(fixed_partitions(trades.sparkSession), "run_id", "shard")
+        .groupBy(*_RUN, "shard")
+        .agg(F.expr("sort_array(collect_list(profit)) AS profits"))
     )
-    low_rank = int(resamples * (1 - confidence) / 2)
-    ranks = [low_rank, resamples - 1 - low_rank]
 
-    def whole_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bounds = []
-            for values, seed in zip(batch["profits"], batch["seed"], strict=True):
-                sums = _resampled_sums(values, np.full(resamples, len(values)), np.random.default_rng(seed))
-                bounds.append(np.sort(sums)[ranks] / len(values))
-            yield batch[["run_id", "trades", "avg_pnl"]].assign(bounds=bounds)
+            sums = []
+            for row in batch.itertuples():
+                draws = shard_draws(row.run_id, row.trades, row.shard, shard_size, resamples)
+                sums.append(_resampled_sums(row.profits, draws, _random(row.run_id, row.shard, row.shard + 1)))
+            yield batch[_RUN].assign(sums=sums)
 
-    def parts_of_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard in batch.itertuples():
-                random = np.random.default_rng(shard.seed)
-                draws = random.poisson(len(shard.profits), resamples)
-                run = {"run_id": shard.run_id, "trades": shard.trades, "avg_pnl": shard.avg_pnl}
-                sums = _resampled_sums(shard.profits, draws, random)
-                yield pd.DataFrame({**run, "resample": np.arange(resamples), "draws": draws, "drawn": sums})
-
-    run_schema = "run_id long, trades long, avg_pnl double"
-    short = shards.filter(f"trades <= {shard_size}").mapInPandas(whole_runs, f"{run_schema}, bounds array<double>")
-    long = (
+    schema = "run_id long, trades long, pnl_cents double, sums array<double>"
+    # The sums of a run's only shard are complete as they are.
+    complete = shards.filter(f"trades <= {shard_size}").mapInPandas(resample, schema)
+    added_up = (
         shards.filter(f"trades > {shard_size}")
-        .mapInPandas(parts_of_runs, f"{run_schema}, resample long, draws long, drawn long")
-        .groupBy(*runs.columns, "resample")
-        .agg(F.expr("sum(drawn) / sum(draws) AS mean"))
-        .groupBy(*runs.columns)
-        .agg(F.expr("sort_array(collect_list(mean)) AS means"))
-        .selectExpr(*runs.columns, f"array(means[{ranks[0]}], means[{ranks[1]}]) AS bounds")
+        .mapInPandas(resample, schema)
+        .selectExpr(*_RUN, "posexplode(sums) AS (resample, drawn)")
+        .groupBy(*_RUN, "resample")
+        .agg(F.sum("drawn").alias("drawn"))
+        .groupBy(*_RUN)
+        .agg(F.collect_list("drawn").alias("sums"))
+    )
+    low_rank = int(resamples * (1 - confidence) / 2)
+    return complete.unionByName(added_up).selectExpr(
+        "run_id",
+        "trades",
+        "pnl_cents / trades / 100 AS avg_pnl",
+        f"sort_array(sums)[{low_rank}] / trades / 100 AS ci_low",
+        f"sort_array(sums)[{resamples - 1 - low_rank}] / trades / 100 AS ci_high",
     )
-    return short.unionByName(long).selectExpr(*runs.columns, "bounds[0] / 100 AS ci_low", "bounds[1] / 100 AS ci_high")
+
+
+def shard_draws(run_id: int, trades: int, shard: int, shard_size: int, resamples: int) -> np.ndarray:
+    """How many of each resample's draws fall on one shard. Over all shards they add up to `trades`.
+
+    The shards are halved again and again, and each halving splits its draws binomially under a seed
+    of its own. So a shard works out its part alone, along its own path.
+    """
+    draws, first, end = np.full(resamples, trades), 0, -(-trades // shard_size)
+    while end - first > 1:
+        middle = (first + end) // 2
+        share = (middle - first) * shard_size / (min(trades, end * shard_size) - first * shard_size)
+        in_first_half = _random(run_id, first, end).binomial(draws, share)
+        draws, first, end = (in_first_half, first, middle) if shard < middle else (draws - in_first_half, middle, end)
+    return draws
+
+
+def _random(run_id: int, first_shard: int, end_shard: int) -> np.random.Generator:
+    return np.random.default_rng([first_shard, end_shard, run_id % 2**64])
 
 
 def _resampled_sums(values: np.ndarray, draws: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """For each entry of `draws`, the sum of that many values drawn with replacement."""
     sums = []
     for part in np.array_split(draws, 1 + draws.sum() // _DRAWS_AT_ONCE):
-        running = np.append(0, np.cumsum(values[random.integers(len(values), size=part.sum())]))
-        sums.append(np.diff(running[np.append(0, np.cumsum(part))]))
+        drawn = np.append(values[random.integers(len(values), size=part.sum())], 0)
+        sums.append(np.where(part > 0, np.add.reduceat(drawn, np.cumsum(part) - part), 0))
     return np.concatenate(sums)

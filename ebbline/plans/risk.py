@@ -47,19 +47,21 @@ def net_of_costs(spark: SparkSession, data_dir: PathLike, *, cost_ticks: Sequenc
         with_instrument(trades, read_instruments(spark, data_dir), "tick_size", "point_value")
         .selectExpr(
             "run_id",
-            "cast(pnl_dollars AS decimal(20, 2)) AS pnl",
+            "coalesce(try_cast(pnl_dollars AS decimal(20, 2)), 0) AS pnl",
+            "if(try_cast(pnl_dollars AS decimal(20, 2)) IS NULL, pnl_dollars, 0) AS absurd",
             "cast(tick_size * point_value AS decimal(18, 6)) AS tick_value",
         )
         .withColumn("cost_ticks", F.explode(F.lit(list(cost_ticks))))
-        .selectExpr("run_id", "cost_ticks", "2 * cost_ticks * tick_value AS cost", "pnl")
+        .selectExpr("run_id", "cost_ticks", "2 * cost_ticks * tick_value AS cost", "pnl", "absurd")
         .withColumn("net", F.expr("pnl - cost"))
     )
+    won, lost = (f"sum({side}(net, 0)) + sum({side}(absurd, 0))" for side in ("greatest", "least"))
     return costed.groupBy("run_id", "cost_ticks").agg(
         F.expr("count(*) AS trades"),
-        F.expr("count_if(net > 0) AS winners"),
+        F.expr("count_if(net + absurd > 0) AS winners"),
         F.expr("double(sum(cost)) AS total_cost"),
-        F.expr("double(sum(net)) AS net_pnl"),
-        profit_factor("sum(greatest(net, 0))", "sum(least(net, 0))").alias("profit_factor"),
+        F.expr("sum(net) + sum(absurd) AS net_pnl"),
+        profit_factor(won, lost).alias("profit_factor"),
     )
 
 
@@ -101,4 +103,4 @@ def bootstrap_mean_pnl(
     spark: SparkSession, data_dir: PathLike, *, confidence: float = 0.95, resamples: int = 1000, min_trades: int = 30
 ) -> DataFrame:
     """Give a bootstrap confidence interval for each run's average trade, to tell an edge from luck."""
-    return mean_intervals(distinct_trades(_priced_records(spark, data_dir)), confidence, resamples, min_trades)
+    return mean_intervals(_priced_records(spark, data_dir), confidence, resamples, min_trades)

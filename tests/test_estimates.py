@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ebbline.operators.bootstrap import mean_intervals
+from ebbline.operators.bootstrap import mean_intervals, shard_draws
 from ebbline.plans.research import ibs_quantiles, signalling_symbols_estimate
 from ebbline.plans.risk import bootstrap_mean_pnl, pnl_tail_quantiles
 from ebbline.sources.tables import read_trade_records
@@ -92,3 +92,12 @@ def test_a_sharded_run_is_resampled_as_a_whole_and_in_any_row_order(spark, tmp_p
     assert first.count() == len(runs)
     for row in rows_of(first):
         _assert_interval(row, runs[row["run_id"]])
+
+
+@pytest.mark.parametrize("shard_size", [1, 7, 50, 51, 1000])
+def test_every_resample_makes_exactly_one_draw_per_trade(shard_size):
+    sizes = np.bincount(np.arange(101) // shard_size)
+    draws = np.array([shard_draws(-3, 101, shard, shard_size, 4000) for shard in range(len(sizes))])
+    assert (draws.sum(axis=0) == 101).all()
+    assert draws.mean(axis=1) == pytest.approx(sizes, rel=0.07)
+    assert draws.var(axis=1) == pytest.approx(sizes * (1 - sizes / 101), rel=0.15)
