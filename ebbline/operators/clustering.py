@@ -21,6 +21,9 @@ def with_cluster(rows: DataFrame, key: str, features: Sequence[str], clusters: i
     Each feature is divided by its standard deviation, and a constant one is left out. The seeding
     of k-means depends on how rows are laid out, so they are first given a layout that follows
     from the unique `key` alone.
+
+    Raises:
+        RuntimeError: No search came to rest; one that is cut off is never used.
     """
     rows = checkpoint(rows)
     spreads = (F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), NULL)") for name in features)
@@ -35,6 +38,6 @@ def with_cluster(rows: DataFrame, key: str, features: Sequence[str], clusters: i
     for seed in range(_MAX_SEEDS):
         search = KMeans(k=wanted, seed=seed, initSteps=wanted, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
         model = search.fit(points)
-        if all(model.summary.clusterSizes):
+        if all(model.summary.clusterSizes) and model.summary.numIter < _MAX_ITERATIONS:
             return model.transform(points).drop("features")
-    raise RuntimeError(f"k-means left one of {wanted} clusters empty with each of {_MAX_SEEDS} seeds")
+    raise RuntimeError(f"k-means did not settle on {wanted} non-empty clusters with any of {_MAX_SEEDS} seeds")

@@ -7,33 +7,40 @@ from ebbline.functions.strength import is_sound_bar
 from ebbline.functions.utc import utc_date
 from ebbline.operators.bars import period_prices
 from ebbline.operators.clustering import with_cluster
+from ebbline.sources.tables import PRICES
 
 STRESS_MEASURES = ("range_level", "move_level")
 
-# One split or bad print may count for at most this many ordinary days of its symbol.
-_MAX_LEVEL = 5
+# A median keeps one count per distinct value, so rounding bounds it however many symbols there are.
+_LEVEL_DECIMALS = 3
 
 
 def market_stress(bars: DataFrame, smoothing_days: int) -> DataFrame:
-    """Per `market_date`, how large the symbols' daily ranges and moves are; 1 is their usual size.
+    """For every `market_date` with a bar, how large the symbols' daily ranges and moves are; 1 is their usual size.
 
-    Each symbol is measured against its own median, so a change in the mix of listed symbols does
-    not look like a change of regime. All windows run over dates, so the calendar bounds them.
+    Each symbol is measured against the median of its own ranges or moves that are not zero, so a
+    change in the mix of listed symbols does not look like a change of regime. A day's level is the
+    median over the symbols that have one, which a split or bad print cannot drag. Where no recent
+    day has a level, it counts as usual. All windows run over dates, so the calendar bounds them.
     """
-    sound = bars.filter(is_sound_bar()).filter("low > 0")
-    days = sound.groupBy("symbol", utc_date("ts").alias("market_date")).agg(*period_prices())
+    is_usable = is_sound_bar() & (F.col("low") > 0)
+    usable = bars.withColumns({price: F.when(is_usable, F.col(price)) for price in PRICES})
+    days = usable.groupBy("symbol", utc_date("ts").alias("market_date")).agg(*period_prices())
     history = Window.partitionBy("symbol")
+    previous_close = F.expr("lag(close) IGNORE NULLS").over(history.orderBy("market_date"))
     sizes = days.select(
         "symbol",
         "market_date",
         F.expr("ln(high / low) AS range_level"),
-        F.abs(F.log(F.col("close") / F.lag("close").over(history.orderBy("market_date")))).alias("move_level"),
+        F.abs(F.log(F.col("close") / previous_close)).alias("move_level"),
     )
-    levels = sizes.withColumns({name: F.try_divide(name, F.median(name).over(history)) for name in STRESS_MEASURES})
-    averages = (F.expr(f"avg(least({name}, {_MAX_LEVEL})) AS {name}") for name in STRESS_MEASURES)
-    market = levels.dropna().groupBy("market_date").agg(F.count("*").alias("symbols"), *averages)
+    usual = {name: F.median(F.nullifzero(name)).over(history) for name in STRESS_MEASURES}
+    levels = sizes.withColumns({name: F.col(name) / size for name, size in usual.items()})
+    medians = (F.median(F.round(name, _LEVEL_DECIMALS)).alias(name) for name in STRESS_MEASURES)
+    market = levels.groupBy("market_date").agg(F.count("*").alias("symbols"), *medians)
     recent = Window.orderBy("market_date").rowsBetween(1 - smoothing_days, Window.currentRow)
-    return market.withColumns({name: F.round(F.avg(name).over(recent), 9) for name in STRESS_MEASURES})
+    smoothed = market.withColumns({name: F.round(F.avg(name).over(recent), 9) for name in STRESS_MEASURES})
+    return smoothed.fillna(1.0, list(STRESS_MEASURES))
 
 
 def with_regime(stress: DataFrame) -> DataFrame:

@@ -123,3 +123,22 @@ def test_a_planted_storm_is_found_and_every_trade_gets_a_regime(spark, tmp_path)
     signal_days = [row["day"] for row in stated_rows(tables, "closed_trades", "entry_date::DATE - 1 AS day")]
     assert regimes["stressed"]["trades"] == sum(when in stressed for when in signal_days)
     assert regimes["calm"]["trades"] == sum(when not in stressed for when in signal_days)
+
+
+def test_a_search_for_clusters_that_does_not_settle_fails(spark, monkeypatch):
+    monkeypatch.setattr("ebbline.operators.clustering._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("ebbline.operators.clustering._MAX_SEEDS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        with_cluster(spark.range(200).selectExpr("id", "sqrt(id) AS x"), "id", ["x"], 4)
+
+
+def test_every_market_day_gets_a_regime_and_one_bad_print_makes_no_stress(spark, tmp_path):
+    def quote(number, symbol, swing):
+        return bar(number, 100.0, 100.0 + swing, 100.0, 100.0 + swing * (number % 2), symbol=symbol)
+
+    bars = [quote(number, symbol, 4 if number > 40 else 1) for number in range(1, 50) for symbol in "ABCD"]
+    bars += [quote(number, "BAD", 9000 if number == 11 else 1) for number in range(1, 50)]
+    bars += [bar(0), quote(60, "FLAT", 0)]
+    regimes = dict(values_of(market_regimes(spark, write_tables(tmp_path, price_bars=bars)), "market_date", "regime"))
+    assert regimes.keys() == {row["ts"].date() for row in bars}
+    assert [regimes[day(number).date()] for number in (0, 11, 12, 49)] == ["calm", "calm", "calm", "stressed"]
