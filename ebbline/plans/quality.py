@@ -1,5 +1,6 @@
 """Checks to run on bars, signals and trade records before trusting a result."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,13 +10,16 @@ from ebbline.functions.strength import export_ibs, indicator_ibs, strength_tag,
 from ebbline.functions.utc import add_utc_days, utc_date, utc_midnight
 from ebbline.operators.bars import BAR_KEY, SPLIT_RATIO, bar_series, latest_bars, period_prices, rolling_low
 from ebbline.operators.joins import look_up
-from ebbline.operators.series import count, following, previous
+from ebbline.operators.series import count, highest, latest, total
 from ebbline.operators.signals import signal_columns, signal_series, tagged
 from ebbline.operators.ticks import session_bars, with_session_date
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.folders import PathLike, checkpoint
 from ebbline.sources.tables import PRICES, TRADE_AMOUNTS, read_bars, read_instruments, read_table, read_trade_records
 
+# Keeps a move of exactly the allowed factor from becoming a jump through rounding.
+_LOG_NOISE = 1e-9
+
 BAR_FAULTS = {
     "missing_price": " OR ".join(f"{price} IS NULL" for price in PRICES),
     "flat": "high = low",
@@ -71,23 +75,35 @@ def bar_quality_audit(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 
 def price_jumps(spark: SparkSession, data_dir: PathLike, *, factor: float = 1.25) -> DataFrame:
-    """Find closes that moved by more than `factor` in one bar although no recorded split explains it.
+    """Find closes that moved by more than `factor` although no recorded split explains it.
 
-    A 'spike' is undone by the very next close and is probably a bad print. A 'step' stays, and is
-    a crash or a split that the provider missed. Either makes a false low or a false profit.
+    A close is compared with the nearest positive close on each side, with splits undone. A 'spike'
+    is taken back by the next close and is probably a bad print; that return is not listed. A 'step'
+    stays, and is a crash or a split that the provider missed. A jump with no close after it is
+    'unconfirmed'. Each can make a false low or a false profit.
     """
 
-    def apart(one: str, other: str) -> str:
-        return f"({one} > {factor}D * {other} OR {other} > {factor}D * {one})"
+    def apart(one: str, other: str) -> Column:
+        return F.expr(f"abs({one}.level - {other}.level) > {math.log(factor) + _LOG_NOISE}D")
 
-    close = F.expr("if(close > 0, close, NULL)")
-    around = {"close_before": previous(close, 2), "previous_close": previous(close), "next_close": following(close)}
-    return (
-        bar_series(read_bars(spark, data_dir, "stock_splits"), **around)
-        .rows.withColumn("unsplit", close * F.expr(SPLIT_RATIO))
-        .filter(f"{apart('unsplit', 'previous_close')} AND {apart('unsplit', 'close_before')} IS NOT FALSE")
-        .withColumn("kind", F.expr(f"if(NOT {apart('next_close', 'previous_close')}, 'spike', 'step')"))
-        .select(*BAR_KEY, "kind", "previous_close", "close", "next_close")
+    closes = (
+        bar_series(read_bars(spark, data_dir, "stock_splits").drop("open", "high", "low"))
+        .running(splits=total(f"ln({SPLIT_RATIO})"))
+        .with_columns(own=F.expr("if(close > 0, struct(close, ln(close) + splits AS level), NULL)"))
+        .before(earlier=latest("own"))
+        .upcoming(later=F.col("own"))
+        .with_columns(jumps=apart("own", "earlier"), returns=~apart("later", "earlier"))
+    )
+    # In an unbroken row of jumps that are each taken back, every second one is the return from a spike.
+    counted = closes.before(swings=count("jumps AND returns")).before(
+        settled_swings=highest("if(own IS NOT NULL AND (jumps AND returns) IS NOT TRUE, swings, NULL)")
+    )
+    return counted.rows.filter("jumps AND (swings - zeroifnull(settled_swings)) % 2 = 0").selectExpr(
+        *BAR_KEY,
+        "CASE WHEN returns THEN 'spike' WHEN NOT returns THEN 'step' ELSE 'unconfirmed' END AS kind",
+        "earlier.close AS previous_close",
+        "close",
+        "later.close AS next_close",
     )
 
 
