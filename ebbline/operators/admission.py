@@ -9,6 +9,7 @@ what they settle on is exactly the sequential result.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,7 @@ from ebbline.operators.series import in_order
 from ebbline.sources.folders import checkpoint
 
 _BOOK = ["exchange", CHUNK]
+_ENTRY = ["symbol", "arrival", "release", "turn"]
 # Rows with this turn are no entries, but positions that are held across the edge of a chunk.
 _HANDED_OVER = 0
 
@@ -53,34 +55,46 @@ def _settled_fills(contenders: DataFrame, symbol_cap: int, exchange_cap: int) ->
     if not timeline.is_cut:
         return play(contenders.withColumn(CHUNK, F.lit(0))).filter(F.col("turn") != _HANDED_OVER)
 
-    rows = checkpoint(timeline.rows.select(*_BOOK, "symbol", "arrival", "release", "turn"))
+    rows = checkpoint(timeline.rows.select(*_BOOK, *_ENTRY))
     chunks = F.broadcast(checkpoint(rows.filter(timeline.is_long).select(*_BOOK).distinct()))
-    outcome = checkpoint(play(rows))
-    assumed = rows.limit(0)
-    while True:
-        leftovers = outcome.filter(F.col("turn") == _HANDED_OVER).withColumn(CHUNK, F.col(CHUNK) + 1)
-        handed = checkpoint(leftovers.join(chunks, _BOOK, "left_semi"))
+    is_leftover = F.col("turn") == _HANDED_OVER
+    outcomes = checkpoint(play(rows)).withColumn("attempt", F.lit(0))
+    attempts = outcomes.select(*_BOOK, "attempt").limit(0)
+    leftovers, assumed = checkpoint(outcomes.filter(is_leftover & timeline.is_long)), rows.limit(0)
+    for attempt in count(1):
+        handed = leftovers.withColumn(CHUNK, F.col(CHUNK) + 1).join(chunks, _BOOK, "left_semi")
         misjudged = checkpoint(handed.exceptAll(assumed).union(assumed.exceptAll(handed)).select(*_BOOK).distinct())
         if misjudged.isEmpty():
-            return outcome.filter(F.col("turn") != _HANDED_OVER)
-        replayed = play(rows.union(handed).join(F.broadcast(misjudged), _BOOK, "left_semi"))
-        outcome = checkpoint(outcome.join(F.broadcast(misjudged), _BOOK, "left_anti").union(replayed))
-        assumed = handed
+            break
+        replayed = checkpoint(play(rows.union(handed).join(F.broadcast(misjudged), _BOOK, "left_semi")))
+        unchanged = leftovers.join(F.broadcast(misjudged), _BOOK, "left_anti")
+        leftovers, assumed = checkpoint(unchanged.union(replayed.filter(is_leftover))), handed
+        outcomes = outcomes.union(replayed.withColumn("attempt", F.lit(attempt)))
+        attempts = attempts.union(misjudged.withColumn("attempt", F.lit(attempt)))
+    last_attempts = F.broadcast(attempts.groupBy(*_BOOK).agg(F.max("attempt").alias("last_attempt")))
+    return outcomes.filter(~is_leftover).join(last_attempts, _BOOK, "left").filter("attempt = zeroifnull(last_attempt)")
 
 
 def _book_keeper(symbol_cap: int, exchange_cap: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def keep_book(chunk: pd.DataFrame) -> pd.DataFrame:
-        """The chunk's fills, and the positions held at its end. Those handed to it are the oldest rows."""
+        """The chunk's fills, and the positions held at its end. Those handed to it are the oldest rows.
+
+        While the book is full, everything up to the next release is skipped unseen.
+        """
         chunk = chunk.sort_values(["arrival", "turn"], ignore_index=True)
-        symbols, releases = chunk["symbol"].tolist(), chunk["release"].tolist()
-        held, filled = [], []
-        for row, (arrival, turn) in enumerate(zip(chunk["arrival"].tolist(), chunk["turn"].tolist(), strict=True)):
-            held = [position for position in held if releases[position] > arrival]
-            if turn == _HANDED_OVER:
+        symbols, arrivals, releases, turns = (chunk[name].to_numpy() for name in _ENTRY)
+        held, filled, row = [], [], 0
+        while row < len(chunk):
+            held = [position for position in held if releases[position] > arrivals[row]]
+            if turns[row] == _HANDED_OVER:
                 held.append(row)
-            elif len(held) < exchange_cap and sum(symbols[position] == symbols[row] for position in held) < symbol_cap:
+            elif len(held) >= exchange_cap:
+                row = arrivals.searchsorted(releases[held].min())
+                continue
+            elif sum(symbols[position] == symbols[row] for position in held) < symbol_cap:
                 held.append(row)
                 filled.append(row)
+            row += 1
         return pd.concat([chunk.iloc[filled], chunk.iloc[held].assign(turn=_HANDED_OVER)])
 
     return keep_book

@@ -1,63 +1,83 @@
 """What the rule holds at every bar, and what that is worth."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.money import cents, round_to_cent
-from ebbline.operators.series import Series, highest, latest, total
-from ebbline.operators.signals import with_cycles
+from ebbline.functions.money import cents_sql, round_to_cent_sql
+from ebbline.operators.series import Series, count, highest, latest, total
 from ebbline.settings import Rule
 
 
-def _slots(rule: Rule) -> range:
-    return range(1, rule.max_open_positions + 1)
-
-
-def _with_gain(holdings: Series, name: str, price: str, rule: Rule) -> Series:
-    """Add the cents that the held positions gain if sold at `price`, each rounded on its own."""
-    gains = {f"gain_{slot}": round_to_cent(f"({price} - held_{slot}.price) * point_value") for slot in _slots(rule)}
-    summed: Column = sum(F.coalesce(cents(gain), F.lit(0)) for gain in gains)
-    return holdings.with_columns(**gains).with_columns(**{name: summed})
+def _gain(price: str) -> Column:
+    """The cents that the `held` positions gain if sold at a price, each rounded on its own."""
+    gains = f"transform(held, paid -> ({price} - paid) * point_value)"
+    rounded = cents_sql(round_to_cent_sql("gain"))
+    return F.expr(f"aggregate({gains}, 0D, (others, gain) -> others + coalesce({rounded}, 0))")
 
 
 def with_holdings(signals: Series, rule: Rule) -> Series:
     """Add what is held during each bar of a `tradable_series` that has a `point_value`.
 
-    `positions` counts the holdings, and `sale_cents` is the profit that the bar's exit signal
-    realizes at the next open. Each slot under the cap holds whatever the latest signal that
-    concerns it left there: a purchase, or nothing after an exit.
+    `held` lists the prices paid: those of the first entries since the last exit, up to the cap.
+    `positions` counts them, `mark` is the latest known close, and `sale_cents` is the profit that
+    the bar's exit signal realizes at the next open.
     """
-    contents = {
-        f"held_{slot}": latest(
-            f"""CASE WHEN signal_entry AND slot = {slot} THEN struct(1 AS units, next_open AS price)
-                     WHEN signal_exit THEN struct(0 AS units, double(NULL) AS price) END"""
+    cap = rule.max_open_positions
+
+    def left_open(chunks: Series) -> Series:
+        unsold = F.expr(f"slice(filter(entries, entry -> (entry.ts < last_exit) IS NOT TRUE).next_open, 1, {cap})")
+        cycles = chunks.with_columns(unsold=unsold).running(
+            cycle=count("last_exit IS NOT NULL"), earlier_close=latest("last_close")
         )
-        for slot in _slots(rule)
+        in_cycle = F.collect_list("unsold").over(cycles.window("cycle"))
+        return cycles.with_columns(earlier_held=F.slice(F.flatten(in_cycle), 1, cap))
+
+    summary = {
+        "entries": F.expr("sort_array(collect_list(if(signal_entry, struct(ts, next_open), NULL)))"),
+        "last_exit": F.expr("max(if(signal_exit, ts, NULL))"),
+        "last_close": latest("close").of_chunk("ts"),
     }
-    holdings = (
-        with_cycles(signals)
-        .before(**contents)
+    nothing = F.array().cast("array<double>")
+    so_far, in_cycle = signals.window(), signals.window("cycle")
+    bought_here = F.expr(f"collect_list(if(slot <= {cap}, bought, NULL))").over(in_cycle).next_open
+    return (
+        signals.carry(summary, left_open, earlier_held=nothing, earlier_close=F.expr("double(NULL)"))
         .with_columns(
-            positions=F.expr(" + ".join(f"coalesce({held}.units, 0)" for held in contents)),
-            sale_price=F.expr("if(signal_exit, next_open, NULL)"),
+            cycle=F.count_if("signal_exit").over(so_far) - F.expr("int(signal_exit)"),
+            bought=F.expr("first(if(signal_entry, struct(next_open), NULL))").over(so_far.rowsBetween(-1, -1)),
+            mark=F.coalesce(F.last("close", True).over(so_far), "earlier_close"),
         )
+        .with_columns(slot=F.count("bought").over(in_cycle))
+        .with_columns(held=F.slice(F.concat(F.expr("if(cycle = 0, earlier_held, array())"), bought_here), 1, cap))
+        .with_columns(positions=F.size("held"), sale_cents=_gain("if(signal_exit, next_open, NULL)"))
     )
-    return _with_gain(holdings, "sale_cents", "sale_price", rule)
 
 
 def mark_to_market(signals: Series, rule: Rule) -> DataFrame:
     """Realized and unrealized profit, equity and drawdown at each bar's latest known close."""
-    marked = with_holdings(signals, rule).running(mark=latest("close"), sold_cents=total("sale_cents"))
+
+    def earned(chunks: Series) -> Series:
+        return chunks.running(earlier_sold=total("sold")).running(earlier_peak=highest("earlier_sold - sold + best"))
+
+    # Cycles follow time, and the rows are sorted by them already.
+    so_far = signals.window().orderBy("cycle", "ts")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    summary = {"sold": F.sum("sale_cents"), "best": F.max("gained")}
     valued = (
-        _with_gain(marked, "unrealized_cents", "mark", rule)
-        .with_columns(equity_cents=F.expr("sold_cents - sale_cents + unrealized_cents"))
-        .running(peak_cents=highest("equity_cents"))
+        with_holdings(signals, rule)
+        .with_columns(unrealized_cents=_gain("mark"), sold_cents=F.zeroifnull(F.sum("sale_cents").over(before)))
+        .with_columns(gained=F.expr("sold_cents + unrealized_cents"))
+        .carry(summary, earned, earlier_sold=F.lit(0.0), earlier_peak=F.expr("double(NULL)"))
+        .with_columns(
+            equity_cents=F.expr("earlier_sold + gained"),
+            peak_cents=F.greatest("earlier_peak", F.col("earlier_sold") + F.max("gained").over(so_far)),
+        )
     )
     return valued.rows.selectExpr(
         *signals.keys,
         "ts",
         "positions",
-        "(equity_cents - unrealized_cents) / 100 AS realized",
+        "(earlier_sold + sold_cents) / 100 AS realized",
         "unrealized_cents / 100 AS unrealized",
         "equity_cents / 100 AS equity",
         "(equity_cents - peak_cents) / 100 AS drawdown",

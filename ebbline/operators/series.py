@@ -168,6 +168,26 @@ class Series:
         handed = looking_ahead(self._per_chunk(marked, firsts), Window.partitionBy(*self.keys).orderBy(CHUNK))
         return self._receive(local, handed, dict.fromkeys(values, F.coalesce))
 
+    def window(self, *parts: str) -> WindowSpec:
+        """The rows of a chunk up to the current one, further divided by `parts`. Use `carry` to see across a cut."""
+        return Window.partitionBy(*self._chunk_key, *parts).orderBy(self.order).rowsBetween(*_THROUGH)
+
+    def carry(self, summary: Mapping[str, Column], advance: Callable[[Series], Series], **initial: Column) -> Series:
+        """Add the state that the earlier chunks leave behind. It costs one pass, however many folds make it up.
+
+        Args:
+            summary: Aggregates of a chunk.
+            advance: Takes the summaries as a series, and adds the state as it stands after each.
+            initial: The columns of the state, as they stand at the start of a series.
+        """
+        if not self.is_cut:
+            return self.with_columns(**initial)
+        chunks = advance(Series(self._per_chunk(self.rows, summary), self.keys, CHUNK))
+        across = Window.partitionBy(*self.keys).orderBy(CHUNK)
+        handed = chunks.rows.select(*self._chunk_key, *(F.lag(name).over(across).alias(name) for name in initial))
+        merges = dict.fromkeys(initial, lambda own, left: F.coalesce(left, own))
+        return self._receive(self.rows.withColumns(initial), checkpoint(handed), merges)
+
     def derive(self, rows: DataFrame, keys: Sequence[str], order: str) -> Series:
         """Order rows that were made from this series and form series no longer than its own."""
         return in_order(checkpoint(rows), keys, order) if self.is_cut else Series(rows, tuple(keys), order)
