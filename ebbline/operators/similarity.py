@@ -1,10 +1,14 @@
-"""Exact nearest earlier neighbours of shapes in the unit cube, by joins on grid cells.
+"""Nearest earlier neighbours of shapes in the unit cube, from an inverted file over grid cells.
 
-The grid gets finer as the data grows, so a cell holds a few dozen shapes, and a probe is joined
-only with the cells that a ball around it touches. Once the ball holds enough matches they are the
-nearest; otherwise it is widened. An early probe has few candidates and would need a wide ball, so
-the oldest quarter, sixteenth, ... of the shapes are each filed again on a coarser grid of their
-own, and a probe searches the smallest such era that holds its whole past.
+Every shape is filed under its cell. The grid gets finer as the data grows, so a cell holds about a
+dozen shapes. A probe looks for matches within a radius, but reads only the cells that come well
+inside that ball: in many dimensions most cells barely graze it, and those hardly ever hold a match.
+That makes the search approximate. A probe with too few matches widens its ball until it has enough
+or has seen everything.
+
+An early probe has few candidates and would need a wide ball, so the oldest quarter, sixteenth, ...
+of the shapes are each filed again on a coarser grid of their own, and a probe searches the smallest
+such era that holds its whole past.
 """
 
 import math
@@ -19,12 +23,14 @@ from ebbline.functions.utc import utc_date
 from ebbline.operators.joins import look_up
 from ebbline.sources.folders import checkpoint
 
-SHAPES_PER_CELL = 32
+SHAPES_PER_CELL = 8
+# Cells are read if they come within this part of the radius. At 1 the search is exact.
+REACH = 0.7
 
 _ERA_GROWTH = 4
-_RADIUS_GROWTH = 1.6
+_RADIUS_GROWTH = 1.3
 # Much of a ball near the walls of the cube lies outside it, so the first one is sized generously.
-_MATCHES_TO_SPARE = 48
+_MATCHES_TO_SPARE = 10
 # Keeps a shape on the very edge of the ball from being lost to rounding.
 _EDGE_SLACK = 1e-9
 
@@ -35,9 +41,9 @@ class _Era(NamedTuple):
 
 
 def nearest_earlier(
-    probes: DataFrame, shapes: DataFrame, axes: Sequence[str], matches: int, cell_size: int = SHAPES_PER_CELL
+    probes: DataFrame, shapes: DataFrame, axes: Sequence[str], matches: int, reach: float = REACH
 ) -> DataFrame:
-    """For each probe, the `matches` nearest shapes of other symbols with an earlier `ts`, or all there are.
+    """For each probe, `matches` near shapes of other symbols with an earlier `ts`, or all there are.
 
     Args:
         probes: At most one row of `shapes` per symbol.
@@ -45,24 +51,24 @@ def nearest_earlier(
     """
     day = F.unix_date(utc_date("ts"))
     shapes = checkpoint(_without_surplus_copies(shapes, axes, matches).withColumn("day", day))
-    eras = _eras(shapes, cell_size)
+    eras = _eras(shapes)
     gridded = axes[:-1]
     own_era = " + ".join(["0", *(f"int(day <= {era.last_day})" for era in eras[1:])])
-    bits = F.lit([(era.shapes // cell_size // 2).bit_length() for era in eras])[F.col("era")]
+    bits = F.lit([(era.shapes // SHAPES_PER_CELL // 2).bit_length() for era in eras])[F.col("era")]
     radius = F.lit([_first_radius(era.shapes, len(gridded), matches) for era in eras])[F.col("era")]
 
     filed = shapes.selectExpr("*", f"explode(sequence(0, {own_era})) AS era").withColumn("bits", bits)
     as_matches = (f"{name} AS match_{name}" for name in ("symbol", "ts", *axes))
     filed = filed.selectExpr("era", _own_cell(gridded), *as_matches)
     pending = probes.withColumn("day", day).withColumn("era", F.expr(own_era))
-    pending = pending.withColumns({"bits": bits, "radius": radius})
-    diameter = math.sqrt(len(axes))
+    pending = pending.withColumns({"bits": bits, "radius": radius, "reach": F.lit(reach)})
+    sees_all = math.sqrt(len(axes)) / reach
     answers = []
     while not answers or not pending.isEmpty():
         found = checkpoint(_nearest_within_radius(pending, filed, axes, matches))
-        complete = found.filter(f"found = {matches} OR radius > {diameter}")
+        complete = found.filter(f"found = {matches} OR radius > {sees_all}")
         answers.append(complete.select("symbol", "place", "ts", "match_symbol", "match_ts", "distance"))
-        unanswered = pending.filter(f"radius <= {diameter}").join(complete, "symbol", "left_anti")
+        unanswered = pending.filter(f"radius <= {sees_all}").join(complete, "symbol", "left_anti")
         pending = checkpoint(unanswered.withColumn("radius", F.col("radius") * _RADIUS_GROWTH ** len(answers)))
     return reduce(DataFrame.union, answers)
 
@@ -79,13 +85,13 @@ def _without_surplus_copies(shapes: DataFrame, axes: Sequence[str], matches: int
     return shapes
 
 
-def _eras(shapes: DataFrame, cell_size: int) -> list[_Era]:
+def _eras(shapes: DataFrame) -> list[_Era]:
     """Ever shorter beginnings of the history, the whole of it first, from one count per calendar day."""
     days = sorted(shapes.groupBy("day").count().collect(), reverse=True)
     remaining = sum(size for _, size in days)
     eras = [_Era(days[0][0] if days else 0, remaining)]
     for day, size in days:
-        if eras[-1].shapes > cell_size and remaining * _ERA_GROWTH <= eras[-1].shapes:
+        if eras[-1].shapes > SHAPES_PER_CELL and remaining * _ERA_GROWTH <= eras[-1].shapes:
             eras.append(_Era(day, remaining))
         remaining -= size
     return eras
@@ -114,8 +120,8 @@ def _own_cell(gridded: Sequence[str]) -> str:
 
 
 def _with_cells_in_reach(probes: DataFrame, gridded: Sequence[str]) -> DataFrame:
-    """One row per cell that the ball touches. Leaving the probe's bin on an axis uses up squared radius."""
-    cells = probes.selectExpr("*", "0L AS cell", f"radius * radius + {_EDGE_SLACK} AS budget")
+    """One row per cell within reach. Leaving the probe's bin on an axis uses up squared radius."""
+    cells = probes.selectExpr("*", "0L AS cell", f"pow(radius * reach, 2) + {_EDGE_SLACK} AS budget")
     for number, axis in enumerate(gridded):
         bins = _bins(number, gridded)
         lowest, highest = (_bin_of(f"{axis} {sign} sqrt(budget)", bins) for sign in "-+")
