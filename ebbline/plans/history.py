@@ -12,7 +12,7 @@ from ebbline.operators.requests import resolve_requests, with_effective_lookback
 from ebbline.sources.exports import history_csv
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
 from ebbline.sources.provider import CALL, Provider, fetch, yahoo_history
-from ebbline.sources.saved import SavedTable, together
+from ebbline.sources.saved import KeyedTable, together
 from ebbline.sources.tables import BAR_EXTRAS, read_bars, read_table
 
 log = logging.getLogger(__name__)
@@ -21,18 +21,22 @@ log = logging.getLogger(__name__)
 _REQUESTS_PER_SHELF = 128
 
 
-def _save(out: Folder, taken: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Save the bars that each `config_id` takes as `history`, and the statuses as `history_status`."""
+def _save(out: Folder, taken: DataFrame, statuses: DataFrame, report_name: str) -> DataFrame:
+    """Save the bars that each `config_id` takes as `history`, and the statuses as `report_name`.
+
+    A request that takes no bars keeps those that it was served before, as do requests of earlier batches.
+    """
     shelved = taken.withColumn("shelf", F.expr(f"config_id - pmod(config_id, {_REQUESTS_PER_SHELF})"))
-    report = SavedTable(out / "history_status")
+    report = KeyedTable(out / report_name, "config_id")
 
-    def save_report() -> None:
-        report.replace(statuses)
-        if unserved := report.read().filter("status != 'saved'").count():
+    def save_report() -> DataFrame:
+        reported = checkpoint(statuses)
+        report.upsert(reported)
+        if unserved := reported.filter("status != 'saved'").count():
             log.warning("%d requests have no data, and nothing is written for them; see %s", unserved, report.folder)
+        return reported
 
-    together(out.spark, save_report, lambda: history_csv(out).replace(shelved.orderBy("shelf", "config_id", "ts")))
-    return report.read()
+    return together(out.spark, save_report, lambda: history_csv(out).append(shelved))[0]
 
 
 def extract_requested_history(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
@@ -59,7 +63,7 @@ def extract_requested_history(spark: SparkSession, data_dir: PathLike, out_dir:
         "first_ts",
         "last_ts",
     )
-    return _save(output_folder(spark, out_dir), taken, statuses)
+    return _save(output_folder(spark, out_dir), taken, statuses, "history_status")
 
 
 def download_provider_history(
@@ -90,7 +94,7 @@ def download_provider_history(
         "error",
     )
     taken = attach(answers.filter("ts IS NOT NULL"), requests, ["call_id"], "inner")
-    return _save(output_folder(spark, out_dir), taken, statuses)
+    return _save(output_folder(spark, out_dir), taken, statuses, "download_status")
 
 
 def read_history(spark: SparkSession, out_dir: PathLike, config_id: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Names and layouts of the CSV exports inside an output folder."""
 
 from ebbline.sources.folders import Folder
-from ebbline.sources.saved import CsvTable
+from ebbline.sources.saved import CsvTable, KeyedCsvTable
 from ebbline.sources.tables import PRICES, PROVIDER_HEADINGS, TRADE_COLUMNS
 
 _BAR = {"symbol": "string", "ts": "timestamp"}
@@ -33,7 +33,8 @@ def trade_record_csv(out: Folder, name: str = "trade_record") -> CsvTable:
     return CsvTable(out / name, {"symbol": "string", **TRADE_COLUMNS})
 
 
-def history_csv(out: Folder) -> CsvTable:
+def history_csv(out: Folder) -> KeyedCsvTable:
     """The bars served to history requests, in one subfolder per `shelf` of neighbouring requests."""
     columns = {"config_id": "bigint", **_BAR, **_doubles(*PROVIDER_HEADINGS), "volume": "bigint", "shelf": "bigint"}
-    return CsvTable(out / "history", columns, {"ts": "Date", **PROVIDER_HEADINGS}, ["shelf"])
+    layout = {"columns": columns, "headings": {"ts": "Date", **PROVIDER_HEADINGS}, "partition_by": ["shelf"]}
+    return KeyedCsvTable(out / "history", ["shelf", "config_id"], "ts", **layout)

@@ -50,7 +50,10 @@ class Folder:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location))
+        # The paths are joined in the JVM, since asking for each would take a round trip.
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._location))
+        listed = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
     def mark(self, name: str) -> None:
         """Create an empty marker file. Having no content, it is never seen half written."""
@@ -79,7 +82,7 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -87,7 +90,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="ebbline-")
+        path = str(Folder(spark, f"file:{tempfile.gettempdir()}").new_scratch())
     if not in_use:
         context.setCheckpointDir(path)
     return Folder(spark, path)

@@ -4,6 +4,9 @@ Every write goes to a new numbered folder inside the table's folder and counts o
 has left its `_SUCCESS` marker there. So a stopped write is never read, a table can be rebuilt
 from its own rows, and a stream that repeats a batch writes nothing twice. Nothing is deleted:
 `superseded` names the folders that a retention policy may clear. A table has one writer at a time.
+
+Whenever a few patches of like age have piled up they are folded into one. So after n patches a
+reader opens O(log n) folders, and a row has been rewritten O(log n) times.
 """
 
 from __future__ import annotations
@@ -22,17 +25,29 @@ from pyspark.sql.types import StructType
 from ebbline.sources.folders import Folder
 from ebbline.sources.tables import InputError
 
-_VERSION_NAME = re.compile(r"(\d+)-(patch|whole)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"(\d+)-(patch|whole|from(\d+))-[0-9a-f]+")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The number of patches that are folded at a time.
+FOLD_SETTING = "spark.ebbline.table.patchesPerFold"
+_DEFAULT_FOLD = 8
+# Up to this many keys are handed to the scan, which then skips the row groups and pages of all others.
+_MAX_PUSHED_KEYS = 10_000
+
 
 class Version(NamedTuple):
-    """One write to a table: either all of its rows or a patch on the versions before."""
+    """One folder of a table: all of its rows, or the patches from number `first` up to `number`."""
 
     number: int
     is_whole: bool
+    first: int
     folder: Folder
 
+    @property
+    def span(self) -> int:
+        """The number of writes that a patch stands for."""
+        return self.number - self.first + 1
+
 
 class SavedTable:
     """A Parquet table that is replaced as a whole or appended to.
@@ -54,6 +69,7 @@ class SavedTable:
                 found.append(version)
                 if version.is_whole:
                     break
+                through = version.first - 1
         return found[::-1]
 
     def exists(self, through: int | None = None) -> bool:
@@ -86,12 +102,16 @@ class SavedTable:
         current = self.versions()
         if not current:
             return []
-        oldest_needed = (self.versions(current[-1].number - 1) or current)[0].number
-        return [str(version.folder) for version in self._written() if version.number < oldest_needed]
+        newest = current[-1].number
+        needed = {*current, *self.versions(newest - 1)}
+        return [str(version.folder) for version in self._written() if version.number < newest and version not in needed]
 
     def _written(self) -> list[Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        return [Version(int(name[1]), name[2] == "whole", self.folder / name[0]) for name in names]
+        written = (
+            Version(int(name[1]), name[2] == "whole", int(name[3] or name[1]), self.folder / name[0])
+            for name in filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
+        )
+        return sorted(written, key=lambda version: (version.number, version.is_whole, version.span))
 
     def _required(self, through: int | None = None) -> list[Version]:
         if versions := self.versions(through):
@@ -104,9 +124,24 @@ class SavedTable:
             number = reached + 1
         if number > reached:
             self._write(rows, kind, number)
+        if kind == "patch":
+            self._fold_patches()
+
+    def _fold_patches(self) -> None:
+        size = max(2, int(self.folder.spark.conf.get(FOLD_SETTING, str(_DEFAULT_FOLD))))
+        while len(patches := [version for version in self.versions() if not version.is_whole][-size:]) == size:
+            if patches[0].span >= size * patches[-1].span:
+                return
+            self._write(self._as_one_patch(patches), f"from{patches[0].first}", patches[-1].number)
+
+    def _as_one_patch(self, patches: Sequence[Version]) -> DataFrame:
+        return self._load(patches)
+
+    def _new_name(self, kind: str, number: int) -> str:
+        return f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
 
     def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
-        target = self.folder / f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        target = self.folder / self._new_name(kind, number)
         options = {"format": "parquet", **_MARK_SUCCESS, **options}
         rows.write.save(str(target), partitionBy=self.partition_by, **options)
         self._schema = rows.schema
@@ -135,18 +170,37 @@ class KeyedTable(SavedTable):
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._save(rows, "patch", version)
 
+    def read_for(self, rows: DataFrame, through: int | None = None) -> DataFrame:
+        """The stored rows that share their first key column with one of `rows`.
+
+        Files are sorted by key, so for a small batch the scan reads little more than those rows.
+        """
+        name, versions = self.key[0], self._required(through)
+        wanted = rows.select(name).dropna().distinct()
+        found = wanted.select(F.hex(F.col(name).cast("string"))).limit(_MAX_PUSHED_KEYS + 1).collect()
+        if len(found) > _MAX_PUSHED_KEYS:
+            return self._load(versions).join(wanted, name, "left_semi")
+        kind = wanted.schema[name].dataType.simpleString()
+        values = ", ".join(f"cast(string(X'{digits}') AS {kind})" for (digits,) in found)
+        return self._load(versions, f"{name} IN ({values})" if found else "false")
+
     def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
         if "_cleared" not in rows.columns:
             rows = rows.withColumn("_cleared", F.lit(None).cast("boolean"))
-        super()._write(rows.withColumn("_version", F.lit(number).cast("long")), kind, number, **options)
+        stamped = rows.withColumn("_version", F.lit(number).cast("long"))
+        super()._write(stamped.sortWithinPartitions(*self.key), kind, number, **options)
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        rows = super()._load(versions).filter("_cleared IS NULL")
-        if len(versions) > 1:
-            patched = super()._load(versions[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            outdated = " AND ".join([*(f"stored.{name} <=> patch.{name}" for name in self.key), "_version < _newest"])
-            rows = rows.alias("stored").join(patched.alias("patch"), F.expr(outdated), "left_anti")
-        return rows.drop("_cleared", "_version")
+    def _as_one_patch(self, patches: Sequence[Version], condition: str = "true") -> DataFrame:
+        rows = super()._load(patches).filter(condition)
+        if len(patches) == 1:
+            return rows
+        later = super()._load(patches[1:]).filter(condition)
+        patched = later.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        outdated = " AND ".join([*(f"stored.{name} <=> patch.{name}" for name in self.key), "_version < _newest"])
+        return rows.alias("stored").join(patched.alias("patch"), F.expr(outdated), "left_anti")
+
+    def _load(self, versions: Sequence[Version], condition: str = "true") -> DataFrame:
+        return self._as_one_patch(versions, condition).filter("_cleared IS NULL").drop("_cleared", "_version")
 
 
 class CsvTable(SavedTable):
@@ -164,6 +218,13 @@ class CsvTable(SavedTable):
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
+    # A file in which cells may hold line breaks cannot be split for reading, so none may grow large.
+    _WRITE_OPTIONS = {
+        **_OPTIONS,
+        "format": "csv",
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
+        "maxRecordsPerFile": "1000000",
+    }
     # An empty cell is null in any case. A null marker that never occurs keeps quoted empty text from becoming one.
     _READ_OPTIONS = {**_OPTIONS, "mode": "FAILFAST", "multiLine": "true", "lineSep": "\n", "nullValue": "\0"}
 
@@ -179,7 +240,7 @@ class CsvTable(SavedTable):
         self.headings = [(headings or {}).get(name, name) for name in columns]
 
     def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
-        options = {"format": "csv", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx", **self._OPTIONS, **options}
+        options = {**self._WRITE_OPTIONS, **options}
         super()._write(rows.select(*self.columns).toDF(*self.headings), kind, number, **options)
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
@@ -188,6 +249,25 @@ class CsvTable(SavedTable):
         return reader.csv([str(version.folder) for version in versions]).toDF(*self.columns)
 
 
+class KeyedCsvTable(CsvTable):
+    """A CSV export in which appended rows replace all earlier ones of their key, sorted by key and `order`."""
+
+    def __init__(self, folder: Folder, key: Sequence[str], order: str, **layout: Any) -> None:
+        super().__init__(folder, **layout)
+        self.key = list(key)
+        self.order = order
+
+    def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
+        super()._write(rows.orderBy(*self.key, self.order), kind, number, **options)
+
+    def _load(self, versions: Sequence[Version]) -> DataFrame:
+        rows = super()._load(versions[:1])
+        for version in versions[1:]:
+            patch = super()._load([version])
+            rows = patch.unionByName(rows.join(patch.select(*self.key).distinct(), self.key, "left_anti"))
+        return rows
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions, such as writes, side by side. Any failure is raised once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

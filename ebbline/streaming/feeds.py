@@ -1,7 +1,7 @@
 """Following a folder of arriving files, and replaying a stored table into such a folder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +15,14 @@ from ebbline.sources.tables import schema_of
 
 DEFAULT_DELIVERIES = 2
 
+# Keeps a query's state off the heap, and saves per batch only what changed in it.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveJob(ABC):
     """A streaming query that turns one input table's feed into saved tables under `out`.
@@ -26,6 +34,7 @@ class LiveJob(ABC):
 
     feed_table: str
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, out: Folder) -> None:
         self.out = out
@@ -53,6 +62,7 @@ class LiveJob(ABC):
         settings = {
             "spark.sql.shuffle.partitions": str(fixed_partitions(feed.spark)),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            **self.settings,
         }
         with session_settings(feed.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()

@@ -8,18 +8,19 @@ from ebbline.operators.performance import distinct_trades, profit_factor
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
 from ebbline.sources.saved import KeyedTable
 from ebbline.sources.tables import clean_amounts, read_table
-from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay, thin_copies
+from ebbline.streaming.feeds import DEFAULT_DELIVERIES, ROCKSDB_STATE, LiveJob, replay, thin_copies
 
 
 class LiveRunTotals(LiveJob):
     """Upserts the totals of the runs that each batch changes.
 
     A copy of a trade may arrive any time later, so there is no watermark, and the state store
-    keeps the key of every trade. On a large feed, use the RocksDB state store.
+    keeps the key of every trade. That is why it lives in RocksDB.
     """
 
     feed_table = "trade_records"
     output_mode = "update"
+    settings = ROCKSDB_STATE
 
     def __init__(self, out: Folder) -> None:
         super().__init__(out)

@@ -2,8 +2,9 @@
 
 What was acted on cannot be taken back, so a bar is accepted only if it moves its symbol's series
 forward; corrections and late bars are set aside. Between batches each symbol keeps only its last
-few bars. They are put in front of the next batch, which then runs through the same operators as a
-backtest. So a backfill of one busy symbol is spread over the cluster like any other long series.
+few bars. Those of the symbols in a batch are put in front of it, and it then runs through the same
+operators as a backtest. So a backfill of one busy symbol is spread over the cluster like any other
+long series, and symbols without news cost nothing.
 """
 
 from abc import abstractmethod
@@ -23,25 +24,33 @@ from ebbline.sources.tables import PRICES, TRADE_COLUMNS, clean_prices, read_ins
 from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay
 
 _FEED_COLUMNS = (*BAR_KEY, *PRICES, "fetched_at")
+_END_OF_TIME = "TIMESTAMP'9999-12-31 00:00:00Z'"
 
 
 class LiveSeries(LiveJob):
     """Extends each symbol's series by the accepted bars of a batch, and has `act` respond to them.
 
-    Args:
-        whole_downloads: Whether rows with the same `fetched_at` always come in the same batch. If
-            not, the newest fetch waits until a later one shows that it is complete, or until a
-            batch is run with this set again.
+    Rows with the same `fetched_at` may be split over batches in any order. So the newest fetch
+    waits until a later one shows that it is complete, or until `flush` says so.
     """
 
     feed_table = "price_bars"
 
-    def __init__(self, out: Folder, rule: Rule = DEFAULT_RULE, whole_downloads: bool = True) -> None:
+    def __init__(self, out: Folder, rule: Rule = DEFAULT_RULE) -> None:
         super().__init__(out)
         self.rule = rule
-        self.whole_downloads = whole_downloads
-        self.remembered = SavedTable(out / "recent_bars")
+        self.remembered = KeyedTable(out / "recent_bars", "symbol")
+        self.waiting = SavedTable(out / "newest_fetch")
         self.set_aside = SavedTable(out / "bars_set_aside")
+        self._flushes = out / "flushes"
+
+    def flush(self, feed: Folder) -> None:
+        """Catch up with a feed whose newest fetch is known to be complete, such as one that has ended.
+
+        A marker that looks like a later fetch joins the stream, so a flush survives a failure like any batch.
+        """
+        self.out.spark.sql(f"SELECT {_END_OF_TIME} AS fetched_at").write.mode("append").parquet(str(self._flushes))
+        self.catch_up(feed)
 
     @abstractmethod
     def act(self, bars: DataFrame, version: int) -> None:
@@ -51,31 +60,29 @@ class LiveSeries(LiveJob):
         """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_prices(stream.select(*_FEED_COLUMNS))
+        self._flushes.mark("_watched")
+        markers = stream.sparkSession.readStream.schema("fetched_at timestamp").parquet(str(self._flushes))
+        return clean_prices(stream.select(*_FEED_COLUMNS)).unionByName(markers, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        rows = batch.withColumn("known_index", F.lit(None).cast("long"))
+        arrived = self.waiting.read(through=version - 1).union(batch) if version > 1 else batch
+        newest = arrived.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+        arrived, waits = arrived.filter("symbol IS NOT NULL"), F.unix_micros("fetched_at").eqNullSafe(newest)
+        rows = ready = arrived.filter(~waits).withColumn("known_index", F.lit(None).cast("long"))
         if version > 1:
-            rows = self.remembered.read(through=version - 1).unionByName(rows)
-        rows, waiting = self._ready_and_waiting(rows)
+            rows = self.remembered.read_for(ready, through=version - 1).unionByName(ready)
         bars = checkpoint(self._extended_series(rows))
-        recent = bars.filter(f"bar_index > last_index - {self.rule.min_last_days}").select(*_FEED_COLUMNS, "bar_index")
+        recent = bars.filter(f"bar_index > last_index - {self.rule.min_last_days}")
         fetch = [*BAR_KEY, "fetched_at"]
-        refused = rows.filter("known_index IS NULL").dropDuplicates(fetch).join(bars.hint("merge"), fetch, "left_anti")
+        refused = ready.dropDuplicates(fetch).join(bars.hint("merge"), fetch, "left_anti")
         together(
             bars.sparkSession,
-            lambda: self.remembered.replace(waiting.union(recent), version),
+            lambda: self.remembered.upsert(recent.selectExpr(*_FEED_COLUMNS, "bar_index AS known_index"), version),
+            lambda: self.waiting.replace(arrived.filter(waits), version),
             lambda: self.set_aside.append(refused.select(*_FEED_COLUMNS), version),
             lambda: self.act(bars, version),
         )
 
-    def _ready_and_waiting(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        newest = None if self.whole_downloads else rows.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-        if newest is None:
-            return rows, rows.limit(0)
-        waits = F.expr(f"known_index IS NULL AND unix_micros(fetched_at) = {newest}")
-        return rows.filter(~waits), rows.filter(waits)
-
     def _extended_series(self, rows: DataFrame) -> DataFrame:
         """The remembered and the accepted bars with their signals, numbered on from the bars that are forgotten."""
         return (
@@ -94,8 +101,8 @@ class LiveSeries(LiveJob):
 class LiveSignals(LiveSeries):
     """Appends the signals of newly accepted bars to `live_signals`."""
 
-    def __init__(self, out: Folder, rule: Rule = DEFAULT_RULE, whole_downloads: bool = True) -> None:
-        super().__init__(out, rule, whole_downloads)
+    def __init__(self, out: Folder, rule: Rule = DEFAULT_RULE) -> None:
+        super().__init__(out, rule)
         self.signals = SavedTable(out / "live_signals")
 
     def act(self, bars: DataFrame, version: int) -> None:
@@ -110,13 +117,11 @@ class LivePositions(LiveSeries):
     needs no record of its own: that bar is remembered, and the next one fills it.
     """
 
-    def __init__(
-        self, out: Folder, instruments: DataFrame, rule: Rule = DEFAULT_RULE, whole_downloads: bool = True
-    ) -> None:
-        super().__init__(out, rule, whole_downloads)
+    def __init__(self, out: Folder, instruments: DataFrame, rule: Rule = DEFAULT_RULE) -> None:
+        super().__init__(out, rule)
         self.instruments = instruments
         self.ledger = KeyedTable(out / "ledger", "symbol", "entry_index")
-        self.still_open = SavedTable(out / "open_positions")
+        self.still_open = KeyedTable(out / "open_positions", "symbol")
 
     def act(self, bars: DataFrame, version: int) -> None:
         filled = bars.filter("signal_entry AND next_ts IS NOT NULL AND bar_index >= last_known")
@@ -124,7 +129,7 @@ class LivePositions(LiveSeries):
         if version > 1:
             first_sale = (F.coalesce(own, name).alias(name) for name, own in sale_after(F.col("signal_exit")).items())
             sales = bars.filter("bar_index = last_known").select("symbol", *first_sale, F.lit(False).alias("is_new"))
-            entries = entries.unionByName(self.still_open.read(through=version - 1).join(sales, "symbol"))
+            entries = entries.unionByName(self.still_open.read_for(sales, through=version - 1).join(sales, "symbol"))
         held = within_cap(entries.select("*", "sale.*").drop("sale"), ["symbol"], self.rule.max_open_positions)
         unsold = held.filter("exit_index IS NULL").select("symbol", "entry_date", "entry_price", "entry_index")
 
@@ -133,12 +138,14 @@ class LivePositions(LiveSeries):
             status = "if(exit_index IS NULL, 'open', 'closed') AS status"
             self.ledger.upsert(settle(changed).selectExpr("symbol", *TRADE_COLUMNS, status), version)
 
-        together(bars.sparkSession, update_ledger, lambda: self.still_open.replace(unsold, version))
+        traded = held.select("symbol").distinct()
+        together(bars.sparkSession, update_ledger, lambda: self.still_open.upsert(unsold, version, cleared=traded))
 
 
 def _replay_bars(spark: SparkSession, data_dir: PathLike, job: LiveSeries, deliveries: int) -> None:
     for feed in replay(read_table(spark, data_dir, "price_bars", *_FEED_COLUMNS), "fetched_at", job.out, deliveries):
         job.catch_up(feed)
+    job.flush(feed)
 
 
 def stream_signals(

@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.plans.ingest import import_bar_files
-from ebbline.sources.saved import SavedTable
+from ebbline.session import session_settings
+from ebbline.sources.saved import FOLD_SETTING, SavedTable
 from ebbline.sources.tables import BAR_EXTRAS, PRICES, read_bars, read_instruments
 from ebbline.streaming.minutes import LiveMinuteBars
 from ebbline.streaming.stores import LiveBarStore, LiveImport
 from ebbline.streaming.totals import LiveRunTotals, stream_run_totals
 from ebbline.streaming.trading import LivePositions, LiveSignals
-from tests.builders import bar, day, scripted_bars, write_table
+from tests.builders import bar, day, files_under, scripted_bars, write_table
 from tests.compare import assert_matches_sql, stated_rows, values_of
 
 
@@ -28,10 +29,10 @@ def _parts(tables, name, order=None, parts=3):
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
 
 
-def _deliver(job, rows):
+def _deliver(job, rows, is_complete=False):
     feed = job.out / "feed"
     write_table(Path(str(feed)), job.feed_table, rows, f"part{len(feed.names())}")
-    job.catch_up(feed)
+    (job.flush if is_complete else job.catch_up)(feed)
 
 
 def _run_with_a_failure(new_job, deliveries, monkeypatch, lost_table=None):
@@ -95,16 +96,18 @@ def test_live_minute_bars(awkward, out, monkeypatch):
 def test_live_run_totals(awkward, out, monkeypatch):
     job = _run_with_a_failure(lambda: LiveRunTotals(out), _parts(awkward, "trade_records"), monkeypatch)
     assert_matches_sql(job.totals.read(), awkward, "stream_run_totals")
+    assert any(path.suffix == ".changelog" for path in files_under(out / "stream_progress"))
 
 
 def test_live_positions_when_batches_cut_through_downloads(spark, awkward, out, monkeypatch):
     instruments = read_instruments(spark, awkward)
     deliveries = _parts(awkward, "price_bars", "fetched_at", parts=4)
     assert deliveries[1][-1]["fetched_at"] == deliveries[2][0]["fetched_at"]
-    cautious = partial(LivePositions, out, instruments, whole_downloads=False)
-    _run_with_a_failure(cautious, deliveries, monkeypatch, "ledger")
-    job = LivePositions(out, instruments)
-    _deliver(job, [])
+    with session_settings(spark, {FOLD_SETTING: "2"}):
+        job = _run_with_a_failure(partial(LivePositions, out, instruments), deliveries, monkeypatch, "ledger")
+        _deliver(job, [], is_complete=True)
+    for table in (job.ledger, job.still_open, job.remembered, job.set_aside):
+        assert [version.span for version in table.versions()] == [4, 1]
     assert_matches_sql(job.ledger.read(), awkward, "stream_positions")
 
 
@@ -113,7 +116,7 @@ def test_unfilled_signals_and_open_positions_survive_restarts(spark, awkward, ou
     ledgers = []
     for rows in (bars[:10], bars[10:11], bars[11:]):
         job = LivePositions(out, read_instruments(spark, awkward))
-        _deliver(job, rows)
+        _deliver(job, rows, is_complete=True)
         ledgers.append(values_of(job.ledger.read(), "entry_index", "exit_index", "status"))
     assert ledgers == [[], [(10, None, "open")], [(10, 11, "closed")]]
 
@@ -122,11 +125,21 @@ def test_a_correction_or_late_bar_is_set_aside_and_takes_no_signal_back(out):
     job = LiveSignals(out)
     _deliver(job, [bar(0, 1.0, 2.0, 1.0, 2.0), bar(2, 1.0, 2.0, 1.0, 1.5)])
     late = [bar(0, 1.0, 2.0, 1.0, 1.0, fetched_at=day(9)), bar(1, 1.0, 2.0, 1.0, 2.0, fetched_at=day(9))]
-    _deliver(job, [*late, bar(8, 1.0, 2.0, 1.0, 2.0)])
+    _deliver(job, [*late, bar(8, 1.0, 2.0, 1.0, 2.0)], is_complete=True)
     assert values_of(job.signals.read(), "ts", "tag") == [(day(0), "exit"), (day(8), "exit")]
     assert values_of(job.set_aside.read(), "ts") == [(day(0),), (day(1),)]
 
 
+def test_a_fetch_split_backwards_over_batches_loses_no_signal_and_rewrites_no_other_symbol(spark, out):
+    job = LiveSignals(out)
+    _deliver(job, scripted_bars("..", "IDLE"), is_complete=True)
+    fetch = [{**row, "fetched_at": day(9)} for row in scripted_bars("ssss")]
+    _deliver(job, fetch[2:])
+    _deliver(job, fetch[:2], is_complete=True)
+    assert values_of(job.signals.read(), "ts") == [(day(number),) for number in range(4)]
+    assert set(values_of(spark.read.parquet(str(job.remembered.versions()[-1].folder)), "symbol")) == {("A",)}
+
+
 def test_replaying_into_the_same_folder_again_changes_nothing(spark, awkward, out):
     for _ in range(2):
         assert_matches_sql(stream_run_totals(spark, awkward, out.path, deliveries=3), awkward, "stream_run_totals")
