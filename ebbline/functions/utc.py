@@ -7,7 +7,7 @@ through epoch offsets instead, so a job gives the same answer in any session.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbline.settings import DateRange
+from ebbline.settings import ALL_DATES, DateRange
 
 SECONDS_PER_DAY = 86_400
 
@@ -60,6 +60,8 @@ def add_utc_months(instant: Column | str, months: Column | int) -> Column:
 
 def within(instant: str, dates: DateRange) -> Column:
     """Whether an instant lies in a date range. The bounds are constants, so scans can use them."""
+    if dates == ALL_DATES:
+        return F.lit(True)
     start, end = (utc_midnight(F.lit(day.isoformat()).cast("date")) for day in (dates.start, dates.end))
     return (F.col(instant) >= start) & (F.col(instant) < end)
 

@@ -1,77 +1,83 @@
 """Backtesting many rules, or many ranges of the history, on one shuffle of the bars."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.strength import trading_ibs
 from ebbline.operators.bars import bar_series, rolling_low
 from ebbline.operators.joins import look_up
 from ebbline.operators.ranges import rows_in_ranges
-from ebbline.operators.series import Series
 from ebbline.operators.signals import next_bar
 from ebbline.operators.trades import PURCHASE, Backtest, closed_trades, sale_after, within_cap
 from ebbline.settings import Rule
-from ebbline.sources.tables import TRADE_COLUMNS
+from ebbline.sources.tables import TRADE_COLUMNS, schema_of
 
 
-def _entries_by_rule(bars: DataFrame, rules: Mapping[int | None, Rule]) -> tuple[Series, DataFrame]:
-    """The bar series, and the entries of many rules with their exits, before any cap applies.
+def as_parameter_sets(spark: SparkSession, rules: Mapping[int | None, Rule]) -> DataFrame:
+    """One or more rules by `set_id`, in the shape of the table parameter_sets."""
+    rows = [{"set_id": set_id, **asdict(rule)} for set_id, rule in rules.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows), schema_of("parameter_sets"))
 
-    Each distinct window length and exit threshold is worked out once, however many rules share
-    it, and only bars that could signal an entry under the loosest settings are multiplied.
+
+class _Entries:
+    """The bar `series`, and as `rows` the entries of any number of parameter sets with their exits, before any cap.
+
+    Each distinct window length and exit threshold is worked out once, however many sets share it.
+    Only bars at a rolling low are joined with the sets, and only with those of that window. A set
+    whose window or cap is below 1 never trades.
     """
-    lengths = sorted({rule.min_last_days for rule in rules.values()} or {1})
-    exits = sorted({rule.exit_threshold for rule in rules.values()} or {1.0})
-    floors = {f"floor_{length}": rolling_low(length) for length in lengths}
-    series = bar_series(bars, index="bar_index", **next_bar(), **floors).with_columns(ibs=trading_ibs())
-    sales = {}
-    for number, threshold in enumerate(exits):
-        sales |= sale_after(F.col("ibs") > threshold, f"_{number}")
-    settings = [
-        {
-            "set_id": set_id,
-            "entry_threshold": rule.entry_threshold,
-            "exit_number": exits.index(rule.exit_threshold),
-            "min_last_days": rule.min_last_days,
-            "max_open_positions": rule.max_open_positions,
-        }
-        for set_id, rule in rules.items()
-    ]
-    fields = "set_id bigint, entry_threshold double, exit_number int, min_last_days int, max_open_positions int"
-    weakest = max((rule.entry_threshold for rule in rules.values()), default=0.0)
-
-    def own(column: str, setting: str, values: Iterable[int]) -> Column:
-        return F.expr(f"CASE {setting} {' '.join(f'WHEN {value} THEN {column}_{value}' for value in values)} END")
-
-    entries = (
-        series.upcoming(**sales)
-        .rows.filter(F.expr(f"low <= floor_{lengths[0]} AND next_ts IS NOT NULL") & (F.col("ibs") < weakest))
-        .select("*", F.inline(F.from_json(F.lit(json.dumps(settings)), f"array<struct<{fields}>>")))
-        .filter(F.expr("ibs < entry_threshold") & (F.col("low") <= own("floor", "min_last_days", lengths)))
-        .withColumns({name: own(name, "exit_number", range(len(exits))) for name in ("sale", "exit_index")})
-        .selectExpr("symbol", "set_id", *PURCHASE, "sale.*", "exit_index", "min_last_days", "max_open_positions")
-    )
-    return series, entries
 
+    def __init__(self, bars: DataFrame, sets: DataFrame) -> None:
+        sets = sets.filter("min_last_days > 0 AND max_open_positions > 0")
+        lengths, exits, weakest, self._widest_cap = sets.selectExpr(
+            "sort_array(collect_set(min_last_days))",
+            "sort_array(collect_set(exit_threshold))",
+            "max(entry_threshold)",
+            "coalesce(max(max_open_positions), 1)",
+        ).first()
+        lengths, exits = lengths or [1], exits or [1.0]
+        floors = {f"floor_{length}": rolling_low(length) for length in lengths}
+        self.series = bar_series(bars, index="bar_index", **next_bar(), **floors).with_columns(ibs=trading_ibs())
+        sales = {}
+        for number, threshold in enumerate(exits):
+            sales |= sale_after(F.col("ibs") > threshold, f"_{number}")
+
+        def own(column: str) -> Column:
+            cases = (f"WHEN double('{threshold}') THEN {column}_{number}" for number, threshold in enumerate(exits))
+            return F.expr(f"CASE exit_threshold {' '.join(cases)} END")
+
+        by_length = ", ".join(f"{length}, floor_{length}" for length in lengths)
+        lows = (
+            self.series.upcoming(**sales)
+            .rows.filter(F.expr(f"low <= floor_{lengths[0]} AND next_ts IS NOT NULL") & (F.col("ibs") < weakest))
+            .selectExpr("*", f"stack({len(lengths)}, {by_length}) AS (min_last_days, floor)")
+            .filter("low <= floor")
+        )
+        self.rows = (
+            look_up(lows, sets, ["min_last_days"], "inner")
+            .filter("ibs < entry_threshold")
+            .withColumns({name: own(name) for name in ("sale", "exit_index")})
+            .selectExpr("symbol", "set_id", *PURCHASE, "sale.*", "exit_index", "min_last_days", "max_open_positions")
+        )
 
-def _within_own_cap(entries: DataFrame, keys: Sequence[str], rules: Mapping[int | None, Rule]) -> DataFrame:
-    """`within_cap` for the rows of `_entries_by_rule`, each under the cap of its own rule."""
-    widest = max((rule.max_open_positions for rule in rules.values()), default=1)
-    return within_cap(entries, keys, widest).filter("slot <= max_open_positions")
+    def within_own_cap(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """`within_cap` for some of `rows`, each under the cap of its own set."""
+        return within_cap(entries, keys, self._widest_cap).filter("slot <= max_open_positions")
 
 
-def sweep(bars: DataFrame, instruments: DataFrame, rules: Mapping[int, Rule]) -> Backtest:
-    """Trade every rule on every symbol. The trades are keyed by symbol and `set_id`."""
+def sweep(bars: DataFrame, instruments: DataFrame, sets: DataFrame) -> Backtest:
+    """Trade every parameter set on every symbol. The trades are keyed by symbol and `set_id`."""
     keys = ("symbol", "set_id")
-    series, entries = _entries_by_rule(bars, rules)
-    trades = closed_trades(_within_own_cap(entries, keys, rules), instruments)
-    return Backtest(series, trades.select(*keys, *TRADE_COLUMNS), keys)
+    entries = _Entries(bars, sets)
+    trades = closed_trades(entries.within_own_cap(entries.rows, keys), instruments)
+    return Backtest(entries.series, trades.select(*keys, *TRADE_COLUMNS), keys)
 
 
-def positions_in_ranges(bars: DataFrame, ranges: DataFrame, rules: Mapping[int | None, Rule]) -> DataFrame:
+def positions_in_ranges(bars: DataFrame, ranges: DataFrame, sets: DataFrame) -> DataFrame:
     """The closed positions of each `config_id` of `locate_ranges`, as if only its bars existed.
 
     Bars are not copied per range. A range sees the signals of the whole history, less those whose
@@ -79,11 +85,11 @@ def positions_in_ranges(bars: DataFrame, ranges: DataFrame, rules: Mapping[int |
     matched with ranges, and the cap applies after that.
     """
     keys = ["symbol", "set_id"]
-    _, entries = _entries_by_rule(bars, rules)
-    wanted = look_up(entries, ranges.select(*keys), keys, "left_semi")
+    entries = _Entries(bars, sets)
+    wanted = look_up(entries.rows, ranges.select(*keys), keys, "left_semi")
     in_range = (
         rows_in_ranges(wanted, "entry_date", ranges, keys)
         .withColumns({index: F.col(index) - F.col("first_index") for index in ("entry_index", "exit_index")})
         .filter("entry_index >= min_last_days AND exit_date < end")
     )
-    return _within_own_cap(in_range, ["config_id"], rules)
+    return entries.within_own_cap(in_range, ["config_id"])

@@ -45,8 +45,6 @@ def grid_scores(bars: DataFrame, instruments: DataFrame, rule: Rule) -> DataFram
         .select("*", "sale.*")
         .drop("sale")
     )
-    if series.is_cut:
-        entries = within_cap(entries, ["symbol", "exit_step", "weak_from"], rule.max_open_positions)
     bought = _with_capped_from(entries, rule.max_open_positions).filter("weak_from < capped_from")
     return (
         settle(with_instrument(bought, instruments, "point_value", "asset_class"))
@@ -61,40 +59,36 @@ def grid_scores(bars: DataFrame, instruments: DataFrame, rule: Rule) -> DataFram
 def _with_capped_from(entries: DataFrame, cap: int) -> DataFrame:
     """Add `capped_from`: the cap-th smallest `weak_from` among the earlier entries of the cycle, at most x.
 
-    The k-th smallest of a prefix is the least, over its rows, of the greater of the row's own
-    value and the (k-1)-th smallest before it. That makes one running minimum per slot.
+    Only the first `cap` entries of each `weak_from` can matter, which bounds the list of earlier ones.
     """
     cycle = Window.partitionBy("symbol", "exit_step", "exit_date").orderBy("entry_date")
-    earlier = cycle.rowsBetween(Window.unboundedPreceding, -1)
-    entries = entries.withColumn("capped_from", F.lit(0))
-    for _ in range(cap):
-        next_smallest = F.min(F.greatest("weak_from", "capped_from")).over(earlier)
-        entries = entries.withColumn("capped_from", F.least(next_smallest, "exit_step"))
-    return entries
+    earlier = F.collect_list("weak_from").over(cycle.rowsBetween(Window.unboundedPreceding, -1))
+    contenders = within_cap(entries, ["symbol", "exit_step", "weak_from"], cap)
+    return contenders.withColumn("capped_from", F.least(F.get(F.sort_array(earlier), cap - 1), "exit_step"))
 
 
-def climb(scores: DataFrame, classes: DataFrame, start: Point) -> DataFrame:
-    """For each asset class, the points visited by always stepping to the best neighbour that scores higher."""
+def whole_grid(scores: DataFrame, classes: DataFrame) -> DataFrame:
+    """`grid_scores` for every point and each of some asset classes, with zeros where nothing was traded."""
+    points = classes.selectExpr("*", f"explode(sequence(1, {GRID_STEPS - 2})) AS entry_step")
+    points = points.selectExpr("*", f"explode(sequence(entry_step + 1, {GRID_STEPS - 1})) AS exit_step")
+    return points.join(scores, points.columns, "left").fillna(0)
+
+
+def climb(scores: DataFrame, start: Point) -> DataFrame:
+    """Per asset class of a `whole_grid`, the points visited by stepping to the best neighbour that scores higher."""
 
     def path_of(grid: pd.DataFrame) -> pd.DataFrame:
-        points = grid.groupby(["entry_step", "exit_step"])[["trades", "total_cents"]].sum()
-        trades, score = points["trades"].to_dict(), points["total_cents"].to_dict()
+        points = grid.set_index(["entry_step", "exit_step"])
+        score = points["total_cents"].to_dict()
         path = [start]
         while True:
             e, x = path[-1]
-            around = [(a, b) for a, b in ((e - 1, x), (e, x - 1), (e, x + 1), (e + 1, x)) if 1 <= a < b < GRID_STEPS]
-            best = max(around, key=lambda point: score.get(point, 0))
-            if score.get(best, 0) <= score.get(path[-1], 0):
+            around = [point for point in ((e - 1, x), (e, x - 1), (e, x + 1), (e + 1, x)) if point in score]
+            best = max(around, key=score.get)
+            if not score[best] > score[path[-1]]:
                 break
             path.append(best)
-        asset_class = grid["asset_class"].iloc[0]
-        return pd.DataFrame(
-            (asset_class, *point, trades.get(point, 0), score.get(point, 0), step, point == path[-1])
-            for step, point in enumerate(path)
-        )
-
-    untraded = classes.selectExpr(
-        "asset_class", f"{start[0]} AS entry_step", f"{start[1]} AS exit_step", "0L AS trades", "0L AS total_cents"
-    )
-    grids = untraded.unionByName(scores)
-    return grids.groupBy("asset_class").applyInPandas(path_of, f"{grids.schema.toDDL()}, step int, is_final boolean")
+        visited = points.loc[path].reset_index()
+        return visited.assign(step=visited.index, is_final=visited.index == len(path) - 1)
+
+    return scores.groupBy("asset_class").applyInPandas(path_of, f"{scores.schema.toDDL()}, step int, is_final boolean")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import cents, round_to_cent
+from ebbline.functions.utc import within
 from ebbline.operators.admission import decide_entries
 from ebbline.operators.bars import BAR_KEY, bars_by_symbol, first_hand_bars, resample
 from ebbline.operators.instruments import with_instrument
@@ -15,13 +16,13 @@ from ebbline.operators.ranges import locate_ranges
 from ebbline.operators.requests import resolve_requests
 from ebbline.operators.series import count, following, latest
 from ebbline.operators.signals import next_bar, signal_series, tradable_series, with_cycles
-from ebbline.operators.sweeps import positions_in_ranges
+from ebbline.operators.sweeps import as_parameter_sets, positions_in_ranges
 from ebbline.operators.trades import backtest, closed_trades, positions, totals
-from ebbline.settings import DEFAULT_RULE, Rule
+from ebbline.settings import ALL_DATES, DEFAULT_RULE, DateRange, Rule
 from ebbline.sources.exports import trade_record_csv
 from ebbline.sources.folders import PathLike, checkpoint, output_folder
 from ebbline.sources.saved import CsvTable, KeyedTable, together
-from ebbline.sources.tables import TRADE_COLUMNS, read_bars, read_instruments, read_rules, read_table
+from ebbline.sources.tables import TRADE_COLUMNS, read_bars, read_instruments, read_parameter_sets, read_table
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +43,21 @@ def save_trade_record(trades: DataFrame, record: CsvTable) -> DataFrame:
 
 
 def backtest_trades(
-    spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, rule: Rule = DEFAULT_RULE
+    spark: SparkSession,
+    data_dir: PathLike,
+    out_dir: PathLike | None = None,
+    *,
+    rule: Rule = DEFAULT_RULE,
+    dates: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Turn bars into closed trades, and save them in entry order as the CSV table `trade_record`.
 
     A signal is filled at the next bar's open, exits first. Entries beyond the cap are dropped, not
     queued, and positions that are still open at the end are left to `open_positions`.
     """
-    return save_trade_record(stored_trades(spark, data_dir, rule), trade_record_csv(output_folder(spark, out_dir)))
+    bars = read_bars(spark, data_dir).filter(within("ts", dates))
+    trades = backtest(bars, read_instruments(spark, data_dir), rule).trades
+    return save_trade_record(trades, trade_record_csv(output_folder(spark, out_dir)))
 
 
 def run_totals(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
@@ -139,26 +147,27 @@ def configured_backtests(spark: SparkSession, data_dir: PathLike, out_dir: PathL
     `configured_trades`, where they replace earlier results of the same `config_id`.
     """
     stored = read_bars(spark, data_dir)
-    sets = read_rules(spark, data_dir)
+    sets = read_parameter_sets(spark, data_dir)
     requests = checkpoint(resolve_requests(read_table(spark, data_dir, "run_configs"), stored))
     bars = look_up(stored, requests.select("symbol"), ["symbol"], "left_semi")
     ranges, _ = locate_ranges(requests.filter("start < end"), "start", "end", bars.select(*BAR_KEY))
     ranges = ranges.filter("bars > 0")
-    held = positions_in_ranges(bars, ranges, {None: DEFAULT_RULE, **sets})
+    held = positions_in_ranges(bars, ranges, sets.union(as_parameter_sets(spark, {None: DEFAULT_RULE})))
     trades = closed_trades(held, read_instruments(spark, data_dir))
     record = KeyedTable(output_folder(spark, out_dir) / "configured_trades", "config_id")
     record.upsert(trades.select("config_id", "symbol", *TRADE_COLUMNS), cleared=requests)
 
     results = totals(record.read(), "config_id")
     status = (
-        F.when(F.col("set_id").isNotNull() & ~F.col("set_id").isin(list(sets)), "unknown_set")
+        F.when(F.col("set_id").isNotNull() & F.col("known_set").isNull(), "unknown_set")
         .when(F.col("bad_lookback"), "bad_lookback")
         .when(F.col("first_index").isNull(), "no_data")
         .when(F.col("trades").isNull(), "no_trades")
         .otherwise("ok")
     )
     return (
-        requests.join(ranges.select("config_id", "first_index"), "config_id", "left")
+        look_up(requests, sets.selectExpr("set_id", "true AS known_set"), ["set_id"])
+        .join(ranges.select("config_id", "first_index"), "config_id", "left")
         .join(results, "config_id", "left")
         .select("config_id", "symbol", status.alias("status"), *results.columns[1:])
         .fillna(0)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.utc import within
 from ebbline.operators.bars import BAR_KEY, bars_by_symbol
 from ebbline.operators.signals import export_flags, rolling_low_rows, signal_list, signal_series, strength_rows
-from ebbline.settings import DEFAULT_RULE, Rule
+from ebbline.settings import ALL_DATES, DEFAULT_RULE, DateRange, Rule
 from ebbline.sources.exports import rolling_low_csv, signals_csv, strength_csv
 from ebbline.sources.folders import PathLike, checkpoint, output_folder
 from ebbline.sources.tables import read_bars
@@ -30,10 +31,15 @@ def ibs_indicator_table(
 
 
 def signal_export(
-    spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, rule: Rule = DEFAULT_RULE
+    spark: SparkSession,
+    data_dir: PathLike,
+    out_dir: PathLike | None = None,
+    *,
+    rule: Rule = DEFAULT_RULE,
+    dates: DateRange = ALL_DATES,
 ) -> DataFrame:
     """List all entry and exit signals with their bars, and save them in time order as the CSV table `signals`."""
-    signals = checkpoint(signal_list(read_bars(spark, data_dir), rule))
+    signals = checkpoint(signal_list(read_bars(spark, data_dir).filter(within("ts", dates)), rule))
     signals_csv(output_folder(spark, out_dir)).replace(signals.orderBy(*BAR_KEY, "tag"))
     return signals
 

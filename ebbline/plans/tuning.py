@@ -11,10 +11,10 @@ from ebbline.operators.instruments import with_instrument
 from ebbline.operators.performance import summarize, with_drawdown
 from ebbline.operators.quantiles import profit_distribution
 from ebbline.operators.sweeps import sweep
-from ebbline.operators.thresholds import GRID_STEPS, climb, grid_point, grid_scores
+from ebbline.operators.thresholds import GRID_STEPS, climb, grid_point, grid_scores, whole_grid
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.folders import PathLike
-from ebbline.sources.tables import read_bars, read_instruments, read_rules
+from ebbline.sources.tables import read_bars, read_instruments, read_parameter_sets
 
 _GRID_FIGURES = (
     f"entry_step / {GRID_STEPS} AS entry_threshold",
@@ -28,15 +28,16 @@ class _Sweep:
     """The inputs and trades of every parameter set on every symbol."""
 
     def __init__(self, spark: SparkSession, data_dir: PathLike) -> None:
-        self.rules = read_rules(spark, data_dir)
+        self.sets = read_parameter_sets(spark, data_dir)
         self.bars = read_bars(spark, data_dir)
         self.instruments = read_instruments(spark, data_dir)
-        self.backtest = sweep(self.bars, self.instruments, self.rules)
+        self.backtest = sweep(self.bars, self.instruments, self.sets)
         self.priced_trades = self.backtest.trades.filter("entry_price IS NOT NULL AND exit_price IS NOT NULL")
 
     def for_each_set(self, rows: DataFrame) -> DataFrame:
         """Repeat rows for every `set_id`, so that sets without trades are reported too."""
-        return rows.withColumn("set_id", F.explode(F.lit(list(self.rules)).cast("array<long>")))
+        all_ids = self.sets.agg(F.collect_list("set_id")).scalar()
+        return rows.withColumn("set_id", all_ids).withColumn("set_id", F.explode("set_id"))
 
 
 def parameter_sweep(spark: SparkSession, data_dir: PathLike) -> DataFrame:
@@ -119,7 +120,7 @@ def sweep_overfit_check(spark: SparkSession, data_dir: PathLike, *, blocks: int
         scores.withColumn("test_rank", F.rank().over(split.orderBy(F.desc("test_pnl"))))
         .withColumn("train_rank", F.row_number().over(split.orderBy(F.desc("train_pnl"), "set_id")))
         .filter("train_rank = 1")
-        .selectExpr(*scores.columns, "test_rank", f"2 * test_rank > {len(run.rules)} AS overfit")
+        .selectExpr(*scores.columns, "test_rank", f"2 * test_rank > {run.sets.count()} AS overfit")
     )
 
 
@@ -127,15 +128,18 @@ def threshold_surface(spark: SparkSession, data_dir: PathLike, *, rule: Rule = D
     """Give each asset class's trades and profit for every pair of thresholds in steps of 0.05.
 
     A broad plateau around the chosen pair is a better sign than a lone peak. Pairs without trades
-    have no row. Of `rule`, only the window and the cap apply.
+    have zeros. Of `rule`, only the window and the cap apply.
     """
-    scores = grid_scores(read_bars(spark, data_dir), read_instruments(spark, data_dir), rule)
-    return scores.selectExpr("asset_class", *_GRID_FIGURES)
+    return _scored_grid(spark, data_dir, rule).selectExpr("asset_class", *_GRID_FIGURES)
 
 
 def threshold_search(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Tune the thresholds per asset class, stepping by 0.05 from the rule's own until no neighbour earns more."""
+    path = climb(_scored_grid(spark, data_dir, rule), grid_point(rule))
+    return path.selectExpr("asset_class", "step", *_GRID_FIGURES, "is_final")
+
+
+def _scored_grid(spark: SparkSession, data_dir: PathLike, rule: Rule) -> DataFrame:
     bars, instruments = read_bars(spark, data_dir), read_instruments(spark, data_dir)
     classes = with_instrument(bars.select("symbol").distinct(), instruments, "asset_class").select("asset_class")
-    path = climb(grid_scores(bars, instruments, rule), classes.distinct(), grid_point(rule))
-    return path.selectExpr("asset_class", "step", *_GRID_FIGURES, "is_final")
+    return whole_grid(grid_scores(bars, instruments, rule), classes.distinct())

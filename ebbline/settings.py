@@ -48,3 +48,4 @@ class DateRange:
 
 DEFAULT_RULE = Rule()
 DEFAULT_DATES = DateRange()
+ALL_DATES = DateRange(date.min, date.max)

@@ -3,18 +3,14 @@
 Each table is a Parquet file or folder named `<table>.parquet` inside a data folder.
 """
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.functions.money import finite
-from ebbline.settings import Rule
 from ebbline.sources.folders import Folder, PathLike
 
-log = logging.getLogger(__name__)
-
 PRICES = ("open", "high", "low", "close")
 BAR_EXTRAS = ("volume", "dividends", "stock_splits")
 TRADE_AMOUNTS = ("entry_price", "exit_price", "pnl_points", "pnl_dollars")
@@ -91,9 +87,6 @@ SCHEMAS = {
     "market_holidays": {"exchange": "string", "holiday_date": "date"},
 }
 
-# Parameter sets become part of a job's plan, so their number has to stay modest.
-MAX_PARAMETER_SETS = 10_000
-
 
 class InputError(Exception):
     """An input table is missing or cannot be used."""
@@ -161,15 +154,6 @@ def read_instruments(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     return read_table(spark, data_dir, "instruments")
 
 
-def read_rules(spark: SparkSession, data_dir: PathLike) -> dict[int, Rule]:
-    """The parameter sets by `set_id`, ascending. An impossible one is reported and does not stop the others."""
-    sets = read_table(spark, data_dir, "parameter_sets").take(MAX_PARAMETER_SETS + 1)
-    if len(sets) > MAX_PARAMETER_SETS:
-        raise InputError(f"parameter_sets holds more than {MAX_PARAMETER_SETS} sets; run them in several batches")
-    rules = {}
-    for set_id, *values in sorted(sets):
-        try:
-            rules[set_id] = Rule(*values)
-        except ValueError as error:
-            log.warning("parameter set %d is left out: %s", set_id, error)
-    return rules
+def read_parameter_sets(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+    """The settings of the rule under their `set_id`."""
+    return read_table(spark, data_dir, "parameter_sets")

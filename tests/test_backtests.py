@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from ebbline import Rule
-from ebbline.operators.sweeps import sweep
+from ebbline.operators.sweeps import as_parameter_sets, sweep
 from ebbline.plans.backtests import (
     backtest_trades,
     configured_backtests,
@@ -17,6 +17,7 @@ from ebbline.plans.backtests import (
     shared_cap_backtest,
 )
 from ebbline.plans.portfolio import marked_equity
+from ebbline.plans.tuning import parameter_sweep
 from ebbline.sources.exports import trade_record_csv
 from ebbline.sources.tables import TRADE_COLUMNS, read_bars, read_instruments
 from tests.awkward import random_bars
@@ -83,15 +84,21 @@ def test_the_record_is_saved_in_entry_order_and_replaced_even_by_no_trades(spark
     assert trade_record_csv(out).read().count() == 0
 
 
-def test_an_impossible_parameter_set_does_not_stop_other_requests(spark, tmp_path, caplog):
+def test_a_parameter_set_that_allows_no_position_is_run_like_any_other(spark, tmp_path):
     tables = write_tables(
         tmp_path,
         price_bars=scripted_bars(SCRIPTS["plain"]),
         parameter_sets=[{"set_id": cap, **asdict(Rule()), "max_open_positions": cap} for cap in (0, 1)],
         run_configs=[{"config_id": set_id, "symbol": "A", "set_id": set_id} for set_id in (0, 1)],
     )
-    assert values_of(configured_backtests(spark, tables), "config_id", "status") == [(0, "unknown_set"), (1, "ok")]
-    assert "parameter set 0 is left out" in caplog.text
+    assert values_of(configured_backtests(spark, tables), "config_id", "status") == [(0, "no_trades"), (1, "ok")]
+
+
+def test_a_sweep_takes_any_number_of_parameter_sets(spark, tmp_path):
+    sets = [{"set_id": number, **asdict(Rule(entry_threshold=number / 20_000))} for number in range(12_000)]
+    tables = write_tables(tmp_path, price_bars=scripted_bars("." * 9 + "bs."), parameter_sets=sets)
+    result = parameter_sweep(spark, tables)
+    assert values_of(result, "set_id", "trades") == [(number, int(number > 200)) for number in range(12_000)]
 
 
 def _walk(bars, rule):
@@ -123,7 +130,7 @@ def test_random_rules_trade_as_a_walk_through_the_bars_does(spark, awkward):
         number: Rule(random.random(), random.choice((0.1, 0.5, 0.9)), window, random.randint(1, 6))
         for number, window in enumerate((1, 2, 7, 30) * 7)
     }
-    trades = sweep(read_bars(spark, awkward), read_instruments(spark, awkward), rules).trades
+    trades = sweep(read_bars(spark, awkward), read_instruments(spark, awkward), as_parameter_sets(spark, rules)).trades
     expected = [
         (symbol, number, *trade)
         for symbol, bars in _series_of(awkward).items()
