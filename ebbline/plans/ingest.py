@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators.bars import BAR_KEY
-from ebbline.sources.bar_csv import check_files, files_in_force, parse_lines
+from ebbline.sources.bar_csv import ORDINARY_CSV, bars_of, check_files, files_in_force, parse_lines, read_csv_downloads
 from ebbline.sources.folders import PathLike, checkpoint, output_folder
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.stores import DownloadStore
-from ebbline.sources.tables import PRICES, read_table
+from ebbline.sources.tables import PRICES, InputError, read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,28 @@ def import_bar_files(spark: SparkSession, data_dir: PathLike, out_dir: PathLike
     return store.bars.read().select(*BAR_KEY, *PRICES, "file_id")
 
 
+def load_csv_folder(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
+    """Load a folder of ordinary CSV files, given in place of the data folder, into the table `csv_bars`.
+
+    A file is named `<symbol>.csv` or lies in a folder `symbol=<symbol>`. Cells may be quoted, and
+    times are in ISO 8601, in UTC unless they say otherwise. Where files overlap, the newest wins.
+    Bad lines go to `csv_lines_refused`, and `csv_rows_saved` reports the bars per symbol.
+
+    Raises:
+        InputError: The folder is missing, or a file with data lacks a price column.
+    """
+    out = output_folder(spark, out_dir)
+    lines = checkpoint(parse_lines(read_csv_downloads(spark, data_dir), ORDINARY_CSV))
+    if faulty := lines.filter("line_no > 0 AND missing_columns != ''").select("symbol", "missing_columns").first():
+        raise InputError(f"a file of {faulty.symbol!r} in {data_dir} lacks the columns: {faulty.missing_columns}")
+    bars, refused, report = (SavedTable(out / name) for name in ("csv_bars", "csv_lines_refused", "csv_rows_saved"))
+    bars.replace(bars_of(lines).select(*BAR_KEY, *PRICES))
+    refused.replace(lines.filter("reason IS NOT NULL").select("symbol", "line_no", "reason", "line"))
+    report.replace(bars.read().groupBy("symbol").agg(F.count("*").alias("bars")))
+    log.info("saved %d bars to %s and refused %d lines", bars.read().count(), bars.folder, refused.read().count())
+    return bars.read()
+
+
 def validate_bar_files(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
     """Report for every download whether it is usable, which columns it lacks and how many lines are good.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbline.operators.bars import BAR_KEY
 from ebbline.operators.series import newest
 from ebbline.settings import DEFAULT_POINT_VALUE
-from ebbline.sources.bar_csv import check_files, parse_lines, read_csv_downloads
+from ebbline.sources.bar_csv import ORDINARY_CSV, check_files, parse_lines, read_csv_downloads
 from ebbline.sources.folders import Folder, PathLike, checkpoint
 from ebbline.sources.tables import PRICES, PROVIDER_HEADINGS, SCHEMAS, TRADE_COLUMNS, InputError, read_table, table_path
 
@@ -36,7 +36,7 @@ def add_csv_bars(
     A file counts as fetched when it was last modified. Symbols that are new get `point_value`.
     """
     files = read_csv_downloads(spark, csv_dir)
-    lines = checkpoint(parse_lines(files))
+    lines = checkpoint(parse_lines(files, ORDINARY_CSV))
     extras = {
         column: F.expr(f"try_cast(coalesce(other_columns['{name}'], other_columns['{name.lower()}']) AS double)")
         for column, name in PROVIDER_HEADINGS.items()

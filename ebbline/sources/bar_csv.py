@@ -5,6 +5,8 @@ files, cannot read them together. Columns are instead located per file and cells
 position. No input can raise an error: whatever is wrong with a line or a file becomes a reason.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,35 +19,82 @@ REQUIRED_COLUMNS = ("High", "Low", "Close", "Open")
 _FILE = ("file_id", "symbol", "fetched_at")
 _LINES_PER_BLOCK = 2_000
 _NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-_TIME = r"\A\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d([+-]\d\d:\d\d)?)?\z"
 # A time in the longest form. Its tail completes a shorter one to midnight and to UTC.
 _FULL_TIME = "yyyy-MM-dd 00:00:00+00:00"
+_QUOTED_OR_PLAIN = r'(?: *+"(?:[^"]++|"")*+")?+[^,\n]*+'
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a kind of file is read, in SQL.
+
+    Attributes:
+        lines: The lines of the text `{0}`.
+        cells: The cells of the line `{0}`.
+        time_pattern: The times that are accepted.
+        zoned_time: Such a time `{0}`, completed with a time of day and an offset.
+    """
+
+    lines: str
+    cells: str
+    time_pattern: str
+    zoned_time: str
+
+
+# What the provider sends: no quoting, and one form of time.
+PROVIDER_CSV = Dialect(
+    lines=r"split({0}, '\n')",
+    cells="split({0}, ',')",
+    time_pattern=r"\A\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d([+-]\d\d:\d\d)?)?\z",
+    zoned_time=f"concat({{0}}, substring('{_FULL_TIME}', length({{0}}) + 1))",
+)
+# What other programs write: cells quoted as in RFC 4180, and ISO 8601 times, in UTC unless they say otherwise.
+ORDINARY_CSV = Dialect(
+    lines=rf"regexp_extract_all({{0}} || '\n', r'({_QUOTED_OR_PLAIN}(?:,{_QUOTED_OR_PLAIN})*+)\n')",
+    cells=rf"""transform(
+        regexp_extract_all({{0}} || ',', r'({_QUOTED_OR_PLAIN}),'),
+        cell -> if(trim(cell) LIKE '"%"', replace(substr(trim(cell), 2, length(trim(cell)) - 2), '""', '"'), cell)
+    )""",
+    time_pattern=r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z",
+    zoned_time=r"""concat(
+        left({0} || ' 00:00', 16),
+        coalesce(regexp_substr(substr({0}, 17), '^:[0-9.]+'), ':00'),
+        coalesce(regexp_substr(substr({0}, 17), '[+-].*'), 'Z')
+    )""",
+)
 
 
 def read_csv_downloads(spark: SparkSession, csv_dir: PathLike) -> DataFrame:
-    """The files `<symbol>.csv` of a folder in the shape of bar_files, fetched when they were last modified."""
+    """The CSV files under a folder in the shape of bar_files, fetched when they were last modified.
+
+    A file is named `<symbol>.csv` or lies in a folder `symbol=<symbol>`. Symbols may be percent-encoded.
+    """
     folder = Folder(spark, csv_dir)
     if not folder.exists():
         raise InputError(f"the folder of downloads {folder} is missing")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    in_folder, own_name = r"/symbol=([^/]*)/[^/]*$", r"([^/]*)\.csv$"
+    name = F.when(F.col("path").rlike(in_folder), F.regexp_extract("path", in_folder, 1))
+    name = name.otherwise(F.regexp_extract("path", own_name, 1))
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.regexp_extract("path", r"([^/]*)\.csv$", 1).alias("symbol"),
+        F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name).alias("symbol"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("content"),
     )
 
 
-def _blocks(files: DataFrame) -> DataFrame:
+def _blocks(files: DataFrame, dialect: Dialect) -> DataFrame:
     """The lines of each file in blocks, spread over the cluster so that a huge file is not one task's work."""
     blocks = (
         f"transform(sequence(0, size(lines) - 1, {_LINES_PER_BLOCK}),"
         f" start -> struct(start AS first_line, slice(lines, start + 1, {_LINES_PER_BLOCK}) AS block))"
     )
     header = "regexp_replace(lines[0], '^\N{BYTE ORDER MARK}', '')"
+    text = r"replace(coalesce(content, ''), '\r\n', '\n')"
     return (
-        files.selectExpr(*_FILE, r"split(replace(coalesce(content, ''), '\r\n', '\n'), '\n') AS lines")
-        .selectExpr(*_FILE, "lines", f"transform(split({header}, ','), name -> trim(name)) AS names")
+        files.selectExpr(*_FILE, f"{dialect.lines.format(text)} AS lines")
+        .selectExpr(*_FILE, "lines", f"transform({dialect.cells.format(header)}, name -> trim(name)) AS names")
         .selectExpr(*_FILE, "names", f"inline({blocks})")
         .repartition("file_id", "first_line")
     )
@@ -71,12 +120,12 @@ def _number(cell: str) -> Column:
     return F.when(F.col(cell).rlike(_NUMBER), F.col(cell).try_cast("double"))
 
 
-def _instant(cell: str) -> Column:
-    completed = F.expr(f"concat({cell}, substring('{_FULL_TIME}', length({cell}) + 1))")
-    return F.when(F.col(cell).rlike(_TIME), completed.try_cast("timestamp"))
+def _instant(cell: str, dialect: Dialect) -> Column:
+    completed = F.expr(dialect.zoned_time.format(cell))
+    return F.when(F.col(cell).rlike(dialect.time_pattern), completed.try_cast("timestamp"))
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
+def parse_lines(files: DataFrame, dialect: Dialect = PROVIDER_CSV) -> DataFrame:
     """One row per header (`line_no` 0) and per line that holds more than spaces.
 
     A good line has a `ts`, the four prices and the provider's `other_columns` as text. A bad one
@@ -84,9 +133,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """
     others = "transform(others_at, at -> struct(get(names, int(at) - 1), trim(get(cells, int(at) - 1))))"
     cells = (
-        _with_layout(_blocks(files))
+        _with_layout(_blocks(files, dialect))
         .selectExpr("*", "posexplode(block) AS (line_in_block, line)")
-        .selectExpr("*", "first_line + line_in_block AS line_no", "split(line, ',') AS cells")
+        .selectExpr("*", "first_line + line_in_block AS line_no", f"{dialect.cells.format('line')} AS cells")
         .filter("line_no = 0 OR trim(line) != ''")
         .selectExpr(
             "*",
@@ -96,7 +145,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
     typed = cells.select(
         "*",
-        F.when(F.col("fits_header"), _instant("time_text")).alias("ts"),
+        F.when(F.col("fits_header"), _instant("time_text", dialect)).alias("ts"),
         *(_number(f"{price}_text").alias(price) for price in PRICES),
     )
     return clean_prices(typed).selectExpr(
@@ -134,8 +183,8 @@ def files_in_force(checks: DataFrame) -> DataFrame:
 
 
 def bars_of(lines: DataFrame) -> DataFrame:
-    """The bars in the lines of one file per symbol, sorted; the last good line of an instant wins."""
-    last_first = Window.partitionBy("symbol", "ts").orderBy(F.desc("line_no"))
+    """The bars in some lines, sorted. For each instant, the last good line of the newest file wins."""
+    last_first = Window.partitionBy("symbol", "ts").orderBy(*map(F.desc, ("fetched_at", "file_id", "line_no")))
     return (
         lines.filter("ts IS NOT NULL")
         .repartitionByRange("symbol", "ts")

@@ -3,13 +3,15 @@
 from datetime import UTC, date, datetime
 
 import pandas as pd
+import pytest
 
-from ebbline.plans.history import download_provider_history, read_history
-from ebbline.plans.ingest import import_bar_files, validate_bar_files
-from ebbline.sources.saved import SavedTable
+from ebbline.plans.history import download_provider_history, extract_requested_history, read_history
+from ebbline.plans.ingest import import_bar_files, load_csv_folder, validate_bar_files
+from ebbline.session import session_settings
+from ebbline.sources.saved import FOLD_SETTING, SavedTable
 from ebbline.sources.stores import DownloadStore
-from ebbline.sources.tables import PRICES
-from tests.builders import day, write_tables
+from ebbline.sources.tables import PRICES, InputError
+from tests.builders import day, scripted_bars, write_tables
 from tests.compare import values_of
 
 HEADER = "Date,Open,High,Low,Close"
@@ -87,3 +89,49 @@ def test_requests_are_fetched_once_retried_and_reported(spark, tmp_path, out):
     assert calls.count("FLAKY None 2024-01-01 2024-02-01 1d") == 2
     saved = values_of(read_history(spark, out.path, 1), "ts", "open", "close", "volume")
     assert saved == [(datetime(2024, 1, number, 5, tzinfo=UTC), 1.0, None, 7) for number in (1, 2)]
+
+
+def test_saved_history_outlives_other_batches_empty_answers_and_failed_calls(spark, tmp_path, out):
+    def made_up_provider(symbol, *_):
+        if symbol == "DOWN":
+            raise ConnectionError("no answer")
+        return pd.DataFrame({"Open": 1.0}, index=pd.date_range("2024-01-01", periods=int(symbol == "NEW")))
+
+    requests = [{"config_id": n, "symbol": symbol} for n, symbol in enumerate(["GONE", "DOWN", "NEW", "OTHER"])]
+    bars = [row for request in requests for row in scripted_bars("...", request["symbol"])]
+    first = write_tables(tmp_path / "first", price_bars=bars, run_configs=requests[:3])
+    second = write_tables(tmp_path / "second", price_bars=bars, run_configs=requests[3:])
+    with session_settings(spark, {FOLD_SETTING: "2"}):
+        extract_requested_history(spark, first, out.path)
+        assert values_of(extract_requested_history(spark, second, out.path), "config_id") == [(3,)]
+        download_provider_history(spark, first, out.path, provider=made_up_provider)
+    assert [read_history(spark, out.path, config_id).count() for config_id in range(4)] == [3, 3, 1, 3]
+
+
+def test_ordinary_csv_with_quotes_and_iso_times_is_loaded_in_any_session_zone(spark, tmp_path, out):
+    folder = tmp_path / "files"
+    (folder / "symbol=a%2Fb+").mkdir(parents=True)
+    (folder / "symbol=a%2Fb+" / "1.csv").write_text(f"{HEADER}\n2024-01-01,1,2,3,4")
+    lines = [
+        '"Note","Date",close,Low,High,Open',
+        '"a, ""b""\nc","2024-01-01T00:00:00Z","4","3","2","1"',
+        '5" disk,2024-01-01T19:00:00.5-05:00,,NaN,inf,-1e0',
+        ",2024-01-03 00:00,4,3,2,1",
+        ",2024-01-04T01:00+0100,4,3,2,1",
+        ",yesterday,4,3,2,1",
+    ]
+    (folder / "NQ=F.csv").write_text("\r\n".join(lines))
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert values_of(load_csv_folder(spark, folder, out.path), "*") == [
+            ("NQ=F", day(0), 1, 2, 3, 4),
+            ("NQ=F", day(1).replace(microsecond=500_000), -1, None, None, None),
+            ("NQ=F", day(2), 1, 2, 3, 4),
+            ("NQ=F", day(3), 1, 2, 3, 4),
+            ("a/b+", day(0), 1, 2, 3, 4),
+        ]
+    assert values_of(SavedTable(out / "csv_lines_refused").read(), "reason") == [("bad_time",)]
+    (folder / "X.csv").write_text("Date,Open,High\n2024-01-01,1,2")
+    with pytest.raises(InputError, match="'X' .* lacks the columns: Low,Close"):
+        load_csv_folder(spark, folder)
+    with pytest.raises(InputError, match="is missing"):
+        load_csv_folder(spark, tmp_path / "nowhere")

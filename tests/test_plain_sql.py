@@ -13,7 +13,7 @@ from tests.compare import assert_matches_sql
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if has_statement(name)]
-NEED_MORE_THAN_TABLES = ("add_csv_bars", "add_csv_trades")
+NEED_MORE_THAN_TABLES = ("add_csv_bars", "add_csv_trades", "load_csv_folder")
 
 
 @pytest.mark.parametrize("name", STATED)
