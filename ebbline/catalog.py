@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,20 @@ Job = Callable[..., DataFrame]
 _JOB_ARGUMENTS = (["spark", "data_dir"], ["spark", "data_dir", "out_dir"])
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that are called with a session and a data folder."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.getfullargspec(function).args in _JOB_ARGUMENTS
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function of `plans` and `streaming` that is called with a session and a data folder."""
+    """The jobs of all modules in `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(listed.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == listed.name
-                if is_own and not name.startswith("_") and inspect.getfullargspec(function).args in _JOB_ARGUMENTS:
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(listed.name))
     return jobs

@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from ebbline.catalog import Job, all_jobs
@@ -30,6 +30,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     elif dataclasses.is_dataclass(default):
         for field, value in dataclasses.asdict(default).items():
             _add_option(command, field, value)
+    elif default is None:
+        command.add_argument(flag)
+    elif isinstance(default, bool):
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
     else:
@@ -37,10 +41,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ebbline", description="Bar-strength signals, backtests and reports.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ebbline", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -74,9 +78,9 @@ def _run(job: Job, options: dict) -> None:
         result.show(options["show"], truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of the given jobs, or else of the market jobs, and return the exit status."""
+    options = _parser(jobs or all_jobs()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ebbline").setLevel(logging.INFO)
     try:

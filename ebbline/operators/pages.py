@@ -1,6 +1,7 @@
-"""Self-contained HTML pages, assembled with string expressions so that any number of them render in parallel.
+"""The bodies of dashboard and chart pages: rows of a key, a `page` number from 0 and a `body`.
 
-Long content is split over pages of a bounded size; no task holds a whole long run or series.
+Long content is split over pages of a bounded size. Nothing is thinned out, and no task holds a whole
+long run or series.
 """
 
 from collections.abc import Sequence
@@ -8,127 +9,129 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.display import money_text
+from ebbline.functions.markup import escaped, in_order_of, joined, whole
 from ebbline.functions.utc import day_label
-from ebbline.operators.reports import HEADLINE_FIGURES
-
-_STYLE = (
-    "body{font-family:sans-serif;margin:2em}table{border-collapse:collapse;margin:1em 0}"
-    "td,th{padding:.3em .8em;border-bottom:1px solid #ddd;text-align:right}"
-    ".profit td:last-child{color:#087443}.loss td:last-child{color:#b42318}"
-    "svg{width:100%;height:28em;border:1px solid #ddd}"
-    "path{stroke:currentColor;fill:currentColor;stroke-linecap:round;vector-effect:non-scaling-stroke}"
-    "path.up,path.entry,path.win{color:#087443}path.down,path.exit,path.loss{color:#b42318}"
-    "path.floor{color:#175cd3}path.entry,path.exit{stroke-width:6}path.win,path.loss{stroke-width:3;opacity:.5}"
-)
-_YEAR_COLUMNS = ("year", "trades", "win_rate", "avg_pnl", "profit_factor", "sharpe", "sortino", "total_pnl")
-_TRADE_COLUMNS = ("entry_day", "entry_price", "exit_day", "exit_price", "result", "pnl_points", "pnl_dollars")
-# The equity curve is drawn from the lowest and highest point in each of this many columns of pixels.
-_CURVE_COLUMNS = 1_000
-
-
-def _text(*parts: Column | str) -> Column:
-    """Markup and columns in a row; null columns are left out."""
-    return F.concat_ws("", *map(F.lit, parts))
-
+from ebbline.operators.performance import by_year, summarize
+from ebbline.operators.reports import HEADLINE_FIGURES, headline_text, trade_text, yearly_text
+from ebbline.operators.series import Series, count
 
-def _escaped(name: str) -> Column:
-    return F.expr(f"replace(replace(string({name}), '&', '&amp;'), '<', '&lt;')")
+# Per chart, the factors that set an entry dot below the low and an exit dot above the high.
+MARKER_OFFSETS = {"trades": (0.995, 1.005), "signals": (0.999, 1.001)}
+AXIS_LABELS = 30
+BARS_PER_PAGE = 250
+TRADES_PER_PAGE = 500
 
-
-def _heading(name: str) -> str:
-    return f"<th>{name.replace('_', ' ').capitalize().replace('pnl', 'P&amp;L').replace('Pnl', 'P&amp;L')}</th>"
+_YEAR_COLUMNS = ("year", "trades", "win_rate", "avg_pnl", "profit_factor", "sharpe", "sortino", "total_pnl")
+_TRADE_COLUMNS = ("entry_day", "entry_price", "exit_day", "exit_price", "result", "pnl_points", "pnl_dollars")
 
 
-def _in_order_of(order: str, text: Column) -> Column:
-    """Aggregate: a group's texts, joined in order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+def has_axis_label(labels: int = AXIS_LABELS) -> Column:
+    """Picks evenly spaced rows by `bar_index` out of a series' `bars`: at least `labels` if it has that many."""
+    return F.expr(f"bar_index % greatest(bars DIV {labels}, 1) = 0")
 
 
-def _table(columns: Sequence[str], order: str) -> Column:
-    """Aggregate: a group of display rows as a table."""
-    cells = (part for name in columns for part in ("<td>", _escaped(name), "</td>"))
-    row = _text('<tr class="', F.col("pnl_class"), '">', *cells, "</tr>")
-    return _text("<table><tr>", *map(_heading, columns), "</tr>", _in_order_of(order, row), "</table>")
+def dashboard_bodies(curve: Series, trades_per_page: int = TRADES_PER_PAGE) -> DataFrame:
+    """For each series `with_drawdown` that has a `trade_no`, its equity curve and trade list, page by page.
 
+    The first page also shows the figures and the yearly table of the whole series.
+    """
+    (key,) = curve.keys
+    figures = (joined(f'<tr>{_heading(name)}<td id="{name}">', F.col(name), "</td></tr>") for name in HEADLINE_FIGURES)
+    years = yearly_text(by_year(curve.rows, key), key).groupBy(key).agg(_table(_YEAR_COLUMNS, "year").alias("years"))
+    overview = joined("<table>", *figures, "</table><h2>By year of entry</h2>", F.col("years"))
+    fronts = headline_text(summarize(curve), key).join(years, key)
 
-def _page(key: str, *body: Column | str) -> Column:
-    title = _text(f"Strategy report: {key} ", _escaped(key), ", page ", F.col("page"))
-    head = ('<!DOCTYPE html><meta charset="utf-8"><title>', title, f"</title><style>{_STYLE}</style>")
-    return _text(*head, "<h1>", title, "</h1>", *body).alias("html")
+    priced = curve.rows.withColumn("equity", F.expr("if(pnl_dollars IS NULL, NULL, equity_cents / 100)"))
+    return (
+        trade_text(priced, key, "trade_no", "equity")
+        .groupBy(key, F.expr(f"trade_no DIV {trades_per_page} AS page"))
+        .agg(joined(_equity_chart(), "<h2>Trades</h2>", _table(_TRADE_COLUMNS, "trade_no")).alias("trades"))
+        .join(fronts.select(key, F.lit(0).alias("page"), overview.alias("overview")), [key, "page"], "left")
+        .select(key, "page", joined(F.col("overview"), F.col("trades")).alias("body"))
+    )
 
 
-def _equity_charts(equity: DataFrame, key: str) -> DataFrame:
-    points = (
-        equity.filter("equity IS NOT NULL")
-        .groupBy(key, F.expr(f"{_CURVE_COLUMNS} * trade_no DIV trades"))
-        .agg(F.expr("array(min(struct(equity, trade_no)), max(struct(equity, trade_no))) AS extremes"))
-        .selectExpr(key, "inline(array_distinct(extremes))")
-    )
-    low, high, last = F.min("equity"), F.max("equity"), F.max("trade_no")
-    box = F.concat_ws(" ", F.lit(0), -high, F.greatest(last, F.lit(1)), F.greatest(high - low, F.lit(1)))
-    chart = _text(
-        *("<h2>Equity by trade, from $", F.format_number(low, 2), " to $", F.format_number(high, 2), "</h2>"),
-        *('<svg preserveAspectRatio="none" viewBox="', box, '">'),
-        '<polyline fill="none" stroke="#175cd3" stroke-width="2" vector-effect="non-scaling-stroke" points="',
-        _in_order_of("trade_no", _text(F.col("trade_no"), ",", -F.col("equity"), " ")),
-        '"/></svg>',
+def chart_bodies(signals: Series, trades: DataFrame, bars_per_page: int = BARS_PER_PAGE) -> DataFrame:
+    """For each symbol of a numbered `signal_series`: candles, rolling low, signals and trades over a dated axis."""
+    x, (below, above) = F.col("bar_index"), MARKER_OFFSETS["trades"]
+    direction = F.expr("if(close < open, 'down', 'up')")
+    wick = _path(direction, "M", x, " ", -F.col("high"), "V", -F.col("low"))
+    body = _path(direction, "M", F.expr("bar_index - 0.3"), " ", -F.col("open"), "h.6V", -F.col("close"), "h-.6Z")
+    shapes = joined(
+        whole('<g class="candle">', wick, body, "</g>"),
+        _path("floor", "M", F.expr("bar_index - 0.5"), " ", -F.col("min_last_days"), "h1"),
+        F.when(F.col("signal_entry"), _path("entry", "M", x, " ", -F.col("low") * below, "h0")),
+        F.when(F.col("signal_exit"), _path("exit", "M", x, " ", -F.col("high") * above, "h0")),
     )
-    return points.groupBy(key).agg(chart.alias("chart"))
 
+    def across(index: Column) -> Column:
+        return F.round(100 * (index % bars_per_page + 1) / (bars_per_page + 1), 2)
 
-def front_pages(headlines: DataFrame, years: DataFrame, equity: DataFrame, key: str) -> DataFrame:
-    """Page 0 of each run: its figures, equity curve and yearly table. `equity` also holds the run's `trades`."""
-    figures = (part for name in HEADLINE_FIGURES for part in (f"<tr>{_heading(name)}<td>", F.col(name), "</td></tr>"))
-    body = ("<table>", *figures, "</table>", F.col("chart"), "<h2>By year of entry</h2>", F.col("years"))
-    return (
-        headlines.join(years.groupBy(key).agg(_table(_YEAR_COLUMNS, "year").alias("years")), key)
-        .join(_equity_charts(equity, key), key, "left")
-        .withColumn("page", F.lit(0).cast("long"))
-        .select(key, "page", _page(key, *body))
+    label = whole('<text class="axis" x="', across(x), '%" y="101%">', day_label("ts"), "</text>")
+    candles = (
+        signals.overall(bars=count())
+        .rows.withColumns({"shapes": shapes, "label": F.when(has_axis_label(), label)})
+        .groupBy("symbol", F.expr(f"bar_index DIV {bars_per_page} AS page"))
+        .agg(
+            in_order_of("bar_index", F.col("shapes")).alias("shapes"),
+            in_order_of("bar_index", F.col("label")).alias("labels"),
+            F.expr(f"coalesce(min(least(low, min_last_days, if(signal_entry, low * {below}D, NULL))), 0) AS bottom"),
+            F.expr(f"coalesce(max(greatest(high, if(signal_exit, high * {above}D, NULL))), 0) AS top"),
+            joined(day_label(F.min("ts")), " to ", day_label(F.max("ts"))).alias("dates"),
+        )
     )
 
+    crossed = f"explode(sequence(entry_index DIV {bars_per_page}, exit_index DIV {bars_per_page})) AS page"
+    drawn = F.struct("entry_index", "entry_price", "exit_index", "exit_price", "result", "pnl_dollars")
+    on_page = trades.selectExpr("*", crossed).groupBy("symbol", "page")
+    height = F.expr("greatest(top - bottom, 1e-6)")
+
+    def line(trade: Column) -> Column:
+        start, end = (trade.entry_index, " ", -trade.entry_price), (trade.exit_index, " ", -trade.exit_price)
+        marks = (_path("bought", "M", *start, "h0"), _path(whole("sold ", trade.result), "M", *end, "h0"))
+        return joined(_path(trade.result, "M", *start, "L", *end), *marks)
+
+    def profit(trade: Column) -> Column:
+        down = F.round(100 * (F.col("top") - trade.exit_price) / height, 2)
+        place = ('<text class="', trade.result, '" x="', across(trade.exit_index), '%" y="', down, '%" dy="-8">')
+        is_sold_here = trade.exit_index < (F.col("page") + 1) * bars_per_page
+        return F.when(is_sold_here, whole(*place, money_text(trade.pnl_dollars), "</text>"))
+
+    lines, profits = (F.array_join(F.transform("trades", part), "") for part in (line, profit))
+    box = F.concat_ws(" ", F.col("page") * bars_per_page - 1, -F.col("top"), F.lit(bars_per_page + 1), height)
+    picture = joined(
+        *("<h2>", F.col("dates"), ", prices from ", F.format_number("bottom", 2), " to ", F.format_number("top", 2)),
+        *('</h2><svg class="chart"><svg preserveAspectRatio="none" viewBox="', box, '">', F.col("shapes"), lines),
+        *("</svg>", F.col("labels"), profits, "</svg>"),
+    )
+    traded = on_page.agg(F.sort_array(F.collect_list(drawn)).alias("trades"))
+    return candles.join(traded, ["symbol", "page"], "left").select("symbol", "page", picture.alias("body"))
 
-def trade_pages(trades: DataFrame, key: str, trades_per_page: int) -> DataFrame:
-    """Pages from 1 with all of each run's trades, from display rows that have a `trade_no`."""
-    pages = trades.groupBy(key, F.expr(f"trade_no DIV {trades_per_page} + 1 AS page"))
-    tables = pages.agg(_table(_TRADE_COLUMNS, "trade_no").alias("listed"))
-    return tables.select(key, "page", _page(key, F.col("listed")))
 
+def _heading(name: str) -> str:
+    return f"<th>{name.replace('_', ' ').capitalize().replace('pnl', 'P&amp;L').replace('Pnl', 'P&amp;L')}</th>"
 
-def _path(style: str, *outline: str) -> str:
-    """SQL for an SVG path, or for null if a coordinate is missing. Prices are negated, as SVG counts downwards."""
-    return f"""concat('<path class="', {style}, '" d="', {", ".join(outline)}, '"/>')"""
 
+def _table(columns: Sequence[str], order: str) -> Column:
+    """Aggregate: a group of display rows as a table. Each row names its place in a data attribute."""
+    cells = (part for name in columns for part in ("<td>", escaped(name), "</td>"))
+    row = joined(f'<tr data-{order}="', F.col(order), '" class="', F.col("pnl_class"), '">', *cells, "</tr>")
+    return joined("<table><tr>", *map(_heading, columns), "</tr>", in_order_of(order, row), "</table>")
+
+
+def _equity_chart() -> Column:
+    """Aggregate: a line through every known `equity` of a group; null if there is none."""
+    low, high, first, last = F.min("equity"), F.max("equity"), F.min("trade_no"), F.max("trade_no")
+    box = F.concat_ws(" ", first, -high, F.greatest(last - first, F.lit(1)), F.greatest(high - low, F.lit(1)))
+    return whole(
+        *("<h2>Equity by trade, from ", F.when(low.isNotNull(), money_text(low)), " to ", money_text(high), "</h2>"),
+        *('<svg class="chart" preserveAspectRatio="none" viewBox="', box, '"><polyline points="'),
+        in_order_of("trade_no", whole(F.col("trade_no"), ",", -F.col("equity"), " ")),
+        '"/></svg>',
+    )
 
-def chart_pages(bars: DataFrame, trades: DataFrame, bars_per_page: int) -> DataFrame:
-    """Each symbol's candles, rolling low, signal dots and trade lines, on as many pages as it needs.
 
-    Args:
-        bars: Numbered bars with their rolling low, and the prices `entry_dot` and `exit_dot` where they signal.
-    """
-    direction = "if(close < open, 'down', 'up')"
-    shapes = (
-        _path(direction, "'M'", "bar_index", "' '", "-high", "'V'", "-low"),
-        _path(direction, "'M'", "bar_index - 0.3", "' '", "-open", "'h.6V'", "-close", "'h-.6Z'"),
-        _path("'floor'", "'M'", "bar_index - 0.5", "' '", "-min_last_days", "'h1'"),
-        *(_path(f"'{tag}'", "'M'", "bar_index", "' '", f"-{tag}_dot", "'h0'") for tag in ("entry", "exit")),
-    )
-    candles = (
-        bars.selectExpr("*", f"concat_ws('', {', '.join(shapes)}) AS shapes")
-        .groupBy("symbol", F.expr(f"bar_index DIV {bars_per_page} AS page"))
-        .agg(
-            _in_order_of("bar_index", F.col("shapes")).alias("candles"),
-            F.expr("coalesce(min(least(low, entry_dot)), 0) AS bottom"),
-            F.expr("coalesce(max(greatest(high, exit_dot)), 0) AS top"),
-            _text(day_label(F.min("ts")), " to ", day_label(F.max("ts"))).alias("dates"),
-        )
-    )
-    line = _path("result", "'M'", "entry_index", "' '", "-entry_price", "'L'", "exit_index", "' '", "-exit_price")
-    crossed = f"sequence(entry_index DIV {bars_per_page}, exit_index DIV {bars_per_page})"
-    on_page = trades.selectExpr("*", f"explode({crossed}) AS page").groupBy("symbol", "page")
-    lines = on_page.agg(_in_order_of("entry_index", F.expr(line)).alias("lines"))
-    box = F.expr(f"concat_ws(' ', page * {bars_per_page} - 1, -top, {bars_per_page + 1}, greatest(top - bottom, 1e-6))")
-    caption = _text(F.col("dates"), ", prices from ", F.format_number("bottom", 2), " to ", F.format_number("top", 2))
-    picture = _text('<svg preserveAspectRatio="none" viewBox="', box, '">', F.col("candles"), F.col("lines"), "</svg>")
-    pages = candles.join(lines, ["symbol", "page"], "left")
-    return pages.select("symbol", "page", _page("symbol", "<h2>", caption, "</h2>", picture))
+def _path(style: Column | str, *outline: Column | str) -> Column:
+    """An SVG path, or null if a coordinate is missing. Prices are negated, as SVG counts downwards."""
+    return whole('<path class="', style, '" d="', *outline, '"/>')

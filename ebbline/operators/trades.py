@@ -48,6 +48,11 @@ def sale_after(is_exit: Column, suffix: str = "") -> dict[str, Column]:
     }
 
 
+def with_sales(signals: Series) -> Series:
+    """Give each bar of a `tradable_series` the first `sale` after it, unless it has that already."""
+    return signals if "sale" in signals.rows.columns else signals.upcoming(**sale_after(F.col("signal_exit")))
+
+
 def within_cap(entries: DataFrame, keys: Sequence[str], cap: int) -> DataFrame:
     """Keep the first `cap` entries that wait for the same exit, numbered by `slot`.
 
@@ -64,7 +69,7 @@ def positions(signals: Series, rule: Rule, *keep: str) -> DataFrame:
         keep: Columns of the entry signal's bar to carry along.
     """
     entries = (
-        signals.upcoming(**sale_after(F.col("signal_exit")))
+        with_sales(signals)
         .rows.filter("signal_entry AND next_ts IS NOT NULL")
         .selectExpr(*signals.keys, *PURCHASE, "sale.*", "exit_index", *keep)
     )

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.markup import escaped, joined
 from ebbline.functions.strength import export_ibs
 from ebbline.functions.utc import day_label, within
 from ebbline.operators.bars import BAR_KEY, bar_series, rolling_low
-from ebbline.operators.pages import chart_pages
+from ebbline.operators.documents import document
+from ebbline.operators.pages import AXIS_LABELS, BARS_PER_PAGE, MARKER_OFFSETS, chart_bodies, has_axis_label
 from ebbline.operators.performance import distinct_trades
 from ebbline.operators.series import count, in_order
 from ebbline.operators.signals import signal_series, tagged
+from ebbline.operators.trades import backtest
 from ebbline.plans.backtests import stored_trades
-from ebbline.settings import DEFAULT_DATES, DEFAULT_RULE, DateRange, Rule
+from ebbline.settings import ALL_DATES, DEFAULT_DATES, DEFAULT_RULE, DateRange, Rule
 from ebbline.sources.folders import PathLike, output_folder
 from ebbline.sources.saved import SavedTable
-from ebbline.sources.tables import PRICES, read_bars, read_table, read_trade_records
-
-# Per chart, the factors that set an entry dot below the low and an exit dot above the high.
-MARKER_OFFSETS = {"trades": (0.995, 1.005), "signals": (0.999, 1.001)}
+from ebbline.sources.tables import PRICES, read_bars, read_instruments, read_table, read_trade_records
 
 
 def candle_series(
@@ -29,11 +29,11 @@ def candle_series(
     return series.rows.select("symbol", "bar_index", "ts", *PRICES, "min_last_days")
 
 
-def axis_ticks(spark: SparkSession, data_dir: PathLike, *, labels: int = 30) -> DataFrame:
+def axis_ticks(spark: SparkSession, data_dir: PathLike, *, labels: int = AXIS_LABELS) -> DataFrame:
     """Choose evenly spaced, dated axis labels for each symbol: at least `labels` if it has that many bars."""
     instants = read_table(spark, data_dir, "price_bars", *BAR_KEY)
     series = in_order(instants, ["symbol"], "ts", version="ts", index="bar_index").overall(bars=count())
-    chosen = series.rows.filter(f"bar_index % greatest(bars DIV {labels}, 1) = 0")
+    chosen = series.rows.filter(has_axis_label(labels))
     return chosen.select("symbol", "bar_index", day_label("ts").alias("label"))
 
 
@@ -85,15 +85,12 @@ def price_chart_pages(
     out_dir: PathLike | None = None,
     *,
     rule: Rule = DEFAULT_RULE,
-    bars_per_page: int = 250,
+    dates: DateRange = ALL_DATES,
+    bars_per_page: int = BARS_PER_PAGE,
 ) -> DataFrame:
     """Draw each symbol's candles, rolling low, signals and trades as HTML pages, saved as `price_chart_pages`."""
-    below, above = MARKER_OFFSETS["trades"]
-    bars = signal_series(read_bars(spark, data_dir), rule, index="bar_index").rows.selectExpr(
-        "*",
-        f"if(signal_entry, low * {below}D, NULL) AS entry_dot",
-        f"if(signal_exit, high * {above}D, NULL) AS exit_dot",
-    )
+    run = backtest(read_bars(spark, data_dir).filter(within("ts", dates)), read_instruments(spark, data_dir), rule)
+    html = document(joined(escaped("symbol"), " chart, page ", F.col("page") + 1), F.col("body"))
     table = SavedTable(output_folder(spark, out_dir) / "price_chart_pages")
-    table.replace(chart_pages(bars, stored_trades(spark, data_dir, rule), bars_per_page))
+    table.replace(chart_bodies(run.bars, run.trades, bars_per_page).select("symbol", "page", html))
     return table.read()

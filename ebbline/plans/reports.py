@@ -3,8 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbline.operators.pages import front_pages, trade_pages
+from ebbline.functions.markup import escaped, joined
+from ebbline.functions.utc import day_label
+from ebbline.operators.documents import document
+from ebbline.operators.joins import look_up
+from ebbline.operators.pages import TRADES_PER_PAGE, dashboard_bodies
 from ebbline.operators.performance import (
     SUMMARY_FIGURES,
     YEARLY_FIGURES,
@@ -16,7 +21,7 @@ from ebbline.operators.performance import (
     with_drawdown,
 )
 from ebbline.operators.reports import headline_text, trade_text, yearly_text
-from ebbline.operators.series import count
+from ebbline.operators.series import Series
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
 from ebbline.sources.saved import SavedTable, together
 from ebbline.sources.tables import read_trade_records
@@ -24,9 +29,14 @@ from ebbline.sources.tables import read_trade_records
 log = logging.getLogger(__name__)
 
 
-def save_reports(records: DataFrame, key: str, out: Folder) -> DataFrame:
-    """Save `summary`, `equity_curve`, `yearly_stats` and `trade_list` for each `key`. Returns the summary."""
-    curve = with_drawdown(trade_series(records, key, index="trade_no")).transform(checkpoint)
+def equity_series(records: DataFrame, key: str) -> Series:
+    """The numbered trades of each `key` with their equity and drawdown, computed once for several reports."""
+    return with_drawdown(trade_series(records, key, index="trade_no")).transform(checkpoint)
+
+
+def save_reports(curve: Series, out: Folder) -> DataFrame:
+    """Save `summary`, `equity_curve`, `yearly_stats` and `trade_list` of an `equity_series`. Returns the summary."""
+    (key,) = curve.keys
     summary = SavedTable(out / "summary")
     together(
         out.spark,
@@ -48,7 +58,7 @@ def performance_summary(spark: SparkSession, data_dir: PathLike, out_dir: PathLi
     if records.isEmpty():
         log.warning("the trade record in %s holds no trades; no report is written", data_dir)
         return summarize(with_drawdown(trade_series(records))).select("run_id", *SUMMARY_FIGURES)
-    return save_reports(records, "run_id", output_folder(spark, out_dir))
+    return save_reports(equity_series(records, "run_id"), output_folder(spark, out_dir))
 
 
 def equity_curve(spark: SparkSession, data_dir: PathLike) -> DataFrame:
@@ -78,20 +88,17 @@ def headline_report(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 
 def dashboard_pages(
-    spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, trades_per_page: int = 500
+    spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, trades_per_page: int = TRADES_PER_PAGE
 ) -> DataFrame:
     """Render each run's report as HTML pages, and save them as `dashboard_pages`.
 
-    Page 0 shows the figures, the equity curve and the yearly table; the pages after it list the trades.
+    Every page names the run's symbol and dates, and shows its share of the equity curve and the
+    trade list. Page 0 also shows the figures and the yearly table.
     """
-    trades = trade_series(read_trade_records(spark, data_dir), index="trade_no").overall(trades=count())
-    curve = with_drawdown(trades).transform(checkpoint)
-    fronts = front_pages(
-        headline_text(summarize(curve), "run_id"),
-        yearly_text(by_year(curve.rows, "run_id"), "run_id"),
-        equity_rows(curve, "trades"),
-        "run_id",
-    )
+    curve = equity_series(read_trade_records(spark, data_dir), "run_id")
+    period = joined(day_label(F.min("entry_date")), " to ", day_label(F.max("exit_date")))
+    runs = curve.rows.groupBy("run_id").agg(joined(F.min(escaped("symbol")), ", ", period).alias("about"))
+    html = document(joined("Run ", F.col("run_id"), ": ", F.col("about"), ", page ", F.col("page") + 1), F.col("body"))
     table = SavedTable(output_folder(spark, out_dir) / "dashboard_pages")
-    table.replace(fronts.union(trade_pages(trade_text(curve.rows, "run_id", "trade_no"), "run_id", trades_per_page)))
+    table.replace(look_up(dashboard_bodies(curve, trades_per_page), runs, ["run_id"]).select("run_id", "page", html))
     return table.read()

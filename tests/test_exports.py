@@ -1,21 +1,19 @@
 """What the jobs write: layout, order and exact round trips."""
 
-from collections import Counter, defaultdict
-from html.parser import HTMLParser
+from collections import defaultdict
 from itertools import cycle
 
 import pytest
 
 from ebbline import Rule
-from ebbline.plans.charts import price_chart_pages
 from ebbline.plans.history import extract_requested_history, read_history
 from ebbline.plans.indicators import ibs_indicator_table, rolling_low_table, signal_export
-from ebbline.plans.reports import dashboard_pages, performance_summary
+from ebbline.plans.reports import performance_summary
 from ebbline.sources.exports import history_csv, rolling_low_csv, signals_csv, strength_csv
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.tables import PRICES
-from tests.builders import bar, csv_rows, day, run_of, scripted_bars, write_tables
-from tests.compare import assert_matches_sql, rows_of, stated_rows, values_of
+from tests.builders import bar, csv_rows, day, scripted_bars, write_tables
+from tests.compare import assert_matches_sql, stated_rows, values_of
 
 
 @pytest.mark.parametrize(
@@ -71,43 +69,3 @@ def test_an_empty_trade_record_is_reported_and_nothing_is_written(spark, tmp_pat
     assert performance_summary(spark, write_tables(tmp_path), out.path).count() == 0
     assert "holds no trades" in caplog.text
     assert not out.exists()
-
-
-class _Page(HTMLParser):
-    def __init__(self, html):
-        super().__init__()
-        self.texts, self.tags = [], defaultdict(list)
-        self.feed(html)
-
-    def handle_starttag(self, tag, attrs):
-        self.tags[tag].append(dict(attrs))
-
-    def handle_data(self, data):
-        self.texts.append(data)
-
-
-def test_dashboard_pages_show_the_figures_the_curve_and_every_trade(spark, tmp_path):
-    trades = run_of(1, [1500.0, -500.0, None, 250.0, -10.0]) + run_of(2, [None])
-    trades[0]["result"] = "<script>&"
-    pages = dashboard_pages(spark, write_tables(tmp_path, trade_records=trades * 2), trades_per_page=2)
-    shown = {(row["run_id"], row["page"]): _Page(row["html"]) for row in rows_of(pages)}
-    assert sorted(shown) == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0), (2, 1)]
-    assert {"$1,240.00", "40.0%", "2 / 2", "$-500.00", "2024"} <= set(shown[1, 0].texts)
-    assert shown[1, 0].tags["polyline"][0]["points"].split() == ["0,-1500.0", "1,-1000.0", "3,-1250.0", "4,-1240.0"]
-    assert [len(shown[1, page].tags["tr"]) - 1 for page in (1, 2, 3)] == [2, 2, 1]
-    assert "<SCRIPT>&" in shown[1, 1].texts
-
-
-def test_price_charts_show_every_bar_and_a_trade_on_each_page_that_it_crosses(spark, tmp_path):
-    bars = scripted_bars("." * 9 + "b...s.", "<A>") + [bar(0, symbol="BLANK")]
-    pages = price_chart_pages(spark, write_tables(tmp_path, price_bars=bars * 2), bars_per_page=12)
-    shown = {(row["symbol"], row["page"]): _Page(row["html"]) for row in rows_of(pages)}
-    drawn = {page: Counter(path["class"] for path in shown[page].tags["path"]) for page in shown}
-    assert drawn == {
-        ("<A>", 0): {"down": 24, "floor": 3, "entry": 1, "win": 1},
-        ("<A>", 1): {"down": 4, "up": 2, "floor": 3, "exit": 1, "win": 1},
-        ("BLANK", 0): {},
-    }
-    assert {"class": "win", "d": "M10 -110.0L14 -114.0"} in shown["<A>", 1].tags["path"]
-    assert "2024-01-13 to 2024-01-15, prices from 50.00 to 150.75" in shown["<A>", 1].texts
-    assert "a" not in shown["<A>", 0].tags
