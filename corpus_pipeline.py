@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written as Parquet under its stage's name."""
+    """Apply the stages to the table `documents`. Each writes Parquet to a new folder with its name."""
     out = output_folder(spark, out_dir)
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.chat import WindowBudget, format_chats, masked_text, read_turns
 from ebbline.llm.tables import read_corpus
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, ordered
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -35,8 +35,8 @@ def chat_rows() -> list[tuple]:
 @pytest.mark.parametrize(("tokens", "history"), [(400, 120), (150, 0), (10**6, 10)])
 def test_windows_hold_every_turn_once_within_the_budget(spark, tokens, history):
     conversations, windows = defaultdict(list), defaultdict(list)
-    for conv_id, _, role, text in sorted(chat_rows(), key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):
-        conversations[conv_id].append((role or "", text or ""))
+    for conv_id, _, *turn in ordered((*row[:2], row[2] or "", row[3] or "") for row in chat_rows()):
+        conversations[conv_id].append(tuple(turn))
     made = format_chats(documents(spark, chat_rows(), SCHEMA), WindowBudget(tokens, history, F.length))
     made = made.withColumns({"turns": read_turns("text"), "loss": masked_text("text", "loss_spans")})
     for window in sorted(made.collect(), key=lambda window: window.first_turn):
@@ -49,7 +49,8 @@ def test_windows_hold_every_turn_once_within_the_budget(spark, tokens, history):
         room = tokens - sum(sizes[:n_system]) if sum(sizes[:n_system]) < tokens else tokens
         for window in windows[conv_id]:
             end, first = done + window.n_turns, done
-            while first > n_system and sum(sizes[first - 1 : done]) <= min(history, room // 3, room - sum(sizes[done:end])):
+            spare = min(history, room // 3, room - sum(sizes[done:end]))
+            while first > n_system and sum(sizes[first - 1 : done]) <= spare:
                 first -= 1
             context = turns[: min(n_system, done)] + turns[first:done]
             assert (window.first_turn, window.n_repeated) == (done, len(context))

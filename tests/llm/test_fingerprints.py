@@ -1,7 +1,6 @@
 """Sketches against the exact shingle sets behind them."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ebbline.llm.fingerprints import Sketcher, as_text, corpus_containment, sketch_documents
 from tests.llm.corpus import documents, odd_rows, prose, words_of

@@ -48,7 +48,8 @@ def test_canonical_urls(spark):
 
 
 def test_files_are_split_by_length_and_payloads_keep_their_bytes(spark, tmp_path):
-    bodies = [b"", b"\xff\xfe\x00\xe2\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", random.Random(1).randbytes(9 << 20)]
+    like_a_record = b"\xff\xfe\x00\xe2\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
+    bodies = [b"", like_a_record, random.Random(1).randbytes(9 << 20)]
     records = [response(f"r{n}", "http://é.test/", n, "X-Long: a\r\n\tb", body=body) for n, body in enumerate(bodies)]
     (tmp_path / "plain one.warc").write_bytes(b"".join(content + b"\r\n\r\n" for content in records))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(gzip.compress(content + b"\r\n\r\n", 1) for content in records))
@@ -94,7 +95,8 @@ def test_validators_decide_the_outcome(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     url = "http://a.test/"
-    stored = response("full", url, 1, 'ETag: "1"', "Content-Length: 0", "Vary: A", "vary: B", "Link: x", "Link: y", body=b"")
+    headers = ['ETag: "1"', "Content-Length: 0", "Vary: A", "vary: B", "Link: x", "Link: y"]
+    stored = response("full", url, 1, *headers, body=b"")
     again = revisit("again", url, 2, 'ETag: "1"', "Content-Length: 9", "VARY: C", "Expires: never", "Connection: close")
     row = resolved(spark, [stored, again])["again"]
     merged = [f"{name}: {value}" for name, value in row.http_headers]
@@ -104,7 +106,8 @@ def test_only_permitted_headers_are_merged(spark):
 
 def test_the_latest_earlier_response_equals_brute_force(spark, as_if_huge):
     draw = random.Random(1)
-    captures = [(draw.randrange(-60, 200) * 600, f"{n:04d}", f"http://{draw.choice('aaaabcdef')}.test/") for n in range(600)]
+    urls = [f"http://{host}.test/" for host in "aaaabcdef"]
+    captures = [(draw.randrange(-60, 200) * 600, f"{n:04d}", draw.choice(urls)) for n in range(600)]
     full, again = captures[:90], captures[90:]
     records = [response(name, url, second, "ETag: x", body=name.encode()) for second, name, url in full]
     found = resolved(spark, records + [revisit(name, url, second, "ETag: x") for second, name, url in again])

@@ -88,15 +88,16 @@ def test_groups_of_odd_rows_and_near_copies(spark):
 
 def test_one_row_of_each_group_stays(spark, as_if_huge):
     first, second, third = prose(1), prose(2), prose(3)
-    rows = [(5, first), (5, first), (9, first), (None, first), (5, second), (None, third), (None, third), (7, ""), (6, None)]
-    table = documents(spark, rows)
+    rows = [(5, first), (5, first), (9, first), (None, first), (5, second), (None, third), (None, third)]
+    table = documents(spark, [*rows, (7, ""), (6, None)])
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
     assert ordered(row[:2] for row in kept.collect()) == ordered([(5, first), (5, second), (None, third), (6, None)])
 
 
 def test_no_rows_give_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    nothing = documents(spark, [])
+    assert near_duplicate_groups(nothing).count() == drop_near_duplicates(nothing).count() == 0
 
 
 def test_the_job_equals_brute_force(spark, data_sets):

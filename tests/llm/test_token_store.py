@@ -74,7 +74,8 @@ def test_odd_rows_are_stored_in_order_and_any_token_can_be_fetched(spark, out, l
     store = TokenStore(out / "with space")
     store.write(documents(spark, rows), tokenizer_file(TOKENIZER_FILE), end_id=50_256, segment_bytes=5000)
     found = sorted(store.documents().collect(), key=lambda row: row.start)
-    assert ordered(row[::2] for row in found) == ordered((doc_id, [*library_ids(text), 50_256]) for doc_id, text in rows)
+    expected = [(doc_id, [*library_ids(text), 50_256]) for doc_id, text in rows]
+    assert ordered(row[::2] for row in found) == ordered(expected)
     assert [row.doc_id for row in found] == [None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
     assert [row.start for row in found] == list(accumulate((len(row.ids) for row in found), initial=0))[:-1]
     assert store.manifest().count() > 10
@@ -82,7 +83,7 @@ def test_odd_rows_are_stored_in_order_and_any_token_can_be_fetched(spark, out, l
     stream = [token for row in found for token in row.ids]
     asked = [*range(0, len(stream), 97), len(stream) - 1, 0]
     positions = spark.createDataFrame([(position,) for position in [*asked, -1, len(stream), None]], "position long")
-    assert ordered(store.tokens_at(positions).collect()) == [(position, stream[position]) for position in sorted({*asked})]
+    assert ordered(store.tokens_at(positions).collect()) == [(place, stream[place]) for place in sorted({*asked})]
     with pytest.raises(FileExistsError):
         store.write(documents(spark, rows), tokenizer_file(TOKENIZER_FILE), end_id=0)
 
