@@ -11,15 +11,18 @@ There is one such proof inside a match of the split pattern, and one between mat
 
 import base64
 from collections.abc import Callable, Sequence
-from itertools import chain, pairwise
+from heapq import heappop, heappush
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from ebbline.llm.pieces import as_lists, as_numpy
+from ebbline.llm.pieces import as_lists, as_numpy, offsets_of
+from ebbline.llm.word_cache import ID_LIST, WordCache, encode_either, regrouped
 from ebbline.sources.folders import PathLike
 
 # The split pattern that belongs to the rank files.
@@ -27,8 +30,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SPACES = b" \t\n\v\f\r"
 _NO_RANK = 1 << 62
-_CACHED_MATCHES = 340_000
-_LONGEST_CACHED = 64
 _DECODING_FAN_IN = 256
 
 
@@ -45,85 +46,122 @@ def reduce_tree[Part](parts: Sequence[Part], join: Callable[[Part, Part], Part])
     return join(reduce_tree(parts[:half], join), reduce_tree(parts[half:], join)) if half else parts[0]
 
 
-class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
-
-    def __init__(self, function: Callable, size: int) -> None:
-        self._function, self._size = function, size
-
-    def __missing__(self, argument: str | bytes) -> tuple[int, ...]:
-        result = self._function(argument)
-        if len(self) >= self._size:
-            self.clear()
-        if len(argument) <= _LONGEST_CACHED:
-            self[argument] = result
-        return result
-
-
 class Encoder:
-    """Halves texts down to `leaf_chars` and matches down to `leaf_bytes`. Neither size changes a result."""
+    """Halves texts down to `leaf_chars` and matches down to `leaf_bytes`. Neither size changes a result.
+
+    The leaves of a whole batch of texts are encoded together, each distinct word once.
+    """
 
-    def __init__(self, tokens: Sequence[bytes], leaf_chars: int = 1024, leaf_bytes: int = 8) -> None:
+    def __init__(self, tokens: Sequence[bytes], leaf_chars: int = 2048, leaf_bytes: int = 24) -> None:
         self._tokens, self._leaf_chars, self._leaf_bytes = tokens, leaf_chars, leaf_bytes
-        self._ranks = {token: rank for rank, token in enumerate(tokens)}
+        self._ranks = ranks = {token: rank for rank, token in enumerate(tokens)}
         self._matches = regex.compile(SPLIT_PATTERN).findall
-        self._match_ids = _Memo(self._encode_match, _CACHED_MATCHES).__getitem__
-        self._merged = _Memo(self._merge, _CACHED_MATCHES // 2).__getitem__
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text."""
-        if len(text) <= self._leaf_chars:
-            return self._encode_leaf(text)
-        half = len(text) // 2
-        return self.join(self.encode(text[:half]), self.encode(text[half:]))
-
-    def join(self, left: list[int], right: list[int]) -> list[int]:
+        self._cache = WordCache()
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs, self._pair_ranks = pd.Index(list(merges)), np.array([*merges.values(), _NO_RANK])
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        leaves = [self._halves(text) for text in texts]
+        encoded = self._cache.encode(pa.array(chain.from_iterable(leaves), pa.string()), self._encode_words)
+        ids = as_numpy(encoded.values)
+        parts = (ids[start:end] for start, end in pairwise(as_numpy(encoded.offsets).tolist()))
+        return [reduce_tree(list(islice(parts, len(own))), self.join) for own in leaves]
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids of two texts in a row, from those of each."""
         start, end = len(left) - 1, 1
         while start > 0 and not self._is_firm(left, start):
             start -= 1
         while end < len(right) and not self._is_firm(right, end):
             end += 1
-        window = self._bytes(left[start:] + right[:end]).decode()
-        return left[:start] + self._encode_leaf(window) + right[end:]
+        window = self._bytes(left[start:].tolist() + right[:end].tolist()).decode()
+        again = (token for match in self._matches(window) for token in self._encode_match(match.encode()))
+        return np.concatenate([left[:start], np.fromiter(again, np.int32), right[end:]])
 
-    def _is_firm(self, ids: list[int], place: int) -> bool:
+    def _halves(self, text: str) -> list[str]:
+        half = len(text) // 2
+        return [text] if len(text) <= self._leaf_chars else self._halves(text[:half]) + self._halves(text[half:])
+
+    def _is_firm(self, ids: np.ndarray, place: int) -> bool:
         """Whether white space begins at this id, after a printed character."""
         if self._tokens[ids[place]][0] not in _SPACES:
             return False
-        return not self._bytes(ids[max(0, place - 4) : place]).decode(errors="ignore")[-1].isspace()
+        return not self._bytes(ids[max(0, place - 4) : place].tolist()).decode(errors="ignore")[-1].isspace()
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        def one_by_one(others: pa.Array) -> pa.ListArray:
+            return pa.array(map(self._encode_match, others.to_pylist()), ID_LIST)
 
-    def _encode_leaf(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._match_ids, self._matches(text))))
+        split = list(map(self._matches, as_numpy(words)))
+        matches = [match.encode() for match in chain.from_iterable(split)]
+        is_leaf = np.array([len(match) <= self._leaf_bytes and match not in self._ranks for match in matches], bool)
+        encoded = encode_either(pa.array(matches, pa.binary()), is_leaf, self._merge_all, one_by_one)
+        return regrouped(encoded, offsets_of(list(map(len, split))))
 
-    def _encode_match(self, match: str) -> tuple[int, ...]:
-        data = match.encode()
-        return (self._ranks[data],) if data in self._ranks else self._encode_bytes(data)
+    def _encode_match(self, match: bytes) -> list[int]:
+        return [self._ranks[match]] if match in self._ranks else self._encode_bytes(match)
 
-    def _encode_bytes(self, data: bytes) -> tuple[int, ...]:
+    def _encode_bytes(self, data: bytes) -> list[int]:
         if len(data) <= self._leaf_bytes:
-            return self._merged(data)
+            return self._merge(data)
         half = len(data) // 2
         left, right, reach = self._encode_bytes(data[:half]), self._encode_bytes(data[half:]), 1
         while True:
             window = left[-reach:] + right[:reach]
-            again = self._merged(self._bytes(window))
+            again = self._merge(self._bytes(window))
             if (reach >= len(left) or again[0] == window[0]) and (reach >= len(right) or again[-1] == window[-1]):
                 return left[:-reach] + again + right[reach:]
             reach *= 2
 
-    def _merge(self, data: bytes) -> tuple[int, ...]:
-        """Plain BPE: merge the neighbours with the lowest rank, leftmost first, until none have one."""
-        rank_of = self._ranks.get
-        parts = [data[place : place + 1] for place in range(len(data))]
-        ranks = [rank_of(first + second, _NO_RANK) for first, second in pairwise(parts)]
-        while (lowest := min(ranks, default=_NO_RANK)) != _NO_RANK:
-            place = ranks.index(lowest)
-            parts[place] += parts.pop(place + 1)
-            del ranks[place]
-            for near in range(max(0, place - 1), min(len(ranks), place + 1)):
-                ranks[near] = rank_of(parts[near] + parts[near + 1], _NO_RANK)
-        return tuple(map(self._ranks.__getitem__, parts))
+    def _merge(self, data: bytes) -> list[int]:
+        """Plain BPE: merge the neighbours with the lowest rank, leftmost first, until none have one.
+
+        A window in a long run of one character can be as long as the run, so pairs wait in a heap.
+        """
+        size, ranks, waiting = len(data), self._ranks, []
+        # Where the part that starts at a byte ends (0 if none does), and where the part before it starts.
+        ends, earlier = [*range(1, size + 1), 0], list(range(-1, size))
+
+        def offer(start: int) -> None:
+            if start >= 0 and (end := ends[ends[start]]) and (rank := ranks.get(data[start:end])) is not None:
+                heappush(waiting, (rank, start, end))
+
+        for start in range(size):
+            offer(start)
+        while waiting:
+            _, start, end = heappop(waiting)
+            if (middle := ends[start]) and ends[middle] == end:
+                ends[start], ends[middle], earlier[end] = end, 0, start
+                offer(earlier[start])
+                offer(start)
+        return [ranks[data[start:end]] for start, end in enumerate(ends) if end]
+
+    def _merge_all(self, leaves: pa.BinaryArray) -> pa.ListArray:
+        """`_merge` for many short matches that are no tokens. A matrix holds all with the same number of parts left."""
+        lengths = as_numpy(pc.binary_length(leaves))
+        starts, byte_ids = offsets_of(lengths), self._byte_ids[np.frombuffer(b"".join(as_numpy(leaves)), np.uint8)]
+        widest = lengths.max(initial=1)
+        rows, parts, result = np.zeros(0, int), np.zeros((0, widest), int), np.full((len(leaves), widest), -1, np.int32)
+        for width in range(widest, 1, -1):
+            entering = np.flatnonzero(lengths == width)
+            rows, parts = np.append(rows, entering), np.vstack([parts, byte_ids[starts[entering, None] + range(width)]])
+            pairs = parts[:, :-1] << 32 | parts[:, 1:]
+            ranks = self._pair_ranks[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+            place = ranks.argmin(axis=1, keepdims=True)
+            lowest = np.take_along_axis(ranks, place, axis=1)
+            is_done = lowest[:, 0] == _NO_RANK
+            result[rows[is_done], :width] = parts[is_done]
+            parts = np.where(np.arange(width - 1) < place, parts[:, :-1], parts[:, 1:])
+            np.put_along_axis(parts, place, lowest, axis=1)
+            rows, parts = rows[~is_done], parts[~is_done]
+        return as_lists(result[result >= 0], (result >= 0).sum(axis=1))
 
     def _bytes(self, ids: Sequence[int]) -> bytes:
         return b"".join([self._tokens[token] for token in ids])

@@ -7,12 +7,13 @@ spans that Spark spreads over the cluster, and the top of its tree joins their i
 from collections.abc import Iterator
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.bpe_monoid import Encoder, concatenate, read_ranks, reduce_tree
-from ebbline.llm.pieces import as_numpy, map_texts, or_empty, slices
+from ebbline.llm.pieces import as_lists, as_numpy, map_texts, or_empty, slices
 from ebbline.session import fixed_partitions
 from ebbline.sources.folders import PathLike
 
@@ -34,8 +35,8 @@ class _Vocabulary:
     def table(self) -> pa.BinaryArray:
         return pa.array(self._tokens, pa.binary())
 
-    def result(self, encoded: list[list[int]], decode: bool) -> pa.StructArray:
-        ids = pa.array(encoded, pa.list_(pa.int32()))
+    def result(self, encoded: list[np.ndarray], decode: bool) -> pa.StructArray:
+        ids = as_lists(np.concatenate(encoded), [len(ids) for ids in encoded])
         decoded = concatenate(self.table, ids) if decode else pa.nulls(len(ids), pa.binary())
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
@@ -90,7 +91,7 @@ class BytePairCodec:
         vocabulary = self._vocabulary
 
         def encode(texts: pa.Array) -> pa.StructArray:
-            return vocabulary.value.result(list(map(vocabulary.value.encoder.encode, texts.to_pylist())), decode)
+            return vocabulary.value.result(vocabulary.value.encoder.encode(texts.to_pylist()), decode)
 
         return map_texts(text, encode, _RESULT)
 
@@ -100,7 +101,7 @@ class BytePairCodec:
         def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for documents in batches:
                 for document in documents:
-                    ids = reduce_tree(document.as_py(), vocabulary.value.encoder.join)
+                    ids = reduce_tree([as_numpy(span.values) for span in document], vocabulary.value.encoder.join)
                     yield vocabulary.value.result([ids], decode)
 
         return F.arrow_udf(join, _RESULT)(spans)

@@ -1,6 +1,7 @@
-"""Encoding with the `tokenizers` library without paying again for every repeat of a word."""
+"""Encoding texts without paying again for every repeat of a word."""
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 
@@ -11,43 +12,67 @@ from tokenizers import Tokenizer
 
 from ebbline.llm.pieces import as_lists, as_numpy, offsets_of
 
+ID_LIST = pa.list_(pa.int32())
+
+_Encode = Callable[[pa.Array], pa.ListArray]
+
 _CACHED_BYTES = 6 << 20
 _WORDS_PER_CALL = 200
 
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# Bytes that begin a character which is certainly not white space.
-_BEGINS_WORD = np.arange(256) > ord(" ")
-_BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# For each byte, whether it begins a character that is certainly not white space.
+_BEGINS_WORD = bytes(byte > ord(" ") and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 
 
-class CachingTokenizer:
-    """Gives the ids that the library gives for whole texts, without special tokens.
+class WordCache:
+    """Encodes texts word by word, and remembers the ids of the words.
 
-    A plain byte-level tokenizer always starts anew at a space that precedes a word, and where a run
-    of letters ends. Texts are cut there, and the library sees each distinct word once. Any other
-    tokenizer gets the whole texts. Broadcast an unused one, and each worker keeps its own cache.
+    The split pattern of byte-level BPE always starts anew at a space that precedes a word, and where
+    a run of letters ends, so texts are cut there. Once full, the cache keeps the words that it met
+    first, which are mostly the frequent ones.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
-        self._token_bytes = _token_bytes(json.loads(definition))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LIST)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """One list of ids per text."""
-        if self._token_bytes is None:
-            return self._encode_each(texts)
+    def encode(self, texts: pa.Array, encode_words: _Encode) -> pa.ListArray:
+        """One list of ids per text. `encode_words` is asked only about the words that are new."""
         text_offsets = offsets_of(as_numpy(pc.binary_length(texts)))
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        is_letter, is_cut = _IS_LETTER[data], np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
+        is_letter, is_cut = (data | 0x20) - ord("a") < 26, np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & np.frombuffer(data[1:].tobytes().translate(_BEGINS_WORD), bool)
         is_cut[text_offsets - 1] = False
         is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        encoded = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, text_offsets)), encoded.values)
+        encoded = self._look_up(words.dictionary, encode_words).take(words.indices)
+        return regrouped(encoded, np.searchsorted(cuts, text_offsets))
+
+    def _look_up(self, words: pa.Array, encode_words: _Encode) -> pa.ListArray:
+        places = as_numpy(pc.index_in(words, self._words).fill_null(-1)).copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode_words(new)])
+        if self._words.nbytes < _CACHED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+
+class CachingTokenizer:
+    """Gives the ids that the `tokenizers` library gives for whole texts, without special tokens.
+
+    With plain byte-level BPE the library sees each distinct word once; any other tokenizer gets the
+    whole texts. Broadcast an unused one, and each worker keeps its own cache.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+        self._token_bytes = _token_bytes(json.loads(definition))
+        self._cache = WordCache()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """One list of ids per text."""
+        return self._encode_each(texts) if self._token_bytes is None else self._cache.encode(texts, self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -57,20 +82,12 @@ class CachingTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The cache keeps those that it met first, which are mostly the frequent ones."""
-        places = as_numpy(pc.index_in(words, self._words).fill_null(-1)).copy()
-        new = np.flatnonzero(places < 0)
-        is_spaced = as_numpy(pc.match_substring_regex(words.take(new), r"^ [\pL\pN\pP\pS]"))
-        spaced, others = words.take(new[is_spaced]), words.take(new[~is_spaced])
-        places[np.concatenate([new[is_spaced], new[~is_spaced]])] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_joined(spaced), self._encode_each(others)])
-        if self._words.nbytes < _CACHED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, spaced, others]), ids
-        return ids.take(places)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_spaced = as_numpy(pc.match_substring_regex(words, r"^ [\pL\pN\pP\pS]"))
+        return encode_either(words, is_spaced, self._encode_joined, self._encode_each)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(map(self._library_ids, texts.to_pylist()), self._ids.type)
+        return pa.array(map(self._library_ids, texts.to_pylist()), ID_LIST)
 
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
@@ -84,6 +101,17 @@ class CachingTokenizer:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def regrouped(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """Concatenate the lists between each two offsets."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
+def encode_either(values: pa.Array, choice: np.ndarray, if_true: _Encode, if_false: _Encode) -> pa.ListArray:
+    """Encode some values in one way and the rest in another, keeping their order."""
+    both = pa.concat_arrays([if_true(values.filter(choice)), if_false(values.filter(~choice))])
+    return both.take(np.where(choice, np.cumsum(choice), choice.sum() + np.cumsum(~choice)) - 1)
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """The bytes that each id stands for, if the tokenizer is plain byte-level BPE."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]

@@ -38,16 +38,18 @@ def encoders(request):
 @settings(database=None, deadline=None, max_examples=500)
 @given(texts, texts, texts)
 def test_joining_is_associative_and_gives_the_ids_of_the_whole(encoders, first, second, third):
-    library, _, fine = encoders
-    a, b, c = map(fine.encode, (first, second, third))
-    assert fine.join(fine.join(a, b), c) == fine.join(a, fine.join(b, c)) == library(first + second + third)
+    library, *own = encoders
+    for encoder in own:
+        a, b, c = encoder.encode([first, second, third])
+        for joined in (encoder.join(encoder.join(a, b), c), encoder.join(a, encoder.join(b, c))):
+            assert joined.tolist() == library(first + second + third)
 
 
 def test_odd_texts_long_runs_and_all_common_characters(encoders):
     library, usual, _ = encoders
     alphabets = "a".join(map(chr, [*range(0x860), *range(0x2000, 0x20C0), *range(0x3000, 0x3100)]))
-    for text in [*ODD_TEXTS[1:], prose(1, 5000), prose(2, 500).replace(" ", ""), "=" * 5001, "漢字" * 900, alphabets]:
-        assert usual.encode(text) == library(text)
+    for text in [*ODD_TEXTS[1:], prose(1, 5000), prose(2, 500).replace(" ", ""), "=" * 20_001, "漢字" * 900, alphabets]:
+        assert usual.encode([text])[0].tolist() == library(text)
 
 
 def test_concatenation_handles_lists_of_any_length():
