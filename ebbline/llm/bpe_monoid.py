@@ -1,12 +1,12 @@
 """Byte-level BPE as a monoid: the ids of two neighbouring texts can be joined into the ids of both.
 
-A join grows a window around the seam until the ids outside it provably stay, and encodes it again.
-There is one such proof inside a match of the split pattern, and one between matches:
+A join encodes a window around the seam again, and grows it until the ids outside provably stay. An
+edge of the window is safe in two cases:
 
-- Ids are the encoding of their bytes exactly if every two neighbours are the encoding of theirs
-  (Berglund and van der Merwe, 2023). So once the window keeps its first and last id, all are right.
-- No match runs on from a printed character into white space, and none looks back. So the matches on
-  either side of such a place do not depend on the other side.
+- It lies where one kind of character gives way to another. No match of the split pattern runs across
+  such a place and none looks back, so the two sides do not depend on each other.
+- It lies inside a match, and the window keeps its id at that edge. Ids are the encoding of their bytes
+  exactly if every two neighbours are the encoding of theirs (Berglund and van der Merwe, 2023).
 """
 
 import base64
@@ -28,7 +28,12 @@ from ebbline.sources.folders import PathLike
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACES = b" \t\n\v\f\r"
+# Places from which the split pattern can be applied afresh: between matches for certain, or deep inside one.
+_EDGE = r"""(?x)
+    (?P<between> (?<=\S)\s | (?<=\p{L})\P{L} | (?<=\p{N})\P{N} )
+    | (?<=\p{L}{3})\p{L}{2} | (?<=\p{N}{3})\p{N}{2} | (?<=\s{3})\s{2} | (?<=[^\s\p{L}\p{N}]{3})[^\s\p{L}\p{N}]{2}
+"""
+_INSIDE_CHARACTER = range(0x80, 0xC0)
 _NO_RANK = 1 << 62
 _DECODING_FAN_IN = 256
 
@@ -46,16 +51,21 @@ def reduce_tree[Part](parts: Sequence[Part], join: Callable[[Part, Part], Part])
     return join(reduce_tree(parts[:half], join), reduce_tree(parts[half:], join)) if half else parts[0]
 
 
+def _cut[Text: (str, bytes)](text: Text, size: int) -> list[Text]:
+    return [text[start : start + size] for start in range(0, max(1, len(text)), size)]
+
+
 class Encoder:
-    """Halves texts down to `leaf_chars` and matches down to `leaf_bytes`. Neither size changes a result.
+    """Reduces texts from leaves of `leaf_chars`, and long matches from `leaf_bytes`. Neither changes a result.
 
     The leaves of a whole batch of texts are encoded together, each distinct word once.
     """
 
-    def __init__(self, tokens: Sequence[bytes], leaf_chars: int = 2048, leaf_bytes: int = 24) -> None:
+    def __init__(self, tokens: Sequence[bytes], leaf_chars: int = 2048, leaf_bytes: int = 32) -> None:
         self._tokens, self._leaf_chars, self._leaf_bytes = tokens, leaf_chars, leaf_bytes
         self._ranks = ranks = {token: rank for rank, token in enumerate(tokens)}
         self._matches = regex.compile(SPLIT_PATTERN).findall
+        self._edge_at = regex.compile(_EDGE).match
         self._cache = WordCache()
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         merges = {
@@ -68,7 +78,7 @@ class Encoder:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        leaves = [self._halves(text) for text in texts]
+        leaves = [_cut(text, self._leaf_chars) for text in texts]
         encoded = self._cache.encode(pa.array(chain.from_iterable(leaves), pa.string()), self._encode_words)
         ids = as_numpy(encoded.values)
         parts = (ids[start:end] for start, end in pairwise(as_numpy(encoded.offsets).tolist()))
@@ -76,24 +86,28 @@ class Encoder:
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids of two texts in a row, from those of each."""
-        start, end = len(left) - 1, 1
-        while start > 0 and not self._is_firm(left, start):
-            start -= 1
-        while end < len(right) and not self._is_firm(right, end):
-            end += 1
-        window = self._bytes(left[start:].tolist() + right[:end].tolist()).decode()
-        again = (token for match in self._matches(window) for token in self._encode_match(match.encode()))
-        return np.concatenate([left[:start], np.fromiter(again, np.int32), right[end:]])
-
-    def _halves(self, text: str) -> list[str]:
-        half = len(text) // 2
-        return [text] if len(text) <= self._leaf_chars else self._halves(text[:half]) + self._halves(text[half:])
-
-    def _is_firm(self, ids: np.ndarray, place: int) -> bool:
-        """Whether white space begins at this id, after a printed character."""
-        if self._tokens[ids[place]][0] not in _SPACES:
-            return False
-        return not self._bytes(ids[max(0, place - 4) : place].tolist()).decode(errors="ignore")[-1].isspace()
+        back = ahead = 1
+        while True:
+            start, starts_match = self._next_edge(left, len(left) - back, -1)
+            end, ends_match = self._next_edge(right, ahead, 1)
+            window = left[start:].tolist() + right[:end].tolist()
+            matches = map(str.encode, self._matches(self._bytes(window).decode()))
+            again = [token for match in matches for token in self._as_token(match) or self._merge(match)]
+            start_holds, end_holds = starts_match or again[0] == window[0], ends_match or again[-1] == window[-1]
+            if start_holds and end_holds:
+                return np.concatenate([left[:start], np.array(again, np.int32), right[end:]])
+            back, ahead = back if start_holds else 2 * (len(left) - start), ahead if end_holds else 2 * end
+
+    def _next_edge(self, ids: np.ndarray, place: int, step: int) -> tuple[int, bool]:
+        """The nearest possible edge of a window in one direction, and whether it lies between matches."""
+        while 0 < place < len(ids):
+            if self._tokens[ids[place]][0] not in _INSIDE_CHARACTER:
+                sides = (ids[max(0, place - 12) : place], ids[place : place + 8])
+                before, after = (self._bytes(side.tolist()).decode(errors="ignore") for side in sides)
+                if edge := self._edge_at(before + after, len(before)):
+                    return place, edge["between"] is not None
+            place += step
+        return 0 if step < 0 else len(ids), True
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         def one_by_one(others: pa.Array) -> pa.ListArray:
@@ -105,14 +119,15 @@ class Encoder:
         encoded = encode_either(pa.array(matches, pa.binary()), is_leaf, self._merge_all, one_by_one)
         return regrouped(encoded, offsets_of(list(map(len, split))))
 
+    def _as_token(self, match: bytes) -> list[int]:
+        return [self._ranks[match]] if match in self._ranks else []
+
     def _encode_match(self, match: bytes) -> list[int]:
-        return [self._ranks[match]] if match in self._ranks else self._encode_bytes(match)
+        leaves = map(self._merge, _cut(match, self._leaf_bytes))
+        return self._as_token(match) or reduce_tree(list(leaves), self._join_inside_match)
 
-    def _encode_bytes(self, data: bytes) -> list[int]:
-        if len(data) <= self._leaf_bytes:
-            return self._merge(data)
-        half = len(data) // 2
-        left, right, reach = self._encode_bytes(data[:half]), self._encode_bytes(data[half:]), 1
+    def _join_inside_match(self, left: list[int], right: list[int]) -> list[int]:
+        reach = 1
         while True:
             window = left[-reach:] + right[:reach]
             again = self._merge(self._bytes(window))

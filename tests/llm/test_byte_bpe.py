@@ -14,8 +14,9 @@ from ebbline.llm.jobs import RANK_FILE, bpe_round_trip
 from ebbline.llm.tables import read_corpus, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, ordered, prose
 
-FRAGMENTS = [*" \n\t\x1c\u0085 　'sta1.=é漢🙂", "  ", "ll", "the", "ing", "aaaa", "0000", "===="]
-texts = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
+FRAGMENTS = [*" \n\t\x1c\u0085 　'sta1.=é漢🙂", "  ", "ll", "the", "ing"]
+RUNS = ["aaaa", "0000", "====", "'''", " \n  "]
+texts = st.lists(st.sampled_from(FRAGMENTS + 2 * RUNS), max_size=12).map("".join)
 
 
 def library_encoder(tokens: list[bytes]):
