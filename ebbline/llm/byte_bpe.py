@@ -5,7 +5,6 @@ spans that Spark spreads over the cluster, and the top of its tree joins their i
 """
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.bpe_monoid import Encoder, concatenate, read_ranks, reduce_tree
-from ebbline.llm.pieces import as_lists, as_numpy, map_texts, or_empty, slices
+from ebbline.llm.pieces import as_lists, as_numpy, map_texts, or_empty, per_worker, slices
 from ebbline.session import fixed_partitions
 from ebbline.sources.folders import PathLike
 
@@ -22,18 +21,11 @@ _RESULT = "ids array<int>, decoded binary"
 
 
 class _Vocabulary:
-    """The tokens by rank. Once broadcast, each worker builds its encoder once and keeps its caches."""
+    """What a worker needs to encode and decode."""
 
     def __init__(self, tokens: list[bytes]) -> None:
-        self._tokens = tokens
-
-    @cached_property
-    def encoder(self) -> Encoder:
-        return Encoder(self._tokens)
-
-    @cached_property
-    def table(self) -> pa.BinaryArray:
-        return pa.array(self._tokens, pa.binary())
+        self.encoder = Encoder(tokens)
+        self.table = pa.array(tokens, pa.binary())
 
     def result(self, encoded: list[np.ndarray], decode: bool) -> pa.StructArray:
         ids = as_lists(np.concatenate(encoded), [len(ids) for ids in encoded])
@@ -45,7 +37,7 @@ class BytePairCodec:
     """Encodes and decodes by a rank file, which is read where the application starts and then broadcast."""
 
     def __init__(self, spark: SparkSession, ranks: PathLike) -> None:
-        self._vocabulary = spark.sparkContext.broadcast(_Vocabulary(read_ranks(ranks)))
+        self._vocabulary = per_worker(spark, read_ranks(ranks), _Vocabulary)
 
     def encode(self, documents: DataFrame, span_chars: int = 1 << 16, *, decode: bool = False) -> DataFrame:
         """For each row, repeated or without an id alike, its `doc_id` and the `ids` of its whole `text`.
@@ -83,7 +75,7 @@ class BytePairCodec:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 for part in slices(as_numpy(lists.value_lengths()), _IDS_AT_ONCE):
-                    yield concatenate(vocabulary.value.table, lists[part])
+                    yield concatenate(vocabulary().table, lists[part])
 
         return F.arrow_udf(decode, "binary")(F.coalesce(ids, F.array()))
 
@@ -91,7 +83,7 @@ class BytePairCodec:
         vocabulary = self._vocabulary
 
         def encode(texts: pa.Array) -> pa.StructArray:
-            return vocabulary.value.result(vocabulary.value.encoder.encode(texts.to_pylist()), decode)
+            return vocabulary().result(vocabulary().encoder.encode(texts.to_pylist()), decode)
 
         return map_texts(text, encode, _RESULT)
 
@@ -101,7 +93,7 @@ class BytePairCodec:
         def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for documents in batches:
                 for document in documents:
-                    ids = reduce_tree([as_numpy(span.values) for span in document], vocabulary.value.encoder.join)
-                    yield vocabulary.value.result([ids], decode)
+                    ids = reduce_tree([as_numpy(span.values) for span in document], vocabulary().encoder.join)
+                    yield vocabulary().result([ids], decode)
 
         return F.arrow_udf(join, _RESULT)(spans)

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -63,6 +63,18 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     return F.arrow_udf(apply, result_type)(or_empty(text))
 
 
+def per_worker[Data, Built](spark: SparkSession, data: Data, build: Callable[[Data], Built]) -> Callable[[], Built]:
+    """Broadcast plain data. In tasks, the returned function gives what their worker built from it once."""
+    shipped = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> Built:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["data"])
+        return shipped.value["built"]
+
+    return built
+
+
 @dataclass(frozen=True)
 class Pieces:
     """The words or lines of some texts. What depends on a piece alone is worked out once per distinct piece.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.direct_codes import Codes, encode
 from ebbline.llm.frames import with_total_before
-from ebbline.llm.pieces import as_lists, as_numpy, or_empty, small_batches
+from ebbline.llm.pieces import as_lists, as_numpy, or_empty, per_worker, small_batches
 from ebbline.llm.word_cache import CachingTokenizer
 from ebbline.operators.joins import look_up
 from ebbline.session import fixed_partitions
@@ -51,15 +51,14 @@ class TokenStore:
         """
         if (self.folder / "manifest").exists():
             raise FileExistsError(f"{self.folder} already holds a token store")
-        definition = Path(tokenizer).read_text(encoding="utf-8")
-        shipped = documents.sparkSession.sparkContext.broadcast(CachingTokenizer(definition))
+        own_encoder = per_worker(documents.sparkSession, Path(tokenizer).read_text(encoding="utf-8"), CachingTokenizer)
         uri = self.folder.uri()
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = small_batches(batches, segment_bytes)
             if (first := next(runs, None)) is None:
                 return
-            encoder, part = shipped.value, TaskContext.get().partitionId()
+            encoder, part = own_encoder(), TaskContext.get().partitionId()
             name = f"{part:06d}-{uuid.uuid4().hex}.dac"
             files, root = FileSystem.from_uri(uri)
             files.create_dir(root)
