@@ -58,9 +58,10 @@ def _settled_fills(contenders: DataFrame, symbol_cap: int, exchange_cap: int) ->
     rows = checkpoint(timeline.rows.select(*_BOOK, *_ENTRY))
     chunks = F.broadcast(checkpoint(rows.filter(timeline.is_long).select(*_BOOK).distinct()))
     is_leftover = F.col("turn") == _HANDED_OVER
-    outcomes = checkpoint(play(rows)).withColumn("attempt", F.lit(0))
+    played = checkpoint(play(rows))
+    leftovers, assumed = checkpoint(played.filter(is_leftover & timeline.is_long)), rows.limit(0)
+    outcomes = played.withColumn("attempt", F.lit(0))
     attempts = outcomes.select(*_BOOK, "attempt").limit(0)
-    leftovers, assumed = checkpoint(outcomes.filter(is_leftover & timeline.is_long)), rows.limit(0)
     for attempt in count(1):
         handed = leftovers.withColumn(CHUNK, F.col(CHUNK) + 1).join(chunks, _BOOK, "left_semi")
         misjudged = checkpoint(handed.exceptAll(assumed).union(assumed.exceptAll(handed)).select(*_BOOK).distinct())
