@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators.bars import BAR_KEY
-from ebbline.sources.bar_csv import ORDINARY_CSV, bars_of, check_files, files_in_force, parse_lines, read_csv_downloads
+from ebbline.sources.bar_csv import (
+    ORDINARY_CSV,
+    bars_of,
+    check_files,
+    files_in_force,
+    parse_csv_folder,
+    parse_lines,
+    read_csv_downloads,
+)
 from ebbline.sources.folders import PathLike, checkpoint, output_folder
 from ebbline.sources.saved import SavedTable
 from ebbline.sources.stores import DownloadStore
@@ -30,18 +38,26 @@ def import_bar_files(spark: SparkSession, data_dir: PathLike, out_dir: PathLike
     return store.bars.read().select(*BAR_KEY, *PRICES, "file_id")
 
 
-def load_csv_folder(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, multi_line: bool = False
+) -> DataFrame:
     """Load a folder of ordinary CSV files, given in place of the data folder, into the table `csv_bars`.
 
     A file is named `<symbol>.csv` or lies in a folder `symbol=<symbol>`. Cells may be quoted, and
     times are in ISO 8601, in UTC unless they say otherwise. Where files overlap, the newest wins.
     Bad lines go to `csv_lines_refused`, and `csv_rows_saved` reports the bars per symbol.
 
+    Args:
+        multi_line: Whether quoted cells may hold line breaks. A task then has to hold a whole file.
+
     Raises:
         InputError: The folder is missing, or a file with data lacks a price column.
     """
     out = output_folder(spark, out_dir)
-    lines = checkpoint(parse_lines(read_csv_downloads(spark, data_dir), ORDINARY_CSV))
+    if multi_line:
+        lines = checkpoint(parse_lines(read_csv_downloads(spark, data_dir), ORDINARY_CSV))
+    else:
+        lines = checkpoint(parse_csv_folder(spark, data_dir))
     if faulty := lines.filter("line_no > 0 AND missing_columns != ''").select("symbol", "missing_columns").first():
         raise InputError(f"a file of {faulty.symbol!r} in {data_dir} lacks the columns: {faulty.missing_columns}")
     bars, refused, report = (SavedTable(out / name) for name in ("csv_bars", "csv_lines_refused", "csv_rows_saved"))

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.sources.folders import Folder, PathLike
+from ebbline.operators.joins import look_up
+from ebbline.sources.folders import Folder, PathLike, checkpoint
 from ebbline.sources.tables import PRICES, InputError, clean_prices
 
 # The columns that a download must have, in the order in which missing ones are reported.
@@ -69,19 +70,59 @@ def read_csv_downloads(spark: SparkSession, csv_dir: PathLike) -> DataFrame:
 
     A file is named `<symbol>.csv` or lies in a folder `symbol=<symbol>`. Symbols may be percent-encoded.
     """
+    files = _load_folder(spark, csv_dir, "binaryFile")
+    return files.select(*_identify("path", "modificationTime"), F.col("content").cast("string").alias("content"))
+
+
+def parse_csv_folder(spark: SparkSession, csv_dir: PathLike) -> DataFrame:
+    """`parse_lines` for such a folder of ordinary files of any size, which Spark splits over tasks.
+
+    No cell may hold a line break. Beyond a file's first split, `line_no` keeps the order but skips numbers.
+    """
+    lines = _load_folder(spark, csv_dir, "text").selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_modification_time AS modified",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS read_as",
+        "value AS line",
+    )
+    splits = lines.groupBy("uri", "modified", "split").agg(F.expr("min(struct(read_as, line)) AS opening"))
+    layouts = splits.select(
+        "uri",
+        "split",
+        *_identify(_percent_decoded(F.col("uri")), "modified"),
+        F.expr("split - opening.read_as AS offset"),
+        F.first("opening.line").over(Window.partitionBy("uri").orderBy("split")).alias("header"),
+    )
+    layouts = checkpoint(_with_layout(layouts.withColumn("names", _names("header", ORDINARY_CSV))).drop("header"))
+    numbered = look_up(lines, layouts, ["uri", "split"]).withColumn("line_no", F.expr("offset + read_as"))
+    return _parsed(numbered, ORDINARY_CSV)
+
+
+def _load_folder(spark: SparkSession, csv_dir: PathLike, file_format: str) -> DataFrame:
     folder = Folder(spark, csv_dir)
     if not folder.exists():
         raise InputError(f"the folder of downloads {folder} is missing")
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    in_folder, own_name = r"/symbol=([^/]*)/[^/]*$", r"([^/]*)\.csv$"
-    name = F.when(F.col("path").rlike(in_folder), F.regexp_extract("path", in_folder, 1))
-    name = name.otherwise(F.regexp_extract("path", own_name, 1))
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name).alias("symbol"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+    return spark.read.load(str(folder), file_format, pathGlobFilter="*.csv", recursiveFileLookup=True)
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _identify(path: Column | str, modified: str) -> list[Column]:
+    """A file's `file_id`, `symbol` and `fetched_at`."""
+    name = F.regexp_replace(path, r"(?s)^.*/symbol=([^/]*)/[^/]*$|^.*/([^/]*)\.csv$", "$1$2")
+    return [
+        F.xxhash64(path, modified).alias("file_id"),
+        _percent_decoded(name).alias("symbol"),
+        F.col(modified).alias("fetched_at"),
+    ]
+
+
+def _names(header: str, dialect: Dialect) -> Column:
+    cells = dialect.cells.format(f"regexp_replace({header}, '^\N{BYTE ORDER MARK}', '')")
+    return F.expr(f"transform({cells}, name -> trim(name))")
 
 
 def _blocks(files: DataFrame, dialect: Dialect) -> DataFrame:
@@ -90,11 +131,10 @@ def _blocks(files: DataFrame, dialect: Dialect) -> DataFrame:
         f"transform(sequence(0, size(lines) - 1, {_LINES_PER_BLOCK}),"
         f" start -> struct(start AS first_line, slice(lines, start + 1, {_LINES_PER_BLOCK}) AS block))"
     )
-    header = "regexp_replace(lines[0], '^\N{BYTE ORDER MARK}', '')"
     text = r"replace(coalesce(content, ''), '\r\n', '\n')"
     return (
         files.selectExpr(*_FILE, f"{dialect.lines.format(text)} AS lines")
-        .selectExpr(*_FILE, "lines", f"transform({dialect.cells.format(header)}, name -> trim(name)) AS names")
+        .withColumn("names", _names("lines[0]", dialect))
         .selectExpr(*_FILE, "names", f"inline({blocks})")
         .repartition("file_id", "first_line")
     )
@@ -131,11 +171,14 @@ def parse_lines(files: DataFrame, dialect: Dialect = PROVIDER_CSV) -> DataFrame:
     A good line has a `ts`, the four prices and the provider's `other_columns` as text. A bad one
     has a null `ts`, a `reason` and its `line`.
     """
+    lines = _with_layout(_blocks(files, dialect)).selectExpr("*", "posexplode(block) AS (line_in_block, line)")
+    return _parsed(lines.withColumn("line_no", F.expr("first_line + line_in_block")), dialect)
+
+
+def _parsed(lines: DataFrame, dialect: Dialect) -> DataFrame:
     others = "transform(others_at, at -> struct(get(names, int(at) - 1), trim(get(cells, int(at) - 1))))"
     cells = (
-        _with_layout(_blocks(files, dialect))
-        .selectExpr("*", "posexplode(block) AS (line_in_block, line)")
-        .selectExpr("*", "first_line + line_in_block AS line_no", f"{dialect.cells.format('line')} AS cells")
+        lines.withColumn("cells", F.expr(dialect.cells.format("line")))
         .filter("line_no = 0 OR trim(line) != ''")
         .selectExpr(
             "*",

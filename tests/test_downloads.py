@@ -108,21 +108,24 @@ def test_saved_history_outlives_other_batches_empty_answers_and_failed_calls(spa
     assert [read_history(spark, out.path, config_id).count() for config_id in range(4)] == [3, 3, 1, 3]
 
 
-def test_ordinary_csv_with_quotes_and_iso_times_is_loaded_in_any_session_zone(spark, tmp_path, out):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_ordinary_csv_with_quotes_and_iso_times_is_loaded_however_files_are_split(spark, tmp_path, out, multi_line):
     folder = tmp_path / "files"
     (folder / "symbol=a%2Fb+").mkdir(parents=True)
     (folder / "symbol=a%2Fb+" / "1.csv").write_text(f"{HEADER}\n2024-01-01,1,2,3,4")
     lines = [
         '"Note","Date",close,Low,High,Open',
-        '"a, ""b""\nc","2024-01-01T00:00:00Z","4","3","2","1"',
+        f'"a, ""b""{"\n" * multi_line}c","2024-01-01T00:00:00Z","4","3","2","1"',
         '5" disk,2024-01-01T19:00:00.5-05:00,,NaN,inf,-1e0',
+        *[",2024-01-03,9,9,9,9"] * 5,
         ",2024-01-03 00:00,4,3,2,1",
         ",2024-01-04T01:00+0100,4,3,2,1",
         ",yesterday,4,3,2,1",
     ]
     (folder / "NQ=F.csv").write_text("\r\n".join(lines))
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert values_of(load_csv_folder(spark, folder, out.path), "*") == [
+    settings = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.files.maxPartitionBytes": "70"}
+    with session_settings(spark, settings):
+        assert values_of(load_csv_folder(spark, folder, out.path, multi_line=multi_line), "*") == [
             ("NQ=F", day(0), 1, 2, 3, 4),
             ("NQ=F", day(1).replace(microsecond=500_000), -1, None, None, None),
             ("NQ=F", day(2), 1, 2, 3, 4),
