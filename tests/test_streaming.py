@@ -73,6 +73,18 @@ def test_live_bar_store(spark, awkward, out, monkeypatch):
     assert_matches_sql(bars, awkward, "merge_bar_updates")
 
 
+def test_many_small_batches_and_a_restart_leave_few_patches(spark, awkward, out):
+    LiveBarStore(out).store.start_from(read_bars(spark, awkward, *BAR_EXTRAS))
+    for number, rows in enumerate(_parts(awkward, "bar_updates", parts=18), 1):
+        write_table(out.path / "feed", "bar_updates", rows, f"part{number}")
+        if number in (11, 18):
+            LiveBarStore(out).catch_up(out / "feed", files_per_batch=1)
+    store = LiveBarStore(out).store
+    assert [version.span for version in store.table.versions()[1:]] == [8, 8, 1, 1]
+    bars = store.bars().select("symbol", "ts", *PRICES, "volume", "fetched_at", "origin")
+    assert_matches_sql(bars, awkward, "merge_bar_updates")
+
+
 def test_a_stream_can_take_over_a_store_from_batch_imports(spark, awkward, tmp_path, out):
     *imported, streamed = _parts(awkward, "bar_files")
     for number, files in enumerate(imported):
