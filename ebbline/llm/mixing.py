@@ -10,7 +10,7 @@ The pairing is a reduction tree of bounded nodes, so a huge source is spread lik
 randomness comes from hashes of the documents: a rerun, or a retried task, decides alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,22 +30,31 @@ class Mix:
     """What to take from the sources.
 
     Attributes:
-        weights: Given to the sources in turn, by code point and with the null source last.
+        weights: By name, where a source that is not named gives nothing. Or else a list, given to the
+            sources in turn by code point, with the null source last.
         volume: The words of the mix, as a multiple of those of the corpus.
         max_copies: No source's target exceeds this multiple of its size; the excess is shared out by weight.
         fan_in: About how many documents meet in one node of the tree.
     """
 
-    weights: Sequence[float] = (5, 2, 1)
+    weights: Mapping[str, float] | Sequence[float] = (5, 2, 1)
     volume: float = 1.5
     max_copies: int = 2
     seed: int = 0
     fan_in: int = 2048
 
     def __post_init__(self) -> None:
-        if min(self.weights, default=0) <= 0 or self.volume < 0 or self.max_copies < 1 or self.fan_in < 2:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if min(weights, default=0) <= 0 or self.volume < 0 or self.max_copies < 1 or self.fan_in < 2:
             raise ValueError("weights and max_copies must be positive, volume not negative and fan_in at least 2")
 
+    def weight(self) -> Column:
+        """The weight of a row's `source`, which has a `place` from 0 among all sources."""
+        if isinstance(self.weights, Mapping):
+            by_name = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(map(float, self.weights.values()))))
+            return F.zeroifnull(by_name[F.col("source")])
+        return F.lit(list(map(float, self.weights)))[(F.col("place") % len(self.weights)).cast("int")]
+
 
 def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Per document: `doc_id`, its `size` in words, its source's `source_size` and `target`, and what is taken of it.
@@ -66,7 +75,7 @@ def mix_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def source_targets(sources: DataFrame, volume: float, max_copies: float) -> DataFrame:
-    """Add a `target` to sources with a `source_size` and a positive `weight`, by water-filling.
+    """Add a `target` to sources with a `source_size` and a `weight`, by water-filling.
 
     Each pass raises the words per unit of weight by what the full sources could not take.
     """
@@ -79,7 +88,7 @@ def source_targets(sources: DataFrame, volume: float, max_copies: float) -> Data
             volume * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0)),
             F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
-        if count == n_full or open_weight is None:
+        if count == n_full or not open_weight:
             return sources.withColumn("target", F.least(limit, level * F.col("weight")))
         level, n_full = max(level, left_over / open_weight), count
 
@@ -109,9 +118,8 @@ def _planned(documents: DataFrame, mix: Mix) -> DataFrame:
     sized = sized.withColumn("source", F.col("identity.source"))
 
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("width"))
-    weight = F.lit([float(weight) for weight in mix.weights])[(F.col("place") % len(mix.weights)).cast("int")]
     sources = with_total_before(sources, "place", F.lit(1), F.asc_nulls_last("source"))
-    sources = source_targets(checkpoint(sources.withColumn("weight", weight)), mix.volume, mix.max_copies)
+    sources = source_targets(checkpoint(sources.withColumn("weight", mix.weight())), mix.volume, mix.max_copies)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     undecided = look_up(sized, sources.drop("place", "weight"), ["source"]).withColumns(

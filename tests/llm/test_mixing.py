@@ -30,6 +30,12 @@ def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
     assert {row.source: row.taken for row in plan if row.source != "É"} == {"B": 200, None: 100, "a": 400}
 
 
+def test_weights_by_name_leave_other_sources_out(spark):
+    rows = [(number, source, "word " * 100) for number, source in enumerate(["a", "b", "c", None])]
+    plan = plan_mix(documents(spark, rows, SCHEMA), Mix({"a": 1, "b": 2, "absent": 9}, volume=0.75)).collect()
+    assert {row.source: row.taken for row in plan} == {"a": 100, "b": 200, "c": 0, None: 0}
+
+
 def test_a_deep_tree_meets_each_target_within_one_document_whatever_the_partitioning(spark):
     rows = [(number, "abccc"[number % 5], "word " * (1 + number % 23)) for number in range(1500)]
     table, mix = documents(spark, rows, SCHEMA), Mix(volume=0.6, fan_in=12)
