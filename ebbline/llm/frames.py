@@ -44,4 +44,6 @@ def fetch(rows: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame:
     found = look_up(rows.select(F.struct("*").alias("row"), identity.alias("identity")), wanted, ["identity"], "inner")
     if wanted.filter("n_rows > 1").isEmpty():
         return found
-    return found.filter("n_rows = 1").unionByName(found.filter("n_rows > 1").dropDuplicates(["identity"]))
+    always_the_same = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    repeated = found.filter("n_rows > 1").groupBy(*wanted.columns).agg(always_the_same)
+    return found.filter("n_rows = 1").unionByName(repeated)

@@ -29,6 +29,8 @@ _INTERCEPT = _WORD_BUCKETS + _PAIR_BUCKETS
 # No model has more weights than this, which bounds what is collected and broadcast.
 N_FEATURES = _INTERCEPT + 1
 
+# What an example costs a task beside its text, so that a shard of tiny texts is bounded too.
+_BYTES_PER_EXAMPLE = 100
 _STEM_LETTERS = 5
 # A distance of 1 makes bigrams; the others make skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
@@ -81,7 +83,7 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
     """
     labelled = examples.filter(F.col("label").isNotNull())
     distinct = stored(labelled.groupBy(or_empty("text").alias("text")).agg(F.avg("label").alias("label")))
-    size = distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = distinct.agg(F.sum(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0] or 0
     n_shards = max(1, math.ceil(size / training.shard_bytes))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
