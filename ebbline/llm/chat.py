@@ -67,8 +67,15 @@ def format_chats(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
     history = F.expr(f"filter(turns, turn -> turn.start >= {earliest} AND turn.end <= own[0].start)")
     repeats_system = F.expr("system IS NOT NULL AND own[0].place > 0")
     context = F.concat_ws("", F.when(repeats_system, F.col("system")), "earlier.formatted")
+    sized = _sized(turns, budget)
+    bases = _block_bases(sized)
+    # The strides of a conversation in one block are gathered where it lies. Only longer ones are shuffled again.
+    in_place, across_blocks = (
+        _gather_strides(_place_turns(sized, bases.filter(condition), budget), key)
+        for condition, key in (("n_blocks = 1", "block"), ("n_blocks > 1", "struct(block.conv_id)"))
+    )
     return (
-        _gather_strides(_place_turns(turns, budget))
+        in_place.union(across_blocks)
         .withColumn("part", F.expr("explode(array_distinct(array_compact(turns.part)))"))
         .withColumn("own", own)
         .withColumn("earlier", history)
@@ -115,16 +122,19 @@ def _formatted(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<turn "), _escaped(role), F.lit(">"), _escaped(text), F.lit(_END_OF_TURN))
 
 
-def _place_turns(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Give each turn its `place` and its `start` and `end` in tokens, counted from the end of the system turn."""
+def _sized(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     role, text = or_empty("role"), or_empty("text")
-    sized = turns.select(
+    return turns.select(
         F.struct("conv_id", F.expr(f"turn DIV {_BLOCK_TURNS}").alias("number")).alias("block"),
         "turn",
         role.alias("role"),
         text.alias("text"),
         F.greatest(budget.count_tokens(_formatted(role, text)), F.lit(1)).alias("tokens"),
     )
+
+
+def _block_bases(sized: DataFrame) -> DataFrame:
+    """For each block, what comes before it in its conversation, and that conversation's system turn."""
     blocks = sized.groupBy("block").agg(
         F.sum("tokens").alias("tokens"),
         F.count("*").alias("turns"),
@@ -132,14 +142,18 @@ def _place_turns(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
     by_block = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
     opening = F.first("opening").over(by_block)
-    bases = blocks.select(
+    return blocks.select(
         "block",
+        F.count("*").over(by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n_blocks"),
         total_before("tokens", by_block).alias("tokens_before"),
         total_before("turns", by_block).alias("turns_before"),
         _formatted(F.lit("system"), opening.text).alias("system"),
         F.coalesce(opening.tokens, F.lit(0)).alias("system_tokens"),
     )
 
+
+def _place_turns(sized: DataFrame, bases: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Give each turn its `place` and its `start` and `end` in tokens, counted from the end of the system turn."""
     by_turn = Window.partitionBy("block").orderBy("turn", "role", "text")
     start = F.col("tokens_before") + total_before("tokens", by_turn) - F.col("system_tokens")
     room = f"if(system_tokens < {budget.tokens}, {budget.tokens} - system_tokens, {budget.tokens})"
@@ -154,7 +168,7 @@ def _place_turns(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
 
 
-def _gather_strides(placed: DataFrame) -> DataFrame:
+def _gather_strides(placed: DataFrame, key: str) -> DataFrame:
     """One row per stride with its `turns`, which are bounded by the budget.
 
     A turn's `part` is 0 if it belongs to the stride's window. It is 1 for a turn that starts in the
@@ -177,11 +191,13 @@ def _gather_strides(placed: DataFrame) -> DataFrame:
     return (
         strided.withColumn("system", F.when(~continues_stride, F.col("system")))
         .withColumn("lent", F.expr(f"explode(if({may_be_history}, array(0, 1), array(0)))"))
-        .groupBy("block.conv_id", F.col("stride") + F.col("lent"))
+        .groupBy(F.expr(f"{key} AS key"), F.expr("stride + lent AS stride"))
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             *(F.max(shared).alias(shared) for shared in ("system", "system_tokens", "room", "history")),
         )
+        .withColumn("conv_id", F.col("key.conv_id"))
+        .drop("key")
     )
 
 

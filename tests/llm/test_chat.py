@@ -74,7 +74,9 @@ def test_a_window_written_out(spark):
     assert window.n_tokens == len(re.findall(r"\w+|\S", window.text))
 
 
-def test_formatting_needs_no_python(spark, data_sets):
+def test_formatting_needs_no_python_and_shuffles_short_conversations_once(spark, data_sets):
     windows = format_chats(read_corpus(spark, data_sets / "sf0.001", "conversations"))
-    assert not re.search("Python|Arrow|Pandas|SinglePartition", windows._jdf.queryExecution().executedPlan().toString())
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\([^,]*, [^,]*, \d+\)", plan)) == 1
     assert format_chats(documents(spark, [], SCHEMA)).count() == 0
