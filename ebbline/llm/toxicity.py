@@ -95,7 +95,9 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
 
     learned = (
         distinct.withColumn("order", F.xxhash64("text"))
-        .groupBy(F.pmod("order", F.lit(n_shards)))
+        .withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
+        .repartitionById(n_shards, "shard")
+        .groupBy("shard")
         .applyInArrow(learn, "feature int, weight float")
         .groupBy("feature")
         .agg((F.sum(F.col("weight").cast("decimal(18, 9)")) / n_shards).cast("float").alias("weight"))
