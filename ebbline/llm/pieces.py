@@ -40,8 +40,13 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about `limit` bytes."""
-    return slices(as_numpy(pc.binary_length(texts)), limit)
+    """Runs of whole texts of about `limit` bytes.
+
+    Workers live long and Arrow's allocator would keep their peak, so what a run has freed is handed back.
+    """
+    for part in slices(as_numpy(pc.binary_length(texts)), limit):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:

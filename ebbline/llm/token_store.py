@@ -66,7 +66,6 @@ class TokenStore:
                 for run in chain([first], runs):
                     offset, (content, sizes) = file.tell(), _segment(run["doc_id"], encoder.encode(run["text"]), end_id)
                     file.write(content)
-                    pa.default_memory_pool().release_unused()
                     yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "offset": offset, **sizes}])
 
         order = ["doc_id", F.xxhash64("text")]
