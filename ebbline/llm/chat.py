@@ -55,7 +55,8 @@ def format_chats(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
 
     A window has `conv_id`, its formatted `text` and `n_tokens`. Its first `n_repeated` turns are
     context; then come `n_turns` new ones, from number `first_turn` of the conversation. `loss_spans`
-    gives the `start` (from 0) and `length`, in code points, of each new assistant text.
+    gives the `start` (from 0) and `length`, in code points, of each new assistant text. `home` is the
+    block of turn numbers that holds the whole conversation, or null if it reaches over several.
 
     The system turn is the conversation's first, if it has that role. Turns are never cut: one that
     cannot fit gets a window above the budget. A null role or text is empty, and null is a
@@ -75,7 +76,8 @@ def format_chats(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
         for condition, key in (("n_blocks = 1", "block"), ("n_blocks > 1", "struct(block.conv_id)"))
     )
     return (
-        in_place.union(across_blocks)
+        in_place.withColumnRenamed("key", "home")
+        .unionByName(across_blocks.drop("key"), allowMissingColumns=True)
         .withColumn("part", F.expr("explode(array_distinct(array_compact(turns.part)))"))
         .withColumn("own", own)
         .withColumn("earlier", history)
@@ -91,10 +93,17 @@ def format_chats(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
             ).alias("n_tokens"),
             F.concat_ws("", "context", "own.formatted").alias("text"),
             _loss_spans(F.col("own"), F.length("context")).alias("loss_spans"),
+            "home",
         )
     )
 
 
+def per_conversation(windows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate windows by `conv_id`. Those with a `home` still lie together, so only the others are shuffled."""
+    at_home = windows.filter("home IS NOT NULL").groupBy("home", "conv_id").agg(*aggregates).drop("home")
+    return at_home.union(windows.filter("home IS NULL").groupBy("conv_id").agg(*aggregates))
+
+
 def read_turns(text: Column | str) -> Column:
     """The `role` and `text` of each turn in a window's text, as they were before formatting."""
     roles, texts = (F.regexp_extract_all(text, F.lit(_TURN), group) for group in (1, 2))
@@ -197,7 +206,6 @@ def _gather_strides(placed: DataFrame, key: str) -> DataFrame:
             *(F.max(shared).alias(shared) for shared in ("system", "system_tokens", "room", "history")),
         )
         .withColumn("conv_id", F.col("key.conv_id"))
-        .drop("key")
     )
 
 

@@ -2,12 +2,12 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.llm.chat import WindowBudget, format_chats, masked_text, read_turns
+from ebbline.llm.chat import WindowBudget, format_chats, masked_text, per_conversation, read_turns
 from ebbline.llm.tables import read_corpus
 from tests.llm.corpus import ODD_TEXTS, documents, ordered
 
@@ -80,3 +80,18 @@ def test_formatting_needs_no_python_and_shuffles_short_conversations_once(spark,
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
     assert len(re.findall(r"Exchange hashpartitioning\([^,]*, [^,]*, \d+\)", plan)) == 1
     assert format_chats(documents(spark, [], SCHEMA)).count() == 0
+
+
+def test_windows_are_totalled_once_per_conversation(spark):
+    windows = format_chats(documents(spark, chat_rows(), SCHEMA), WindowBudget(150, 40, F.length))
+    totals = per_conversation(windows, F.sum("n_turns"))
+    assert ordered(totals.collect()) == ordered(Counter(row[0] for row in chat_rows()).items())
+    assert per_conversation(format_chats(documents(spark, [], SCHEMA)), F.count("*")).count() == 0
+
+
+def test_totals_shuffle_only_the_windows_of_long_conversations(spark, data_sets):
+    def n_shuffles(rows) -> int:
+        return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    short = format_chats(read_corpus(spark, data_sets / "sf0.001", "conversations")).filter("home IS NOT NULL")
+    assert n_shuffles(per_conversation(short, F.collect_list("text"))) == n_shuffles(short)
