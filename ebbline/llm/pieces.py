@@ -14,9 +14,20 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 _SLICE_BYTES = 2 << 20
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about `BATCH_BYTES` at a time, unless the session names a limit of its own.
+
+    A batch is held several times over outside the heap. A longer text still arrives whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def as_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of an Arrow column that holds no nulls."""
     return values.to_numpy(zero_copy_only=False)
@@ -65,6 +76,7 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (function(texts[part]) for texts in batches for part in text_slices(texts))
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(or_empty(text))
 
 

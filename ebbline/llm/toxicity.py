@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.frames import stored
-from ebbline.llm.pieces import Pieces, as_numpy, map_texts, or_empty, small_batches
+from ebbline.llm.pieces import Pieces, as_numpy, limit_batches, map_texts, or_empty, small_batches
 
 TOXIC_FROM = 0.7
 
@@ -81,6 +81,7 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
     Rows without a label are ignored. Copies of a text count once, with the mean of their labels.
     Without examples all weights are zero, and every text scores 0.5.
     """
+    limit_batches(examples.sparkSession)
     labelled = examples.filter(F.col("label").isNotNull())
     distinct = stored(labelled.groupBy(or_empty("text").alias("text")).agg(F.avg("label").alias("label")))
     size = distinct.agg(F.sum(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0] or 0
