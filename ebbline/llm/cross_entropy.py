@@ -4,9 +4,9 @@ One n-gram model is trained on target texts and one on the whole corpus, with th
 order and smoothing. A document that the target model predicts better than the background model
 does is like the target, and not merely easy to predict.
 
-Both models count every n-gram of their texts and stay distributed. The most frequent n-grams are
-broadcast and scored in place. All others are joined, and none of them is frequent enough to crowd
-a task. Which way an n-gram goes does not change a score.
+The vocabulary and both models grow with their texts and stay distributed. The most frequent words
+and n-grams are broadcast and looked up in place, and all others are joined. Which way a word or an
+n-gram goes does not change a score.
 """
 
 from collections.abc import Iterator
@@ -20,8 +20,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import stored
-from ebbline.llm.pieces import Pieces, as_numpy, offsets_of, or_empty, small_batches
+from ebbline.llm.frames import stored, with_total_before
+from ebbline.llm.pieces import (
+    Pieces,
+    as_lists,
+    as_numpy,
+    limit_batches,
+    offsets_of,
+    or_empty,
+    small_batches,
+    text_slices,
+)
 from ebbline.operators.joins import attach, look_up
 
 MODELS = ("target", "background")
@@ -31,6 +40,8 @@ _EDGE, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 # Losses are whole millionths of a bit, so that their sums do not depend on the order of adding.
 _PER_BIT = 1_000_000
 _COUNTING_BYTES = 8 << 20
+# A text's tokens travel as bytes, which Spark copies far faster than an array.
+_PACKED = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
@@ -39,19 +50,20 @@ class NgramModels:
 
     Attributes:
         discount: Taken from every count and left to the next lower order (interpolated absolute discounting).
-        min_word_share: The vocabulary is the words that make up this share of the target and occur in it
-            twice or more. So it has at most `1 / min_word_share` words.
+        min_word_count: The vocabulary is all words that occur in the target at least so often.
         broadcast_ngrams: The most n-grams that are broadcast.
+        broadcast_words: The most words that are broadcast.
     """
 
     order: int = 2
     discount: float = 0.75
-    min_word_share: float = 1e-5
+    min_word_count: int = 2
     broadcast_ngrams: int = 1_000_000
+    broadcast_words: int = 100_000
 
     def __post_init__(self) -> None:
-        if self.order < 1 or not 0 < self.discount < 1 or not 0 < self.min_word_share <= 1:
-            raise ValueError("order must be positive, and discount and min_word_share lie between 0 and 1")
+        if self.order < 1 or not 0 < self.discount < 1 or self.min_word_count < 1:
+            raise ValueError("order and min_word_count must be positive, and discount lie between 0 and 1")
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame, models: NgramModels = NgramModels()) -> DataFrame:
@@ -61,13 +73,15 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, models: Ng
     one. Every row counts in the models, and rows that share an id, null included, are scored
     together. Without target texts the target model is uniform. No documents give no rows.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    target = target.select(or_empty("text").alias("text"))
-    vocabulary = _vocabulary(target, models.min_word_share)
-    base = len(vocabulary) + _FIRST_WORD
+    target = target.select(F.lit(None).cast("long").alias("doc_id"), or_empty("text").alias("text"))
+    vocabulary = _vocabulary(target, models)
+    base = vocabulary.size + _FIRST_WORD
     if base**models.order >= 1 << 63:
-        raise ValueError("n-grams of this order and vocabulary do not fit into 64 bits; raise min_word_share")
-    ngrams = _Ngrams(documents.sparkSession.sparkContext.broadcast(vocabulary), base, models.order)
+        raise ValueError(f"n-grams of order {models.order} over {vocabulary.size} words do not fit into 64 bits")
+    ngrams = _Ngrams(base, models.order)
+    texts, target = _tokenized(texts, vocabulary), _tokenized(target, vocabulary)
 
     counted = _counts(target, ngrams).selectExpr("gram", "count AS target", "0L AS background")
     counted = counted.union(_counts(texts, ngrams).selectExpr("gram", "0L", "count"))
@@ -78,7 +92,7 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, models: Ng
         *(F.rint(-F.log2(f"p_{model}") * _PER_BIT).cast("int").alias(model) for model in MODELS),
     )
 
-    is_frequent = F.col("count") >= _least_frequent_count(counts, models.broadcast_ngrams)
+    is_frequent = F.col("count") >= _least_frequent_count(counts, "background", models.broadcast_ngrams)
     partly_scored = _score_frequent(texts, ngrams, losses.filter(is_frequent).drop("count").toArrow())
     rare = losses.filter(~is_frequent).select("gram", *(F.col(model).alias(f"rare_{model}") for model in MODELS))
 
@@ -95,18 +109,18 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, models: Ng
 
 @dataclass(frozen=True)
 class _Ngrams:
-    """Turns texts into n-grams, each written as a number whose digits are its tokens."""
+    """Turns tokenized texts into n-grams, each written as a number whose digits are its tokens."""
 
-    vocabulary: Broadcast
     base: int
     order: int
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token, and the number of tokens in each text."""
-        words = Pieces.words(texts)
-        known = pc.index_in(pc.utf8_lower(words.distinct), self.vocabulary.value).fill_null(_UNKNOWN - _FIRST_WORD)
-        n_words = words.counts()
-        tokens = np.insert(as_numpy(known)[words.ids] + _FIRST_WORD, np.cumsum(n_words), _EDGE).astype(np.int64)
+        n_words = as_numpy(pc.binary_length(texts["tokens"])).astype(np.int64) // _PACKED.itemsize
+        tokens = np.frombuffer(b"".join(texts["tokens"].to_pylist()), _PACKED).astype(np.int64)
+        places, rare_tokens = map(as_numpy, texts["rare"].flatten().flatten())
+        tokens[np.repeat(offsets_of(n_words)[:-1], as_numpy(texts["rare"].value_lengths())) + places] = rare_tokens
+        tokens = np.insert(tokens, np.cumsum(n_words), _EDGE)
         starts, grams = offsets_of(n_words + 1)[:-1], tokens
         for back in range(1, self.order):
             tokens = np.roll(tokens, 1)
@@ -115,26 +129,78 @@ class _Ngrams:
         return grams, n_words + 1
 
 
-def _vocabulary(target: DataFrame, min_share: float) -> pa.Array:
+@dataclass(frozen=True)
+class _Vocabulary:
+    """All known words, numbered without gaps from `_FIRST_WORD`.
+
+    Attributes:
+        frequent: The words with the first numbers, in their order.
+        rare: Every other `word` and its `token`; None if there are none.
+    """
+
+    frequent: Broadcast
+    rare: DataFrame | None
+    size: int
+
+
+def _vocabulary(target: DataFrame, models: NgramModels) -> _Vocabulary:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _COUNTING_BYTES):
             words = Pieces.words(pc.utf8_lower(batch["text"]))
             yield pa.record_batch([words.distinct, np.bincount(words.ids, None, len(words.distinct))], ["word", "n"])
 
-    words = stored(target.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    n_words = words.agg(F.sum("n")).first()[0] or 0
-    return words.filter(F.col("n") >= max(2, min_share * n_words)).toArrow()["word"].combine_chunks().sort()
+    counted = target.select("text").mapInArrow(count_words, "word string, n long")
+    words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= models.min_word_count))
+    is_frequent = F.col("n") >= _least_frequent_count(words, "n", models.broadcast_words)
+    frequent = words.filter(is_frequent).select("word").toArrow()["word"].combine_chunks().sort()
+    rare, size = None, words.count()
+    if size > len(frequent):
+        ranked = with_total_before(words.filter(~is_frequent).select("word"), "rank", F.lit(1), "word")
+        rare = stored(ranked.select("word", (F.col("rank") + len(frequent) + _FIRST_WORD).alias("token")))
+    return _Vocabulary(target.sparkSession.sparkContext.broadcast(frequent), rare, size)
+
+
+def _tokenized(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Per text: `doc_id`, packed `tokens` that know the frequent words, and the `place` and `token` of `rare` ones."""
+    frequent = vocabulary.frequent
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = Pieces.words(batch["text"])
+            lowered, offsets = pc.utf8_lower(words.distinct), offsets_of(words.counts())
+            known = pc.index_in(lowered, frequent.value).fill_null(_UNKNOWN - _FIRST_WORD)
+            tokens = (as_numpy(known)[words.ids] + _FIRST_WORD).astype(_PACKED)
+            packed = pa.array([part.tobytes() for part in np.split(tokens, offsets[1:-1])], pa.binary())
+            missed = np.flatnonzero(tokens == _UNKNOWN)
+            rows = words.rows[missed]
+            n_missed = np.bincount(rows, None, len(batch))
+            places = as_lists((missed - offsets[rows]).astype(np.int32), n_missed)
+            others = as_lists(lowered.take(words.ids[missed]), n_missed)
+            yield pa.record_batch([batch["doc_id"], packed, places, others], ["doc_id", "tokens", "places", "words"])
+
+    parts = texts.mapInArrow(split, "doc_id long, tokens binary, places array<int>, words array<string>")
+    no_words = F.array().cast("array<struct<place: int, token: long>>")
+    if vocabulary.rare is None:
+        return parts.select("doc_id", "tokens", no_words.alias("rare"))
+
+    # Ids may repeat, so each text gets a number, which storing makes the same on both sides of the join.
+    parts = stored(parts.withColumn("text_no", F.monotonically_increasing_id()))
+    wanted = parts.select("text_no", F.inline(F.arrays_zip("places", "words")).alias("place", "word"))
+    found = attach(wanted, vocabulary.rare, ["word"], "inner")
+    by_text = found.groupBy("text_no").agg(F.collect_list(F.struct("place", "token")).alias("rare"))
+    whole = attach(parts, by_text, ["text_no"])
+    return stored(whole.select("doc_id", "tokens", F.coalesce("rare", no_words).alias("rare")))
 
 
 def _counts(texts: DataFrame, ngrams: _Ngrams) -> DataFrame:
-    """Counts of the n-grams in a few megabytes of text at a time."""
+    """Counts of the n-grams in a few megabytes of tokens at a time."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _COUNTING_BYTES):
-            grams, _ = ngrams.of(batch["text"])
+        for batch in (whole[part] for whole in batches for part in text_slices(whole["tokens"], _COUNTING_BYTES)):
+            grams, _ = ngrams.of(batch)
             yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
 
-    return texts.select("text").mapInArrow(count, "gram long, count long")
+    return texts.select("tokens", "rare").mapInArrow(count, "gram long, count long")
 
 
 def _with_probabilities(counts: DataFrame, base: int, order: int, discount: float) -> DataFrame:
@@ -162,12 +228,12 @@ def _with_probabilities(counts: DataFrame, base: int, order: int, discount: floa
     return grams.select("gram", *MODELS, *map(probability, MODELS))
 
 
-def _least_frequent_count(counts: DataFrame, most_ngrams: int) -> float:
-    """A count that at most so many n-grams reach, from a histogram of at most 256 bins."""
-    bins = counts.groupBy(F.floor(4 * F.log2(F.col("background") + 1)).alias("bin"))
-    least, n_ngrams = float("inf"), 0
-    for _, smallest, size in sorted(bins.agg(F.min("background"), F.count("*")).collect(), reverse=True):
-        if (n_ngrams := n_ngrams + size) > most_ngrams:
+def _least_frequent_count(counts: DataFrame, column: str, most_rows: int) -> float:
+    """A count that at most so many rows reach, from a histogram of at most 256 bins."""
+    bins = counts.groupBy(F.floor(4 * F.log2(F.col(column) + 1)).alias("bin"))
+    least, n_rows = float("inf"), 0
+    for _, smallest, size in sorted(bins.agg(F.min(column), F.count("*")).collect(), reverse=True):
+        if (n_rows := n_rows + size) > most_rows:
             break
         least = smallest
     return least
@@ -184,8 +250,8 @@ def _score_frequent(texts: DataFrame, ngrams: _Ngrams, frequent: pa.Table) -> Da
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(shipped.value["gram"])
         losses = [np.append(shipped.value[model], 0) for model in MODELS]
-        for batch in small_batches(batches):
-            grams, n_tokens = ngrams.of(batch["text"])
+        for batch in (whole[part] for whole in batches for part in text_slices(whole["tokens"])):
+            grams, n_tokens = ngrams.of(batch)
             places, starts = index.get_indexer(grams), offsets_of(n_tokens)[:-1]
             sums = [np.add.reduceat(loss[places], starts, dtype=np.int64) for loss in losses]
             spread = (as_numpy(batch["doc_id"].fill_null(0)) ^ sums[0]) | np.int64(-1 << 63)

@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 def expected_entropies(rows, target_texts, models: NgramModels) -> dict:
     target_words = Counter(word.lower() for text in target_texts for word in words_of(text))
-    known = {word for word, n in target_words.items() if n >= max(2, models.min_word_share * target_words.total())}
+    known = {word for word, n in target_words.items() if n >= models.min_word_count}
 
     def ngrams(text):
         words = [word.lower() if word.lower() in known else "<unknown>" for word in words_of(text)]
@@ -48,7 +48,8 @@ def expected_entropies(rows, target_texts, models: NgramModels) -> dict:
     ("models", "n_targets"),
     [
         (NgramModels(broadcast_ngrams=300), 20),
-        (NgramModels(order=3, min_word_share=0.002), 20),
+        (NgramModels(broadcast_words=0), 20),
+        (NgramModels(order=3, min_word_count=3, broadcast_words=20), 20),
         (NgramModels(order=1, broadcast_ngrams=0), 0),
     ],
 )
@@ -63,6 +64,13 @@ def test_scores_equal_a_plain_model_on_odd_rows(spark, models, n_targets):
         assert row.score == row.target_entropy - row.background_entropy
 
 
+def test_a_word_seen_twice_stays_known_in_a_large_target(spark):
+    target = documents(spark, [(1, "common " * 300_000), (2, "twice twice once")])
+    scored = cross_entropy_difference(documents(spark, [(1, "twice"), (2, "once"), (3, "never")]), target)
+    twice, once, never = (row.target_entropy for row in sorted(scored.collect()))
+    assert twice != once == never
+
+
 def test_unseen_texts_of_the_target_language_score_lowest(spark, as_if_huge):
     wanted, other = "ta ne ri so", "ta ne bu gol"
     rows = [(number, prose(number, syllables=other if number % 4 else wanted)) for number in range(200)]
