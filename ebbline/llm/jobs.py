@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.byte_bpe import BytePairCodec
 from ebbline.llm.cross_entropy import cross_entropy_difference
+from ebbline.llm.merkle import TreeShape, build_manifest
 from ebbline.llm.mixing import plan_mix
 from ebbline.llm.quality import judge_quality
+from ebbline.llm.repair import repair_conversations
+from ebbline.llm.sharding import plan_shards
 from ebbline.llm.simhash import near_duplicate_groups
 from ebbline.llm.tables import read_corpus, tokenizer_file
 from ebbline.llm.token_store import TokenStore, ids_crc32
 from ebbline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from ebbline.llm.turn_grammar import EditCosts
 from ebbline.operators.joins import look_up
 from ebbline.sources.folders import PathLike, output_folder
+from ebbline.sources.saved import SavedTable
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -84,5 +89,37 @@ def bpe_round_trip(spark: SparkSession, data_dir: PathLike, *, tokenizer_dir: Pa
     )
 
 
+def corpus_manifest(
+    spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, shape: TreeShape = TreeShape()
+) -> DataFrame:
+    """Save as `manifest` each document's hash, with the proof that ties it to the root of the whole corpus."""
+    table = SavedTable(output_folder(spark, out_dir) / "manifest")
+    table.replace(build_manifest(read_corpus(spark, data_dir, "documents"), shape).proofs())
+    return table.read()
+
+
+def repaired_conversations(spark: SparkSession, data_dir: PathLike, *, costs: EditCosts = EditCosts()) -> DataFrame:
+    """Mend every conversation with the cheapest edits; return its turns, its faults and the edits."""
+    return repair_conversations(read_corpus(spark, data_dir, "conversations"), costs)
+
+
+def balanced_shards(
+    spark: SparkSession, data_dir: PathLike, *, n_shards: int = 24, shards_dir: PathLike | None = None
+) -> DataFrame:
+    """Give each document a slot in one of some shards of near equal bytes, keeping equal texts together.
+
+    `law` names what the shards keep even. `grown_shard` is null, since one more shard would move every cut.
+
+    Args:
+        shards_dir: A new folder to write the shards to as well.
+    """
+    documents = read_corpus(spark, data_dir, "documents")
+    plan = plan_shards(documents, n_shards)
+    if shards_dir is not None:
+        plan.write(documents, shards_dir)
+    columns = ("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return plan.assignments().selectExpr(*columns)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
