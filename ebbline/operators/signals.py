@@ -11,6 +11,8 @@ from ebbline.operators.series import Nearby, Series, count, following, highest
 from ebbline.settings import Rule
 from ebbline.sources.tables import PRICES
 
+INDICATORS = ("ibs", "min_last_days", "signal_entry", "signal_exit")
+
 
 def signal_columns(ibs: Column, rule: Rule, low: str = "low", floor: str = "min_last_days") -> dict[str, Column]:
     """`ibs` with the two signals that follow from it. Neither signal is ever null."""

@@ -11,23 +11,20 @@ from ebbline.operators.ranges import rows_in_ranges
 from ebbline.operators.requests import resolve_requests, with_effective_lookback
 from ebbline.sources.exports import history_csv
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
+from ebbline.sources.keyed import KeyedTable
 from ebbline.sources.provider import CALL, Provider, fetch, yahoo_history
-from ebbline.sources.saved import KeyedTable, together
+from ebbline.sources.saved import together
 from ebbline.sources.tables import BAR_EXTRAS, read_bars, read_table
 
 log = logging.getLogger(__name__)
 
-# A folder per request would mean millions of tiny files, so this many neighbouring ids share one.
-_REQUESTS_PER_SHELF = 128
-
 
 def _save(out: Folder, taken: DataFrame, statuses: DataFrame, report_name: str) -> DataFrame:
     """Save the bars that each `config_id` takes as `history`, and the statuses as `report_name`.
 
     A request that takes no bars keeps those that it was served before, as do requests of earlier batches.
     """
-    shelved = taken.withColumn("shelf", F.expr(f"config_id - pmod(config_id, {_REQUESTS_PER_SHELF})"))
-    report = KeyedTable(out / report_name, "config_id")
+    history, report = history_csv(out), KeyedTable(out / report_name, "config_id")
 
     def save_report() -> DataFrame:
         reported = checkpoint(statuses)
@@ -36,7 +33,7 @@ def _save(out: Folder, taken: DataFrame, statuses: DataFrame, report_name: str)
             log.warning("%d requests have no data, and nothing is written for them; see %s", unserved, report.folder)
         return reported
 
-    return together(out.spark, save_report, lambda: history_csv(out).append(shelved))[0]
+    return together(out.spark, save_report, lambda: history.upsert(taken.select(*history.columns)))[0]
 
 
 def extract_requested_history(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
@@ -99,6 +96,5 @@ def download_provider_history(
 
 def read_history(spark: SparkSession, out_dir: PathLike, config_id: int) -> DataFrame:
     """The bars that were saved for one request, in time order. Only its shelf is read."""
-    shelf = config_id - config_id % _REQUESTS_PER_SHELF
-    saved = history_csv(Folder(spark, out_dir)).read()
-    return saved.filter((F.col("shelf") == shelf) & (F.col("config_id") == config_id)).drop("shelf").orderBy("ts")
+    request = spark.range(1).select(F.lit(config_id).cast("long").alias("config_id"))
+    return history_csv(Folder(spark, out_dir)).read_for(request).orderBy("ts")

@@ -1,7 +1,7 @@
 """Keeping saved tables current as bars are added, corrected and withdrawn.
 
 Each job first saves its table for the stored bars, unless `out_dir` already has it, and then
-patches only what the updates touch. Running a job again finds nothing left to change.
+rewrites only the partitions that the updates touch. Running a job again finds nothing left to change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.operators.bars import BAR_KEY, apply_updates
 from ebbline.operators.changes import differences
 from ebbline.operators.joins import look_up
-from ebbline.operators.signals import signal_series
+from ebbline.operators.signals import INDICATORS, signal_series
 from ebbline.operators.trades import backtest
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.folders import PathLike, checkpoint, output_folder
-from ebbline.sources.saved import KeyedTable, together
+from ebbline.sources.keyed import KeyedTable
+from ebbline.sources.saved import together
 from ebbline.sources.stores import BarStore
 from ebbline.sources.tables import BAR_EXTRAS, PRICES, read_bar_updates, read_bars, read_instruments
 
-_INDICATORS = ("ibs", "min_last_days", "signal_entry", "signal_exit")
 _TRADE_TERMS = ("entry_price", "exit_date", "exit_price", "pnl_points", "pnl_dollars", "result")
 
 
@@ -56,13 +56,13 @@ def refresh_indicators(
     """
 
     def indicators(bars: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-        return signal_series(bars, rule, sized_by=sized_by).rows.select(*BAR_KEY, *_INDICATORS)
+        return signal_series(bars, rule, sized_by=sized_by).rows.select(*BAR_KEY, *INDICATORS)
 
     update = _Update(spark, data_dir)
-    table = KeyedTable(output_folder(spark, out_dir) / "indicators", *BAR_KEY)
+    table = KeyedTable(output_folder(spark, out_dir) / "indicators", *BAR_KEY, time="ts")
     if not table.exists():
         table.replace(indicators(update.stored))
-    changed = differences(update.touched(table.read()), indicators(update.bars, update.sized_by), BAR_KEY, _INDICATORS)
+    changed = differences(update.touched(table.read()), indicators(update.bars, update.sized_by), BAR_KEY, INDICATORS)
     changes = checkpoint(changed.select(*BAR_KEY, "change", "new.*"))
     table.upsert(changes.filter("change != 'delete'").drop("change"), cleared=changes.filter("change = 'delete'"))
     return changes

@@ -1,7 +1,8 @@
 """Names and layouts of the CSV exports inside an output folder."""
 
 from ebbline.sources.folders import Folder
-from ebbline.sources.saved import CsvTable, KeyedCsvTable
+from ebbline.sources.keyed import KeyedCsvTable
+from ebbline.sources.saved import CsvTable
 from ebbline.sources.tables import PRICES, PROVIDER_HEADINGS, TRADE_COLUMNS
 
 _BAR = {"symbol": "string", "ts": "timestamp"}
@@ -33,8 +34,13 @@ def trade_record_csv(out: Folder, name: str = "trade_record") -> CsvTable:
     return CsvTable(out / name, {"symbol": "string", **TRADE_COLUMNS})
 
 
+def stopped_record_csv(out: Folder) -> CsvTable:
+    """The closed trades of a backtest with stops, each with the reason for its exit."""
+    return CsvTable(out / "stopped_trade_record", {"symbol": "string", **TRADE_COLUMNS, "exit_reason": "string"})
+
+
 def history_csv(out: Folder) -> KeyedCsvTable:
     """The bars served to history requests, in one subfolder per `shelf` of neighbouring requests."""
-    columns = {"config_id": "bigint", **_BAR, **_doubles(*PROVIDER_HEADINGS), "volume": "bigint", "shelf": "bigint"}
-    layout = {"columns": columns, "headings": {"ts": "Date", **PROVIDER_HEADINGS}, "partition_by": ["shelf"]}
-    return KeyedCsvTable(out / "history", ["shelf", "config_id"], "ts", **layout)
+    columns = {"config_id": "bigint", **_BAR, **_doubles(*PROVIDER_HEADINGS), "volume": "bigint"}
+    headings = {"ts": "Date", **PROVIDER_HEADINGS}
+    return KeyedCsvTable(out / "history", columns, headings, key="config_id", order="ts", shelf_size=128)

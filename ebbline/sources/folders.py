@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +31,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{str(self).rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return str(self).rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _location(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(str(self))
@@ -48,12 +54,27 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
+        return self._ends_of(self._file_system.listStatus(self._location), 1) if self.exists() else []
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths inside this folder that match a pattern with wildcards, hidden ones included."""
+        return self._ends_of(self._file_system.globStatus((self / pattern)._location), pattern.count("/") + 1)
+
+    def _ends_of(self, statuses: object, n_names: int) -> list[str]:
         # The paths are joined in the JVM, since asking for each would take a round trip.
-        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._location))
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
         listed = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+        return sorted("/".join(path.split("/")[-n_names:]) for path in listed.split("\0") if path)
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path, which must be free."""
+        with closing(self._file_system.create(self._location, False)) as stream:
+            stream.write(text.encode())
 
     def mark(self, name: str) -> None:
         """Create an empty marker file. Having no content, it is never seen half written."""

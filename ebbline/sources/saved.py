@@ -1,53 +1,36 @@
-"""Result tables that can be replaced or patched safely on plain Parquet and CSV.
+"""Result tables that can be replaced or appended to safely on plain Parquet and CSV.
 
 Every write goes to a new numbered folder inside the table's folder and counts only once Spark
 has left its `_SUCCESS` marker there. So a stopped write is never read, a table can be rebuilt
 from its own rows, and a stream that repeats a batch writes nothing twice. Nothing is deleted:
 `superseded` names the folders that a retention policy may clear. A table has one writer at a time.
-
-Whenever a few patches of like age have piled up they are folded into one. So after n patches a
-reader opens O(log n) folders, and a row has been rewritten O(log n) times.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ebbline.sources.folders import Folder
 from ebbline.sources.tables import InputError
 
-_VERSION_NAME = re.compile(r"(\d+)-(patch|whole|from(\d+))-[0-9a-f]+")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-# The number of patches that are folded at a time.
-FOLD_SETTING = "spark.ebbline.table.patchesPerFold"
-_DEFAULT_FOLD = 8
-# Up to this many keys are handed to the scan, which then skips the row groups and pages of all others.
-_MAX_PUSHED_KEYS = 10_000
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Version(NamedTuple):
-    """One folder of a table: all of its rows, or the patches from number `first` up to `number`."""
+    """One write to a table: of all its rows, or of a part."""
 
     number: int
     is_whole: bool
-    first: int
     folder: Folder
 
-    @property
-    def span(self) -> int:
-        """The number of writes that a patch stands for."""
-        return self.number - self.first + 1
-
 
 class SavedTable:
     """A Parquet table that is replaced as a whole or appended to.
@@ -56,25 +39,33 @@ class SavedTable:
     reached it. Streams pass their batch number.
     """
 
+    _PREFIX = ""
+
     def __init__(self, folder: Folder, partition_by: Sequence[str] = ()) -> None:
         self.folder = folder
         self.partition_by = list(partition_by)
         self._schema: StructType | None = None
 
+    def newest(self, through: int | None = None) -> Version | None:
+        """The last write that has finished, up to version `through`."""
+        return next(self._finished(through), None)
+
     def versions(self, through: int | None = None) -> list[Version]:
-        """The newest finished whole version and the patches after it, up to version `through`."""
+        """The newest finished whole version and the writes after it, up to version `through`."""
         found: list[Version] = []
-        for version in reversed(self._written()):
-            if (through is None or version.number <= through) and (version.folder / "_SUCCESS").exists():
-                found.append(version)
-                if version.is_whole:
-                    break
-                through = version.first - 1
+        for version in self._finished(through):
+            found.append(version)
+            if version.is_whole:
+                break
         return found[::-1]
 
     def exists(self, through: int | None = None) -> bool:
         """Whether any write, up to version `through`, has finished."""
-        return bool(self.versions(through))
+        return self.newest(through) is not None
+
+    def has_reached(self, version: int | None) -> bool:
+        """Whether a write with this number or a later one has finished."""
+        return version is not None and (newest := self.newest()) is not None and newest.number >= version
 
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were at version `through`."""
@@ -89,10 +80,10 @@ class SavedTable:
         self._save(rows, "patch", version)
 
     def compact(self) -> None:
-        """Fold the patches into one whole version, which keeps the last patch's number."""
-        newest = self._required()[-1]
+        """Write the table again as one whole version, which keeps the last write's number."""
+        newest = self._required()
         if not newest.is_whole:
-            self._write(self.read(), "whole", newest.number)
+            self._write(self.read(), self._new_folder("whole", newest.number))
 
     def superseded(self) -> list[str]:
         """Folders that neither the current version nor the one before it needs.
@@ -107,100 +98,42 @@ class SavedTable:
         return [str(version.folder) for version in self._written() if version.number < newest and version not in needed]
 
     def _written(self) -> list[Version]:
-        written = (
-            Version(int(name[1]), name[2] == "whole", int(name[3] or name[1]), self.folder / name[0])
-            for name in filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        )
-        return sorted(written, key=lambda version: (version.number, version.is_whole, version.span))
-
-    def _required(self, through: int | None = None) -> list[Version]:
-        if versions := self.versions(through):
-            return versions
+        names = (re.fullmatch(rf"{self._PREFIX}(\d+)-(patch|whole)-[0-9a-f]+", name) for name in self.folder.names())
+        return [Version(int(name[1]), name[2] == "whole", self.folder / name[0]) for name in names if name]
+
+    def _finished(self, through: int | None) -> Iterator[Version]:
+        for version in reversed(self._written()):
+            if (through is None or version.number <= through) and (version.folder / "_SUCCESS").exists():
+                yield version
+
+    def _required(self, through: int | None = None) -> Version:
+        if version := self.newest(through):
+            return version
         raise InputError(f"no saved table at {self.folder}")
 
-    def _save(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        reached = max((version.number for version in self.versions()), default=-1)
-        if number is None:
-            number = reached + 1
-        if number > reached:
-            self._write(rows, kind, number)
-        if kind == "patch":
-            self._fold_patches()
-
-    def _fold_patches(self) -> None:
-        size = max(2, int(self.folder.spark.conf.get(FOLD_SETTING, str(_DEFAULT_FOLD))))
-        while len(patches := [version for version in self.versions() if not version.is_whole][-size:]) == size:
-            if patches[0].span >= size * patches[-1].span:
-                return
-            self._write(self._as_one_patch(patches), f"from{patches[0].first}", patches[-1].number)
-
-    def _as_one_patch(self, patches: Sequence[Version]) -> DataFrame:
-        return self._load(patches)
-
-    def _new_name(self, kind: str, number: int) -> str:
-        return f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-
-    def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
-        target = self.folder / self._new_name(kind, number)
-        options = {"format": "parquet", **_MARK_SUCCESS, **options}
-        rows.write.save(str(target), partitionBy=self.partition_by, **options)
+    def _save(self, rows: DataFrame, kind: str, number: int | None, *details: Any) -> None:
+        reached = newest.number if (newest := self.newest()) else -1
+        if number is None or number > reached:
+            self._write(rows, self._new_folder(kind, reached + 1 if number is None else number), *details)
+
+    def _new_folder(self, kind: str, number: int) -> Folder:
+        return self.folder / f"{self._PREFIX}{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        self._writer(rows).option(MARK_SUCCESS, "true").save(str(target), partitionBy=self.partition_by)
         self._schema = rows.schema
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
+    def _load(self, version: Version) -> DataFrame:
         reader = self.folder.spark.read
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        return reader.parquet(*(str(version.folder) for version in versions))
+        return self._scan(reader, [str(part.folder) for part in self.versions(version.number)])
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
 
-class KeyedTable(SavedTable):
-    """A Parquet table in which a patch replaces all rows of the keys that it names.
-
-    A patch costs as much as the rows that change; rows of other keys are not rewritten.
-    """
-
-    def __init__(self, folder: Folder, *key: str) -> None:
-        super().__init__(folder)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame, version: int | None = None, *, cleared: DataFrame | None = None) -> None:
-        """Replace the rows of every key in `rows`. Keys in `cleared` lose their earlier rows too."""
-        if cleared is not None:
-            markers = cleared.select(*self.key, F.lit(True).alias("_cleared"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._save(rows, "patch", version)
-
-    def read_for(self, rows: DataFrame, through: int | None = None) -> DataFrame:
-        """The stored rows that share their first key column with one of `rows`.
-
-        Files are sorted by key, so for a small batch the scan reads little more than those rows.
-        """
-        name, versions = self.key[0], self._required(through)
-        wanted = rows.select(name).dropna().distinct()
-        found = wanted.select(F.hex(F.col(name).cast("string"))).limit(_MAX_PUSHED_KEYS + 1).collect()
-        if len(found) > _MAX_PUSHED_KEYS:
-            return self._load(versions).join(wanted, name, "left_semi")
-        kind = wanted.schema[name].dataType.simpleString()
-        values = ", ".join(f"cast(string(X'{digits}') AS {kind})" for (digits,) in found)
-        return self._load(versions, f"{name} IN ({values})" if found else "false")
-
-    def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
-        if "_cleared" not in rows.columns:
-            rows = rows.withColumn("_cleared", F.lit(None).cast("boolean"))
-        stamped = rows.withColumn("_version", F.lit(number).cast("long"))
-        super()._write(stamped.sortWithinPartitions(*self.key), kind, number, **options)
-
-    def _as_one_patch(self, patches: Sequence[Version], condition: str = "true") -> DataFrame:
-        rows = super()._load(patches).filter(condition)
-        if len(patches) == 1:
-            return rows
-        later = super()._load(patches[1:]).filter(condition)
-        patched = later.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        outdated = " AND ".join([*(f"stored.{name} <=> patch.{name}" for name in self.key), "_version < _newest"])
-        return rows.alias("stored").join(patched.alias("patch"), F.expr(outdated), "left_anti")
-
-    def _load(self, versions: Sequence[Version], condition: str = "true") -> DataFrame:
-        return self._as_one_patch(versions, condition).filter("_cleared IS NULL").drop("_cleared", "_version")
+    def _scan(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.parquet(*folders)
 
 
 class CsvTable(SavedTable):
@@ -221,7 +154,6 @@ class CsvTable(SavedTable):
     # A file in which cells may hold line breaks cannot be split for reading, so none may grow large.
     _WRITE_OPTIONS = {
         **_OPTIONS,
-        "format": "csv",
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
         "maxRecordsPerFile": "1000000",
     }
@@ -239,33 +171,13 @@ class CsvTable(SavedTable):
         self.columns = dict(columns)
         self.headings = [(headings or {}).get(name, name) for name in columns]
 
-    def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
-        options = {**self._WRITE_OPTIONS, **options}
-        super()._write(rows.select(*self.columns).toDF(*self.headings), kind, number, **options)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        headed = rows.select(*self.columns, *self.partition_by).toDF(*self.headings, *self.partition_by)
+        return headed.write.format("csv").options(**self._WRITE_OPTIONS)
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
+    def _scan(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in zip(self.headings, self.columns.values(), strict=True))
-        reader = self.folder.spark.read.schema(schema).options(**self._READ_OPTIONS)
-        return reader.csv([str(version.folder) for version in versions]).toDF(*self.columns)
-
-
-class KeyedCsvTable(CsvTable):
-    """A CSV export in which appended rows replace all earlier ones of their key, sorted by key and `order`."""
-
-    def __init__(self, folder: Folder, key: Sequence[str], order: str, **layout: Any) -> None:
-        super().__init__(folder, **layout)
-        self.key = list(key)
-        self.order = order
-
-    def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
-        super()._write(rows.orderBy(*self.key, self.order), kind, number, **options)
-
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        rows = super()._load(versions[:1])
-        for version in versions[1:]:
-            patch = super()._load([version])
-            rows = patch.unionByName(rows.join(patch.select(*self.key).distinct(), self.key, "left_anti"))
-        return rows
+        return reader.options(**self._READ_OPTIONS).csv(folders, schema).select(*self.headings).toDF(*self.columns)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,11 +1,10 @@
 """A folder of linked HTML files that is replaced as a whole, like a saved table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.sources.files import write_files
+from ebbline.sources.folders import Folder
 from ebbline.sources.saved import SavedTable, Version
 
 START_PAGE = "index.html"
@@ -14,19 +13,17 @@ START_PAGE = "index.html"
 class Site(SavedTable):
     """Rows of `path` and `html` as files. `index.html` beside the versions leads to the start page of the newest."""
 
-    def _write(self, rows: DataFrame, kind: str, number: int, **options: str) -> None:
-        name = self._new_name(kind, number)
-        write_files(rows.withColumnRenamed("html", "content"), self.folder / name)
-        (self.folder / name).mark("_SUCCESS")
-        link = f"{name}/{START_PAGE}"
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        write_files(rows.withColumnRenamed("html", "content"), target)
+        target.mark("_SUCCESS")
+        link = f"{target.name}/{START_PAGE}"
         forward = f'<!DOCTYPE html><meta http-equiv="refresh" content="0; url={link}"><a href="{link}">Reports</a>'
         start = self.folder.spark.range(1).select(F.lit(START_PAGE).alias("path"), F.lit(forward).alias("content"))
         write_files(start, self.folder)
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
+    def _load(self, version: Version) -> DataFrame:
         """The files, with paths that start at their version's folder."""
-        folder = str(versions[-1].folder)
-        name = folder.rpartition("/")[2]
-        files = self.folder.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        name = version.folder.name
+        files = self.folder.spark.read.load(str(version.folder), "binaryFile", recursiveFileLookup=True)
         path = F.concat(F.lit(name), F.substring_index("path", name, -1))
         return files.select(path.alias("path"), F.col("content").cast("string").alias("html"))

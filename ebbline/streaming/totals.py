@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.money import cents, dollars
 from ebbline.operators.performance import distinct_trades, profit_factor
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
-from ebbline.sources.saved import KeyedTable
+from ebbline.sources.keyed import KeyedTable
 from ebbline.sources.tables import clean_amounts, read_table
 from ebbline.streaming.feeds import DEFAULT_DELIVERIES, ROCKSDB_STATE, LiveJob, replay, thin_copies
 

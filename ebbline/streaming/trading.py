@@ -19,7 +19,8 @@ from ebbline.operators.signals import tagged, tradable_series
 from ebbline.operators.trades import PURCHASE, sale_after, settle, within_cap
 from ebbline.settings import DEFAULT_RULE, Rule
 from ebbline.sources.folders import Folder, PathLike, checkpoint, output_folder
-from ebbline.sources.saved import KeyedTable, SavedTable, together
+from ebbline.sources.keyed import KeyedTable
+from ebbline.sources.saved import SavedTable, together
 from ebbline.sources.tables import PRICES, TRADE_COLUMNS, clean_prices, read_instruments, read_table
 from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay
 
@@ -120,7 +121,7 @@ class LivePositions(LiveSeries):
     def __init__(self, out: Folder, instruments: DataFrame, rule: Rule = DEFAULT_RULE) -> None:
         super().__init__(out, rule)
         self.instruments = instruments
-        self.ledger = KeyedTable(out / "ledger", "symbol", "entry_index")
+        self.ledger = KeyedTable(out / "ledger", "symbol", "entry_index", time="entry_date")
         self.still_open = KeyedTable(out / "open_positions", "symbol")
 
     def act(self, bars: DataFrame, version: int) -> None:

@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 
 from ebbline.session import session_settings
 from ebbline.sources.folders import CHECKPOINT_SETTING, output_folder, shared_folder
-from ebbline.sources.saved import FOLD_SETTING, KeyedTable, SavedTable, together
+from ebbline.sources.saved import SavedTable, together
 from ebbline.sources.tables import InputError, read_bars
 from tests.builders import files_under
 from tests.compare import values_of
 
 
-def _pairs(spark, *rows):
-    return spark.createDataFrame(list(rows), "key string, value int")
-
-
 def test_a_table_can_be_replaced_by_rows_made_from_itself_and_nothing_is_deleted(spark, out):
     table = SavedTable(out)
     table.replace(spark.range(2))
@@ -45,45 +41,14 @@ def test_a_repeated_version_is_written_once(spark, out):
     assert table.read().count() == 6
 
 
-def test_a_patch_replaces_only_the_keys_that_it_names(spark, out):
-    table = KeyedTable(out, "key")
-    table.replace(_pairs(spark, ("a", 1), ("a", 2), ("A", 3), ("b", 4), ("c", 5)))
-    table.upsert(_pairs(spark, ("a", 6), ("d", 7)), cleared=_pairs(spark, ("a", 0), ("b", 0), ("c", 0)))
-    table.upsert(_pairs(spark, ("c", 8)))
-    expected = [("A", 3), ("a", 6), ("c", 8), ("d", 7)]
-    assert values_of(KeyedTable(out, "key").read(), "key", "value") == expected
-
+def test_compacting_frees_the_appended_folders(spark, out):
+    table = SavedTable(out)
+    for _ in range(3):
+        table.append(spark.range(2))
     table.compact()
-    assert len(table.versions()) == 1
-    assert values_of(table.read(), "key", "value") == expected
-    assert table.superseded() == []
-    table.upsert(_pairs(spark, ("e", 9)))
-    assert len(table.superseded()) == 3
-
-
-def test_patches_are_folded_as_they_pile_up_and_earlier_versions_stay_readable(spark, out):
-    expected, states = {}, []
-    with session_settings(spark, {FOLD_SETTING: "3"}):
-        for number in range(11):
-            changed, cleared = "abcd"[number % 4], "abcd"[number % 3]
-            KeyedTable(out, "key").upsert(_pairs(spark, (changed, number)), cleared=_pairs(spark, (cleared, 0)))
-            expected = {**{key: value for key, value in expected.items() if key != cleared}, changed: number}
-            states.append(sorted(expected.items()))
-    table = KeyedTable(out, "key")
-    assert [version.span for version in table.versions()] == [9, 1, 1]
-    assert [values_of(table.read(number), "*") for number in (4, 8, 10)] == [states[4], states[8], states[10]]
-
-
-def test_the_keys_of_a_batch_reach_the_scan(spark, out, monkeypatch):
-    table, batch = KeyedTable(out, "key"), _pairs(spark, ("it's", 0), ("7", 0), ("new", 0), (None, 0))
-    table.replace(_pairs(spark, ("it's", 1), *((str(number), number) for number in range(100))))
-    table.upsert(_pairs(spark, ("7", -7), ("8", -8)))
-    plan = table.read_for(batch)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("In(key, [") == plan.count("FileScan") == 2
-    assert values_of(table.read_for(batch), "*") == [("7", -7), ("it's", 1)]
-    assert table.read_for(batch.limit(0)).count() == 0
-    monkeypatch.setattr("ebbline.sources.saved._MAX_PUSHED_KEYS", 1)
-    assert values_of(table.read_for(batch), "*") == [("7", -7), ("it's", 1)]
+    assert len(table.versions()) == 1 and table.superseded() == []
+    table.append(spark.range(2))
+    assert table.read().count() == 8 and len(table.superseded()) == 3
 
 
 def test_reading_a_table_that_was_never_saved_fails_clearly(out):

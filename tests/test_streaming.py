@@ -2,15 +2,10 @@
 
 from functools import partial
 from pathlib import Path
-from random import Random
-
-import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import StreamingQueryException
 
 from ebbline.plans.ingest import import_bar_files
 from ebbline.session import session_settings
-from ebbline.sources.saved import FOLD_SETTING, SavedTable
+from ebbline.sources.keyed import BUCKETS_SETTING
 from ebbline.sources.tables import BAR_EXTRAS, PRICES, read_bars, read_instruments
 from ebbline.streaming.minutes import LiveMinuteBars
 from ebbline.streaming.stores import LiveBarStore, LiveImport
@@ -18,49 +13,11 @@ from ebbline.streaming.totals import LiveRunTotals, stream_run_totals
 from ebbline.streaming.trading import LivePositions, LiveSignals
 from tests.builders import bar, day, files_under, scripted_bars, write_table
 from tests.compare import assert_matches_sql, stated_rows, values_of
-
-
-def _parts(tables, name, order=None, parts=3):
-    """A table's rows in a few deliveries: shuffled, or by `order` with ties cut anywhere."""
-    rows = pq.read_table(tables / f"{name}.parquet").to_pylist()
-    Random(4).shuffle(rows)
-    if order:
-        rows.sort(key=lambda row: row[order])
-    return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
-
-
-def _deliver(job, rows, is_complete=False):
-    feed = job.out / "feed"
-    write_table(Path(str(feed)), job.feed_table, rows, f"part{len(feed.names())}")
-    (job.flush if is_complete else job.catch_up)(feed)
-
-
-def _run_with_a_failure(new_job, deliveries, monkeypatch, lost_table=None):
-    """Restart the job for each delivery. The second batch fails once, after all writes but that of `lost_table`."""
-    first, second, *rest = deliveries
-    _deliver(new_job(), first)
-    job = new_job()
-    apply, save = job.apply, SavedTable._save
-
-    def save_unless_lost(table, *arguments):
-        if Path(str(table.folder)).name != lost_table:
-            save(table, *arguments)
-
-    def apply_and_fail(batch, version):
-        apply(batch, version)
-        raise OSError("made-up failure")
-
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patched.setattr(job, "apply", apply_and_fail)
-        patched.setattr(SavedTable, "_save", save_unless_lost)
-        _deliver(job, second)
-    for rows in rest:
-        _deliver(new_job(), rows)
-    return new_job()
+from tests.feeds import deliver, parts_of, run_with_a_failure
 
 
 def test_live_import(awkward, out, monkeypatch):
-    job = _run_with_a_failure(lambda: LiveImport(out), _parts(awkward, "bar_files"), monkeypatch, "bars")
+    job = run_with_a_failure(lambda: LiveImport(out), parts_of(awkward, "bar_files"), monkeypatch, "bars")
     assert_matches_sql(job.store.bars.read().drop("other_columns"), awkward, "import_bar_files")
     bad_lines = sum(row["data_lines"] - row["good_lines"] for row in stated_rows(awkward, "validate_bar_files"))
     assert job.store.quarantine.read().filter("line_no IS NOT NULL").count() == bad_lines
@@ -68,35 +25,36 @@ def test_live_import(awkward, out, monkeypatch):
 
 def test_live_bar_store(spark, awkward, out, monkeypatch):
     LiveBarStore(out).store.start_from(read_bars(spark, awkward, *BAR_EXTRAS))
-    job = _run_with_a_failure(lambda: LiveBarStore(out), _parts(awkward, "bar_updates"), monkeypatch)
+    job = run_with_a_failure(lambda: LiveBarStore(out), parts_of(awkward, "bar_updates"), monkeypatch)
     bars = job.store.bars().select("symbol", "ts", *PRICES, "volume", "fetched_at", "origin")
     assert_matches_sql(bars, awkward, "merge_bar_updates")
 
 
-def test_many_small_batches_and_a_restart_leave_few_patches(spark, awkward, out):
+def test_many_small_batches_and_a_restart_leave_one_file_per_partition(spark, awkward, out):
     LiveBarStore(out).store.start_from(read_bars(spark, awkward, *BAR_EXTRAS))
-    for number, rows in enumerate(_parts(awkward, "bar_updates", parts=18), 1):
+    for number, rows in enumerate(parts_of(awkward, "bar_updates", parts=18), 1):
         write_table(out.path / "feed", "bar_updates", rows, f"part{number}")
         if number in (11, 18):
             LiveBarStore(out).catch_up(out / "feed", files_per_batch=1)
     store = LiveBarStore(out).store
-    assert [version.span for version in store.table.versions()[1:]] == [8, 8, 1, 1]
+    partitions = [Path(path).parts[-3:-1] for path in store.table.read().inputFiles()]
+    assert len(partitions) == len(set(partitions))
     bars = store.bars().select("symbol", "ts", *PRICES, "volume", "fetched_at", "origin")
     assert_matches_sql(bars, awkward, "merge_bar_updates")
 
 
 def test_a_stream_can_take_over_a_store_from_batch_imports(spark, awkward, tmp_path, out):
-    *imported, streamed = _parts(awkward, "bar_files")
+    *imported, streamed = parts_of(awkward, "bar_files")
     for number, files in enumerate(imported):
         import_bar_files(spark, write_table(tmp_path / str(number), "bar_files", files), out.path)
-    _deliver(LiveImport(out), streamed)
+    deliver(LiveImport(out), streamed)
     assert LiveImport(out).store.files.read().count() == sum(map(len, [*imported, streamed]))
     assert_matches_sql(LiveImport(out).store.bars.read().drop("other_columns"), awkward, "import_bar_files")
 
 
 def test_live_minute_bars(awkward, out, monkeypatch):
-    deliveries = _parts(awkward, "ticks", "received_at")
-    job = _run_with_a_failure(lambda: LiveMinuteBars(out), deliveries, monkeypatch, "ticks_set_aside")
+    deliveries = parts_of(awkward, "ticks", "received_at")
+    job = run_with_a_failure(lambda: LiveMinuteBars(out), deliveries, monkeypatch, "ticks_set_aside")
     assert_matches_sql(job.bars(), awkward, "stream_minute_bars")
     assert job.finished.read(through=1).count() < job.finished.read().count() < job.bars().count()
     aside = values_of(job.set_aside.read(), "reason")
@@ -106,20 +64,18 @@ def test_live_minute_bars(awkward, out, monkeypatch):
 
 
 def test_live_run_totals(awkward, out, monkeypatch):
-    job = _run_with_a_failure(lambda: LiveRunTotals(out), _parts(awkward, "trade_records"), monkeypatch)
+    job = run_with_a_failure(lambda: LiveRunTotals(out), parts_of(awkward, "trade_records"), monkeypatch)
     assert_matches_sql(job.totals.read(), awkward, "stream_run_totals")
     assert any(path.suffix == ".changelog" for path in files_under(out / "stream_progress"))
 
 
 def test_live_positions_when_batches_cut_through_downloads(spark, awkward, out, monkeypatch):
     instruments = read_instruments(spark, awkward)
-    deliveries = _parts(awkward, "price_bars", "fetched_at", parts=4)
+    deliveries = parts_of(awkward, "price_bars", "fetched_at", parts=4)
     assert deliveries[1][-1]["fetched_at"] == deliveries[2][0]["fetched_at"]
-    with session_settings(spark, {FOLD_SETTING: "2"}):
-        job = _run_with_a_failure(partial(LivePositions, out, instruments), deliveries, monkeypatch, "ledger")
-        _deliver(job, [], is_complete=True)
-    for table in (job.ledger, job.still_open, job.remembered, job.set_aside):
-        assert [version.span for version in table.versions()] == [4, 1]
+    with session_settings(spark, {BUCKETS_SETTING: "5"}):
+        job = run_with_a_failure(partial(LivePositions, out, instruments), deliveries, monkeypatch, "ledger")
+        deliver(job, [], is_complete=True)
     assert_matches_sql(job.ledger.read(), awkward, "stream_positions")
 
 
@@ -128,26 +84,27 @@ def test_unfilled_signals_and_open_positions_survive_restarts(spark, awkward, ou
     ledgers = []
     for rows in (bars[:10], bars[10:11], bars[11:]):
         job = LivePositions(out, read_instruments(spark, awkward))
-        _deliver(job, rows, is_complete=True)
+        deliver(job, rows, is_complete=True)
         ledgers.append(values_of(job.ledger.read(), "entry_index", "exit_index", "status"))
     assert ledgers == [[], [(10, None, "open")], [(10, 11, "closed")]]
 
 
 def test_a_correction_or_late_bar_is_set_aside_and_takes_no_signal_back(out):
     job = LiveSignals(out)
-    _deliver(job, [bar(0, 1.0, 2.0, 1.0, 2.0), bar(2, 1.0, 2.0, 1.0, 1.5)])
+    deliver(job, [bar(0, 1.0, 2.0, 1.0, 2.0), bar(2, 1.0, 2.0, 1.0, 1.5)])
     late = [bar(0, 1.0, 2.0, 1.0, 1.0, fetched_at=day(9)), bar(1, 1.0, 2.0, 1.0, 2.0, fetched_at=day(9))]
-    _deliver(job, [*late, bar(8, 1.0, 2.0, 1.0, 2.0)], is_complete=True)
+    deliver(job, [*late, bar(8, 1.0, 2.0, 1.0, 2.0)], is_complete=True)
     assert values_of(job.signals.read(), "ts", "tag") == [(day(0), "exit"), (day(8), "exit")]
     assert values_of(job.set_aside.read(), "ts") == [(day(0),), (day(1),)]
 
 
-def test_a_fetch_split_backwards_over_batches_loses_no_signal_and_rewrites_no_other_symbol(spark, out):
+def test_a_fetch_split_backwards_over_batches_loses_no_signal_and_rewrites_no_other_bucket(spark, out):
     job = LiveSignals(out)
-    _deliver(job, scripted_bars("..", "IDLE"), is_complete=True)
+    with session_settings(spark, {BUCKETS_SETTING: "64"}):
+        deliver(job, scripted_bars("..", "IDLE"), is_complete=True)
     fetch = [{**row, "fetched_at": day(9)} for row in scripted_bars("ssss")]
-    _deliver(job, fetch[2:])
-    _deliver(job, fetch[:2], is_complete=True)
+    deliver(job, fetch[2:])
+    deliver(job, fetch[:2], is_complete=True)
     assert values_of(job.signals.read(), "ts") == [(day(number),) for number in range(4)]
     assert set(values_of(spark.read.parquet(str(job.remembered.versions()[-1].folder)), "symbol")) == {("A",)}
 
