@@ -47,6 +47,14 @@ def decide_entries(entries: DataFrame, symbol_cap: int, exchange_cap: int) -> Da
     return decided.drop("fills", "arrival")
 
 
+def fills_under_cap(entries: DataFrame, cap: int) -> DataFrame:
+    """The entries that are filled if each `symbol` has a cap of its own, and a position counts until its `release`.
+
+    No two entries of a symbol may have the same `arrival`.
+    """
+    return _settled_fills(checkpoint(entries.selectExpr("symbol AS exchange", *_ENTRY[:-1], "1 AS turn")), cap, cap)
+
+
 def _settled_fills(contenders: DataFrame, symbol_cap: int, exchange_cap: int) -> DataFrame:
     def play(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_BOOK).applyInPandas(_book_keeper(symbol_cap, exchange_cap), rows.schema)

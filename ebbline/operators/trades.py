@@ -115,3 +115,19 @@ def totals(trades: DataFrame, *keys: str) -> DataFrame:
         exact_total("pnl_points").alias("total_points"),
         exact_total("pnl_dollars").alias("total_dollars"),
     )
+
+
+def next_orders(signals: Series, rule: Rule) -> DataFrame:
+    """Per symbol of a `signal_series` with `next_ts`: its `bars`, the last one, and the order for the next open."""
+    cap = rule.max_open_positions
+    symbols = signals.upcoming(sold_at=F.expr("if(signal_exit, next_ts, NULL)")).rows.groupBy("symbol")
+    last_bars = symbols.agg(
+        F.count("*").alias("bars"),
+        *(F.max_by(name, "ts").alias(name) for name in ("ts", "ibs", "signal_entry", "signal_exit")),
+        F.expr(f"int(least(count_if(signal_entry AND next_ts IS NOT NULL AND sold_at IS NULL), {cap})) AS positions"),
+    )
+    action = f"""CASE WHEN signal_exit AND positions > 0 THEN 'sell'
+                      WHEN signal_entry AND positions < {cap} THEN 'buy'
+                      WHEN positions > 0 THEN 'hold' ELSE 'none' END"""
+    orders = last_bars.selectExpr("symbol", "bars", "ts", "ibs", "positions", f"{action} AS action")
+    return orders.selectExpr("*", "CASE action WHEN 'sell' THEN positions WHEN 'buy' THEN 1 ELSE 0 END AS quantity")

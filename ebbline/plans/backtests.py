@@ -16,12 +16,14 @@ from ebbline.operators.ranges import locate_ranges
 from ebbline.operators.requests import resolve_requests
 from ebbline.operators.series import count, following, latest
 from ebbline.operators.signals import next_bar, signal_series, tradable_series, with_cycles
+from ebbline.operators.stops import stopped_positions
 from ebbline.operators.sweeps import as_parameter_sets, positions_in_ranges
-from ebbline.operators.trades import backtest, closed_trades, positions, totals
+from ebbline.operators.trades import backtest, closed_trades, next_orders, positions, totals
 from ebbline.settings import ALL_DATES, DEFAULT_RULE, DateRange, Rule
-from ebbline.sources.exports import trade_record_csv
+from ebbline.sources.exports import stopped_record_csv, trade_record_csv
 from ebbline.sources.folders import PathLike, checkpoint, output_folder
-from ebbline.sources.saved import CsvTable, KeyedTable, together
+from ebbline.sources.keyed import KeyedTable
+from ebbline.sources.saved import CsvTable, together
 from ebbline.sources.tables import TRADE_COLUMNS, read_bars, read_instruments, read_parameter_sets, read_table
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,27 @@ def backtest_trades(
     return save_trade_record(trades, trade_record_csv(output_folder(spark, out_dir)))
 
 
+def stop_loss_backtest(
+    spark: SparkSession,
+    data_dir: PathLike,
+    out_dir: PathLike | None = None,
+    *,
+    rule: Rule = DEFAULT_RULE,
+    stop_distance: float = 0.02,
+) -> DataFrame:
+    """Backtest the rule with a stop under every position, and save the trades as the CSV table `stopped_trade_record`.
+
+    A stop that the open has gapped through fills at that open, and a stopped position frees room under
+    the cap. `exit_reason` is 'signal', 'gap' or 'stop'.
+
+    Args:
+        stop_distance: How far a stop lies below its entry price, as a fraction.
+    """
+    held = stopped_positions(tradable_series(read_bars(spark, data_dir), rule), rule, stop_distance)
+    record = stopped_record_csv(output_folder(spark, out_dir))
+    return save_trade_record(closed_trades(held, read_instruments(spark, data_dir)).select(*record.columns), record)
+
+
 def run_totals(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Total each symbol's backtest: trades, wins, losses, points and dollars; zeros without trades."""
     bars = read_bars(spark, data_dir)
@@ -126,18 +149,8 @@ def open_positions(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFA
 
 def next_open_orders(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Screen every symbol's last bar and say what to buy or sell at the next open."""
-    cap = rule.max_open_positions
     signals = signal_series(read_bars(spark, data_dir), rule, next_ts=following("ts"))
-    symbols = signals.upcoming(sold_at=F.expr("if(signal_exit, next_ts, NULL)")).rows.groupBy("symbol")
-    last_bars = symbols.agg(
-        *(F.max_by(name, "ts").alias(name) for name in ("ts", "ibs", "signal_entry", "signal_exit")),
-        F.expr(f"int(least(count_if(signal_entry AND next_ts IS NOT NULL AND sold_at IS NULL), {cap})) AS positions"),
-    )
-    action = f"""CASE WHEN signal_exit AND positions > 0 THEN 'sell'
-                      WHEN signal_entry AND positions < {cap} THEN 'buy'
-                      WHEN positions > 0 THEN 'hold' ELSE 'none' END"""
-    orders = last_bars.selectExpr("symbol", "ts", "ibs", "positions", f"{action} AS action")
-    return orders.selectExpr("*", "CASE action WHEN 'sell' THEN positions WHEN 'buy' THEN 1 ELSE 0 END AS quantity")
+    return next_orders(signals, rule).drop("bars")
 
 
 def configured_backtests(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
