@@ -15,6 +15,10 @@ BAR_KEY = ("symbol", "ts")
 
 # New shares per old share from a bar on; 1 unless the bar records a usable split.
 SPLIT_RATIO = "if(stock_splits > 0 AND stock_splits < double('Infinity'), stock_splits, 1)"
+# What a bar's split and dividend multiply all earlier prices by. It needs the `previous_close`.
+ACTION_FACTOR = (
+    f"(1 / {SPLIT_RATIO} * if(dividends > 0 AND dividends < previous_close, 1 - dividends / previous_close, 1))"
+)
 
 
 def latest_bars(versions: DataFrame) -> DataFrame:
@@ -82,9 +86,7 @@ def resample(bars: DataFrame) -> DataFrame:
 
 def adjust_for_corporate_actions(bars: DataFrame) -> DataFrame:
     """Scale each bar's prices by the `factor` that undoes all later splits and dividends."""
-    dividend = "if(dividends > 0 AND dividends < previous_close, 1 - dividends / previous_close, 1)"
-    events = product(f"1 / {SPLIT_RATIO} * {dividend}")
-    series = bar_series(bars, previous_close=previous("close")).after(factor=events)
+    series = bar_series(bars, previous_close=previous("close")).after(factor=product(ACTION_FACTOR))
     return series.rows.fillna({"factor": 1.0}).selectExpr(
         *BAR_KEY, "factor", *(f"{price} * factor AS {price}" for price in PRICES)
     )

@@ -1,5 +1,6 @@
 """The backtest seen as a portfolio: equity over time, attribution and benchmarks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +13,10 @@ from ebbline.operators.instruments import with_instrument
 from ebbline.operators.performance import trade_statistics
 from ebbline.operators.quantiles import profit_distribution
 from ebbline.operators.ranges import extremes_while_open
+from ebbline.operators.returns import bar_returns, daily_exposures, equal_weight_returns, yearly_returns
+from ebbline.operators.scenarios import value_at_risk
 from ebbline.operators.series import Series
+from ebbline.operators.shifts import shift_test
 from ebbline.operators.signals import next_bar, signal_series, tradable_series
 from ebbline.operators.trades import closed_trades, positions
 from ebbline.plans.backtests import stored_trades
@@ -56,6 +60,43 @@ def marked_equity(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAU
     return mark_to_market(_valued_signals(spark, data_dir, rule), rule)
 
 
+def portfolio_returns(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Trade all symbols with equal capital, and give each year's return and risk beside that of holding them all.
+
+    A position takes an equal part of its symbol's capital, which is spread anew over the symbols every day.
+    Returns are fractions, volatility and Sharpe ratio are annualized, and the drawdown starts anew each year.
+    """
+    bars = read_bars(spark, data_dir, "dividends", "stock_splits")
+    return yearly_returns(equal_weight_returns(bar_returns(bars, rule)))
+
+
+def portfolio_value_at_risk(
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    rule: Rule = DEFAULT_RULE,
+    window_days: int = 250,
+    confidence: float = 0.99,
+) -> DataFrame:
+    """Give each day's value at risk and expected shortfall of all positions held, beside the next day's outcome.
+
+    The day's positions are replayed on the returns of each of the last `window_days` market days.
+    Losses are positive dollars, so a `next_pnl` below minus the value at risk is a breach.
+    """
+    bars = read_bars(spark, data_dir, "dividends", "stock_splits")
+    tail = math.ceil(round(window_days * (1 - confidence), 9))
+    return value_at_risk(daily_exposures(bars, read_instruments(spark, data_dir), rule), window_days, tail)
+
+
+def timing_luck_test(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Test for each symbol whether the rule's timing beats the same holdings shifted to every other time.
+
+    Shifting keeps the size and rhythm of the holdings, so a rising market helps every shift alike.
+    `p_value` is the share of the shifts, the rule's own included, that do at least as well.
+    """
+    return shift_test(bar_returns(read_bars(spark, data_dir, "dividends", "stock_splits"), rule))
+
+
 def buy_and_hold_comparison(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Compare each symbol's backtest with holding one unit throughout; `exposure` is its share of bars invested."""
     holdings = with_holdings(_valued_signals(spark, data_dir, rule), rule)
@@ -89,7 +130,7 @@ def stop_loss_comparison(
     """Show per asset class what selling at a fixed loss would have done to the trades with a known profit.
 
     A trade is stopped if a low reaches its stop while it is open. It is sold at exactly that price
-    and frees no room under the cap, so gaps through the stop and replacement trades are left out.
+    and frees no room under the cap, so gaps and replacement trades are left to `stop_loss_backtest`.
     """
     trades = stored_trades(spark, data_dir, rule, "asset_class", "point_value")
     priced = trades.filter("entry_price > 0 AND pnl_dollars IS NOT NULL")
