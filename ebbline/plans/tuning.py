@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.money import total_cents
 from ebbline.functions.utc import utc_month, utc_year
 from ebbline.operators.instruments import with_instrument
+from ebbline.operators.overlap import DEFAULT_PRECISION, set_overlaps
 from ebbline.operators.performance import summarize, with_drawdown
 from ebbline.operators.quantiles import profit_distribution
 from ebbline.operators.sweeps import sweep
@@ -51,6 +52,28 @@ def parameter_sweep(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     )
 
 
+def parameter_entry_overlap(
+    spark: SparkSession, data_dir: PathLike, *, precision: int = DEFAULT_PRECISION
+) -> DataFrame:
+    """Estimate how many entries every two parameter sets share, to show which are really the same strategy.
+
+    An entry is the symbol and entry time of a closed trade. `overlap` is the shared part of the entries of
+    either set; null if neither has any.
+
+    Args:
+        precision: A sketch keeps 2 to this power entries. The default errs by about 0.4% of the larger set.
+    """
+    run = _Sweep(spark, data_dir)
+    return set_overlaps(run.backtest.trades, ["symbol", "entry_date"], run.sets, precision).selectExpr(
+        "set_a",
+        "set_b",
+        "size_a AS entries_a",
+        "size_b AS entries_b",
+        "shared AS shared_entries",
+        "try_divide(shared, size_a + size_b - shared) AS overlap",
+    )
+
+
 def parameter_ranking(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Rank the parameter sets within each asset class by how many symbols they make money on."""
     run = _Sweep(spark, data_dir)
