@@ -22,6 +22,8 @@ ROCKSDB_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Runs one more batch whenever the watermark has moved, for queries that emit what it makes final.
+ON_WATERMARK = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
 
 class LiveJob(ABC):
@@ -39,6 +41,11 @@ class LiveJob(ABC):
     def __init__(self, out: Folder) -> None:
         self.out = out
 
+    @property
+    def feed_schema(self) -> str:
+        """The columns of the files in the feed."""
+        return schema_of(self.feed_table)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Streaming operators to apply before rows reach `apply`."""
         return stream
@@ -49,7 +56,7 @@ class LiveJob(ABC):
 
     def start(self, feed: Folder, files_per_batch: int | None = None, **trigger: str | bool) -> StreamingQuery:
         """Start the query where it last stopped. `trigger` is passed on, such as `processingTime="1 minute"`."""
-        reader = feed.spark.readStream.schema(schema_of(self.feed_table)).option("recursiveFileLookup", "true")
+        reader = feed.spark.readStream.schema(self.feed_schema).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
@@ -58,7 +65,7 @@ class LiveJob(ABC):
             .foreachBatch(lambda batch, number: self.apply(batch, number + 1))
             .option("checkpointLocation", str(self.out / "stream_progress"))
         )
-        # A query keeps the settings that it starts with. No job here emits anything unless rows arrive.
+        # A query keeps the settings that it starts with. Most jobs emit nothing unless rows arrive.
         settings = {
             "spark.sql.shuffle.partitions": str(fixed_partitions(feed.spark)),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -98,7 +105,7 @@ def replay(rows: DataFrame, arrival: str, out: Folder, deliveries: int) -> Itera
         cuts = timed.approxQuantile("delivery", [part / deliveries for part in range(1, deliveries)], 0.01)
         number = sum(((F.col("delivery") > cut).cast("int") for cut in cuts), F.lit(0))
         staging.replace(timed.withColumn("delivery", number))
-    staged = staging.versions()[-1].folder
+    staged = staging.newest().folder
     feed = out / "feed"
     waiting = [name for name in staged.names() if name.startswith("delivery=")]
     for name in sorted(waiting, key=lambda name: int(name.partition("=")[2])):

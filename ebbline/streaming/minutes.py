@@ -1,6 +1,6 @@
 """One-minute bars from a live tick feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.strength import trading_ibs
@@ -14,8 +14,54 @@ from ebbline.streaming.feeds import DEFAULT_DELIVERIES, LiveJob, replay, thin_co
 MAX_DELAY_SECONDS = 600
 
 _BAR_COLUMNS = ("symbol", "ts", *PRICES, "volume", "tick_count", "ibs")
-# How the columns of two parts of the same minute combine.
-_MERGES = {"first_tick": F.min, "last_tick": F.max, "high": F.max, "low": F.min, "volume": F.sum, "tick_count": F.sum}
+# How the columns of two parts of the same bar combine.
+_MERGES = {
+    **dict.fromkeys(("first_tick", "low"), F.min),
+    **dict.fromkeys(("last_tick", "high"), F.max),
+    **dict.fromkeys(("volume", "tick_count", "traded", "turnover"), F.sum),
+}
+
+
+def screened_ticks(stream: DataFrame, max_delay_seconds: int) -> DataFrame:
+    """Each tick of a stream once, with the `reason` why it does not count, if any: 'invalid_price' or 'late'."""
+    is_invalid = F.expr(f"({HAS_VALID_PRICE}) IS NOT TRUE")
+    is_late = F.col("received_at") > add_seconds("ts", max_delay_seconds)
+    return (
+        thin_copies(stream, "tick_id")
+        .withWatermark("received_at", f"{max_delay_seconds + 1} seconds")
+        .dropDuplicates(["tick_id", "received_at"])
+        .withColumn("reason", F.when(is_invalid, "invalid_price").when(is_late, "late"))
+    )
+
+
+def as_bars(ticks: DataFrame) -> DataFrame:
+    """Each tick as a bar of its own. `traded` and `turnover` count only positive quantities."""
+    return ticks.selectExpr(
+        "symbol",
+        "ts",
+        "struct(ts, tick_id, price) AS first_tick",
+        "struct(ts, tick_id, price) AS last_tick",
+        "price AS high",
+        "price AS low",
+        "coalesce(quantity, 0) AS volume",
+        "1L AS tick_count",
+        "double(greatest(quantity, 0)) AS traded",
+        "greatest(quantity, 0) * price AS turnover",
+    )
+
+
+def merges(parts: DataFrame) -> list[Column]:
+    """Aggregates: the bar that a group of such parts make together."""
+    return [merge(name).alias(name) for name, merge in _MERGES.items() if name in parts.columns]
+
+
+def merged_minutes(ticks: DataFrame, unfinished: DataFrame | None) -> DataFrame:
+    """The one-minute bars of new ticks together with an earlier result of this function."""
+    parts = as_bars(ticks).withColumn("ts", utc_minute("ts"))
+    if unfinished is not None:
+        parts = parts.union(unfinished.select(*parts.columns))
+    prices = {"open": F.col("first_tick.price"), "close": F.col("last_tick.price"), "ibs": trading_ibs()}
+    return parts.groupBy("symbol", "ts").agg(*merges(parts)).withColumns(prices)
 
 
 class LiveMinuteBars(LiveJob):
@@ -40,20 +86,14 @@ class LiveMinuteBars(LiveJob):
         self.set_aside = SavedTable(out / "ticks_set_aside")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_invalid = F.expr(f"({HAS_VALID_PRICE}) IS NOT TRUE")
-        is_late = F.col("received_at") > add_seconds("ts", self.max_delay_seconds)
-        return (
-            thin_copies(stream, "tick_id")
-            .withWatermark("received_at", f"{self.max_delay_seconds + 1} seconds")
-            .dropDuplicates(["tick_id", "received_at"])
-            .withColumn("reason", F.when(is_invalid, "invalid_price").when(is_late, "late"))
-        )
+        return screened_ticks(stream, self.max_delay_seconds)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         ticks = checkpoint(batch)
+        unfinished = self.unfinished.read(through=version - 1) if version > 1 else None
         bars, (clock,) = together(
             ticks.sparkSession,
-            lambda: checkpoint(self._updated_minutes(ticks.filter("reason IS NULL"), version)),
+            lambda: checkpoint(merged_minutes(ticks.filter("reason IS NULL"), unfinished)),
             ticks.agg(F.unix_seconds(F.max("received_at"))).first,
         )
         last_arrival = F.unix_seconds("ts") + 60 + 2 * self.max_delay_seconds
@@ -67,29 +107,9 @@ class LiveMinuteBars(LiveJob):
 
     def bars(self) -> DataFrame:
         """All bars so far, the unfinished ones included, as of the last batch that saved both tables."""
-        version = min(table.versions()[-1].number for table in (self.finished, self.unfinished))
+        version = min(table.newest().number for table in (self.finished, self.unfinished))
         return self.finished.read(version).union(self.unfinished.read(version).select(*_BAR_COLUMNS))
 
-    def _updated_minutes(self, ticks: DataFrame, version: int) -> DataFrame:
-        """The unfinished bars merged with new ticks, each of which is a bar of its own."""
-        tick = "struct(ts, tick_id, price)"
-        parts = ticks.selectExpr(
-            "symbol",
-            "ts",
-            f"{tick} AS first_tick",
-            f"{tick} AS last_tick",
-            "price AS high",
-            "price AS low",
-            "coalesce(quantity, 0) AS volume",
-            "1L AS tick_count",
-        ).withColumn("ts", utc_minute("ts"))
-        if version > 1:
-            parts = parts.union(self.unfinished.read(through=version - 1).select(*parts.columns))
-        merged = parts.groupBy("symbol", "ts").agg(*(merge(name).alias(name) for name, merge in _MERGES.items()))
-        return merged.withColumns(
-            {"open": F.col("first_tick.price"), "close": F.col("last_tick.price"), "ibs": trading_ibs()}
-        )
-
 
 def stream_minute_bars(
     spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, deliveries: int = DEFAULT_DELIVERIES
