@@ -5,12 +5,14 @@ files, cannot read them together. Columns are instead located per file and cells
 position. No input can raise an error: whatever is wrong with a line or a file becomes a reason.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.operators.joins import look_up
+from ebbline.sources.files import read_files
 from ebbline.sources.folders import Folder, PathLike, checkpoint
 from ebbline.sources.tables import PRICES, InputError, clean_prices
 
@@ -22,6 +24,8 @@ _LINES_PER_BLOCK = 2_000
 _NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # A time in the longest form. Its tail completes a shorter one to midnight and to UTC.
 _FULL_TIME = "yyyy-MM-dd 00:00:00+00:00"
+# The names of files and folders that Spark's readers pass over.
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*", re.DOTALL)
 _QUOTED_OR_PLAIN = r'(?: *+"(?:[^"]++|"")*+")?+[^,\n]*+'
 
 
@@ -68,16 +72,22 @@ ORDINARY_CSV = Dialect(
 def read_csv_downloads(spark: SparkSession, csv_dir: PathLike) -> DataFrame:
     """The CSV files under a folder in the shape of bar_files, fetched when they were last modified.
 
-    A file is named `<symbol>.csv` or lies in a folder `symbol=<symbol>`. Symbols may be percent-encoded.
+    A file is named `<symbol>.csv` or lies in a folder `symbol=<symbol>`. Symbols may be percent-encoded
+    and may start with `.` or `_`. The suffix may be in any case.
+
+    Raises:
+        InputError: The folder is missing, or holds CSV files inside a hidden folder.
     """
-    files = _load_folder(spark, csv_dir, "binaryFile")
-    return files.select(*_identify("path", "modificationTime"), F.col("content").cast("string").alias("content"))
+    files = _as_downloads(_load_folder(spark, csv_dir, "binaryFile"))
+    hidden = _hidden_downloads(Folder(spark, csv_dir))
+    return files if hidden is None else files.union(hidden)
 
 
 def parse_csv_folder(spark: SparkSession, csv_dir: PathLike) -> DataFrame:
     """`parse_lines` for such a folder of ordinary files of any size, which Spark splits over tasks.
 
     No cell may hold a line break. Beyond a file's first split, `line_no` keeps the order but skips numbers.
+    A file with a hidden name is read by one task, though many parse it.
     """
     lines = _load_folder(spark, csv_dir, "text").selectExpr(
         "_metadata.file_path AS uri",
@@ -96,14 +106,34 @@ def parse_csv_folder(spark: SparkSession, csv_dir: PathLike) -> DataFrame:
     )
     layouts = checkpoint(_with_layout(layouts.withColumn("names", _names("header", ORDINARY_CSV))).drop("header"))
     numbered = look_up(lines, layouts, ["uri", "split"]).withColumn("line_no", F.expr("offset + read_as"))
-    return _parsed(numbered, ORDINARY_CSV)
+    parsed, hidden = _parsed(numbered, ORDINARY_CSV), _hidden_downloads(Folder(spark, csv_dir))
+    return parsed if hidden is None else parsed.union(parse_lines(hidden, ORDINARY_CSV))
+
+
+def _as_downloads(files: DataFrame) -> DataFrame:
+    return files.select(*_identify("path", "modificationTime"), F.col("content").cast("string").alias("content"))
+
+
+def _hidden_downloads(folder: Folder) -> DataFrame | None:
+    """The files that `_load_folder` misses, such as `.DJI.csv`; None if there are none.
+
+    Hidden folders hold backups and unfinished writes more often than bars, so their files are refused by name.
+    """
+    hidden, pattern = [], "*"
+    while paths := folder.matching(pattern):
+        files = (path for path in paths if path.lower().endswith(".csv"))
+        hidden += [path for path in files if any(map(_HIDDEN_NAME.fullmatch, path.split("/")))]
+        pattern += "/*"
+    if buried := [path for path in hidden if any(map(_HIDDEN_NAME.fullmatch, path.split("/")[:-1]))]:
+        raise InputError(f"move these CSV files out of the hidden folders of {folder}: {', '.join(buried)}")
+    return _as_downloads(read_files(folder, hidden)) if hidden else None
 
 
 def _load_folder(spark: SparkSession, csv_dir: PathLike, file_format: str) -> DataFrame:
     folder = Folder(spark, csv_dir)
     if not folder.exists():
         raise InputError(f"the folder of downloads {folder} is missing")
-    return spark.read.load(str(folder), file_format, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return spark.read.load(str(folder), file_format, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -112,7 +142,7 @@ def _percent_decoded(text: Column) -> Column:
 
 def _identify(path: Column | str, modified: str) -> list[Column]:
     """A file's `file_id`, `symbol` and `fetched_at`."""
-    name = F.regexp_replace(path, r"(?s)^.*/symbol=([^/]*)/[^/]*$|^.*/([^/]*)\.csv$", "$1$2")
+    name = F.regexp_replace(path, r"(?s)^.*/symbol=([^/]*)/[^/]*$|^.*/([^/]*)\.(?i)csv$", "$1$2")
     return [
         F.xxhash64(path, modified).alias("file_id"),
         _percent_decoded(name).alias("symbol"),

@@ -1,10 +1,11 @@
-"""Files under names of one's own choosing, which Spark's writers cannot give them."""
+"""Files under names that Spark's writers cannot give them, or that its readers pass over."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbline.sources.folders import Folder
 
@@ -26,3 +27,19 @@ def write_files(files: DataFrame, folder: Folder) -> int:
             yield batch.select(["path"])
 
     return files.select("path", "content").mapInArrow(write, "path string").count()
+
+
+def read_files(folder: Folder, paths: Sequence[str]) -> DataFrame:
+    """Have the executors read some files of a folder whole: full `path`, `modificationTime` and binary `content`."""
+    uri = folder.uri().rstrip("/")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            modified = file_system.get_file_info(f"{root}/{path}").mtime_ns // 1_000_000
+            with file_system.open_input_stream(f"{root}/{path}", compression=None) as file:
+                yield pa.record_batch({"path": [f"{uri}/{path}"], "modified": [modified], "content": [file.read()]})
+
+    listed = folder.spark.createDataFrame(pa.table({"path": paths}))
+    files = listed.mapInArrow(read, "path string, modified long, content binary")
+    return files.select("path", F.timestamp_millis("modified").alias("modificationTime"), "content")

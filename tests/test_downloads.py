@@ -7,10 +7,11 @@ import pytest
 
 from ebbline.plans.history import download_provider_history, extract_requested_history, read_history
 from ebbline.plans.ingest import import_bar_files, load_csv_folder, validate_bar_files
+from ebbline.plans.onboarding import add_csv_bars
 from ebbline.session import session_settings
-from ebbline.sources.saved import FOLD_SETTING, SavedTable
+from ebbline.sources.saved import SavedTable
 from ebbline.sources.stores import DownloadStore
-from ebbline.sources.tables import PRICES, InputError
+from ebbline.sources.tables import PRICES, InputError, read_bars
 from tests.builders import day, scripted_bars, write_tables
 from tests.compare import values_of
 
@@ -101,10 +102,9 @@ def test_saved_history_outlives_other_batches_empty_answers_and_failed_calls(spa
     bars = [row for request in requests for row in scripted_bars("...", request["symbol"])]
     first = write_tables(tmp_path / "first", price_bars=bars, run_configs=requests[:3])
     second = write_tables(tmp_path / "second", price_bars=bars, run_configs=requests[3:])
-    with session_settings(spark, {FOLD_SETTING: "2"}):
-        extract_requested_history(spark, first, out.path)
-        assert values_of(extract_requested_history(spark, second, out.path), "config_id") == [(3,)]
-        download_provider_history(spark, first, out.path, provider=made_up_provider)
+    extract_requested_history(spark, first, out.path)
+    assert values_of(extract_requested_history(spark, second, out.path), "config_id") == [(3,)]
+    download_provider_history(spark, first, out.path, provider=made_up_provider)
     assert [read_history(spark, out.path, config_id).count() for config_id in range(4)] == [3, 3, 1, 3]
 
 
@@ -138,3 +138,23 @@ def test_ordinary_csv_with_quotes_and_iso_times_is_loaded_however_files_are_spli
         load_csv_folder(spark, folder)
     with pytest.raises(InputError, match="is missing"):
         load_csv_folder(spark, tmp_path / "nowhere")
+
+
+@pytest.mark.parametrize("names", [[".DJI.csv"], [".DJI.csv", "_X.csv", "BBB.CSV", "_Y=F.Csv", "deep/er/. é%.CSV"]])
+def test_every_csv_file_is_loaded_or_named_in_an_error(spark, tmp_path, names):
+    folder, data = tmp_path / "my files", tmp_path / "data"
+    for name in [*names, "notes.txt", "_SUCCESS"]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"{HEADER}\n2024-01-01,1,2,3,4")
+    expected = sorted((name.rpartition("/")[2][:-4], 4) for name in names)
+    for multi_line in (False, True):
+        assert values_of(load_csv_folder(spark, folder, multi_line=multi_line), "symbol", "close") == expected
+        add_csv_bars(spark, data, csv_dir=folder)
+        assert values_of(read_bars(spark, data), "symbol", "close") == expected
+
+    (folder / "_old").mkdir()
+    (folder / "_old" / "AAA.csv").write_text(HEADER)
+    with pytest.raises(InputError, match="_old/AAA.csv"):
+        load_csv_folder(spark, folder)
+    with pytest.raises(InputError, match="_old/AAA.csv"):
+        add_csv_bars(spark, data, csv_dir=folder)
