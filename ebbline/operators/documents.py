@@ -21,6 +21,7 @@ _STYLE = (
     "text{fill:currentColor;font-size:11px}.axis{writing-mode:vertical-rl}"
     "svg .up,svg .entry,svg .win{color:#087443}svg .down,svg .exit,svg .loss{color:#b42318}"
     ".floor,.bought{color:#175cd3}.entry,.exit{stroke-width:6}.bought,.sold{stroke-width:8;stroke-linecap:square}"
+    ".equity{color:#175cd3;stroke-width:6}.zero{color:#999}[data-mark]:hover{stroke-width:12}text{pointer-events:none}"
 )
 _SYMBOLS_PER_PAGE = 500
 
@@ -32,6 +33,7 @@ _ITEMS = {
     "axis_labels": '<text class="axis"',
     "trades": "<tr data-trade_no=",
 }
+_MARK = '<path [^>]*data-mark="([a-z_]+)" data-bar="([0-9-]+)"[^>]*><title>[^<]* ([^< ]+)</title>'
 _KEY_FIGURES = ("win_rate", "total_pnl", "max_drawdown")
 
 
@@ -73,10 +75,9 @@ def page_contents(files: DataFrame) -> DataFrame:
     def counted(name: str, pattern: str, text: Column | str = "html") -> Column:
         return F.zeroifnull(F.sum(F.regexp_count(text, F.lit(pattern)))).alias(name)
 
-    symbol = F.url_decode(F.regexp_extract("html", '<nav data-symbol="([^"]*)"', 1))
     return (
-        files.filter(F.col("html").contains("<nav data-symbol="))
-        .groupBy(symbol.alias("symbol"))
+        _symbol_pages(files)
+        .groupBy("symbol")
         .agg(
             *(
                 F.max(F.when(F.col("path").endswith(f"-{kind}-1.html"), F.col("path"))).alias(f"{kind}_path")
@@ -90,6 +91,31 @@ def page_contents(files: DataFrame) -> DataFrame:
     )
 
 
+def page_marks(files: DataFrame) -> DataFrame:
+    """Each `mark` in the files of a `report_site`, once, with the `value` that it shows on hover.
+
+    `axis_low` and `axis_high` are the labels at the ends of the equity axis, on pages that have one.
+    """
+
+    def number(text: Column) -> Column:
+        return F.nanvl(F.translate(text, "$,", "").try_cast("double"), F.lit(None))
+
+    ends = {
+        f"axis_{end}": number(F.regexp_extract("html", f'<text data-scale="{end}"[^>]*>([^<]*)', 1))
+        for end in ("low", "high")
+    }
+    pages = _symbol_pages(files).withColumns(ends)
+    marks = pages.select("symbol", *ends, F.explode(F.regexp_extract_all("html", F.lit(_MARK), 0)).alias("element"))
+    kind, bar_index, value = (F.regexp_extract("element", _MARK, group) for group in (1, 2, 3))
+    fields = (kind.alias("mark"), bar_index.cast("long").alias("bar_index"), number(value).alias("value"))
+    return marks.select("symbol", *fields, *ends).distinct()
+
+
+def _symbol_pages(files: DataFrame) -> DataFrame:
+    symbol = F.url_decode(F.regexp_extract("html", '<nav data-symbol="([^"]*)"', 1))
+    return files.filter(F.col("html").contains("<nav data-symbol=")).withColumn("symbol", symbol)
+
+
 def _file(kind: Column | str, page: Column | int) -> Column:
     """A page's file name. The digest keeps symbols apart that differ only in case or punctuation."""
     readable = F.regexp_replace(F.substring("symbol", 1, 24), "[^A-Za-z0-9]", "")

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.display import money_text
+from ebbline.functions.display import money_text, plain_text
 from ebbline.functions.markup import escaped, in_order_of, joined, whole
 from ebbline.functions.utc import day_label
 from ebbline.operators.performance import by_year, summarize
 from ebbline.operators.reports import HEADLINE_FIGURES, headline_text, trade_text, yearly_text
-from ebbline.operators.series import Series, count
+from ebbline.operators.series import Series, count, highest
 
 # Per chart, the factors that set an entry dot below the low and an exit dot above the high.
 MARKER_OFFSETS = {"trades": (0.995, 1.005), "signals": (0.999, 1.001)}
@@ -22,6 +22,8 @@ AXIS_LABELS = 30
 BARS_PER_PAGE = 250
 TRADES_PER_PAGE = 500
 
+# The distance between stacked marks, as a share of the chart's height.
+_STACKING_STEP = 0.03
 _YEAR_COLUMNS = ("year", "trades", "win_rate", "avg_pnl", "profit_factor", "sharpe", "sortino", "total_pnl")
 _TRADE_COLUMNS = ("entry_day", "entry_price", "exit_day", "exit_price", "result", "pnl_points", "pnl_dollars")
 
@@ -34,7 +36,7 @@ def has_axis_label(labels: int = AXIS_LABELS) -> Column:
 def dashboard_bodies(curve: Series, trades_per_page: int = TRADES_PER_PAGE) -> DataFrame:
     """For each series `with_drawdown` that has a `trade_no`, its equity curve and trade list, page by page.
 
-    The first page also shows the figures and the yearly table of the whole series.
+    All pages draw the curve on one scale. The first also shows the figures and the yearly table of the whole series.
     """
     (key,) = curve.keys
     figures = (joined(f'<tr>{_heading(name)}<td id="{name}">', F.col(name), "</td></tr>") for name in HEADLINE_FIGURES)
@@ -42,9 +44,10 @@ def dashboard_bodies(curve: Series, trades_per_page: int = TRADES_PER_PAGE) -> D
     overview = joined("<table>", *figures, "</table><h2>By year of entry</h2>", F.col("years"))
     fronts = headline_text(summarize(curve), key).join(years, key)
 
-    priced = curve.rows.withColumn("equity", F.expr("if(pnl_dollars IS NULL, NULL, equity_cents / 100)"))
+    priced = curve.with_columns(equity=F.expr("if(pnl_dollars IS NULL, NULL, equity_cents / 100)"))
+    scaled = priced.overall(above_zero=highest("greatest(equity, 1)"), below_zero=highest("greatest(0 - equity, 0)"))
     return (
-        trade_text(priced, key, "trade_no", "equity")
+        trade_text(scaled.rows, key, "trade_no", "equity", "above_zero", "below_zero")
         .groupBy(key, F.expr(f"trade_no DIV {trades_per_page} AS page"))
         .agg(joined(_equity_chart(), "<h2>Trades</h2>", _table(_TRADE_COLUMNS, "trade_no")).alias("trades"))
         .join(fronts.select(key, F.lit(0).alias("page"), overview.alias("overview")), [key, "page"], "left")
@@ -61,8 +64,8 @@ def chart_bodies(signals: Series, trades: DataFrame, bars_per_page: int = BARS_P
     shapes = joined(
         whole('<g class="candle">', wick, body, "</g>"),
         _path("floor", "M", F.expr("bar_index - 0.5"), " ", -F.col("min_last_days"), "h1"),
-        F.when(F.col("signal_entry"), _path("entry", "M", x, " ", -F.col("low") * below, "h0")),
-        F.when(F.col("signal_exit"), _path("exit", "M", x, " ", -F.col("high") * above, "h0")),
+        _signal_mark("entry", F.col("low") * below),
+        _signal_mark("exit", F.col("high") * above),
     )
 
     def across(index: Column) -> Column:
@@ -76,8 +79,8 @@ def chart_bodies(signals: Series, trades: DataFrame, bars_per_page: int = BARS_P
         .agg(
             in_order_of("bar_index", F.col("shapes")).alias("shapes"),
             in_order_of("bar_index", F.col("label")).alias("labels"),
-            F.expr(f"coalesce(min(least(low, min_last_days, if(signal_entry, low * {below}D, NULL))), 0) AS bottom"),
-            F.expr(f"coalesce(max(greatest(high, if(signal_exit, high * {above}D, NULL))), 0) AS top"),
+            F.expr(f"nvl(min(least(open, low, min_last_days, if(signal_entry, low * {below}D, NULL))), 0) AS bottom"),
+            F.expr(f"nvl(max(greatest(open, high, if(signal_exit, high * {above}D, NULL))), 0) AS top"),
             joined(day_label(F.min("ts")), " to ", day_label(F.max("ts"))).alias("dates"),
         )
     )
@@ -87,13 +90,24 @@ def chart_bodies(signals: Series, trades: DataFrame, bars_per_page: int = BARS_P
     on_page = trades.selectExpr("*", crossed).groupBy("symbol", "page")
     height = F.expr("greatest(top - bottom, 1e-6)")
 
+    def exit_level(trade: Column) -> Column:
+        """The marks of trades that share an exit are stacked towards the middle, so that each can be pointed at."""
+        sharing = F.filter("trades", lambda other: (other.exit_index == trade.exit_index) & (other < trade))
+        inwards = F.when(2 * trade.exit_price > F.expr("top + bottom"), -1).otherwise(1)
+        return trade.exit_price + inwards * F.size(sharing) * height * _STACKING_STEP
+
     def line(trade: Column) -> Column:
         start, end = (trade.entry_index, " ", -trade.entry_price), (trade.exit_index, " ", -trade.exit_price)
-        marks = (_path("bought", "M", *start, "h0"), _path(whole("sold ", trade.result), "M", *end, "h0"))
-        return joined(_path(trade.result, "M", *start, "L", *end), *marks)
+        bought = _dot(trade.entry_index, trade.entry_price, "Entry at ", plain_text(trade.entry_price))
+        sold = _dot(trade.exit_index, exit_level(trade), "Exit, ", trade.result, " of ", money_text(trade.pnl_dollars))
+        return joined(
+            _path(trade.result, "M", *start, "L", *end),
+            _mark("bought", "entry", trade.entry_index, bought),
+            _mark(whole("sold ", trade.result), whole("exit_", trade.result), trade.entry_index, sold),
+        )
 
     def profit(trade: Column) -> Column:
-        down = F.round(100 * (F.col("top") - trade.exit_price) / height, 2)
+        down = F.round(100 * (F.col("top") - exit_level(trade)) / height, 2)
         place = ('<text class="', trade.result, '" x="', across(trade.exit_index), '%" y="', down, '%" dy="-8">')
         is_sold_here = trade.exit_index < (F.col("page") + 1) * bars_per_page
         return F.when(is_sold_here, whole(*place, money_text(trade.pnl_dollars), "</text>"))
@@ -121,17 +135,38 @@ def _table(columns: Sequence[str], order: str) -> Column:
 
 
 def _equity_chart() -> Column:
-    """Aggregate: a line through every known `equity` of a group; null if there is none."""
-    low, high, first, last = F.min("equity"), F.max("equity"), F.min("trade_no"), F.max("trade_no")
-    box = F.concat_ws(" ", first, -high, F.greatest(last - first, F.lit(1)), F.greatest(high - low, F.lit(1)))
+    """Aggregate: a line through every known `equity` of a page, on the scale of the whole series; null without any."""
+    low, high, first, last = 0 - F.max("below_zero"), F.max("above_zero"), F.min("trade_no"), F.max("trade_no")
+    x, y = F.col("trade_no"), F.col("equity")
+    box = F.concat_ws(" ", first - 0.5, -high, last - first + 1, high - low)
+    point = _mark("equity", "equity", F.col("entry_index"), _dot(x, y, "Equity after trade ", x, ": ", money_text(y)))
     return whole(
-        *("<h2>Equity by trade, from ", F.when(low.isNotNull(), money_text(low)), " to ", money_text(high), "</h2>"),
-        *('<svg class="chart" preserveAspectRatio="none" viewBox="', box, '"><polyline points="'),
-        in_order_of("trade_no", whole(F.col("trade_no"), ",", -F.col("equity"), " ")),
-        '"/></svg>',
+        *("<h2>Equity after trades ", F.when(F.count(y) > 0, first), " to ", last, "</h2>"),
+        *('<svg class="chart"><svg overflow="visible" preserveAspectRatio="none" viewBox="', box, '">'),
+        _path("zero", "M", first - 0.5, " 0H", last + 0.5),
+        *('<polyline points="', in_order_of("trade_no", whole(x, ",", -y, " ")), '"/>', in_order_of("trade_no", point)),
+        *('</svg><text data-scale="high" x="4" y="12">', money_text(high), "</text>"),
+        *('<text data-scale="low" x="4" y="99%">', money_text(low), "</text>"),
+        *('<text y="105%">Trade ', first, '</text><text x="100%" y="105%" text-anchor="end">Trade ', last, "</text>"),
+        "</svg>",
     )
 
 
+def _signal_mark(tag: str, level: Column) -> Column:
+    caption = (f"{tag.capitalize()} signal on ", day_label("ts"), ", IBS ", plain_text(F.col("ibs")))
+    bar_index = F.col("bar_index")
+    return F.when(F.col(f"signal_{tag}"), _mark(tag, f"{tag}_signal", bar_index, _dot(bar_index, level, *caption)))
+
+
+def _mark(style: Column | str, kind: Column | str, bar_index: Column, dot: Column) -> Column:
+    return whole('<path class="', style, '" data-mark="', kind, '" data-bar="', bar_index, '" ', dot, "</path>")
+
+
+def _dot(x: Column, y: Column, *caption: Column | str) -> Column:
+    """The place of a mark, and the caption that a browser shows when the pointer rests on it, ending in its value."""
+    return whole('d="M', x, " ", -y, 'h0"><title>', *caption, "</title>")
+
+
 def _path(style: Column | str, *outline: Column | str) -> Column:
     """An SVG path, or null if a coordinate is missing. Prices are negated, as SVG counts downwards."""
     return whole('<path class="', style, '" d="', *outline, '"/>')

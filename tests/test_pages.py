@@ -15,14 +15,18 @@ from tests.compare import rows_of, values_of
 class _Page(HTMLParser):
     def __init__(self, html):
         super().__init__()
-        self.texts, self.tags = [], defaultdict(list)
+        self.texts, self.tags, self.hovers, self._is_in_mark = [], defaultdict(list), [], False
         self.feed(html)
 
     def handle_starttag(self, tag, attrs):
         self.tags[tag].append(dict(attrs))
+        self._is_in_mark |= "data-mark" in dict(attrs)
+
+    def handle_endtag(self, tag):
+        self._is_in_mark &= tag != "path"
 
     def handle_data(self, data):
-        self.texts.append(data)
+        (self.hovers if self._is_in_mark else self.texts).append(data)
 
 
 def _reachable(start: Path, follow=lambda target: True) -> dict[Path, _Page]:
@@ -45,6 +49,9 @@ def test_dashboard_pages_show_the_figures_the_curve_and_every_trade(spark, tmp_p
     points = [shown[1, page].tags["polyline"][0]["points"].split() for page in range(3)]
     assert points == [["0,-1500.0", "1,-1000.0"], ["3,-1250.0"], ["4,-1240.0"]]
     assert [sum("data-trade_no" in row for row in shown[1, page].tags["tr"]) for page in range(3)] == [2, 2, 1]
+    assert all(shown[1, page].tags["svg"][1]["viewbox"].split()[1::2] == ["-1500.0", "1500.0"] for page in range(3))
+    assert {"$0.00", "$1,500.00"} <= set(shown[1, 2].texts)
+    assert shown[1, 1].hovers == ["Equity after trade 3: $1,250.00"]
 
 
 def test_a_long_run_keeps_every_point_of_its_equity_curve(spark, tmp_path):
@@ -70,6 +77,21 @@ def test_price_charts_show_every_bar_and_a_trade_on_each_page_that_it_crosses(sp
     assert "$80.00" not in shown["<A>", 0].texts and "a" not in shown["<A>", 0].tags
 
 
+def test_every_mark_shows_its_value_and_trades_that_share_an_exit_do_not_hide_each_other(spark, tmp_path):
+    tables = write_tables(tmp_path, price_bars=scripted_bars("." * 9 + "bbs."))
+    page = _Page(price_chart_pages(spark, tables).first().html)
+    assert page.hovers == [
+        "Entry signal on 2024-01-10, IBS 0.01",
+        "Entry signal on 2024-01-11, IBS 0.01",
+        "Exit signal on 2024-01-12, IBS 0.99",
+        "Entry at 110.00",
+        "Exit, win of $40.00",
+        "Entry at 111.00",
+        "Exit, win of $20.00",
+    ]
+    assert len({path["d"] for path in page.tags["path"] if "data-mark" in path}) == len(page.hovers)
+
+
 def test_published_reports_are_labelled_linked_and_replace_earlier_ones(spark, tmp_path, out):
     scripts = {"a/é<": "." * 9 + "bs" * 150 + ".", "A/É<": "...", "": "s"}
     line = "\n{ts:%Y-%m-%d},{open},{high},{low},{close}".format_map
