@@ -5,14 +5,16 @@ import pytest
 from ebbline import Rule
 from ebbline.operators.bars import apply_updates
 from ebbline.operators.signals import signal_series
-from ebbline.operators.trades import backtest
+from ebbline.operators.trades import backtest, totals
 from ebbline.plans.maintenance import merge_bar_updates, refresh_indicators, refresh_trades
+from ebbline.plans.nightly import NightlyTables, nightly_runs
 from ebbline.plans.workflows import ResumableWorkflow, StepFailed, Stopped, full_workflow
 from ebbline.sources.exports import rolling_low_csv, strength_csv, trade_record_csv
-from ebbline.sources.saved import KeyedTable, SavedTable
+from ebbline.sources.keyed import KeyedTable
+from ebbline.sources.saved import SavedTable
 from ebbline.sources.tables import InputError, read_bar_updates, read_bars, read_instruments
 from tests.builders import files_under, scripted_bars, write_table, write_tables
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, values_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, stated_rows, values_of
 
 
 def test_a_second_full_workflow_gives_the_same_tables(spark, awkward, out):
@@ -90,3 +92,27 @@ def test_refreshed_trades_equal_recomputed_ones_even_where_none_are_left(spark,
     assert refresh_trades(spark, awkward, out.path).count() == 0
     recomputed = backtest(_updated_bars(spark, awkward), read_instruments(spark, awkward), Rule()).trades
     assert_same_rows(rows_of(KeyedTable(out / "trades", "symbol").read()), rows_of(recomputed))
+
+
+def test_a_failed_night_logs_no_orders_and_running_it_again_leaves_all_tables_current(spark, awkward, out, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    first_night = min(row["run_date"] for row in stated_rows(awkward, "nightly_runs"))
+    tables = NightlyTables(out, read_instruments(spark, awkward))
+    logged = rows_of(nightly_runs(spark, awkward, out.path, through=first_night))
+    with monkeypatch.context() as patched, pytest.raises(StepFailed, match="step 'refresh'"):
+        patched.setattr(NightlyTables, "_refresh_indicators", stop)
+        nightly_runs(spark, awkward, out.path)
+    assert_same_rows(rows_of(tables.orders.read()), logged)
+
+    assert_matches_sql(nightly_runs(spark, awkward, out.path), awkward, "nightly_runs")
+    recomputed = backtest(_updated_bars(spark, awkward), tables.instruments, Rule())
+    indicators = tables.indicators.read()
+    assert_same_rows(rows_of(indicators), rows_of(recomputed.bars.rows.select(*indicators.columns)))
+    assert_same_rows(rows_of(tables.trades.read()), rows_of(recomputed.trades))
+    assert_same_rows(rows_of(tables.totals.read().filter("trades > 0")), rows_of(totals(recomputed.trades, "symbol")))
+
+    all_files = files_under(out)
+    nightly_runs(spark, awkward, out.path)
+    assert files_under(out) == all_files
