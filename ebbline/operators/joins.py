@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from ebbline.operators.series import in_order
 
-# A lookup table of a few short columns fits on every executor up to this many rows.
+# A lookup table is broadcast up to this many rows and this many bytes of values.
 BROADCAST_ROWS_SETTING = "spark.ebbline.lookup.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.ebbline.lookup.maxBroadcastBytes"
+_BROADCAST_LIMITS = {BROADCAST_ROWS_SETTING: 1_000_000, BROADCAST_BYTES_SETTING: 64 << 20}
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
@@ -29,9 +32,19 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """`attach` for a table that is cheap to count: if it proves small, `rows` are not shuffled at all."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return _join(rows, table, keys, how, "broadcast" if table.count() <= limit else "merge")
+    """`attach` for a table that is cheap to measure: if it proves small, `rows` are not shuffled at all."""
+    limits = (int(table.sparkSession.conf.get(name, str(default))) for name, default in _BROADCAST_LIMITS.items())
+    is_small = all(size <= limit for size, limit in zip(_measured(table), limits, strict=True))
+    return _join(rows, table, keys, how, "broadcast" if is_small else "merge")
+
+
+def _measured(table: DataFrame) -> tuple[int, int]:
+    """A table's rows and about its bytes. A nested value is measured by its text."""
+    widths = (
+        "8" if isinstance(field.dataType, _FIXED_WIDTH) else f"bigint(zeroifnull(octet_length(string(`{field.name}`))))"
+        for field in table.schema
+    )
+    return tuple(table.selectExpr("count(*)", f"zeroifnull(sum({' + '.join(widths)}))").collect()[0])
 
 
 def first_at_or_after(probes: DataFrame, rows: DataFrame, value: str) -> DataFrame:

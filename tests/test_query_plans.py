@@ -5,12 +5,14 @@ import re
 import pytest
 
 from ebbline import Rule
+from ebbline.operators.joins import BROADCAST_BYTES_SETTING, look_up
 from ebbline.plans.backtests import run_totals, stored_trades
 from ebbline.plans.charts import candle_series
 from ebbline.plans.indicators import signal_counts
 from ebbline.plans.portfolio import marked_equity
 from ebbline.plans.reports import headline_report
 from ebbline.plans.tuning import parameter_sweep
+from ebbline.session import session_settings
 
 
 @pytest.fixture
@@ -55,3 +57,10 @@ def test_long_series_are_shuffled_by_chunk_and_capped_before_the_next_shuffle(sp
     assert all("_chunk" in keys for keys in by_series)
     assert "row_number(), 3, Partial" in plan
     assert "count(distinct" not in plan
+
+
+@pytest.mark.parametrize(("value", "is_broadcast"), [("'x'", True), ("struct(repeat('x', 1000))", False)])
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark, plan_of, value, is_broadcast):
+    table = spark.range(10).selectExpr("id", f"{value} AS value")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "5000"}):
+        assert ("Broadcast" in plan_of(look_up(spark.range(100), table, ["id"]))) == is_broadcast
