@@ -4,44 +4,39 @@ One n-gram model is trained on target texts and one on the whole corpus, with th
 order and smoothing. A document that the target model predicts better than the background model
 does is like the target, and not merely easy to predict.
 
-The vocabulary and both models grow with their texts and stay distributed. The most frequent words
-and n-grams are broadcast and looked up in place, and all others are joined. Which way a word or an
-n-gram goes does not change a score.
+A model predicts its own training texts far too well, so the models are cross-fitted: a hash deals all
+texts into two halves, and each half is scored by the vocabulary and the two models of the other. Every
+text trains and is scored, and copies of a text share their half.
+
+Texts are split into words once, and stored in packed blocks. Two exchanges then tell each block which of
+its words the vocabularies know, and how often the other half has its n-grams. So vocabularies and models
+grow with the corpus and are never gathered anywhere. Words and n-grams are known by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import stored, with_total_before
-from ebbline.llm.pieces import (
-    Pieces,
-    as_lists,
-    as_numpy,
-    limit_batches,
-    offsets_of,
-    or_empty,
-    small_batches,
-    text_slices,
-)
-from ebbline.operators.joins import attach, look_up
+from ebbline.llm.exchange import QUESTION, answer, deliver, distinct, opened, pack, questions, unpack
+from ebbline.llm.frames import stored
+from ebbline.llm.pieces import Pieces, as_numpy, offsets_of, or_empty, small_batches
 
 MODELS = ("target", "background")
 
 # The tokens that are not words: the edge of a text, and any word outside the vocabulary.
-_EDGE, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+_EDGE, _UNKNOWN = np.uint64(1), np.uint64(2)
 # Losses are whole millionths of a bit, so that their sums do not depend on the order of adding.
 _PER_BIT = 1_000_000
-_COUNTING_BYTES = 8 << 20
-# A text's tokens travel as bytes, which Spark copies far faster than an array.
-_PACKED = np.dtype("<i4")
+_BLOCK_BYTES = 4 << 20
+_KEYS_PER_OWNER = 1_500_000
+_BLOCK = "half int, n_words long, n_tokens long, doc_ids array<long>, texts binary, words binary, tokens binary"
 
 
 @dataclass(frozen=True)
@@ -49,215 +44,182 @@ class NgramModels:
     """The settings that both models share.
 
     Attributes:
-        discount: Taken from every count and left to the next lower order (interpolated absolute discounting).
+        prior: Each context counts as followed by so many more tokens, spread as the next lower order
+            predicts (hierarchical Dirichlet smoothing; MacKay and Peto, 1995). Single tokens get one each.
         min_word_count: The vocabulary is all words that occur in the target at least so often.
-        broadcast_ngrams: The most n-grams that are broadcast.
-        broadcast_words: The most words that are broadcast.
     """
 
     order: int = 2
-    discount: float = 0.75
+    prior: float = 100.0
     min_word_count: int = 2
-    broadcast_ngrams: int = 1_000_000
-    broadcast_words: int = 100_000
 
     def __post_init__(self) -> None:
-        if self.order < 1 or not 0 < self.discount < 1 or self.min_word_count < 1:
-            raise ValueError("order and min_word_count must be positive, and discount lie between 0 and 1")
+        if self.order < 1 or self.prior <= 0 or self.min_word_count < 1:
+            raise ValueError("order, prior and min_word_count must be positive")
 
 
-def cross_entropy_difference(documents: DataFrame, target: DataFrame, models: NgramModels = NgramModels()) -> DataFrame:
-    """Per `doc_id`: `n_tokens`, bits per token under each model, and their difference `score`; lower is more alike.
+def half_of(text: Column | str) -> Column:
+    """The half, 0 or 1, whose models a text trains."""
+    return F.pmod(F.xxhash64(or_empty(text)), F.lit(2)).cast("int")
 
-    Tokens are the lower-cased words of a whole `text` and then its end, so a null or empty text has
-    one. Every row counts in the models, and rows that share an id, null included, are scored
-    together. Without target texts the target model is uniform. No documents give no rows.
-    """
-    limit_batches(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    target = target.select(F.lit(None).cast("long").alias("doc_id"), or_empty("text").alias("text"))
-    vocabulary = _vocabulary(target, models)
-    base = vocabulary.size + _FIRST_WORD
-    if base**models.order >= 1 << 63:
-        raise ValueError(f"n-grams of order {models.order} over {vocabulary.size} words do not fit into 64 bits")
-    ngrams = _Ngrams(base, models.order)
-    texts, target = _tokenized(texts, vocabulary), _tokenized(target, vocabulary)
-
-    counted = _counts(target, ngrams).selectExpr("gram", "count AS target", "0L AS background")
-    counted = counted.union(_counts(texts, ngrams).selectExpr("gram", "0L", "count"))
-    counts = stored(counted.groupBy("gram").agg(*(F.sum(model).alias(model) for model in MODELS)))
-    losses = _with_probabilities(counts, base, models.order, models.discount).select(
-        "gram",
-        F.col("background").alias("count"),
-        *(F.rint(-F.log2(f"p_{model}") * _PER_BIT).cast("int").alias(model) for model in MODELS),
-    )
 
-    is_frequent = F.col("count") >= _least_frequent_count(counts, "background", models.broadcast_ngrams)
-    partly_scored = _score_frequent(texts, ngrams, losses.filter(is_frequent).drop("count").toArrow())
-    rare = losses.filter(~is_frequent).select("gram", *(F.col(model).alias(f"rare_{model}") for model in MODELS))
+def cross_entropy_difference(
+    documents: DataFrame, target: DataFrame | Column, models: NgramModels = NgramModels()
+) -> DataFrame:
+    """Per `doc_id`: `n_tokens`, bits per token under each model, and their difference `score`; lower is more alike.
+
+    Tokens are the lower-cased words of a whole `text`, however long, and then its end, so a null or empty
+    text has one. Every row counts in the models, and rows that share an id, null included, are scored
+    together. A model without texts is uniform. Other columns are ignored, and no documents give no rows.
 
-    def bits_per_token(model: str) -> Column:
-        return (F.sum(F.coalesce(model, f"rare_{model}")) / F.sum("n_tokens") / _PER_BIT).alias(f"{model}_entropy")
+    Args:
+        target: Other texts, or a condition that picks the target among the documents.
+    """
+    blocks = stored(_blocks(_flagged_texts(documents, target)))
+    n_words, n_tokens = blocks.selectExpr("zeroifnull(sum(n_words))", "zeroifnull(sum(n_tokens))").first()
+    word_owners = math.ceil(n_words / _KEYS_PER_OWNER)
+    gram_owners = 1 + (n_words + (models.order - 1) * n_tokens) // _KEYS_PER_OWNER
+
+    def ask_for_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _Block.each_of(batches):
+            in_target = np.repeat(block.trains[0], block.lengths)
+            counts = np.bincount(block.tokens[in_target], minlength=len(block.words))
+            yield questions(block.number, block.half, block.words, [counts], word_owners)
+
+    def known_to_both(totals: np.ndarray, half: int) -> np.ndarray:
+        return totals[[1 - half, half], 0] >= models.min_word_count
+
+    known = stored(answer(blocks.mapInArrow(ask_for_words, QUESTION), known_to_both))
+    sizes = tuple(known.selectExpr(*(f"zeroifnull(sum(census[{half}])) + 2" for half in range(2))).first())
+    blocks = deliver(blocks, known, "known")
+
+    def ask_for_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _Block.each_of(batches):
+            keys, (_, trained) = block.ngrams(models.order)
+            own = (trained[:, np.repeat(trains, block.lengths + 1)].ravel() for trains in block.trains)
+            counts = [np.bincount(places, minlength=len(keys)) for places in own]
+            yield questions(block.number, block.half, keys, counts, gram_owners)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _Block.each_of(batches):
+            _, (scored, _) = block.ngrams(models.order)
+            edges, losses = offsets_of(block.lengths + 1), {}
+            for model, counts in zip(MODELS, opened(block.row["counts"], len(MODELS)), strict=True):
+                bits = -np.log2(_probabilities(counts[scored], edges, sizes[block.half], models.prior))
+                losses[model] = np.add.reduceat(np.rint(bits * _PER_BIT).astype(np.int64), edges[:-1])
+            doc_ids = pa.array(block.row["doc_ids"], pa.int64())
+            yield pa.record_batch({"doc_id": doc_ids, "n_tokens": block.lengths + 1, **losses}).filter(block.trains[1])
+
+    counts = answer(blocks.mapInArrow(ask_for_ngrams, QUESTION), lambda totals, half: totals[1 - half])
+    entropies = ((F.sum(model) / F.sum("n_tokens") / _PER_BIT).alias(f"{model}_entropy") for model in MODELS)
     return (
-        attach(partly_scored, rare, ["gram"])
+        deliver(blocks, counts, "counts")
+        .mapInArrow(score, "doc_id long, n_tokens long, target long, background long")
         .groupBy("doc_id")
-        .agg(F.sum("n_tokens").alias("n_tokens"), *map(bits_per_token, MODELS))
+        .agg(F.sum("n_tokens").alias("n_tokens"), *entropies)
         .withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
     )
 
 
-@dataclass(frozen=True)
-class _Ngrams:
-    """Turns tokenized texts into n-grams, each written as a number whose digits are its tokens."""
-
-    base: int
-    order: int
-
-    def of(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token, and the number of tokens in each text."""
-        n_words = as_numpy(pc.binary_length(texts["tokens"])).astype(np.int64) // _PACKED.itemsize
-        tokens = np.frombuffer(b"".join(texts["tokens"].to_pylist()), _PACKED).astype(np.int64)
-        places, rare_tokens = map(as_numpy, texts["rare"].flatten().flatten())
-        tokens[np.repeat(offsets_of(n_words)[:-1], as_numpy(texts["rare"].value_lengths())) + places] = rare_tokens
-        tokens = np.insert(tokens, np.cumsum(n_words), _EDGE)
-        starts, grams = offsets_of(n_words + 1)[:-1], tokens
-        for back in range(1, self.order):
-            tokens = np.roll(tokens, 1)
-            tokens[starts] = _EDGE
-            grams = grams + tokens * self.base**back
-        return grams, n_words + 1
-
-
-@dataclass(frozen=True)
-class _Vocabulary:
-    """All known words, numbered without gaps from `_FIRST_WORD`.
-
-    Attributes:
-        frequent: The words with the first numbers, in their order.
-        rare: Every other `word` and its `token`; None if there are none.
-    """
-
-    frequent: Broadcast
-    rare: DataFrame | None
-    size: int
-
-
-def _vocabulary(target: DataFrame, models: NgramModels) -> _Vocabulary:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _COUNTING_BYTES):
-            words = Pieces.words(pc.utf8_lower(batch["text"]))
-            yield pa.record_batch([words.distinct, np.bincount(words.ids, None, len(words.distinct))], ["word", "n"])
-
-    counted = target.select("text").mapInArrow(count_words, "word string, n long")
-    words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= models.min_word_count))
-    is_frequent = F.col("n") >= _least_frequent_count(words, "n", models.broadcast_words)
-    frequent = words.filter(is_frequent).select("word").toArrow()["word"].combine_chunks().sort()
-    rare, size = None, words.count()
-    if size > len(frequent):
-        ranked = with_total_before(words.filter(~is_frequent).select("word"), "rank", F.lit(1), "word")
-        rare = stored(ranked.select("word", (F.col("rank") + len(frequent) + _FIRST_WORD).alias("token")))
-    return _Vocabulary(target.sparkSession.sparkContext.broadcast(frequent), rare, size)
-
-
-def _tokenized(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Per text: `doc_id`, packed `tokens` that know the frequent words, and the `place` and `token` of `rare` ones."""
-    frequent = vocabulary.frequent
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _flagged_texts(documents: DataFrame, target: DataFrame | Column) -> DataFrame:
+    """Each text with its half, and with a flag per model that says whether it trains that one."""
+
+    def flagged(rows: DataFrame, doc_id: Column, *flags: Column) -> DataFrame:
+        columns = (doc_id.cast("long"), or_empty("text"), half_of("text"), *flags)
+        return rows.select(*columns).toDF("doc_id", "text", "half", *MODELS)
+
+    if isinstance(target, Column):
+        return flagged(documents, F.col("doc_id"), target.eqNullSafe(True), F.lit(True))
+    corpus = flagged(documents, F.col("doc_id"), F.lit(False), F.lit(True))
+    return corpus.union(flagged(target, F.lit(None), F.lit(True), F.lit(False)))
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """A row per few megabytes of texts of one half."""
+
+    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        batch = pa.concat_batches(batches)
+        pieces = Pieces.words(batch["text"])
+        lowered = as_numpy(pc.utf8_lower(pieces.distinct).cast(pa.binary()))
+        words, places = distinct(np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(lowered)))
+        facts = np.array([pieces.counts(), *(as_numpy(batch[model]) for model in MODELS)])
+        return pa.record_batch(
+            {
+                "half": batch["half"][:1],
+                "n_words": [len(words)],
+                "n_tokens": [len(pieces.ids) + len(batch)],
+                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                "texts": [pack(facts)],
+                "words": [pack(np.diff(words, prepend=np.uint64(0)))],
+                "tokens": [pack(places[pieces.ids])],
+            }
+        )
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = [], []
         for batch in small_batches(batches):
-            words = Pieces.words(batch["text"])
-            lowered, offsets = pc.utf8_lower(words.distinct), offsets_of(words.counts())
-            known = pc.index_in(lowered, frequent.value).fill_null(_UNKNOWN - _FIRST_WORD)
-            tokens = (as_numpy(known)[words.ids] + _FIRST_WORD).astype(_PACKED)
-            packed = pa.array([part.tobytes() for part in np.split(tokens, offsets[1:-1])], pa.binary())
-            missed = np.flatnonzero(tokens == _UNKNOWN)
-            rows = words.rows[missed]
-            n_missed = np.bincount(rows, None, len(batch))
-            places = as_lists((missed - offsets[rows]).astype(np.int32), n_missed)
-            others = as_lists(lowered.take(words.ids[missed]), n_missed)
-            yield pa.record_batch([batch["doc_id"], packed, places, others], ["doc_id", "tokens", "places", "words"])
-
-    parts = texts.mapInArrow(split, "doc_id long, tokens binary, places array<int>, words array<string>")
-    no_words = F.array().cast("array<struct<place: int, token: long>>")
-    if vocabulary.rare is None:
-        return parts.select("doc_id", "tokens", no_words.alias("rare"))
-
-    # Ids may repeat, so each text gets a number, which storing makes the same on both sides of the join.
-    parts = stored(parts.withColumn("text_no", F.monotonically_increasing_id()))
-    wanted = parts.select("text_no", F.inline(F.arrays_zip("places", "words")).alias("place", "word"))
-    found = attach(wanted, vocabulary.rare, ["word"], "inner")
-    by_text = found.groupBy("text_no").agg(F.collect_list(F.struct("place", "token")).alias("rare"))
-    whole = attach(parts, by_text, ["text_no"])
-    return stored(whole.select("doc_id", "tokens", F.coalesce("rare", no_words).alias("rare")))
-
-
-def _counts(texts: DataFrame, ngrams: _Ngrams) -> DataFrame:
-    """Counts of the n-grams in a few megabytes of tokens at a time."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[part] for whole in batches for part in text_slices(whole["tokens"], _COUNTING_BYTES)):
-            grams, _ = ngrams.of(batch)
-            yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
-
-    return texts.select("tokens", "rare").mapInArrow(count, "gram long, count long")
-
-
-def _with_probabilities(counts: DataFrame, base: int, order: int, discount: float) -> DataFrame:
-    """Add to each n-gram the probability of its last token under both models."""
-    totals = [F.sum(model).alias(model) for model in MODELS]
-    if order == 1:
-        grams = counts.withColumns({f"p_{model}": F.lit(1 / base) for model in MODELS})
-    else:
-        suffix = F.col("gram") % base ** (order - 1)
-        shorter = stored(counts.groupBy(suffix.alias("gram")).agg(*totals))
-        lower = stored(_with_probabilities(shorter, base, order - 1, discount).drop(*MODELS))
-        grams = look_up(counts.withColumn("suffix", suffix), lower.withColumnRenamed("gram", "suffix"), ["suffix"])
-
-    context = F.expr(f"gram DIV {base}")
-    contexts = counts.groupBy(context.alias("context")).agg(
-        *(F.sum(model).alias(f"seen_{model}") for model in MODELS),
-        *(F.count_if(F.col(model) > 0).alias(f"kinds_{model}") for model in MODELS),
-    )
-
-    def probability(model: str) -> Column:
-        mass = f"greatest({model} - {discount}D, 0) + {discount}D * kinds_{model} * p_{model}"
-        return F.expr(f"coalesce(try_divide({mass}, seen_{model}), p_{model}) AS p_{model}")
-
-    grams = look_up(grams.withColumn("context", context), stored(contexts), ["context"])
-    return grams.select("gram", *MODELS, *map(probability, MODELS))
-
+            for half, own in enumerate(waiting):
+                own.append(batch.filter(pc.equal(batch["half"], half)))
+                if sum(part.nbytes for part in own) >= _BLOCK_BYTES:
+                    yield packed(own)
+                    own.clear()
+        yield from (packed(own) for own in waiting if any(map(len, own)))
 
-def _least_frequent_count(counts: DataFrame, column: str, most_rows: int) -> float:
-    """A count that at most so many rows reach, from a histogram of at most 256 bins."""
-    bins = counts.groupBy(F.floor(4 * F.log2(F.col(column) + 1)).alias("bin"))
-    least, n_rows = float("inf"), 0
-    for _, smallest, size in sorted(bins.agg(F.min(column), F.count("*")).collect(), reverse=True):
-        if (n_rows := n_rows + size) > most_rows:
-            break
-        least = smallest
-    return least
+    return texts.mapInArrow(gather, _BLOCK).withColumn("block", F.monotonically_increasing_id())
 
 
-def _score_frequent(texts: DataFrame, ngrams: _Ngrams, frequent: pa.Table) -> DataFrame:
-    """One row per text with the losses of its frequent n-grams, and one row without losses for each other n-gram.
+class _Block:
+    """A row of `_blocks`, unpacked.
 
-    A text's own row has a negative `gram`, which matches nothing and spreads these rows over the join.
+    Attributes:
+        lengths: The number of words in each text.
+        trains: For each model, whether each text trains it.
+        words: The hashes of the distinct words, ascending.
+        tokens: For all words in order, their place in `words`.
     """
-    shipped = texts.sparkSession.sparkContext.broadcast({name: as_numpy(frequent[name]) for name in ("gram", *MODELS)})
-    names = ["doc_id", "gram", "n_tokens", *MODELS]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shipped.value["gram"])
-        losses = [np.append(shipped.value[model], 0) for model in MODELS]
-        for batch in (whole[part] for whole in batches for part in text_slices(whole["tokens"])):
-            grams, n_tokens = ngrams.of(batch)
-            places, starts = index.get_indexer(grams), offsets_of(n_tokens)[:-1]
-            sums = [np.add.reduceat(loss[places], starts, dtype=np.int64) for loss in losses]
-            spread = (as_numpy(batch["doc_id"].fill_null(0)) ^ sums[0]) | np.int64(-1 << 63)
-            yield pa.record_batch([batch["doc_id"], spread, n_tokens, *sums], names)
-            rare = np.flatnonzero(places < 0)
-            doc_ids = batch["doc_id"].take(np.searchsorted(starts, rare, "right") - 1)
-            yield pa.record_batch([doc_ids, grams[rare], *[pa.nulls(len(rare), pa.int64())] * 3], names)
-
-    return texts.mapInArrow(score, ", ".join(f"{name} long" for name in names))
+    def __init__(self, row: dict) -> None:
+        self.row, self.number, self.half = row, row["block"], row["half"]
+        facts = unpack(row["texts"]).astype(np.int64).reshape(1 + len(MODELS), -1)
+        self.lengths, self.trains = facts[0], facts[1:] > 0
+        self.words, self.tokens = np.cumsum(unpack(row["words"])), unpack(row["tokens"]).astype(np.int32)
+
+    @classmethod
+    def each_of(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["_Block"]:
+        return (cls(row) for batch in batches for row in batch.to_pylist())
+
+    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys, and the place among them of each n-gram by vocabulary, length from 0 and last token.
+
+        The other half's vocabulary comes first, and then the block's own.
+        """
+        starts, keys = offsets_of(self.lengths + 1)[:-1], []
+        for is_known in opened(self.row["known"], 2):
+            tokens = np.insert(np.where(is_known, self.words, _UNKNOWN)[self.tokens], np.cumsum(self.lengths), _EDGE)
+            keys.append([np.zeros_like(tokens)])
+            for _ in range(order):
+                keys[-1].append(_mixed(keys[-1][-1] + tokens))
+                tokens = np.roll(tokens, 1)
+                tokens[starts] = _EDGE
+        return distinct(np.array(keys))
+
+
+def _probabilities(counts: np.ndarray, edges: np.ndarray, vocabulary_size: int, prior: float) -> np.ndarray:
+    """Each token's probability, from the counts of the n-grams that end with it, by their length from 0.
+
+    Every token is followed by another, so a context has the count of the n-gram that ends one token
+    earlier. That of a text's first token has the count of the edge, which ends every text.
+    """
+    probabilities = (counts[1] + 1) / (counts[0] + vocabulary_size)
+    for length in range(2, len(counts)):
+        contexts = np.roll(counts[length - 1], 1)
+        contexts[edges[:-1]] = counts[1, edges[1:] - 1]
+        probabilities = (counts[length] + prior * probabilities) / (contexts + prior)
+    return probabilities
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64."""
+    keys = (keys ^ keys >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> 27) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> 31

@@ -1,9 +1,11 @@
-"""Cross-entropy differences against a plain n-gram model."""
+"""Cross-entropy differences against plain n-gram models, and against labels that no model has seen."""
 
 import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from ebbline.llm.cross_entropy import NgramModels, cross_entropy_difference
 from ebbline.llm.jobs import target_likeness
@@ -11,7 +13,12 @@ from ebbline.llm.tables import read_corpus
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 
-def expected_entropies(rows, target_texts, models: NgramModels) -> dict:
+def half(text: str | None) -> int:
+    return xxhash.xxh64_intdigest((text or "").encode(), 42) % 2
+
+
+def plain_losses(corpus_texts, target_texts, models: NgramModels):
+    """A function that gives a text's tokens and its bits under a target and a background model of these texts."""
     target_words = Counter(word.lower() for text in target_texts for word in words_of(text))
     known = {word for word, n in target_words.items() if n >= models.min_word_count}
 
@@ -21,53 +28,52 @@ def expected_entropies(rows, target_texts, models: NgramModels) -> dict:
         return [tuple(tokens[start : start + models.order]) for start in range(len(words) + 1)]
 
     def trained(texts):
-        followers = defaultdict(Counter)
-        for gram in (gram for text in texts for gram in ngrams(text)):
-            for start in range(models.order):
-                followers[gram[start:-1]][gram[-1]] += 1
-        totals = {context: counts.total() for context, counts in followers.items()}
+        seen = [gram[start:] for text in texts for gram in ngrams(text) for start in range(models.order)]
+        counts, contexts = Counter(seen), Counter(gram[:-1] for gram in seen)
 
         def probability(gram):
-            lower = probability(gram[1:]) if len(gram) > 1 else 1 / (len(known) + 2)
-            if not (seen := followers.get(gram[:-1])):
-                return lower
-            return (max(seen[gram[-1]] - models.discount, 0) + models.discount * len(seen) * lower) / totals[gram[:-1]]
+            if len(gram) == 1:
+                return (counts[gram] + 1) / (contexts[()] + len(known) + 2)
+            return (counts[gram] + models.prior * probability(gram[1:])) / (contexts[gram[:-1]] + models.prior)
 
         return probability
 
-    both, by_id = (trained(target_texts), trained(text for _, text in rows)), defaultdict(list)
+    both = trained(target_texts), trained(corpus_texts)
+    return lambda text: (len(ngrams(text)), *(-sum(math.log2(model(gram)) for gram in ngrams(text)) for model in both))
+
+
+def assert_equal_to_plain_models(scored, rows, target_texts, models: NgramModels = NgramModels()):
+    halves = [
+        plain_losses([t for _, t in rows if half(t) != own], [t for t in target_texts if half(t) != own], models)
+        for own in range(2)
+    ]
+    by_id = defaultdict(list)
     for doc_id, text in rows:
-        by_id[doc_id] += ngrams(text)
-    return {
-        doc_id: (len(grams), *(-sum(math.log2(model(gram)) for gram in grams) / len(grams) for model in both))
-        for doc_id, grams in by_id.items()
-    }
+        by_id[doc_id].append(halves[half(text)](text))
+    assert len(scored) == len(by_id)
+    for row in scored:
+        n_tokens, target, background = map(sum, zip(*by_id[row.doc_id]))
+        assert row[1:4] == pytest.approx((n_tokens, target / n_tokens, background / n_tokens), abs=1e-5)
+        assert row.score == row.target_entropy - row.background_entropy
 
 
 @pytest.mark.parametrize(
-    ("models", "n_targets"),
-    [
-        (NgramModels(broadcast_ngrams=300), 20),
-        (NgramModels(broadcast_words=0), 20),
-        (NgramModels(order=3, min_word_count=3, broadcast_words=20), 20),
-        (NgramModels(order=1, broadcast_ngrams=0), 0),
-    ],
+    ("models", "n_targets"), [(NgramModels(), 20), (NgramModels(4, 0.5, 3), 20), (NgramModels(order=1), 0)]
 )
-def test_scores_equal_a_plain_model_on_odd_rows(spark, models, n_targets):
+def test_scores_equal_plain_models_on_odd_rows(spark, monkeypatch, models, n_targets):
+    monkeypatch.setattr("ebbline.llm.cross_entropy._KEYS_PER_OWNER", 1500)
     rows, target_texts = odd_rows(), [*map(prose, range(n_targets)), None, ""][: 2 * n_targets]
     target = documents(spark, [(None, text) for text in target_texts])
     scored = cross_entropy_difference(documents(spark, rows), target, models).collect()
-    expected = expected_entropies(rows, target_texts, models)
-    assert len(scored) == len(expected)
-    for row in scored:
-        assert row[1:4] == pytest.approx(expected[row.doc_id], abs=1e-5)
-        assert row.score == row.target_entropy - row.background_entropy
+    assert_equal_to_plain_models(scored, rows, target_texts, models)
 
 
 def test_a_word_seen_twice_stays_known_in_a_large_target(spark):
-    target = documents(spark, [(1, "common " * 300_000), (2, "twice twice once")])
-    scored = cross_entropy_difference(documents(spark, [(1, "twice"), (2, "once"), (3, "never")]), target)
-    twice, once, never = (row.target_entropy for row in sorted(scored.collect()))
+    in_both_halves = {half(text): text for text in ("twice twice once" + " " * pad for pad in range(9))}
+    target = documents(spark, list(enumerate(["common " * 300_000, *in_both_halves.values()])))
+    padded = ([word + " " * pad for pad in range(9)] for word in ("twice", "once", "never"))
+    probes = documents(spark, list(enumerate(min(texts, key=half) for texts in padded)))
+    twice, once, never = (row.target_entropy for row in sorted(cross_entropy_difference(probes, target).collect()))
     assert twice != once == never
 
 
@@ -79,12 +85,25 @@ def test_unseen_texts_of_the_target_language_score_lowest(spark, as_if_huge):
     assert {row.doc_id for row in ranked[:50]} == set(range(0, 200, 4))
 
 
-def test_no_documents_give_no_rows(spark):
-    assert cross_entropy_difference(documents(spark, []), documents(spark, [(1, prose(1))])).count() == 0
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
+def test_tables_without_words(spark, rows):
+    assert cross_entropy_difference(documents(spark, rows), F.lit(True)).count() == len(rows)
+    assert cross_entropy_difference(documents(spark, rows), documents(spark, [(1, prose(1))])).count() == len(rows)
+
+
+def test_the_job_equals_plain_models(spark, market):
+    rows = read_corpus(spark, market, "documents", "doc_id", "text").collect()
+    good = {row.doc_id for row in read_corpus(spark, market, "labels").filter("quality = 1").collect()}
+    target_texts = [text for doc_id, text in rows if doc_id in good]
+    assert_equal_to_plain_models(target_likeness(spark, market).collect(), rows, target_texts)
 
 
-def test_the_job_scores_junk_as_unlike_the_target(spark, data_sets):
-    tables = data_sets / "sf0.01"
-    scored = target_likeness(spark, tables).join(read_corpus(spark, tables, "labels"), "doc_id", "left").toPandas()
-    junk, good = (scored.query(f"quality == {label}").score.to_numpy() for label in (0, 1))
-    assert len(scored) == read_corpus(spark, tables, "documents").count() and (junk[:, None] > good).mean() > 0.9
+def test_good_documents_outside_the_target_rank_above_junk_and_level_with_those_inside(spark, data_sets):
+    tables = data_sets / "sf0.1"
+    labels = read_corpus(spark, tables, "labels")
+    labelled = read_corpus(spark, tables, "documents").join(labels, "doc_id", "left")
+    scored = cross_entropy_difference(labelled, F.expr("quality = 1 AND doc_id % 3 > 0")).join(labels, "doc_id")
+    kinds = ("quality == 0", "quality == 1 and doc_id % 3 == 0", "quality == 1 and doc_id % 3 > 0")
+    junk, outside, inside = (rows.score.to_numpy() for rows in map(scored.toPandas().query, kinds))
+    assert (junk[:, None] > outside).mean() >= 0.85
+    assert 0.45 < (inside[:, None] < outside).mean() < 0.55
