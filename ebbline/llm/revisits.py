@@ -2,14 +2,18 @@
 
 When a server answers 304, a crawler stores only headers. The page is that of the latest earlier full
 response for the same canonical URL, provided that their validators agree (RFC 9111, section 4.3.4).
+
+The as-of join merges responses and revisits into one series per URL, along which the latest response
+is carried forward. A URL that was fetched without end is cut into chunks like any long series. All of
+this works on headers, and a payload is read only for a revisit that is resolved.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import bind, fetch, stored
-from ebbline.llm.warc import header
-from ebbline.operators.joins import attach
+from ebbline.llm.frames import bind, stored
+from ebbline.llm.warc import header, headers, with_payloads
+from ebbline.operators.series import highest, in_order
 
 # What a 304 answer may update (RFC 9110, section 15.4.5). Nothing here describes the stored bytes.
 UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -17,7 +21,6 @@ UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag",
 _URL = r"^<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#@]*@)?([^/?#>]+)([^?#>]*)\??([^#>]*)"
 _DEFAULT_PORT = r"^(http:.*):80$|^(https:.*):443$"
 _TRACKING_PARAMETER = r"^(?i)(utm_\w+|fbclid|gclid)(=|$)"
-_PERIOD_SECONDS = 3600
 
 
 def canonical_url(url: Column | str) -> Column:
@@ -39,7 +42,7 @@ def canonical_url(url: Column | str) -> Column:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """One row per distinct not-modified revisit among the records of `warc.parse_records`.
+    """One row per distinct not-modified revisit among the records of `warc.read_warc`.
 
     It has the revisit's `record_id`, `url` and `captured_at`, the `response_id` and `response_at` of
     the latest strictly earlier, complete 200 response, and an `outcome`:
@@ -49,44 +52,51 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - `unverified`: the two share nothing to compare.
     - `no_response`: there is none, or the revisit lacks a usable URL or date.
 
-    Of responses at the same instant, that with the greatest record id counts. Other, null and broken
-    records are ignored. Empty and long payloads are returned whole, and no revisits give no rows.
+    Of responses at the same instant, that with the greatest record id counts. Other and damaged
+    records are ignored, as are other columns. Empty and long payloads are returned whole, and no revisits give no rows.
     """
-    described = _described(records)
-    captures = stored(described.drop("payload").groupBy(*described.columns[:-1]).agg(F.count("*").alias("n_rows")))
-    revisits = stored(attach(captures.filter("NOT is_full"), _latest_earlier(captures), ["url", "captured_at"]))
-    wanted = revisits.filter("latest IS NOT NULL").selectExpr("latest.record_key AS identity", "latest.n_rows")
-    contents = described.select("record_key", "record_id", "captured_at", "payload_digest", "http_headers", "payload")
-    responses = fetch(contents, F.col("record_key"), stored(wanted.distinct()))
-    responses = responses.selectExpr("identity", "row AS response")
+    captures = stored(_described(records)).filter("is_full IS NOT NULL")
+    is_placed = F.expr("url IS NOT NULL AND captured_at IS NOT NULL")
+    own = ("record_id", "payload_digest", "http_head")
+    responses = captures.filter(F.col("is_full") & is_placed).select(
+        "url", "captured_at", F.struct("captured_at", *own, "payload_at").alias("response")
+    )
+    revisits = captures.filter("NOT is_full").select("url", "captured_at", *own, "refers_to", "refers_to_date")
+    revisits = revisits.distinct()
+
+    # At one instant revisits come first, so that they see only strictly earlier responses.
+    position = F.expr("2 * unix_micros(captured_at) + int(response IS NOT NULL)")
+    merged = revisits.filter(is_placed).unionByName(responses, allowMissingColumns=True)
+    series = in_order(merged.withColumn("position", position), ["url"], "position", sized_by=captures.filter(is_placed))
+    matched = series.running(latest=highest("response")).rows.filter("response IS NULL")
 
     is_resolved = F.col("outcome") == "resolved"
-    return (
-        attach(revisits.withColumn("identity", F.col("latest.record_key")), responses, ["identity"])
+    judged = (
+        matched.unionByName(revisits.filter(~is_placed), allowMissingColumns=True)
         .withColumn("outcome", _outcome())
         .select(
             "record_id",
             "url",
             "captured_at",
-            F.col("response.record_id").alias("response_id"),
-            F.col("response.captured_at").alias("response_at"),
+            F.col("latest.record_id").alias("response_id"),
+            F.col("latest.captured_at").alias("response_at"),
             "outcome",
-            F.when(is_resolved, _merged(F.col("response.http_headers"), F.col("http_headers"))).alias("http_headers"),
-            F.when(is_resolved, F.col("response.payload")).alias("payload"),
+            F.when(is_resolved, _merged(headers("latest.http_head"), headers("http_head"))).alias("http_headers"),
+            F.when(is_resolved, F.col("latest.payload_at")).alias("payload_at"),
         )
     )
+    return with_payloads(judged)
 
 
 def _described(records: DataFrame) -> DataFrame:
     """The WARC fields that matter. `is_full` is true for a full response, false for a revisit, and else null."""
 
     def field(name: str) -> Column:
-        return header("warc_headers", f"WARC-{name}")
+        return header("warc_head", f"WARC-{name}")
 
-    is_full = (field("Type") == "response") & F.expr("status = 200 AND is_complete") & field("Truncated").isNull()
+    is_full = (F.col("status") == 200) & (field("Type") == "response") & field("Truncated").isNull()
     is_revisit = (field("Type") == "revisit") & field("Profile").rlike("/revisit/server-not-modified>?$")
     return records.select(
-        "record_key",
         F.when(is_full, True).when(is_revisit, False).alias("is_full"),
         field("Record-ID").alias("record_id"),
         canonical_url(field("Target-URI")).alias("url"),
@@ -94,47 +104,24 @@ def _described(records: DataFrame) -> DataFrame:
         field("Payload-Digest").alias("payload_digest"),
         field("Refers-To").alias("refers_to"),
         field("Refers-To-Date").try_cast("timestamp").alias("refers_to_date"),
-        F.coalesce("http_headers", F.array()).alias("http_headers"),
-        "payload",
-    )
-
-
-def _latest_earlier(captures: DataFrame) -> DataFrame:
-    """As-of join: for each `url` and `captured_at`, the `latest` full response before it.
-
-    A URL's instants are searched hour by hour, and one row per hour carries the answer forward, so
-    that a URL that was fetched without end does not land in one task.
-    """
-    response = F.when(F.col("is_full"), F.struct("captured_at", "record_id", "record_key", "n_rows"))
-    instants = (
-        captures.dropna(subset=["url", "captured_at", "is_full"])
-        .groupBy("url", F.expr(f"unix_seconds(captured_at) DIV {_PERIOD_SECONDS} AS period"), "captured_at")
-        .agg(F.max(response).alias("response"))
+        F.coalesce("http_head", F.lit("")).alias("http_head"),
+        "payload_at",
     )
 
-    def before(keys: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("response").over(earlier)
-
-    periods = instants.groupBy("url", "period").agg(F.max("response").alias("response"))
-    carried = periods.select("url", "period", before(["url"], "period").alias("carried"))
-    latest = F.coalesce(before(["url", "period"], "captured_at"), "carried")
-    return instants.join(carried.hint("merge"), ["url", "period"]).select("url", "captured_at", latest.alias("latest"))
-
 
 def _outcome() -> Column:
     """Compare all that both sides state. Entity tags take precedence over modification dates."""
-    tag, stored_tag = header("http_headers", "ETag"), header("response.http_headers", "ETag")
-    same_date = header("http_headers", "Last-Modified") == header("response.http_headers", "Last-Modified")
-    comparisons = F.array(
+    tag, stored_tag = header("http_head", "ETag"), header("latest.http_head", "ETag")
+    same_date = header("http_head", "Last-Modified") == header("latest.http_head", "Last-Modified")
+    agree = F.least(
         # A weak tag accepts a strong one with the same value, but not the other way round.
         F.coalesce((tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag)), same_date),
-        F.expr("lower(payload_digest) = lower(response.payload_digest)"),
-        F.expr("refers_to = response.record_id"),
-        F.expr("refers_to_date = response.captured_at"),
+        F.expr("lower(payload_digest) = lower(latest.payload_digest)"),
+        F.expr("refers_to = latest.record_id"),
+        F.expr("refers_to_date = latest.captured_at"),
     )
-    verdict = bind(F.array_min(comparisons), lambda agree: F.when(agree, "resolved").when(~agree, "mismatch"))
-    return F.when(F.col("response").isNull(), "no_response").otherwise(F.coalesce(verdict, F.lit("unverified")))
+    verdict = F.get(F.lit(["mismatch", "resolved"]), agree.cast("int"))
+    return F.when(F.col("latest").isNull(), "no_response").otherwise(F.coalesce(verdict, F.lit("unverified")))
 
 
 def _merged(kept: Column, fresh: Column) -> Column:

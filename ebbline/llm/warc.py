@@ -1,94 +1,165 @@
-"""Reading web archives (WARC, ISO 28500) and taking their records apart."""
+"""Reading web archives (WARC, ISO 28500): the headers of all records first, and payloads only on demand.
+
+Payloads are nearly all of an archive, and most questions are settled by headers. So `read_warc` leaves
+them in their files and notes where they lie. `with_payloads` later sends the rows that want one to a
+task that reads the file, and no payload is ever shuffled.
+"""
 
-import io
 import re
 from collections.abc import Iterator
-from itertools import chain
-from typing import BinaryIO
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType
 
+from ebbline.llm.archive_bytes import ArchiveBytes
+from ebbline.llm.frames import stored
+from ebbline.llm.pieces import BATCH_BYTES, as_numpy, slices
+from ebbline.session import fixed_partitions
 from ebbline.sources.folders import PathLike
 
-_BLANK_LINE = "\r\n\r\n"
-_CONTENT_LENGTH = r"(?i)\nContent-Length:[ \t]*(\d+)"
-_BATCH_BYTES = 8 << 20
+_BLANK_LINE = b"\r\n\r\n"
+_RECORD_START = re.compile(rb"WARC/\d\.\d\d?\r\n")
+_START_BYTES = len(b"WARC/0.18\r\n")
+_CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_STATUS = re.compile(rb"HTTP/\S+ (\d{3})")
+_FOLD = re.compile(rb"\r\n[ \t]+")
+_MAX_HEAD_BYTES = 1 << 20
+_BATCH_RECORDS = 2048
+
+_RECORD = pa.schema(
+    {
+        "file": pa.utf8(),
+        "offset": pa.int64(),
+        "damage": pa.utf8(),
+        "warc_head": pa.utf8(),
+        "status": pa.int32(),
+        "http_head": pa.utf8(),
+        "start": pa.int64(),
+        "size": pa.int64(),
+    }
+)
 
 
 def read_warc(spark: SparkSession, path: PathLike) -> DataFrame:
-    """The bytes of each `record` in some plain or `.gz` files. A task streams a file and never holds it whole."""
+    """One row per record of some plain or `.gz` files, by `file` and unzipped `offset`. A task streams a file.
+
+    It has the text of the `warc_head`, the `status` and `http_head` of a block that is an HTTP response, and
+    `payload_at` for `with_payloads`. Any other block is all payload.
+
+    Damage fails no job and costs no intact record. It gives a row that has only its place and a `damage`,
+    and reading goes on at the next record start:
+
+    - `bad_head`: a head has no end or no length.
+    - `bad_length`: a block does not end where it says, or the file ends first.
+    - `bad_gzip`: a gzip member is corrupt or cut short.
+    - `stray_bytes`: something else than white space stands between records.
+    """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-            files, name = FileSystem.from_uri(uri)
-            with io.BufferedReader(files.open_input_stream(name)) as stream:
-                while records := _next_records(stream):
-                    yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
+        uris = chain.from_iterable(batch["file_path"].to_pylist() for batch in batches)
+        for rows in batched(((uri, *row) for uri in uris for row in _records(ArchiveBytes(uri))), _BATCH_RECORDS):
+            yield pa.record_batch(list(zip(*rows)), schema=_RECORD)
 
     listed = spark.read.format("binaryFile").load(str(path)).select("_metadata.file_path")
-    return listed.mapInArrow(read_files, "record binary")
+    place = F.expr("if(damage IS NULL, struct(file, start, size), NULL)")
+    records = listed.mapInArrow(read_files, from_arrow_schema(_RECORD))
+    return records.withColumn("payload_at", place).drop("start", "size")
 
 
-def parse_records(raw: DataFrame) -> DataFrame:
-    """Split each binary `record` into `warc_headers`, and its block into HTTP `status`, `http_headers` and `payload`.
+def with_payloads(rows: DataFrame) -> DataFrame:
+    """Replace each row's `payload_at` by the `payload` that lies there, whole; null stays null.
 
-    Headers are lists of `name` and `value` in their order. `record_key` is equal exactly for repeated
-    records, and `is_complete` says that the block has its stated length. What a null or broken record
-    lacks is null or empty; a block that is not HTTP is all payload.
+    Rows are dealt out by ranges of their places. So a task passes through a file once, and the rows
+    that crowd on one payload are shared among tasks.
     """
-    head = _head(F.col("record"))
-    stated_length = F.regexp_extract("head", _CONTENT_LENGTH, 1).try_cast("int")
-    status = F.regexp_extract("http_head", r"^HTTP/\S+ (\d{3})", 1).try_cast("int")
-    return (
-        raw.select("record", head.alias("head"))
-        .withColumn("block", F.substr("record", _after("head"), F.coalesce(stated_length, F.length("record"))))
-        .withColumn("http_head", F.when(F.startswith("block", F.lit(b"HTTP/")), _head(F.col("block"))))
-        .select(
-            F.sha2("record", 256).substr(1, 32).alias("record_key"),
-            _headers("head").alias("warc_headers"),
-            F.coalesce(F.length("block") == stated_length, F.lit(False)).alias("is_complete"),
-            status.alias("status"),
-            _headers("http_head").alias("http_headers"),
-            F.substr("block", F.coalesce(_after("http_head"), F.lit(1))).alias("payload"),
-        )
-    )
-
-
-def header(headers: Column | str, name: str) -> Column:
-    """The value of the first header with a name, in any case; null if there is none."""
-    return F.get(F.filter(headers, lambda field: F.lower(field["name"]) == name.lower()), 0)["value"]
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uri, archive = None, None
+        for batch in batches:
+            for part in slices(as_numpy(batch["payload_at"].flatten()[2].fill_null(0)), BATCH_BYTES):
+                payloads = []
+                for file, start, size in zip(*(field.to_pylist() for field in batch["payload_at"][part].flatten())):
+                    if file not in (None, uri):
+                        uri, archive = file, ArchiveBytes(file)
+                    payloads.append(file and archive.read(start, size))
+                yield batch[part].drop_columns("payload_at").append_column("payload", pa.array(payloads, pa.binary()))
 
-def _head(message: Column) -> Column:
-    return F.substring_index(message.cast("string"), _BLANK_LINE, 1)
+    rows = stored(rows.drop("payload").withColumn("_row", F.monotonically_increasing_id()))
+    ranged = rows.repartitionByRange(fixed_partitions(rows.sparkSession), "payload_at", "_row").drop("_row")
+    schema = ranged.drop("payload_at").schema.add("payload", BinaryType())
+    return ranged.sortWithinPartitions("payload_at").mapInArrow(read, schema)
 
 
-def _after(head: str) -> Column:
-    return F.octet_length(head) + len(_BLANK_LINE) + 1
+def header(head: Column | str, name: str) -> Column:
+    """The value of a head's first field with a name, in any case; null if there is none or it is empty."""
+    value = F.regexp_extract(head, rf"\r\n(?i:{re.escape(name)}):[ \t]*([^\r]*[^\r \t])", 1)
+    return F.nullif(value, F.lit(""))
 
 
-def _headers(head: str) -> Column:
-    """The fields below the first line. A line that starts with white space continues the one before it."""
+def headers(head: Column | str) -> Column:
+    """The `name` and `value` of each field of a head, in order."""
 
     def field(line: Column) -> Column:
         value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t"))
         return F.struct(F.substring_index(line, ":", 1).alias("name"), value.alias("value"))
 
-    lines = F.split(F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " "), "\r\n")
-    return F.transform(F.filter(lines, lambda line, place: (place > 0) & line.contains(":")), field)
-
-
-def _next_records(stream: BinaryIO) -> list[bytes]:
-    """The next few megabytes of records. Whatever stands between records is skipped."""
-    records, size = [], 0
-    while size < _BATCH_BYTES and (head := stream.readline()):
-        if head.startswith(b"WARC/"):
-            while (line := stream.readline()).strip():
-                head += line
-            length = re.search(_CONTENT_LENGTH.encode(), head)
-            records.append(head + line + stream.read(int(length[1]) if length else 0))
-            size += len(records[-1])
-    return records
+    return F.transform(F.regexp_extract_all(head, F.lit(r"\r\n([^:\r]*:[^\r]*)")), field)
+
+
+def _records(archive: ArchiveBytes) -> Iterator[tuple]:
+    """The columns of `_RECORD` but the file."""
+
+    def damaged(offset: int, damage: str) -> tuple:
+        return offset, damage, None, None, None, None, None
+
+    offset, is_reported = 0, False
+    while True:
+        start = _next_start(archive, offset)
+        skipped = _MAX_HEAD_BYTES if start is None else min(start - offset, _MAX_HEAD_BYTES)
+        if skipped and not is_reported and archive.read(offset, skipped).strip():
+            yield damaged(offset, "stray_bytes")
+        if start is None:
+            break
+        head = _head(archive, start, start + _MAX_HEAD_BYTES)
+        length = None if _RECORD_START.search(head, 1) else _CONTENT_LENGTH.search(head)
+        block = start + len(head)
+        if is_reported := not (length and _is_block(archive, block, end := block + int(length[1]))):
+            yield damaged(start, "bad_length" if length else "bad_head")
+            offset = start + 1
+            continue
+        status = _STATUS.match(archive.read(block, min(32, end - block)))
+        http_head = (_head(archive, block, end) or _head(archive, block, end + 4)[: end - block]) if status else b""
+        payload = block + len(http_head)
+        yield start, None, _text(head), status and int(status[1]), status and _text(http_head), payload, end - payload
+        offset = end + len(_BLANK_LINE)
+    yield from (damaged(offset, "bad_gzip") for offset in dict.fromkeys(archive.breaks))
+
+
+def _next_start(archive: ArchiveBytes, offset: int, end: float = float("inf")) -> int | None:
+    while offset is not None and not _RECORD_START.match(archive.read(offset, _START_BYTES)):
+        offset = archive.find(b"WARC/", offset + 1, end)
+    return offset
+
+
+def _head(archive: ArchiveBytes, start: int, end: int) -> bytes:
+    """The lines from an offset up to and including a blank one; nothing if there is none."""
+    blank = archive.find(_BLANK_LINE, start, min(end, start + _MAX_HEAD_BYTES))
+    return b"" if blank is None else archive.read(start, blank + len(_BLANK_LINE) - start)
+
+
+def _is_block(archive: ArchiveBytes, start: int, end: int) -> bool:
+    """A blank line must follow. Unless a record or the end comes next, a wrong length may have hit one by chance."""
+    after = archive.read(end, len(_BLANK_LINE) + _START_BYTES)
+    if not after.startswith(_BLANK_LINE) or archive.breaks_within(start, end + len(_BLANK_LINE)):
+        return False
+    is_followed = after == _BLANK_LINE or _RECORD_START.match(after, len(_BLANK_LINE))
+    return bool(is_followed) or _next_start(archive, start, end) is None
+
+
+def _text(head: bytes) -> str:
+    """A line that starts with white space continues the one before it."""
+    return _FOLD.sub(b" ", head).rstrip(b"\r\n").decode(errors="replace")

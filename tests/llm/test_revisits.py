@@ -4,9 +4,13 @@ import gzip
 import random
 from datetime import UTC, datetime
 
+import pytest
+
+from ebbline.llm.archive_bytes import ArchiveBytes
+from ebbline.llm.jobs import resolved_revisits
 from ebbline.llm.revisits import canonical_url, resolve_revisits
-from ebbline.llm.warc import parse_records, read_warc
-from tests.llm.corpus import documents, ordered, with_clashing_columns
+from ebbline.llm.warc import headers, read_warc, with_payloads
+from tests.llm.corpus import ordered, with_clashing_columns
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
 
@@ -27,11 +31,24 @@ def revisit(name, url, second, *headers: str, fields=(), profile: str = "server-
     return record("revisit", name, url, second, block, PROFILE + profile, *fields)
 
 
-def resolved(spark, records) -> dict:
-    parsed = parse_records(documents(spark, [(content,) for content in records], "record binary"))
-    rows = resolve_revisits(with_clashing_columns(parsed)).collect()
-    assert len({row.record_id for row in rows}) == len(rows)
-    return {row.record_id: row for row in rows}
+def archive(*records: bytes) -> bytes:
+    return b"".join(content + b"\r\n\r\n" for content in records)
+
+
+def members(*records: bytes) -> list[bytes]:
+    return [gzip.compress(archive(content), 1) for content in records]
+
+
+@pytest.fixture
+def resolved(spark, tmp_path):
+    def by_record_id(records: list[bytes]) -> dict:
+        for part in range(3):
+            (tmp_path / f"{part}.warc").write_bytes(archive(*records[part::3]))
+        rows = resolve_revisits(with_clashing_columns(read_warc(spark, tmp_path))).collect()
+        assert len({row.record_id for row in rows}) == len(rows)
+        return {row.record_id: row for row in rows}
+
+    return by_record_id
 
 
 def test_canonical_urls(spark):
@@ -51,14 +68,67 @@ def test_files_are_split_by_length_and_payloads_keep_their_bytes(spark, tmp_path
     like_a_record = b"\xff\xfe\x00\xe2\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     bodies = [b"", like_a_record, random.Random(1).randbytes(9 << 20)]
     records = [response(f"r{n}", "http://é.test/", n, "X-Long: a\r\n\tb", body=body) for n, body in enumerate(bodies)]
-    (tmp_path / "plain one.warc").write_bytes(b"".join(content + b"\r\n\r\n" for content in records))
-    (tmp_path / "packed.warc.gz").write_bytes(b"".join(gzip.compress(content + b"\r\n\r\n", 1) for content in records))
-    parsed = parse_records(read_warc(spark, tmp_path)).collect()
+    (tmp_path / "plain one.warc").write_bytes(archive(*records))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(members(*records)))
+    parsed = with_payloads(read_warc(spark, tmp_path)).withColumn("fields", headers("http_head")).collect()
     assert sorted(row.payload for row in parsed) == sorted(bodies * 2)
-    assert {(row.status, row.is_complete, *row.http_headers[0]) for row in parsed} == {(200, True, "X-Long", "a b")}
-
-
-def test_validators_decide_the_outcome(spark):
+    assert {(row.status, row.damage, *row.fields[0]) for row in parsed} == {(200, None, "X-Long", "a b")}
+
+
+def test_a_damaged_file_returns_every_intact_record_and_reports_the_damage(spark, tmp_path):
+    bodies = [random.Random(number).randbytes(300) for number in range(100)]
+    records = [response(f"r{number}", "http://a.test/", number, body=body) for number, body in enumerate(bodies)]
+
+    def with_second(content: bytes) -> bytes:
+        return archive(records[0], content, *records[2:])
+
+    def claiming(length: int) -> bytes:
+        return with_second(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nx" % length)
+
+    # Deliberately corrupted files, each with the record that it loses and the damage that it shows.
+    zipped = members(*records)
+    files = {
+        "huge.warc": (claiming(10**14), 1, {"bad_length"}),
+        "long.warc.gz": (gzip.compress(claiming(1_000_000)), 1, {"bad_length"}),
+        "lucky.warc": (claiming(5 + records[2].index(b"\r\n\r\n")), 1, {"bad_length"}),
+        "short.warc": (claiming(0), 1, {"bad_length"}),
+        "headless.warc": (archive(records[0]) + records[1][:30] + archive(*records[2:]), 1, {"bad_head"}),
+        "stray.warc": (with_second(b"\xff\x00 WARC/ rubbish"), 1, {"stray_bytes"}),
+        "cut.warc": (archive(*records)[:-200], 99, {"bad_length"}),
+        "cut.warc.gz": (gzip.compress(archive(*records))[:-200], 99, {"bad_length", "bad_gzip"}),
+        "garbled.warc.gz": (b"".join([zipped[0], zipped[1][:-8], bytes(8), *zipped[2:]]), 1, {"bad_gzip"}),
+        "spliced.warc.gz": (b"".join([zipped[0], zipped[1][:200], *zipped[2:]]), 1, {"bad_gzip"}),
+    }
+    for name, (content, *_) in files.items():
+        (tmp_path / name).write_bytes(content)
+    rows = with_payloads(read_warc(spark, tmp_path)).collect()
+    for name, (_, lost, damage) in files.items():
+        own = sorted((row for row in rows if row.file.endswith(f"/{name}")), key=lambda row: row.offset)
+        assert [row.payload for row in own if not row.damage] == bodies[:lost] + bodies[lost + 1 :], name
+        assert {row.damage for row in own} == {None, *damage}, name
+
+
+def test_a_file_is_read_again_for_bytes_that_are_no_longer_held(tmp_path, monkeypatch):
+    for name, size in (("_WINDOW_BYTES", 100), ("_PIECE_BYTES", 30), ("_READ_BYTES", 7)):
+        monkeypatch.setattr(f"ebbline.llm.archive_bytes.{name}", size)
+    draw = random.Random(2)
+    content = bytes(draw.choices(b"aaaaaabc", k=3000))
+    (tmp_path / "file.gz").write_bytes(gzip.compress(content[:1000]) + gzip.compress(content[1000:]))
+    file = ArchiveBytes((tmp_path / "file.gz").as_uri())
+    for start, size in ((draw.randrange(3100), draw.randrange(400)) for _ in range(200)):
+        found = content.find(b"cbc", start, start + size)
+        assert file.find(b"cbc", start, start + size) == (None if found < 0 else found)
+        assert file.read(start, size) == content[start : start + size] and not file.breaks
+
+
+def test_the_job_saves_an_index_and_warns_of_damage(spark, tmp_path, out, caplog):
+    url, crawl = "http://a.test/", tmp_path / "crawl.warc"
+    crawl.write_bytes(archive(response("full", url, 1, "ETag: x"), b"rubbish", revisit("again", url, 2, "ETag: x")))
+    assert resolved_revisits(spark, crawl, out.path).select("record_id", "payload").collect() == [("again", b"body")]
+    assert "damaged in 1 places" in caplog.text
+
+
+def test_validators_decide_the_outcome(resolved):
     url, weak = "http://a.test/", "http://weak.test/"
     stored = response("full", url, 10, 'ETag: "1"', "Last-Modified: Monday", fields=["WARC-Payload-Digest: sha1:AB"])
     cases = {
@@ -78,7 +148,6 @@ def test_validators_decide_the_outcome(spark):
         revisit("no date", url, None, 'ETag: "1"'): "no_response",
     }
     ignored = [
-        None,
         b"",
         b"\xff not a record",
         response("missing", url, 11, status=404),
@@ -87,30 +156,30 @@ def test_validators_decide_the_outcome(spark):
         response("nowhere", "", 13, 'ETag: "1"'),
         revisit("same bytes", url, 14, profile="identical-payload-digest"),
     ]
-    found = resolved(spark, [stored, stored, response("weak", weak, 10, 'ETag: W/"1"'), *cases, *cases, *ignored])
+    found = resolved([stored, stored, response("weak", weak, 10, 'ETag: W/"1"'), *cases, *cases, *ignored])
     names = (content.split(b"Record-ID: ")[1].split(b"\r")[0].decode() for content in cases)
     assert {name: row.outcome for name, row in found.items()} == dict(zip(names, cases.values()))
     assert all(row.payload == (b"body" if row.outcome == "resolved" else None) for row in found.values())
 
 
-def test_only_permitted_headers_are_merged(spark):
+def test_only_permitted_headers_are_merged(resolved):
     url = "http://a.test/"
     headers = ['ETag: "1"', "Content-Length: 0", "Vary: A", "vary: B", "Link: x", "Link: y"]
     stored = response("full", url, 1, *headers, body=b"")
     again = revisit("again", url, 2, 'ETag: "1"', "Content-Length: 9", "VARY: C", "Expires: never", "Connection: close")
-    row = resolved(spark, [stored, again])["again"]
+    row = resolved([stored, again])["again"]
     merged = [f"{name}: {value}" for name, value in row.http_headers]
     assert merged == ["Content-Length: 0", "Link: x", "Link: y", 'ETag: "1"', "VARY: C", "Expires: never"]
     assert row.payload == b""
 
 
-def test_the_latest_earlier_response_equals_brute_force(spark, as_if_huge):
+def test_the_latest_earlier_response_equals_brute_force(resolved, as_if_huge):
     draw = random.Random(1)
     urls = [f"http://{host}.test/" for host in "aaaabcdef"]
     captures = [(draw.randrange(-60, 200) * 600, f"{n:04d}", draw.choice(urls)) for n in range(600)]
     full, again = captures[:90], captures[90:]
     records = [response(name, url, second, "ETag: x", body=name.encode()) for second, name, url in full]
-    found = resolved(spark, records + [revisit(name, url, second, "ETag: x") for second, name, url in again])
+    found = resolved(records + [revisit(name, url, second, "ETag: x") for second, name, url in again])
     expected = [
         (name, max((other for other in full if other[2] == url and other[0] < second), default=(0, None))[1])
         for second, name, url in again
@@ -118,5 +187,5 @@ def test_the_latest_earlier_response_equals_brute_force(spark, as_if_huge):
     assert ordered((name, row.payload and row.payload.decode()) for name, row in found.items()) == expected
 
 
-def test_no_records_give_no_rows(spark):
-    assert resolved(spark, []) == {}
+def test_no_records_give_no_rows(resolved):
+    assert resolved([]) == {}
