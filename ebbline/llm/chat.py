@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import total_before
+from ebbline.llm.frames import stored, total_before
 from ebbline.llm.pieces import or_empty
 
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
@@ -38,18 +38,24 @@ class WindowBudget:
     Attributes:
         tokens: The most in a window, with its system turn, history and markup.
         history: The most that repeated earlier turns take; never over a third of what the system turn leaves.
-        count_tokens: Measures a formatted turn.
+        count_tokens: Measures a formatted turn, or names a column that holds its count. The default is rough:
+            a subword tokenizer may need twice as many. For a hard limit, use `with_token_counts`.
     """
 
     tokens: int = 1024
     history: int = 256
-    count_tokens: Callable[[Column], Column] = rough_token_count
+    count_tokens: Callable[[Column], Column] | str = rough_token_count
 
     def __post_init__(self) -> None:
         if self.tokens < 1 or self.history < 0:
             raise ValueError("tokens must be positive and history not negative")
 
 
+def with_token_counts(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Add `n_tokens`, the measure of each turn as it will be formatted. A costly tokenizer thus runs only once."""
+    return stored(turns.withColumn("n_tokens", count_tokens(_formatted(or_empty("role"), or_empty("text")))))
+
+
 def format_chats(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into windows.
 
@@ -61,7 +67,7 @@ def format_chats(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
     The system turn is the conversation's first, if it has that role. Turns are never cut: one that
     cannot fit gets a window above the budget. A null role or text is empty, and null is a
     conversation like any other. Rows without a turn number come last; tied and repeated rows are all
-    kept, ordered by role and text. No rows give no rows.
+    kept, ordered by role and text. Other columns are ignored, and no rows give no rows.
     """
     own = F.expr("filter(turns, turn -> turn.part = part)")
     earliest = "greatest(0, own[0].start - history, element_at(own, -1).end - room)"
@@ -132,13 +138,14 @@ def _formatted(role: Column, text: Column) -> Column:
 
 
 def _sized(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    role, text = or_empty("role"), or_empty("text")
+    role, text, measure = or_empty("role"), or_empty("text"), budget.count_tokens
+    tokens = F.col(measure) if isinstance(measure, str) else measure(_formatted(role, text))
     return turns.select(
         F.struct("conv_id", F.expr(f"turn DIV {_BLOCK_TURNS}").alias("number")).alias("block"),
         "turn",
         role.alias("role"),
         text.alias("text"),
-        F.greatest(budget.count_tokens(_formatted(role, text)), F.lit(1)).alias("tokens"),
+        F.greatest(tokens, F.lit(1)).alias("tokens"),
     )
 
 

@@ -74,7 +74,10 @@ def as_text(sketch: Column | str) -> Column:
 
 
 def sketch_documents(documents: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
-    """For each row, repeated or without an id alike, its `doc_id` and the `sketch` of its `text`. No shuffle."""
+    """For each row, repeated or without an id alike, its `doc_id` and the `sketch` of its `text`. No shuffle.
+
+    Null and empty texts have the same sketch. Other columns are ignored, and no rows give no rows.
+    """
     return documents.select("doc_id", sketcher.sketch("text").alias("sketch"))
 
 

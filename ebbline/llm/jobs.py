@@ -1,24 +1,34 @@
 """The corpus operators as jobs over the tables of a data folder, with their production settings."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.byte_bpe import BytePairCodec
+from ebbline.llm.chat import WindowBudget, format_chats, with_token_counts
 from ebbline.llm.cross_entropy import cross_entropy_difference
+from ebbline.llm.fingerprints import Sketcher, sketch_documents
 from ebbline.llm.merkle import TreeShape, build_manifest
 from ebbline.llm.mixing import plan_mix
+from ebbline.llm.pieces import limit_batches
 from ebbline.llm.quality import judge_quality
 from ebbline.llm.repair import repair_conversations
+from ebbline.llm.revisits import resolve_revisits
 from ebbline.llm.sharding import plan_shards
 from ebbline.llm.simhash import near_duplicate_groups
 from ebbline.llm.tables import read_corpus, tokenizer_file
 from ebbline.llm.token_store import TokenStore, ids_crc32
 from ebbline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from ebbline.llm.turn_grammar import EditCosts
+from ebbline.llm.warc import read_warc
+from ebbline.llm.word_cache import token_counter
 from ebbline.operators.joins import look_up
 from ebbline.sources.folders import PathLike, output_folder
 from ebbline.sources.saved import SavedTable
 
+log = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 0
@@ -27,27 +37,32 @@ END_ID = 0
 def quality_verdicts(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's base statistics, and whether the rules' weighted vote keeps it."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = judge_quality(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
+    verdicts = judge_quality(_texts(spark, data_dir))
     return verdicts.select("doc_id", *base, "base_failed", "kept", "quality_probability")
 
 
+def document_sketches(spark: SparkSession, data_dir: PathLike, *, sketcher: Sketcher = Sketcher()) -> DataFrame:
+    """Each document's fingerprint: the hashes from which its likeness to others, or its share in them, is estimated."""
+    return sketch_documents(read_corpus(spark, data_dir, "documents", "doc_id", "text"), sketcher)
+
+
 def toxicity_model(spark: SparkSession, data_dir: PathLike) -> ToxicityModel:
     """Learn toxicity from the labelled documents, but for the third that is held out to measure the model."""
     labels = read_corpus(spark, data_dir, "labels", "doc_id", "toxic").filter(~_is_held_out())
-    documents = read_corpus(spark, data_dir, "documents", "doc_id", "text")
+    documents = _texts(spark, data_dir)
     return fit_toxicity(look_up(documents, labels.withColumnRenamed("toxic", "label"), ["doc_id"], "inner"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out of training."""
-    documents = read_corpus(spark, data_dir, "documents", "doc_id", "text")
+    documents = _texts(spark, data_dir)
     scored = score_toxicity(documents, toxicity_model(spark, data_dir))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
 def simhash_groups(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
+    groups = near_duplicate_groups(_texts(spark, data_dir))
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
@@ -63,14 +78,26 @@ def token_files(
     )
 
 
+def resolved_revisits(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
+    """Give each not-modified revisit in a folder of WARC files, given in place of the data folder, its content.
+
+    The headers of all records are saved as `warc_index`, with a row for each damaged place.
+    """
+    index = SavedTable(output_folder(spark, out_dir) / "warc_index")
+    index.replace(read_warc(spark, data_dir))
+    if damaged := index.read().filter("damage IS NOT NULL").count():
+        log.warning("the archive is damaged in %d places; see %s", damaged, index.folder)
+    return resolve_revisits(index.read())
+
+
 def target_likeness(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Score each document by cross-entropy difference, with the documents labelled as good as the target.
 
-    Those documents are scored by a model that has seen them, and so come out somewhat better.
+    No document is scored by a model that has seen it, so labelled and unlabelled ones can be compared.
     """
-    documents = read_corpus(spark, data_dir, "documents", "doc_id", "text")
-    good = read_corpus(spark, data_dir, "labels", "doc_id", "quality").filter("quality = 1").select("doc_id")
-    return cross_entropy_difference(documents, look_up(documents, good, ["doc_id"], "left_semi"))
+    documents = _texts(spark, data_dir)
+    good = read_corpus(spark, data_dir, "labels", "doc_id", "quality").filter("quality = 1").distinct()
+    return cross_entropy_difference(look_up(documents, good, ["doc_id"]), F.col("quality") == 1)
 
 
 def source_mix(spark: SparkSession, data_dir: PathLike) -> DataFrame:
@@ -81,7 +108,7 @@ def source_mix(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: PathLike, *, tokenizer_dir: PathLike | None = None) -> DataFrame:
     """Encode each document and decode it again; return its token count and digests of the ids and of the bytes."""
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE, tokenizer_dir))
-    return codec.encode(read_corpus(spark, data_dir, "documents", "doc_id", "text"), decode=True).select(
+    return codec.encode(_texts(spark, data_dir), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -89,6 +116,21 @@ def bpe_round_trip(spark: SparkSession, data_dir: PathLike, *, tokenizer_dir: Pa
     )
 
 
+def chat_windows(
+    spark: SparkSession,
+    data_dir: PathLike,
+    *,
+    tokens: int = WindowBudget.tokens,
+    history: int = WindowBudget.history,
+    tokenizer_dir: PathLike | None = None,
+) -> DataFrame:
+    """Cut the conversations into training windows with loss masks, measured in the tokens of the byte-level BPE."""
+    limit_batches(spark)
+    count_tokens = token_counter(spark, tokenizer_file(TOKENIZER_FILE, tokenizer_dir))
+    turns = with_token_counts(read_corpus(spark, data_dir, "conversations"), count_tokens)
+    return format_chats(turns, WindowBudget(tokens, history, count_tokens="n_tokens"))
+
+
 def corpus_manifest(
     spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None, *, shape: TreeShape = TreeShape()
 ) -> DataFrame:
@@ -121,5 +163,11 @@ def balanced_shards(
     return plan.assignments().selectExpr(*columns)
 
 
+def _texts(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+    """The documents for a job that sends them to Python, which it does in small batches."""
+    limit_batches(spark)
+    return read_corpus(spark, data_dir, "documents", "doc_id", "text")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

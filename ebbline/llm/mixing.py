@@ -61,7 +61,7 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     `taken` is `size` times `copies`. Rows equal in id, source and text, nulls included, are one
     document. Null is a source of its own. A null or empty text has size 0 and is copied at its
-    source's rate; a source without any words gives nothing. No rows give no rows.
+    source's rate; a source without any words gives nothing. Other columns are ignored, and no rows give no rows.
     """
     return _planned(documents, mix).selectExpr(
         "identity.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
@@ -69,7 +69,7 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mix itself: each document's row as many times as `plan_mix` says."""
+    """The mix itself: each document's row, with all its columns, as many times as `plan_mix` says."""
     wanted = _planned(documents, mix).filter("copies > 0").select("identity", "n_rows", "copies")
     return fetch(documents, _identity(), wanted).select(F.inline(F.array_repeat("row", "copies")))
 

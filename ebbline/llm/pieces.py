@@ -22,7 +22,8 @@ _SLICE_BYTES = 2 << 20
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark send Python about `BATCH_BYTES` at a time, unless the session names a limit of its own.
 
-    A batch is held several times over outside the heap. A longer text still arrives whole.
+    A batch is held several times over outside the heap. A longer text still arrives whole. Jobs call
+    this when they start; operators never change the session.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
@@ -76,7 +77,6 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (function(texts[part]) for texts in batches for part in text_slices(texts))
 
-    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(or_empty(text))
 
 

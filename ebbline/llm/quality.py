@@ -98,14 +98,15 @@ def judge_quality(documents: DataFrame, rules: Sequence[VotingRule] = RULES, thr
 
     A text is kept if it passes the base test and its probability reaches the threshold. Null and
     empty texts count zero of everything and fail the base test. Long texts are measured whole.
-    Repeated rows and rows without an id are judged like any other; no rows give no rows.
+    Repeated rows and rows without an id are judged like any other. Other columns are ignored, whatever
+    their names, and no rows give no rows.
     """
     measured = stored(_measured(documents, F.col("doc_id")))
     return _with_verdict(measured, fit_label_model(measured, rules), threshold)
 
 
 def keep_good(documents: DataFrame, rules: Sequence[VotingRule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """The rows that `judge_quality` keeps. Texts are measured twice, so that they are never shuffled."""
+    """The rows that `judge_quality` keeps, with all their columns. Texts are measured twice and never shuffled."""
     measured = _measured(documents, F.struct("*").alias("row"))
     return _with_verdict(measured, fit_label_model(measured, rules), threshold).filter("kept").select("row.*")
 

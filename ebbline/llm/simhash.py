@@ -46,7 +46,8 @@ def near_duplicate_groups(documents: DataFrame, method: SimHash = SimHash()) ->
     """For each row its `doc_id`, `fingerprint` and `component_id`: the smallest id that a chain of links reaches.
 
     Texts without words link like any other. Repeated rows are all returned. Rows without an id take
-    part in the links, and a group of such rows alone has a null `component_id`. No rows give no rows.
+    part in the links, and a group of such rows alone has a null `component_id`. Other columns are
+    ignored, whatever their names, and no rows give no rows.
     """
     prints = stored(documents.select("doc_id", method.fingerprint("text").alias("fingerprint")))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.frames import stored
-from ebbline.llm.pieces import Pieces, as_numpy, limit_batches, map_texts, or_empty, small_batches
+from ebbline.llm.pieces import Pieces, as_numpy, map_texts, or_empty, small_batches
 
 TOXIC_FROM = 0.7
 
@@ -81,7 +81,6 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
     Rows without a label are ignored. Copies of a text count once, with the mean of their labels.
     Without examples all weights are zero, and every text scores 0.5.
     """
-    limit_batches(examples.sparkSession)
     labelled = examples.filter(F.col("label").isNotNull())
     distinct = stored(labelled.groupBy(or_empty("text").alias("text")).agg(F.avg("label").alias("label")))
     size = distinct.agg(F.sum(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0] or 0
@@ -109,13 +108,16 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """For each row, repeated or without an id alike: `doc_id`, `score`, and `predicted`, 1 from the threshold up."""
+    """For each row, repeated or without an id alike: `doc_id`, `score`, and `predicted`, 1 from the threshold up.
+
+    Null and empty texts score by the intercept alone. Other columns are ignored, and no rows give no rows.
+    """
     scored = documents.select("doc_id", model.score(documents.sparkSession, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The rows whose `text` scores below the threshold."""
+    """The rows whose `text` scores below the threshold, with all their columns; none of an empty table."""
     return documents.filter(model.score(documents.sparkSession, "text") < threshold)
 
 

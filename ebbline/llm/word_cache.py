@@ -3,13 +3,15 @@
 import json
 from collections.abc import Callable
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from ebbline.llm.pieces import as_lists, as_numpy, offsets_of
+from ebbline.llm.pieces import as_lists, as_numpy, map_texts, offsets_of, per_worker
 
 ID_LIST = pa.list_(pa.int32())
 
@@ -95,6 +97,12 @@ class CachingTokenizer:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def token_counter(spark: SparkSession, tokenizer_path: Path) -> Callable[[Column], Column]:
+    """A column function that counts the tokens of whole texts under the definition of a tokenizer."""
+    tokenizer = per_worker(spark, tokenizer_path.read_text(encoding="utf-8"), CachingTokenizer)
+    return lambda text: map_texts(text, lambda texts: tokenizer().encode(texts).value_lengths(), "int")
+
+
 def regrouped(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate the lists between each two offsets."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

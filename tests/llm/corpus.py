@@ -3,6 +3,7 @@
 import random
 import re
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,17 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(WORD, text or "")
 
 
+def plain_sketch(text: str | None, scale: int) -> list[int]:
+    """The low hashes of a text's five-word shingles. As in Spark, each word's hash seeds that of the next."""
+    words, hashes = words_of(text), set()
+    for start in range(max(1, len(words) - 4)):
+        value = 42
+        for word in words[start : start + 5]:
+            value = xxhash.xxh64_intdigest(word.encode(), value)
+        hashes.add(value >> 1)
+    return sorted(value for value in hashes if value < 2**63 // scale) or [min(hashes)]
+
+
 def prose(seed: int, n_words: int = 120, syllables: str = "ta ne ri so mu lak ven dor") -> str:
     """Sentences of invented words with some short ones between them."""
     draw, parts = random.Random(seed), syllables.split()
