@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
-Every stage takes the session, the documents that the stage before it kept and the data folder.
+Every stage takes the session, the documents that the stage before it kept and the data folder. All of
+them read whole texts, however long, and turn an empty table into an empty one. All but the last return
+their input's columns unchanged, extra ones included, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.llm.byte_bpe import BytePairCodec
 from ebbline.llm.jobs import RANK_FILE, toxicity_model
 from ebbline.llm.mixing import mix_documents
+from ebbline.llm.pieces import limit_batches
 from ebbline.llm.quality import keep_good
 from ebbline.llm.simhash import drop_near_duplicates
 from ebbline.llm.tables import read_corpus, tokenizer_file
@@ -16,27 +19,45 @@ from ebbline.sources.folders import PathLike, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Keep the documents that pass the base test and that the quality rules' weighted vote finds good."""
+    """Keep the documents that pass the base test and that the quality rules' weighted vote finds good.
+
+    Null and empty texts go. Repeated rows and rows without an id are judged like any other.
+    """
+    limit_batches(spark)
     return keep_good(docs)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Drop the documents that a model of the data folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the data folder's labelled documents finds toxic.
+
+    Null and empty texts score by the model's intercept alone. Repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Keep the document with the smallest id in each group of SimHash near duplicates."""
+    """Keep the document with the smallest id in each group of SimHash near duplicates.
+
+    Null and empty texts form one group, of repeated rows one stays, and a row without an id loses to any with one.
+    """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until each source meets its target."""
+    """Leave out or repeat documents, under their own ids, until each source meets its target.
+
+    Null is a source of its own, null and empty texts have no size, and repeated rows are one document.
+    """
     return mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Give each row its token ids, and the digest of what they decode to, which is that of its text."""
+    """Give each row its token ids, and the digest of what they decode to, which is that of its text.
+
+    Null and empty texts have no ids. Repeated rows and rows without an id are all encoded.
+    """
+    limit_batches(spark)
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
     encoded = codec.encode(docs, decode=True)
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
