@@ -1,9 +1,9 @@
 """Toxicity scores from logistic regression trained by FTRL-Proximal (McMahan et al., KDD 2013).
 
 A text is the set of its hashed words, word stems, word pairs and skip-grams. The labelled texts are
-dealt into shards of bounded size. Each shard is learned online with a rate per coordinate, and its
-L1 penalty leaves nearly all weights at exactly zero. Spark averages the few others over the shards
-(McDonald et al., 2009), and the result is broadcast for scoring.
+dealt into shards of bounded size and hashed once. `ftrl` learns one model from all shards, with a rate
+per coordinate. Its L1 penalty leaves nearly all weights at exactly zero, and the few others are
+broadcast for scoring.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.frames import stored
+from ebbline.llm.ftrl import SHARD, Training, as_shard, fit_shards, sigmoid
 from ebbline.llm.pieces import Pieces, as_numpy, map_texts, or_empty, small_batches
 
 TOXIC_FROM = 0.7
@@ -38,23 +39,6 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
 
-@dataclass(frozen=True)
-class Training:
-    """The settings of the learner.
-
-    Attributes:
-        alpha, beta: A coordinate's rate is `alpha / (beta + root of its summed squared gradients)`.
-        shard_bytes: About how much labelled text one task learns from. All labelled texts are used.
-    """
-
-    alpha: float = 2.0
-    beta: float = 1.0
-    l1: float = 8.0
-    l2: float = 0.01
-    epochs: int = 6
-    shard_bytes: int = 24 << 20
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The features whose weight is not zero, ascending, and those weights."""
@@ -70,7 +54,7 @@ class ToxicityModel:
             weights = np.zeros(N_FEATURES, np.float32)
             np.put(weights, *shipped.value)
             margins = [weights.take(found).sum(dtype=np.float64) for found in text_features(texts)]
-            return pa.array(_sigmoid(np.array(margins)))
+            return pa.array(sigmoid(np.array(margins)))
 
         return map_texts(text, probabilities, "double")
 
@@ -86,25 +70,21 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
     size = distinct.agg(F.sum(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0] or 0
     n_shards = max(1, math.ceil(size / training.shard_bytes))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = []
         for batch in small_batches(batches):
             shard += zip(batch["order"].to_pylist(), text_features(batch["text"]), batch["label"].to_pylist())
         shard.sort(key=lambda example: example[0])
-        yield pa.record_batch(follow_leader([example[1:] for example in shard], training), ["feature", "weight"])
+        yield as_shard([example[1:] for example in shard])
 
-    learned = (
+    shards = (
         distinct.withColumn("order", F.xxhash64("text"))
         .withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
-        .applyInArrow(learn, "feature int, weight float")
-        .groupBy("feature")
-        .agg((F.sum(F.col("weight").cast("decimal(18, 9)")) / n_shards).cast("float").alias("weight"))
-        .toArrow()
-        .sort_by("feature")
+        .applyInArrow(hashed, SHARD)
     )
-    return ToxicityModel(as_numpy(learned["feature"]), as_numpy(learned["weight"]))
+    return ToxicityModel(*fit_shards(stored(shards), N_FEATURES, training))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -139,37 +119,6 @@ def text_features(texts: pa.Array) -> list[np.ndarray]:
     return features
 
 
-def follow_leader(examples: list[tuple[np.ndarray, float]], training: Training) -> list[np.ndarray]:
-    """Run FTRL-Proximal over (features, label) examples in order. Returns the features with a weight, and those.
-
-    A gradient is smaller than 1, so a feature that is met at most `l1` times in all epochs cannot
-    leave zero. Most features are that rare, and leaving them out changes nothing.
-    """
-    occurrences = np.zeros(N_FEATURES, np.int32)
-    for features, _ in examples:
-        occurrences[features] += 1
-    is_admitted = occurrences > training.l1 / training.epochs
-    admitted = np.flatnonzero(is_admitted).astype(np.int32)
-    places = np.cumsum(is_admitted, dtype=np.int32, out=occurrences)
-    examples = [(places[features[is_admitted[features]]] - 1, label) for features, label in examples]
-
-    def weights(z: np.ndarray, root: np.ndarray) -> np.ndarray:
-        beyond_penalty = np.clip(z, -training.l1, training.l1) - z
-        return beyond_penalty / ((training.beta + root) / training.alpha + training.l2)
-
-    pulls, roots = np.zeros(len(admitted)), np.zeros(len(admitted))
-    for _ in range(training.epochs):
-        for present, label in examples:
-            z, root = pulls.take(present), roots.take(present)
-            w = weights(z, root)
-            gradient = _sigmoid(w.sum()) - label
-            grown = np.sqrt(root * root + gradient * gradient)
-            pulls.put(present, z + gradient - (grown - root) / training.alpha * w)
-            roots.put(present, grown)
-    learned = weights(pulls, roots).astype(np.float32)
-    return [admitted[learned != 0], learned[learned != 0]]
-
-
 def _pair_buckets(hashes: np.ndarray, distance: int) -> np.ndarray:
     mixed = (hashes[:-distance] * _MIXER + hashes[distance:] + distance) * _MIXER
     return (mixed >> 32 & _PAIR_BUCKETS - 1).astype(np.int32) + _WORD_BUCKETS
@@ -178,7 +127,3 @@ def _pair_buckets(hashes: np.ndarray, distance: int) -> np.ndarray:
 def _hashes(words: pa.Array, seed: int) -> np.ndarray:
     encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in encoded), np.uint64, len(words))
-
-
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margin / 2)

@@ -7,10 +7,12 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
+from ebbline.llm.ftrl import Training, follow_leader
 from ebbline.llm.jobs import toxicity_scores
 from ebbline.llm.tables import read_corpus
-from ebbline.llm.toxicity import Training, drop_toxic, fit_toxicity, follow_leader, score_toxicity, text_features
+from ebbline.llm.toxicity import N_FEATURES, drop_toxic, fit_toxicity, score_toxicity, text_features
 from tests.llm.corpus import documents, odd_rows, ordered, prose
 
 EXAMPLES = "text string, label int"
@@ -46,7 +48,9 @@ def test_the_learner_follows_the_published_rule():
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / training.alpha * w
             n[i] += gradient**2
     expected = {i: weight(i) for i in z if weight(i)}
-    assert dict(zip(*(part.tolist() for part in follow_leader(examples, training)))) == pytest.approx(expected, 1e-5)
+    pulls, roots = np.zeros((2, 300))
+    follow_leader(examples * training.epochs, pulls, roots, training)
+    assert {i: w for i, w in enumerate(training.weights(pulls, roots)) if w} == pytest.approx(expected, 1e-5)
     assert 0 < len(expected) < len(z) / 4
 
 
@@ -58,6 +62,30 @@ def test_features_are_words_stems_and_pairs_of_one_text():
     assert all(text_features(pa.array([text]))[0].tolist() == got.tolist() for text, got in zip(texts, together))
 
 
+def test_scores_equal_those_of_shards_merged_in_dense_arrays(spark):
+    rows, training = list(map(example, range(200))), Training(epochs=3, l1=4.0, shard_bytes=30_000)
+    features = text_features(pa.array([text for text, _ in rows]))
+    distinct = np.unique(np.concatenate(features))
+    present = [distinct.searchsorted(own) for own in features]
+    orders = np.array([xxhash.xxh64_intdigest(text.encode(), 42) for text, _ in rows], np.uint64).view(np.int64)
+    within, squares, weights = np.zeros((3, len(distinct)))
+    for _ in range(training.epochs):
+        added = np.zeros((3, len(distinct)))
+        for shard in range(3):
+            pulls, roots = within - weights * training.stiffness(squares**0.5), squares**0.5
+            own = [(present[row], rows[row][1]) for row in np.argsort(orders) if orders[row] % 3 == shard]
+            follow_leader(own, pulls, roots, training)
+            evidence, growth = np.rint(64 * np.array([pulls.clip(-4, 4) - within, roots**2 - squares])) / 64
+            added += [evidence, growth, growth * (training.weights(pulls, roots) - weights)]
+        squares, weights = squares + added[1], weights + added[2] / added[1].clip(1e-9)
+        pulls = (within + added[0]).clip(-4, 4) - weights * training.stiffness(squares**0.5)
+        within, weights = np.rint(64 * pulls.clip(-4, 4)) / 64, training.weights(pulls, squares**0.5)
+
+    table = documents(spark, [(number, *row) for number, row in enumerate(rows)], f"doc_id long, {EXAMPLES}")
+    scores = [row.score for row in sorted(score_toxicity(table, fit_toxicity(table, training)).collect())]
+    assert scores == pytest.approx([1 / (1 + math.exp(-weights[own].sum())) for own in present], abs=2e-3)
+
+
 def test_a_skip_gram_is_learned_with_few_weights(spark, model):
     unseen = {number: example(number) for number in range(1000, 1100)}
     table = documents(spark, [(number, text) for number, (text, _) in unseen.items()])
@@ -96,3 +124,15 @@ def test_held_out_documents_are_ranked_well(spark, data_sets):
     toxic, clean = (scored.query(f"held_out and toxic == {label}").score.to_numpy() for label in (1, 0))
     assert (toxic[:, None] > clean).mean() > 0.97
     assert (toxic >= 0.7).mean() > 0.6 and (clean >= 0.7).mean() < 0.01
+
+
+def test_small_shards_find_as_much_as_a_single_one(spark, data_sets):
+    tables = data_sets / "sf0.1"
+    labelled = read_corpus(spark, tables, "documents").join(read_corpus(spark, tables, "labels"), "doc_id")
+    labelled = labelled.selectExpr("doc_id", "text", "toxic AS label", "crc32(string(doc_id)) % 3 AS fold")
+    toxic, recalls = labelled.filter("fold = 1 AND label = 1"), []
+    for shard_bytes in (24 << 20, 1 << 19):
+        learned = fit_toxicity(labelled.filter("fold != 1"), Training(shard_bytes=shard_bytes))
+        recalls.append(score_toxicity(toxic, learned).toPandas().predicted.mean())
+        assert len(learned.weights) < N_FEATURES / 2000
+    assert min(recalls) > max(0.7, max(recalls) - 0.05)
