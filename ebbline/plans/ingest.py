@@ -61,7 +61,7 @@ def load_csv_folder(
     if faulty := lines.filter("line_no > 0 AND missing_columns != ''").select("symbol", "missing_columns").first():
         raise InputError(f"a file of {faulty.symbol!r} in {data_dir} lacks the columns: {faulty.missing_columns}")
     bars, refused, report = (SavedTable(out / name) for name in ("csv_bars", "csv_lines_refused", "csv_rows_saved"))
-    bars.replace(bars_of(lines).select(*BAR_KEY, *PRICES))
+    bars.replace(bars_of(lines.repartitionByRange(*BAR_KEY)).select(*BAR_KEY, *PRICES))
     refused.replace(lines.filter("reason IS NOT NULL").select("symbol", "line_no", "reason", "line"))
     report.replace(bars.read().groupBy("symbol").agg(F.count("*").alias("bars")))
     log.info("saved %d bars to %s and refused %d lines", bars.read().count(), bars.folder, refused.read().count())

@@ -256,11 +256,10 @@ def files_in_force(checks: DataFrame) -> DataFrame:
 
 
 def bars_of(lines: DataFrame) -> DataFrame:
-    """The bars in some lines, sorted. For each instant, the last good line of the newest file wins."""
+    """The bars in some lines. For each instant, the last good line of the newest file wins."""
     last_first = Window.partitionBy("symbol", "ts").orderBy(*map(F.desc, ("fetched_at", "file_id", "line_no")))
     return (
         lines.filter("ts IS NOT NULL")
-        .repartitionByRange("symbol", "ts")
         .withColumn("corrected_by", F.lag("line_no").over(last_first))
         .filter("corrected_by IS NULL")
         .select("symbol", "ts", *PRICES, "file_id", "other_columns")
