@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.frames import stored
 from ebbline.llm.ftrl import SHARD, Training, as_shard, fit_shards, sigmoid
-from ebbline.llm.pieces import Pieces, as_numpy, map_texts, or_empty, small_batches
+from ebbline.llm.pieces import Pieces, map_texts, or_empty, small_batches
 
 TOXIC_FROM = 0.7
 
