@@ -1,5 +1,6 @@
 WITH symbol_days AS (
-    SELECT symbol, ts::DATE AS day, product(1 + market_return * weight) - 1 AS own, product(1 + market_return) - 1 AS market
+    SELECT symbol, ts::DATE AS day,
+        product(1 + market_return * weight) - 1 AS own, product(1 + market_return) - 1 AS market
     FROM {{weighted_returns}} GROUP BY ALL
 ), days AS (SELECT year(day)::INT AS year, day, avg(own) AS own, avg(market) AS market FROM symbol_days GROUP BY ALL),
 grown AS (SELECT *, product(1 + own) OVER (PARTITION BY year ORDER BY day) AS worth FROM days),

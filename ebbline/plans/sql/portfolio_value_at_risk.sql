@@ -5,18 +5,23 @@ WITH bars AS (
     JOIN {{marked_equity}} USING (symbol, ts) LEFT JOIN instruments USING (symbol)
 ), symbol_days AS MATERIALIZED (
     SELECT symbol, ts::DATE AS date, dense_rank() OVER (ORDER BY ts::DATE) AS day,
-        last(coalesce(worth, 0) ORDER BY ts) AS worth, last(adjusted_close ORDER BY ts) FILTER (adjusted_close > 0) AS close
+        last(coalesce(worth, 0) ORDER BY ts) AS worth,
+        last(adjusted_close ORDER BY ts) FILTER (adjusted_close > 0) AS close
     FROM bars GROUP BY symbol, ts::DATE
 ), calendar AS (SELECT DISTINCT date, day FROM symbol_days), changes AS (
     SELECT symbol, day AS replayed, close / lag(close) OVER (PARTITION BY symbol ORDER BY day) - 1 AS change
     FROM symbol_days WHERE close IS NOT NULL
 ), held AS (
     SELECT symbol, worth, unnest(range(since, until)) AS day
-    FROM (SELECT symbol, worth, day AS since, lead(day, 1, day + 1) OVER (PARTITION BY symbol ORDER BY day) AS until FROM symbol_days)
+    FROM (
+        SELECT symbol, worth, day AS since, lead(day, 1, day + 1) OVER (PARTITION BY symbol ORDER BY day) AS until
+        FROM symbol_days
+    )
     WHERE worth <> 0
 ), replays AS (
     SELECT day, replayed, fsum(worth * change) AS pnl
-    FROM (SELECT *, unnest(range(day - 249, day + 2)) AS replayed FROM held) JOIN changes USING (symbol, replayed) GROUP BY ALL
+    FROM (SELECT *, unnest(range(day - 249, day + 2)) AS replayed FROM held)
+    JOIN changes USING (symbol, replayed) GROUP BY ALL
 ), risks AS (
     SELECT date, day, min(coalesce(pnl, 0), 3) FILTER (replayed <= day) AS worst,
         max(coalesce(pnl, 0)) FILTER (replayed > day) AS next_pnl

@@ -1,7 +1,8 @@
 -- `book` walks through each cycle's entries, and lists the bars from which the held ones no longer count.
 WITH RECURSIVE bars AS MATERIALIZED (FROM {{flagged_bars}}), entries AS MATERIALIZED (
     SELECT buy.symbol, buy.next_ts AS entry_date, buy.next_open AS bought_at, buy.bar_index + 1 AS entry_index,
-        if(bought_at > 0, bought_at * 0.98::DOUBLE, NULL) AS stop, sell.next_ts AS sale_date, sell.next_open AS sale_price,
+        if(bought_at > 0, bought_at * 0.98::DOUBLE, NULL) AS stop,
+        sell.next_ts AS sale_date, sell.next_open AS sale_price,
         coalesce(sell.bar_index + 1, buy.series_bars) AS cycle,
         row_number() OVER (PARTITION BY buy.symbol, sell.bar_index ORDER BY buy.bar_index) AS turn
     FROM (FROM bars WHERE signal_entry AND next_ts IS NOT NULL) AS buy
@@ -20,7 +21,8 @@ WITH RECURSIVE bars AS MATERIALIZED (FROM {{flagged_bars}}), entries AS MATERIAL
     SELECT symbol, cycle, turn, len(remaining) < 3, if(len(remaining) < 3, list_append(remaining, freed), remaining)
     FROM (
         SELECT outcomes.*, [until FOR until IN held IF until > entry_index] AS remaining
-        FROM book JOIN outcomes ON (outcomes.symbol, outcomes.cycle, outcomes.turn) = (book.symbol, book.cycle, book.turn + 1)
+        FROM book JOIN outcomes
+            ON (outcomes.symbol, outcomes.cycle, outcomes.turn) = (book.symbol, book.cycle, book.turn + 1)
     )
 )
 SELECT symbol, entry_date, printf('%.2f', bought_at)::DOUBLE AS entry_price, entry_index,

@@ -1,6 +1,7 @@
 WITH source AS (SELECT 0 AS variant, * EXCLUDE (ibs) FROM {{stream_minute_bars}}, {{default_rule}}),
 signals AS (
-    SELECT symbol, ts, if(signal_entry, 'entry', 'exit') AS tag FROM {{flagged_source}} WHERE signal_entry OR signal_exit
+    SELECT symbol, ts, if(signal_entry, 'entry', 'exit') AS tag
+    FROM {{flagged_source}} WHERE signal_entry OR signal_exit
 )
 SELECT signals.*, count(tick_id) AS window_ticks, min(tick.ts) AS fill_ts,
     first(price ORDER BY tick.ts, tick_id) AS fill_price,
