@@ -32,6 +32,8 @@ MODELS = ("target", "background")
 
 # The tokens that are not words: the edge of a text, and any word outside the vocabulary.
 _EDGE, _UNKNOWN = np.uint64(1), np.uint64(2)
+# A block is scored under the other half's vocabulary, and trains under its own.
+_OTHER_VOCABULARY, _OWN_VOCABULARY = 0, 1
 # Losses are whole millionths of a bit, so that their sums do not depend on the order of adding.
 _PER_BIT = 1_000_000
 _BLOCK_BYTES = 4 << 20
@@ -95,17 +97,18 @@ def cross_entropy_difference(
 
     def ask_for_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each_of(batches):
-            keys, (_, trained) = block.ngrams(models.order)
-            own = (trained[:, np.repeat(trains, block.lengths + 1)].ravel() for trains in block.trains)
+            keys, trained = block.ngrams(models.order, _OWN_VOCABULARY)
+            own = (trained.compress(np.repeat(trains, block.lengths + 1), axis=1).ravel() for trains in block.trains)
             counts = [np.bincount(places, minlength=len(keys)) for places in own]
             yield questions(block.number, block.half, keys, counts, gram_owners)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each_of(batches):
-            _, (scored, _) = block.ngrams(models.order)
+            _, scored = block.ngrams(models.order, _OTHER_VOCABULARY)
             edges, losses = offsets_of(block.lengths + 1), {}
             for model, counts in zip(MODELS, opened(block.row["counts"], len(MODELS)), strict=True):
-                bits = -np.log2(_probabilities(counts[scored], edges, sizes[block.half], models.prior))
+                seen = counts.astype(float).take(scored)
+                bits = -np.log2(_probabilities(seen, edges, sizes[block.half], models.prior))
                 losses[model] = np.add.reduceat(np.rint(bits * _PER_BIT).astype(np.int64), edges[:-1])
             doc_ids = pa.array(block.row["doc_ids"], pa.int64())
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": block.lengths + 1, **losses}).filter(block.trains[1])
@@ -182,26 +185,28 @@ class _Block:
         self.row, self.number, self.half = row, row["block"], row["half"]
         facts = unpack(row["texts"]).astype(np.int64).reshape(1 + len(MODELS), -1)
         self.lengths, self.trains = facts[0], facts[1:] > 0
-        self.words, self.tokens = np.cumsum(unpack(row["words"])), unpack(row["tokens"]).astype(np.int32)
+        self.words, self.tokens = np.cumsum(unpack(row["words"])), unpack(row["tokens"]).view(np.int64)
 
     @classmethod
     def each_of(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["_Block"]:
         return (cls(row) for batch in batches for row in batch.to_pylist())
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys, and the place among them of each n-gram by vocabulary, length from 0 and last token.
+    def ngrams(self, order: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys under both vocabularies, and under one the place of each n-gram among them.
 
-        The other half's vocabulary comes first, and then the block's own.
+        The places have a row for each length from 0, and a column for each token that the n-grams end with.
         """
-        starts, keys = offsets_of(self.lengths + 1)[:-1], []
-        for is_known in opened(self.row["known"], 2):
-            tokens = np.insert(np.where(is_known, self.words, _UNKNOWN)[self.tokens], np.cumsum(self.lengths), _EDGE)
-            keys.append([np.zeros_like(tokens)])
-            for _ in range(order):
-                keys[-1].append(_mixed(keys[-1][-1] + tokens))
-                tokens = np.roll(tokens, 1)
-                tokens[starts] = _EDGE
-        return distinct(np.array(keys))
+        starts = offsets_of(self.lengths + 1)[:-1]
+        tokens = earlier = np.insert(self.tokens + 1, np.cumsum(self.lengths), 0)
+        hashes = np.insert(np.where(opened(self.row["known"], 2), self.words, _UNKNOWN), 0, _EDGE, axis=1)
+        singles, longer = _mixed(hashes), []
+        for _ in range(order - 1):
+            earlier = np.roll(earlier, 1)
+            earlier[starts] = 0
+            longer.append(_mixed((longer[-1] if longer else singles.take(tokens, 1)) + hashes.take(earlier, 1)))
+        keys, places = distinct(np.hstack([np.zeros((2, 1), np.uint64), singles, *longer]).ravel())
+        empty, singles, longer = np.split(places.reshape(2, -1)[vocabulary], [1, len(self.words) + 2])
+        return keys, np.vstack([empty.repeat(len(tokens)), singles.take(tokens), longer.reshape(-1, len(tokens))])
 
 
 def _probabilities(counts: np.ndarray, edges: np.ndarray, vocabulary_size: int, prior: float) -> np.ndarray:
@@ -220,6 +225,8 @@ def _probabilities(counts: np.ndarray, edges: np.ndarray, vocabulary_size: int,
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64."""
-    keys = (keys ^ keys >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ keys >> 27) * np.uint64(0x94D049BB133111EB)
-    return keys ^ keys >> 31
+    keys = keys ^ keys >> 30
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        keys *= np.uint64(factor)
+        keys ^= keys >> shift
+    return keys

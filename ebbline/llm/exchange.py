@@ -11,7 +11,6 @@ Every block belongs to one of two halves of the corpus, and answers tell the hal
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -26,7 +25,7 @@ Reply = Callable[[np.ndarray, int], np.ndarray]
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers that are not negative, compressed. Bytes of equal weight go together, as most are zero."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    planes = numbers.astype("<u8").reshape(-1, 1).view(np.uint8)[:, :width].T
+    planes = np.ascontiguousarray(numbers, "<u8").reshape(-1, 1).view(np.uint8)[:, :width].T.copy()
     return zstandard.compress(bytes([width]) + planes.tobytes(), 1)
 
 
@@ -40,12 +39,24 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, ascending, and the place of each given key among them."""
-    places, found = pd.factorize(keys.ravel())
-    order = np.argsort(found)
-    ranks = np.empty(len(order), np.int32)
-    ranks[order] = np.arange(len(order))
-    return found[order], ranks[places].reshape(keys.shape)
+    """The distinct keys, ascending, and the place of each given key among them.
+
+    Sorting values is far faster than sorting indexes, so each key's index takes the place of its low bits.
+    Hashes rarely agree in all other bits, which leaves the second sort next to nothing to do.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint32)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
+    ascending = keys.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order.take(ascending.argsort(kind="stable"))
+        ascending = keys.take(order)
+    is_new, places = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending.compress(is_new), places
 
 
 def questions(block: int, half: int, keys: np.ndarray, counters: Sequence[np.ndarray], n_owners: int) -> pa.RecordBatch:
@@ -75,12 +86,13 @@ def answer(asked: DataFrame, reply: Reply) -> DataFrame:
 
     def add_up(messages: pa.Table) -> pa.Table:
         halves, keys = messages["half"].to_pylist(), [np.cumsum(unpack(own)) for own in messages["keys"].to_pylist()]
-        places, found = pd.factorize(np.concatenate(keys))
+        found, places = distinct(np.concatenate(keys))
         places = np.split(places, np.cumsum([len(own) for own in keys[:-1]], dtype=int))
         counts = [unpack(packed).reshape(-1, len(own)) for packed, own in zip(messages["counts"].to_pylist(), keys)]
         totals = np.zeros((2, len(counts[0]), len(found)), np.uint64)
         for half, own_places, own_counts in zip(halves, places, counts, strict=True):
-            totals[half][:, own_places] += own_counts
+            for total, count in zip(totals[half], own_counts, strict=True):
+                total[own_places] += count
         answers = [pack(reply(totals.take(own, axis=2), half)) for half, own in zip(halves, places, strict=True)]
         census = [[int(reply(totals, half)[0].sum()) for half in range(2)], *[None] * (len(messages) - 1)]
         return pa.table({"block": messages["block"], "owner": messages["owner"], "answer": answers, "census": census})

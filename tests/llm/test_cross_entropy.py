@@ -3,11 +3,13 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from ebbline.llm.cross_entropy import NgramModels, cross_entropy_difference
+from ebbline.llm.exchange import distinct
 from ebbline.llm.jobs import target_likeness
 from ebbline.llm.tables import read_corpus
 from tests.llm.corpus import documents, odd_rows, prose, words_of
@@ -68,6 +70,12 @@ def test_scores_equal_plain_models_on_odd_rows(spark, monkeypatch, models, n_tar
     assert_equal_to_plain_models(scored, rows, target_texts, models)
 
 
+@pytest.mark.parametrize("keys", [[], [7], [5, 2**64 - 1, 3, 5, 0, 2**64 - 2, 3]])
+def test_keys_that_differ_only_in_their_low_bits_stay_apart(keys):
+    found, places = distinct(np.array(keys, np.uint64))
+    assert found.tolist() == sorted(set(keys)) and found[places].tolist() == keys
+
+
 def test_a_word_seen_twice_stays_known_in_a_large_target(spark):
     in_both_halves = {half(text): text for text in ("twice twice once" + " " * pad for pad in range(9))}
     target = documents(spark, list(enumerate(["common " * 300_000, *in_both_halves.values()])))
