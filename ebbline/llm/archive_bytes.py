@@ -1,8 +1,10 @@
 """Reading a plain or gzipped file by offsets, in bounded memory and past any damage."""
 
+import io
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyarrow.fs import FileSystem
 
@@ -72,22 +74,32 @@ class ArchiveBytes:
 def _unzipped(uri: str) -> Iterator[bytes | None]:
     """A file in bounded pieces. None stands for a damaged gzip member, after which the next member is sought."""
     files, path = FileSystem.from_uri(uri)
-    with files.open_input_stream(path, compression=None, buffer_size=_PIECE_BYTES) as stream:
-        if not path.lower().endswith(".gz"):
-            yield from iter(lambda: stream.read(_PIECE_BYTES), b"")
-            return
-        member, pending = None, b""
-        while pending := pending or stream.read(_READ_BYTES):
-            is_new, member = member is None, member or zlib.decompressobj(zlib.MAX_WBITS | 16)
+    with files.open_input_file(path) as file:
+        stream, size = io.BufferedReader(file, _PIECE_BYTES), file.size()
+        while (start := stream.tell()) < size:
             try:
-                yield member.decompress(pending, _PIECE_BYTES)
-                member, pending = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+                yield from _member(stream) if path.lower().endswith(".gz") else [stream.read(_PIECE_BYTES)]
             except zlib.error:
                 yield None
-                member, pending = None, pending[is_new:]
-                while (found := pending.find(_GZIP_MAGIC)) < 0 and (more := stream.read(_READ_BYTES)):
-                    pending = pending[-len(_GZIP_MAGIC) :] + more
-                pending = pending[found:] if found >= 0 else b""
-        if member:
-            yield member.flush()
-            yield None
+                _seek_member(stream, start + 1)
+
+
+def _member(stream: BinaryIO) -> Iterator[bytes]:
+    member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    while not member.eof:
+        packed = member.unconsumed_tail or stream.read(_READ_BYTES)
+        if not (piece := member.decompress(packed, _PIECE_BYTES)) and not packed:
+            raise zlib.error("the file ends within a gzip member")
+        yield piece
+    stream.seek(-len(member.unused_data), io.SEEK_CUR)
+
+
+def _seek_member(stream: BinaryIO, offset: int) -> None:
+    """Go to the first bytes from an offset on that look like the start of a member, or else to the end."""
+    stream.seek(offset)
+    seen = b""
+    while more := stream.read(_READ_BYTES):
+        seen = seen[-len(_GZIP_MAGIC) :] + more
+        if (found := seen.find(_GZIP_MAGIC)) >= 0:
+            stream.seek(found - len(seen), io.SEEK_CUR)
+            return

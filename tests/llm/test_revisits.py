@@ -121,6 +121,14 @@ def test_a_file_is_read_again_for_bytes_that_are_no_longer_held(tmp_path, monkey
         assert file.read(start, size) == content[start : start + size] and not file.breaks
 
 
+def test_members_that_a_cut_one_runs_into_are_not_lost(tmp_path, monkeypatch):
+    monkeypatch.setattr("ebbline.llm.archive_bytes._READ_BYTES", 16)
+    cut = gzip.compress(random.Random(3).randbytes(5000))[:100]
+    (tmp_path / "file.gz").write_bytes(cut + gzip.compress(b"one " * 9) + gzip.compress(b"two " * 9))
+    file = ArchiveBytes((tmp_path / "file.gz").as_uri())
+    assert file.read(0, 10_000)[file.breaks[0] :] == b"one " * 9 + b"two " * 9
+
+
 def test_the_job_saves_an_index_and_warns_of_damage(spark, tmp_path, out, caplog):
     url, crawl = "http://a.test/", tmp_path / "crawl.warc"
     crawl.write_bytes(archive(response("full", url, 1, "ETag: x"), b"rubbish", revisit("again", url, 2, "ETag: x")))
