@@ -13,7 +13,6 @@ its words the vocabularies know, and how often the other half has its n-grams. S
 grow with the corpus and are never gathered anywhere. Words and n-grams are known by 64-bit hashes.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.exchange import QUESTION, answer, deliver, distinct, opened, pack, questions, unpack
+from ebbline.llm.exchange import QUESTION, answer, deliver, distinct, opened, pack, questions, route_for, unpack
 from ebbline.llm.frames import stored
 from ebbline.llm.pieces import Pieces, as_numpy, offsets_of, or_empty, small_batches
 
@@ -37,7 +36,6 @@ _OTHER_VOCABULARY, _OWN_VOCABULARY = 0, 1
 # Losses are whole millionths of a bit, so that their sums do not depend on the order of adding.
 _PER_BIT = 1_000_000
 _BLOCK_BYTES = 4 << 20
-_KEYS_PER_OWNER = 1_500_000
 _BLOCK = "half int, n_words long, n_tokens long, doc_ids array<long>, texts binary, words binary, tokens binary"
 
 
@@ -79,19 +77,18 @@ def cross_entropy_difference(
     """
     blocks = stored(_blocks(_flagged_texts(documents, target)))
     n_words, n_tokens = blocks.selectExpr("zeroifnull(sum(n_words))", "zeroifnull(sum(n_tokens))").first()
-    word_owners = math.ceil(n_words / _KEYS_PER_OWNER)
-    gram_owners = 1 + (n_words + (models.order - 1) * n_tokens) // _KEYS_PER_OWNER
+    word_route, gram_route = route_for(n_words), route_for(n_words + (models.order - 1) * n_tokens)
 
     def ask_for_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each_of(batches):
             in_target = np.repeat(block.trains[0], block.lengths)
             counts = np.bincount(block.tokens[in_target], minlength=len(block.words))
-            yield questions(block.number, block.half, block.words, [counts], word_owners)
+            yield questions(block.number, block.half, block.words, [counts], word_route.fanout)
 
     def known_to_both(totals: np.ndarray, half: int) -> np.ndarray:
         return totals[[1 - half, half], 0] >= models.min_word_count
 
-    known = stored(answer(blocks.mapInArrow(ask_for_words, QUESTION), known_to_both))
+    known = stored(answer(blocks.mapInArrow(ask_for_words, QUESTION), known_to_both, word_route))
     sizes = tuple(known.selectExpr(*(f"zeroifnull(sum(census[{half}])) + 2" for half in range(2))).first())
     blocks = deliver(blocks, known, "known")
 
@@ -100,7 +97,7 @@ def cross_entropy_difference(
             keys, trained = block.ngrams(models.order, _OWN_VOCABULARY)
             own = (trained.compress(np.repeat(trains, block.lengths + 1), axis=1).ravel() for trains in block.trains)
             counts = [np.bincount(places, minlength=len(keys)) for places in own]
-            yield questions(block.number, block.half, keys, counts, gram_owners)
+            yield questions(block.number, block.half, keys, counts, gram_route.fanout)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _Block.each_of(batches):
@@ -113,7 +110,7 @@ def cross_entropy_difference(
             doc_ids = pa.array(block.row["doc_ids"], pa.int64())
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": block.lengths + 1, **losses}).filter(block.trains[1])
 
-    counts = answer(blocks.mapInArrow(ask_for_ngrams, QUESTION), lambda totals, half: totals[1 - half])
+    counts = answer(blocks.mapInArrow(ask_for_ngrams, QUESTION), lambda totals, half: totals[1 - half], gram_route)
     entropies = ((F.sum(model) / F.sum("n_tokens") / _PER_BIT).alias(f"{model}_entropy") for model in MODELS)
     return (
         deliver(blocks, counts, "counts")

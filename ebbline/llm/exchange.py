@@ -5,10 +5,16 @@ as part of one packed message to the owner of that range of keys. The owner adds
 answers in the same order, so an answer carries no keys at all. The most frequent key reaches its owner
 once per block, and nothing is broadcast or left out.
 
+A large corpus has so many owners that a block would have only a key or two for each. Messages then go
+to fewer, wider ranges, where relays add up those of many blocks and ask the next hop as a block would.
+So a message stays worth sending at any size, and the answers are the same.
+
 Every block belongs to one of two halves of the corpus, and answers tell the halves apart.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +23,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUESTION = "block long, half int, owner int, keys binary, counts binary"
+_ANSWER = "block long, owner int, answer binary, census array<long>"
+
+_KEYS_PER_OWNER = 1_500_000
+_MAX_FANOUT = 8_192
 
 # From the totals of some keys, by half and counter, and from the half that asks, to the rows of its answer.
 Reply = Callable[[np.ndarray, int], np.ndarray]
 
 
+class Route(NamedTuple):
+    """At each of so many `hops`, a range of keys is divided into `fanout` narrower ones."""
+
+    fanout: int
+    hops: int
+
+
+def route_for(n_keys: int) -> Route:
+    """The shortest route that leaves each owner a bounded share of so many sent keys."""
+    n_owners = 1 + n_keys // _KEYS_PER_OWNER
+    hops = max(1, math.ceil(math.log(n_owners, _MAX_FANOUT)))
+    return Route(math.ceil(n_owners ** (1 / hops)), hops)
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers that are not negative, compressed. Bytes of equal weight go together, as most are zero."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
@@ -77,27 +101,55 @@ def questions(block: int, half: int, keys: np.ndarray, counters: Sequence[np.nda
     )
 
 
-def answer(asked: DataFrame, reply: Reply) -> DataFrame:
-    """The packed `answer` of each `owner` to each `block`.
+def answer(asked: DataFrame, reply: Reply, route: Route, hop: int = 1) -> DataFrame:
+    """The packed `answer` of each `owner` to each `block` that has sent it `questions` for `route.fanout` owners.
 
-    An owner's first row also has a `census`: for each half, the sum of what the first row of its answer
-    would be over all of the owner's keys.
+    Some rows also have a `census`. Together these give for each half the sum of the first row of its reply
+    over all keys of the corpus.
     """
 
-    def add_up(messages: pa.Table) -> pa.Table:
-        halves, keys = messages["half"].to_pylist(), [np.cumsum(unpack(own)) for own in messages["keys"].to_pylist()]
-        found, places = distinct(np.concatenate(keys))
-        places = np.split(places, np.cumsum([len(own) for own in keys[:-1]], dtype=int))
+    def settle(messages: pa.Table) -> pa.Table:
+        tally = _Tally(messages)
+        replies = [reply(tally.totals, half) for half in range(2)]
+        return tally.answers(replies, [int(own[0].sum()) for own in replies])
+
+    def forward(key: tuple[pa.Scalar], messages: pa.Table) -> pa.Table:
+        tally, relay = _Tally(messages), key[0].as_py()
+        return pa.table(questions(relay, relay % 2, tally.keys, tally.totals[relay % 2], route.fanout ** (hop + 1)))
+
+    def hand_back(messages: pa.Table, received: pa.Table) -> pa.Table:
+        tally = _Tally(messages)
+        own = opened(received.sort_by("owner")["answer"].to_pylist(), len(reply(tally.totals[..., :0], 0)))
+        return tally.answers([own, own], np.sum([[0, 0], *received["census"].drop_null().to_pylist()], 0).tolist())
+
+    if hop == route.hops:
+        return asked.groupBy("owner").applyInArrow(settle, _ANSWER)
+    n_relays = route.fanout ** (route.hops - hop)
+    relay = F.expr(f"(owner * {n_relays}L + pmod(xxhash64(block), {n_relays})) * 2 + half")
+    relays = asked.withColumn("relay", relay).groupBy("relay")
+    received = answer(relays.applyInArrow(forward, QUESTION), reply, route, hop + 1)
+    return relays.cogroup(received.groupBy("block")).applyInArrow(hand_back, _ANSWER)
+
+
+class _Tally:
+    """Some messages added up: their distinct `keys`, and the `totals` of those by half and counter."""
+
+    def __init__(self, messages: pa.Table) -> None:
+        self._senders, self._halves = messages.select(["block", "owner"]), messages["half"].to_pylist()
+        keys = [np.cumsum(unpack(packed)) for packed in messages["keys"].to_pylist()]
+        self.keys, places = distinct(np.concatenate(keys))
+        self._places = np.split(places, np.cumsum([len(own) for own in keys[:-1]], dtype=int))
         counts = [unpack(packed).reshape(-1, len(own)) for packed, own in zip(messages["counts"].to_pylist(), keys)]
-        totals = np.zeros((2, len(counts[0]), len(found)), np.uint64)
-        for half, own_places, own_counts in zip(halves, places, counts, strict=True):
-            for total, count in zip(totals[half], own_counts, strict=True):
+        self.totals = np.zeros((2, len(counts[0]), len(self.keys)), np.uint64)
+        for half, own_places, own_counts in zip(self._halves, self._places, counts, strict=True):
+            for total, count in zip(self.totals[half], own_counts, strict=True):
                 total[own_places] += count
-        answers = [pack(reply(totals.take(own, axis=2), half)) for half, own in zip(halves, places, strict=True)]
-        census = [[int(reply(totals, half)[0].sum()) for half in range(2)], *[None] * (len(messages) - 1)]
-        return pa.table({"block": messages["block"], "owner": messages["owner"], "answer": answers, "census": census})
 
-    return asked.groupBy("owner").applyInArrow(add_up, "block long, owner int, answer binary, census array<long>")
+    def answers(self, replies: Sequence[np.ndarray], census: list[int]) -> pa.Table:
+        """Answer each message from its half's reply, which has a column per key."""
+        packed = [pack(replies[half].take(own, axis=1)) for half, own in zip(self._halves, self._places, strict=True)]
+        once = pa.array([census, *[None] * (len(packed) - 1)])
+        return self._senders.append_column("answer", pa.array(packed)).append_column("census", once)
 
 
 def deliver(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:

@@ -60,10 +60,12 @@ def assert_equal_to_plain_models(scored, rows, target_texts, models: NgramModels
 
 
 @pytest.mark.parametrize(
-    ("models", "n_targets"), [(NgramModels(), 20), (NgramModels(4, 0.5, 3), 20), (NgramModels(order=1), 0)]
+    ("models", "n_targets", "fanout"),
+    [(NgramModels(), 20, 3), (NgramModels(4, 0.5, 3), 20, 1000), (NgramModels(order=1), 0, 1000)],
 )
-def test_scores_equal_plain_models_on_odd_rows(spark, monkeypatch, models, n_targets):
-    monkeypatch.setattr("ebbline.llm.cross_entropy._KEYS_PER_OWNER", 1500)
+def test_scores_equal_plain_models_on_odd_rows(spark, monkeypatch, models, n_targets, fanout):
+    monkeypatch.setattr("ebbline.llm.exchange._KEYS_PER_OWNER", 900)
+    monkeypatch.setattr("ebbline.llm.exchange._MAX_FANOUT", fanout)
     rows, target_texts = odd_rows(), [*map(prose, range(n_targets)), None, ""][: 2 * n_targets]
     target = documents(spark, [(None, text) for text in target_texts])
     scored = cross_entropy_difference(documents(spark, rows), target, models).collect()
