@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from contextlib import closing
@@ -58,7 +59,8 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The sorted relative paths inside this folder that match a pattern with wildcards, hidden ones included."""
-        return self._ends_of(self._file_system.globStatus((self / pattern)._location), pattern.count("/") + 1)
+        literal = Folder(self.spark, re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", str(self)))
+        return self._ends_of(self._file_system.globStatus((literal / pattern)._location), pattern.count("/") + 1)
 
     def _ends_of(self, statuses: object, n_names: int) -> list[str]:
         # The paths are joined in the JVM, since asking for each would take a round trip.

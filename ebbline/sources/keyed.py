@@ -106,8 +106,10 @@ class KeyedTable(SavedTable):
         return rows.withColumn("period", F.zeroifnull(F.floor(first / 12) * 100 + first % 12 + 1))
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition, though a large one is shared among tasks, each sorted by key."""
-        return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.key)
+        """Few files per partition, each sorted by key. Adaptive execution shares a large partition among tasks."""
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        gathered = rows.hint("rebalance", *self.partition_by) if is_adaptive else rows.repartition(*self.partition_by)
+        return gathered.sortWithinPartitions(*self.partition_by, *self.key)
 
     def _write(self, rows: DataFrame, target: Folder, layout: _Layout | None = None) -> None:
         if layout is None:

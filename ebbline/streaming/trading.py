@@ -4,7 +4,7 @@ What was acted on cannot be taken back, so a bar is accepted only if it moves it
 forward; corrections and late bars are set aside. Between batches each symbol keeps only its last
 few bars. Those of the symbols in a batch are put in front of it, and it then runs through the same
 operators as a backtest. So a backfill of one busy symbol is spread over the cluster like any other
-long series, and symbols without news cost nothing.
+long series, and the buckets of symbols without news are left alone.
 """
 
 from abc import abstractmethod

@@ -63,6 +63,12 @@ def test_an_update_that_stops_before_its_marker_is_never_read(spark, out, monkey
     assert values_of(table.read(), "*") == [("a", 1), ("b", 3)]
 
 
+def test_a_partition_gets_one_file_without_adaptive_execution_too(spark, out):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", BUCKETS_SETTING: "3"}):
+        KeyedTable(out, "id").replace(spark.range(1000, numPartitions=5))
+    assert len(_data_files(out)) == 3
+
+
 def test_a_table_keeps_its_layout_until_it_is_compacted(spark, out):
     table, rows = KeyedTable(out, "key"), [(f"{number:02d}", number) for number in range(40)]
     table.replace(_pairs(spark, *rows))

@@ -1,8 +1,6 @@
 """Value at risk, returns, shifted timing and set overlaps against dense arrays and figures worked out by hand."""
 
-from collections import defaultdict
 from datetime import date, timedelta
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -14,9 +12,8 @@ from ebbline.operators.scenarios import value_at_risk
 from ebbline.operators.shifts import shift_test
 from ebbline.plans.portfolio import portfolio_returns, portfolio_value_at_risk
 from ebbline.plans.tuning import parameter_entry_overlap
-from ebbline.sources.tables import read_parameter_sets
 from tests.builders import bar, write_tables
-from tests.compare import stated_rows, values_of
+from tests.compare import assert_matches_sql, values_of
 
 ONE_UNIT = Rule(min_last_days=1, max_open_positions=1)
 
@@ -81,14 +78,8 @@ def test_series_cut_into_blocks_score_as_if_shifted_one_by_one(spark):
 
 @pytest.mark.parametrize("data_set", ["awkward", "market"])
 def test_the_overlap_of_small_sets_of_entries_is_exact(spark, request, data_set):
-    tables, entries = request.getfixturevalue(data_set), defaultdict(set)
-    for row in stated_rows(tables, "sweep_trades", "variant, symbol, entry_date"):
-        entries[row["variant"]].add((row["symbol"], row["entry_date"]))
-    expected = []
-    for (a,), (b,) in combinations(values_of(read_parameter_sets(spark, tables), "set_id"), 2):
-        both, either = len(entries[a] & entries[b]), len(entries[a] | entries[b])
-        expected.append((a, b, len(entries[a]), len(entries[b]), both, both / either if either else None))
-    assert values_of(parameter_entry_overlap(spark, tables), "*") == expected
+    tables = request.getfixturevalue(data_set)
+    assert_matches_sql(parameter_entry_overlap(spark, tables), tables, "exact_entry_overlap")
 
 
 def test_the_overlap_of_large_sets_is_within_four_standard_errors(spark):

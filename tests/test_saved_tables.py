@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.session import session_settings
-from ebbline.sources.folders import CHECKPOINT_SETTING, output_folder, shared_folder
+from ebbline.sources.folders import CHECKPOINT_SETTING, Folder, output_folder, shared_folder
 from ebbline.sources.saved import SavedTable, together
 from ebbline.sources.tables import InputError, read_bars
 from tests.builders import files_under
@@ -51,6 +51,11 @@ def test_compacting_frees_the_appended_folders(spark, out):
     assert table.read().count() == 8 and len(table.superseded()) == 3
 
 
+def test_only_the_pattern_has_wildcards(spark, tmp_path):
+    (tmp_path / "[a]{b}*" / "x=1" / ".y").mkdir(parents=True)
+    assert Folder(spark, tmp_path / "[a]{b}*").matching("x=*/*") == ["x=1/.y"]
+
+
 def test_reading_a_table_that_was_never_saved_fails_clearly(out):
     with pytest.raises(InputError, match="no saved table"):
         SavedTable(out).read()

@@ -9,7 +9,7 @@ from ebbline import Rule
 from ebbline.streaming.bursts import LiveTickBursts
 from ebbline.streaming.fills import LiveSignalFills
 from ebbline.streaming.silences import LiveSilences
-from tests.builders import START
+from tests.builders import START, write_table
 from tests.compare import assert_matches_sql, values_of
 from tests.feeds import deliver, parts_of, run_with_a_failure
 
@@ -69,10 +69,10 @@ def test_signals_are_emitted_and_forgotten_as_their_windows_close(out):
     deliver(job, strong + window)
     assert job.fills.read().count() == 0
 
-    follow, job.follower.catch_up = job.follower.start, lambda relay: None
-    deliver(job, [_tick(60 * minute, symbol="C") for minute in range(10, 500)])
-    query = follow(out / "relay", availableNow=True)
-    query.awaitTermination()
+    write_table(out.path / "feed", "ticks", [_tick(60 * minute, symbol="C") for minute in range(10, 500)])
+    for query in job.start_both(out / "feed"):
+        query.processAllAvailable()
+        query.stop()
     assert values_of(job.fills.read(), "*") == [
         ("A", _at(0), "exit", 3, _at(60), 4, 5),
         ("B", _at(0), "exit", 0, None, None, None),
