@@ -106,8 +106,8 @@ def judge_quality(documents: DataFrame, rules: Sequence[VotingRule] = RULES, thr
 
 
 def keep_good(documents: DataFrame, rules: Sequence[VotingRule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns. Texts are measured twice and never shuffled."""
-    measured = _measured(documents, F.struct("*").alias("row"))
+    """The rows that `judge_quality` keeps, with all their columns. Texts are measured once and never shuffled."""
+    measured = stored(_measured(documents, F.struct("*").alias("row")))
     return _with_verdict(measured, fit_label_model(measured, rules), threshold).filter("kept").select("row.*")
 
 
