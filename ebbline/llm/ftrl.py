@@ -14,7 +14,8 @@ Changes travel as whole numbers, so the model does not depend on the order in wh
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from ebbline.llm.exchange import pack, unpack
+from ebbline.llm.pieces import per_worker
 
 Example = tuple[np.ndarray, float]
 
-SHARD = "labels array<double>, lengths array<long>, features array<binary>"
+PART = "shard long, labels array<double>, lengths array<long>, steps binary"
 
-_EXAMPLES_PER_PART = 256
 _RANGE_FEATURES = 1 << 18
 # The whole units in which the pull within the penalty, the squared gradients and the weight are counted.
 _UNITS = np.array([[64], [64], [1 << 16]])
+# A feature's two accumulators lie side by side, since fetching them from memory is most of the work.
+_ACCUMULATORS = np.dtype([("pull", np.float32), ("root", np.float32)])
 _RANGE = "range long, columns array<binary>"
 
 
@@ -64,56 +67,61 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def follow_leader(examples: Iterable[Example], pulls: np.ndarray, roots: np.ndarray, training: Training) -> None:
-    """Update the accumulators by the online rule, for (distinct features, label) examples in order."""
+def follow_leader(examples: Iterable[Example], accumulators: np.ndarray, training: Training) -> None:
+    """Update each feature's `pull` and `root` by the online rule, for (distinct features, label) examples in order."""
     for present, label in examples:
-        pull, root = pulls.take(present), roots.take(present)
+        own = accumulators.take(present)
+        pull, root = own["pull"].copy(), own["root"].copy()
         weights = training.weights(pull, root)
         gradient = sigmoid(weights.sum()) - label
-        grown = np.sqrt(root * root + gradient * gradient)
-        pulls.put(present, pull + gradient - (grown - root) / training.alpha * weights)
-        roots.put(present, grown)
+        own["root"] = grown = np.sqrt(root * root + gradient * gradient)
+        own["pull"] = pull + gradient - (grown - root) / training.alpha * weights
+        accumulators.put(present, own)
 
 
-def as_shard(examples: list[Example]) -> pa.RecordBatch:
-    """Examples with ascending features as one packed row of `SHARD`."""
-    steps = (np.diff(features, prepend=0) for features, _ in examples)
-    parts = [pack(np.concatenate(part)) for part in batched(steps, _EXAMPLES_PER_PART)]
-    lengths, labels = [len(features) for features, _ in examples], [label for _, label in examples]
-    return pa.record_batch({"labels": [labels], "lengths": [lengths], "features": [parts]})
+def as_part(shard: int, features: list[np.ndarray], labels: list[float]) -> pa.RecordBatch:
+    """Some consecutive examples of a shard, each with ascending features, as one packed row of `PART`."""
+    steps = pack(np.concatenate([np.diff(own, prepend=0) for own in features]))
+    return pa.record_batch({"shard": [shard], "labels": [labels], "lengths": [[*map(len, features)]], "steps": [steps]})
 
 
 def fit_shards(shards: DataFrame, n_features: int, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """Learn from stored rows of `SHARD`. Returns the features that have a weight, ascending, and those weights.
+    """Learn from rows of `PART` that are stored in order, a small file per shard, which one task then streams.
 
+    Returns the features that have a weight, ascending, and those weights.
     The packed accumulators are collected and broadcast once per epoch. `n_features` bounds their size.
     """
+    shape = (-(-n_features // _RANGE_FEATURES), _RANGE_FEATURES)
+    workspace = per_worker(shards.sparkSession, shape, lambda shape: np.empty(shape, _ACCUMULATORS))
     state: dict[int, list[bytes]] = {}
     for _ in range(training.epochs):
         shipped = shards.sparkSession.sparkContext.broadcast(state)
-        changes = shards.mapInArrow(_learner(shipped, n_features, training), _RANGE)
+        changes = shards.mapInArrow(_learner(shipped, workspace, training), _RANGE)
         state = dict(changes.groupBy("range").applyInArrow(_merger(shipped, training), _RANGE).collect())
         shipped.unpersist()
-    ranges = (_unpacked(state[number]) for number in sorted(state))
+    ranges = (_unpacked(state[number]) + [[number * _RANGE_FEATURES], [0], [0], [0]] for number in sorted(state))
     features, *_, weights = np.hstack([np.zeros((4, 0), np.int64), *(table[:, table[3] != 0] for table in ranges)])
     return features, (weights / _UNITS[2]).astype(np.float32)
 
 
-def _learner(state: Broadcast, n_features: int, training: Training) -> Callable:
+def _learner(state: Broadcast, workspace: Callable[[], np.ndarray], training: Training) -> Callable:
     """For each shard and range: what one pass adds to the pulls and squares, and its moves times those squares."""
-    n_ranges = -(-n_features // _RANGE_FEATURES)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
-            pulls, roots = np.zeros((2, n_ranges, _RANGE_FEATURES), np.float32)
-            for table in map(_unpacked, state.value.values()):
-                pulls.flat[table[0]], roots.flat[table[0]] = _accumulators(table[1:], training)
-            follow_leader(_examples_of(shard), pulls, roots, training)
-            for number in range(n_ranges):
+        for _, parts in groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("shard")):
+            accumulators = workspace()
+            accumulators.view(np.uint8).fill(0)
+            for number, columns in state.value.items():
+                known, own = _unpacked(columns), accumulators[number]
+                own["pull"][known[0]], own["root"][known[0]] = _accumulators(known[1:], training)
+            follow_leader(_examples_of(parts), accumulators, training)
+            for number, own in enumerate(accumulators):
                 known = _unpacked(state.value.get(number))
-                met = np.flatnonzero((pulls[number] != 0) | (roots[number] != 0)) + number * _RANGE_FEATURES
-                changes = _figures(pulls.take(met), roots.take(met).astype(np.float64), training)
-                known = known[:, np.isin(known[0], met, kind="table")]
+                # Most features are new and have moved by less than half a unit.
+                matters = np.maximum(abs(own["pull"]), own["root"] ** 2) * _UNITS[0, 0].item() >= 0.5
+                matters[known[0]] = True
+                met = np.flatnonzero(matters)
+                changes = _figures(own["pull"][met], own["root"][met].astype(np.float64), training)
                 changes[:, met.searchsorted(known[0])] -= known[1:]
                 within, squares, moves = np.rint(changes).astype(np.int64)
                 yield _packed(number, np.array([met, within, squares.clip(0), moves * squares.clip(0)]))
@@ -124,15 +132,16 @@ def _learner(state: Broadcast, n_features: int, training: Training) -> Callable:
 def _merger(state: Broadcast, training: Training) -> Callable:
     def merge(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = key[0].as_py()
-        first = number * _RANGE_FEATURES
         before, added = np.zeros((2, 3, _RANGE_FEATURES), np.int64)
         known = _unpacked(state.value.get(number))
-        before[:, known[0] - first] = known[1:]
+        before[:, known[0]] = known[1:]
         for changes in (_unpacked(columns) for batch in batches for columns in batch["columns"].to_pylist()):
-            added[:, changes[0] - first] += changes[1:]
+            added[:, changes[0]] += changes[1:]
+        met = np.flatnonzero(before.any(axis=0) | added.any(axis=0))
+        before, added = before[:, met], added[:, met]
         merged = before + [added[0], added[1], added[2] / added[1].clip(1)]
         settled = np.rint(_figures(*_accumulators(merged, training), training)).astype(np.int64)
-        yield _packed(number, np.array([first + np.arange(_RANGE_FEATURES), *settled]))
+        yield _packed(number, np.array([met, *settled]))
 
     return merge
 
@@ -148,17 +157,15 @@ def _accumulators(figures: np.ndarray, training: Training) -> tuple[np.ndarray,
     return within.clip(-training.l1, training.l1) - weights * training.stiffness(roots), roots
 
 
-def _examples_of(shard: dict) -> Iterator[Example]:
-    labelled = batched(zip(shard["lengths"], shard["labels"], strict=True), _EXAMPLES_PER_PART)
-    for part, own in zip(shard["features"], labelled, strict=True):
-        lengths, labels = zip(*own, strict=True)
-        steps = np.split(unpack(part).view(np.int64), np.cumsum(lengths)[:-1])
-        yield from zip(map(np.cumsum, steps), labels, strict=True)
+def _examples_of(parts: Iterable[dict]) -> Iterator[Example]:
+    for part in parts:
+        steps = np.split(unpack(part["steps"]).view(np.int64), np.cumsum(part["lengths"])[:-1])
+        yield from zip(map(np.cumsum, steps), part["labels"], strict=True)
 
 
 def _packed(number: int, table: np.ndarray) -> pa.RecordBatch:
-    """A row of `_RANGE` from ascending features and three signed figures for each, without those that are all zero."""
-    table = table[:, table[1:].any(axis=0)]
+    """A row of `_RANGE` from ascending places in a range and three signed figures for each, unless all are zero."""
+    table = table.compress(table[1:].any(axis=0), axis=1)
     table[0] = np.diff(table[0], prepend=0)
     return pa.record_batch({"range": [number], "columns": [[pack(row << 1 ^ row >> 63) for row in table]]})
 

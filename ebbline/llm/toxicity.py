@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.frames import stored
-from ebbline.llm.ftrl import SHARD, Training, as_shard, fit_shards, sigmoid
+from ebbline.llm.ftrl import PART, Training, as_part, fit_shards, sigmoid
 from ebbline.llm.pieces import Pieces, map_texts, or_empty, small_batches
 
 TOXIC_FROM = 0.7
@@ -71,18 +71,15 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Toxici
     n_shards = max(1, math.ceil(size / training.shard_bytes))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = []
         for batch in small_batches(batches):
-            shard += zip(batch["order"].to_pylist(), text_features(batch["text"]), batch["label"].to_pylist())
-        shard.sort(key=lambda example: example[0])
-        yield as_shard([example[1:] for example in shard])
+            yield as_part(batch["shard"][0].as_py(), text_features(batch["text"]), batch["label"].to_pylist())
 
     shards = (
         distinct.withColumn("order", F.xxhash64("text"))
         .withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
         .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(hashed, SHARD)
+        .sortWithinPartitions("order")
+        .mapInArrow(hashed, PART)
     )
     return ToxicityModel(*fit_shards(stored(shards), N_FEATURES, training))
 

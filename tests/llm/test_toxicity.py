@@ -48,9 +48,9 @@ def test_the_learner_follows_the_published_rule():
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / training.alpha * w
             n[i] += gradient**2
     expected = {i: weight(i) for i in z if weight(i)}
-    pulls, roots = np.zeros((2, 300))
-    follow_leader(examples * training.epochs, pulls, roots, training)
-    assert {i: w for i, w in enumerate(training.weights(pulls, roots)) if w} == pytest.approx(expected, 1e-5)
+    state = np.rec.fromarrays(np.zeros((2, 300)), names="pull, root")
+    follow_leader(examples * training.epochs, state, training)
+    assert {i: w for i, w in enumerate(training.weights(state.pull, state.root)) if w} == pytest.approx(expected, 1e-5)
     assert 0 < len(expected) < len(z) / 4
 
 
@@ -72,9 +72,11 @@ def test_scores_equal_those_of_shards_merged_in_dense_arrays(spark):
     for _ in range(training.epochs):
         added = np.zeros((3, len(distinct)))
         for shard in range(3):
-            pulls, roots = within - weights * training.stiffness(squares**0.5), squares**0.5
+            start = within - weights * training.stiffness(squares**0.5), squares**0.5
+            state = np.rec.fromarrays(start, names="pull, root")
             own = [(present[row], rows[row][1]) for row in np.argsort(orders) if orders[row] % 3 == shard]
-            follow_leader(own, pulls, roots, training)
+            follow_leader(own, state, training)
+            pulls, roots = state.pull, state.root
             evidence, growth = np.rint(64 * np.array([pulls.clip(-4, 4) - within, roots**2 - squares])) / 64
             added += [evidence, growth, growth * (training.weights(pulls, roots) - weights)]
         squares, weights = squares + added[1], weights + added[2] / added[1].clip(1e-9)
