@@ -18,8 +18,8 @@ from ebbline.operators.series import highest, in_order
 # What a 304 answer may update (RFC 9110, section 15.4.5). Nothing here describes the stored bytes.
 UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
-_URL = r"^<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#@]*@)?([^/?#>]+)([^?#>]*)\??([^#>]*)"
-_DEFAULT_PORT = r"^(http:.*):80$|^(https:.*):443$"
+_URL = r"^<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#@]*@)?([^/?#>]+)/?([^?#>]*)\??([^#>]*)"
+_DEFAULT_PORT = r"^(?:(http:.*):80|(https:.*):443)$"
 _TRACKING_PARAMETER = r"^(?i)(utm_\w+|fbclid|gclid)(=|$)"
 
 
@@ -29,16 +29,13 @@ def canonical_url(url: Column | str) -> Column:
     The host is in lower case without `www.`, a default port or credentials, and `http` equals `https`.
     The fragment and tracking parameters are dropped, and the other parameters sorted.
     """
-
-    def canonical(text: Column) -> Column:
-        scheme, host, path, query = (F.regexp_extract(text, _URL, group) for group in range(1, 5))
-        origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
-        site = F.regexp_replace(origin, r"^https?://(www\.)?", "")
-        kept = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
-        parameters = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
-        return F.when(host != "", F.concat_ws("?", F.concat(site, F.when(path == "", "/").otherwise(path)), parameters))
-
-    return bind(F.trim(url), canonical)
+    text = F.trim(url)
+    scheme, host, path, query = (F.regexp_extract(text, _URL, group) for group in range(1, 5))
+    origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), F.nullif(host, F.lit("")))), _DEFAULT_PORT, "$1$2")
+    site = F.regexp_replace(origin, r"^https?://(www\.)?", "")
+    kept = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
+    parameters = F.regexp_replace(F.array_join(F.sort_array(kept), "&"), r"^(?!\z)", "?")
+    return F.concat(site, F.lit("/"), path, F.when(text.contains("?"), parameters).otherwise(""))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -81,29 +78,29 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             F.col("latest.record_id").alias("response_id"),
             F.col("latest.captured_at").alias("response_at"),
             "outcome",
-            F.when(is_resolved, _merged(headers("latest.http_head"), headers("http_head"))).alias("http_headers"),
+            F.when(is_resolved, F.col("latest.http_head")).alias("stored_head"),
+            F.when(is_resolved, F.col("http_head")).alias("fresh_head"),
             F.when(is_resolved, F.col("latest.payload_at")).alias("payload_at"),
         )
     )
-    return with_payloads(judged)
+    # Two texts are cheaper to move than a list of fields, so the heads are merged last.
+    http_headers = F.when(is_resolved, _merged(headers("stored_head"), headers("fresh_head"))).alias("http_headers")
+    verdict = judged.drop("stored_head", "fresh_head", "payload_at").columns
+    return with_payloads(judged).select(*verdict, http_headers, "payload")
 
 
 def _described(records: DataFrame) -> DataFrame:
     """The WARC fields that matter. `is_full` is true for a full response, false for a revisit, and else null."""
-
-    def field(name: str) -> Column:
-        return header("warc_head", f"WARC-{name}")
-
-    is_full = (F.col("status") == 200) & (field("Type") == "response") & field("Truncated").isNull()
-    is_revisit = (field("Type") == "revisit") & field("Profile").rlike("/revisit/server-not-modified>?$")
+    is_full = F.expr("record_type = 'response' AND status = 200 AND truncated IS NULL")
+    is_revisit = F.expr("record_type = 'revisit' AND profile RLIKE '/revisit/server-not-modified>?$'")
     return records.select(
         F.when(is_full, True).when(is_revisit, False).alias("is_full"),
-        field("Record-ID").alias("record_id"),
-        canonical_url(field("Target-URI")).alias("url"),
-        field("Date").try_cast("timestamp").alias("captured_at"),
-        field("Payload-Digest").alias("payload_digest"),
-        field("Refers-To").alias("refers_to"),
-        field("Refers-To-Date").try_cast("timestamp").alias("refers_to_date"),
+        "record_id",
+        canonical_url("target_uri").alias("url"),
+        F.col("date").try_cast("timestamp").alias("captured_at"),
+        "payload_digest",
+        "refers_to",
+        F.col("refers_to_date").try_cast("timestamp").alias("refers_to_date"),
         F.coalesce("http_head", F.lit("")).alias("http_head"),
         "payload_at",
     )
@@ -115,7 +112,7 @@ def _outcome() -> Column:
     same_date = header("http_head", "Last-Modified") == header("latest.http_head", "Last-Modified")
     agree = F.least(
         # A weak tag accepts a strong one with the same value, but not the other way round.
-        F.coalesce((tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag)), same_date),
+        F.coalesce(tag.isin(stored_tag, F.concat(F.lit("W/"), stored_tag)), same_date),
         F.expr("lower(payload_digest) = lower(latest.payload_digest)"),
         F.expr("refers_to = latest.record_id"),
         F.expr("refers_to_date = latest.captured_at"),

@@ -6,7 +6,7 @@ task that reads the file, and no payload is ever shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -23,19 +23,37 @@ from ebbline.sources.folders import PathLike
 
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(rb"WARC/\d\.\d\d?\r\n")
+_RECORD_JOINT = re.compile(_BLANK_LINE + _RECORD_START.pattern)
 _START_BYTES = len(b"WARC/0.18\r\n")
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _STATUS = re.compile(rb"HTTP/\S+ (\d{3})")
+_STATUS_BYTES = 32
 _FOLD = re.compile(rb"\r\n[ \t]+")
+_FIELD = re.compile(r"\r\n([^:\r]*):[ \t]*([^\r]*[^\r \t])")
 _MAX_HEAD_BYTES = 1 << 20
+_STRETCH_BYTES = 1 << 17
 _BATCH_RECORDS = 2048
 
+# The fields of a record's head that get a column of their own, by their names in lower case.
+_FIELD_COLUMNS = {
+    "warc-type": "record_type",
+    "warc-record-id": "record_id",
+    "warc-target-uri": "target_uri",
+    "warc-date": "date",
+    "warc-profile": "profile",
+    "warc-truncated": "truncated",
+    "warc-payload-digest": "payload_digest",
+    "warc-refers-to": "refers_to",
+    "warc-refers-to-date": "refers_to_date",
+}
+
 _RECORD = pa.schema(
     {
         "file": pa.utf8(),
         "offset": pa.int64(),
         "damage": pa.utf8(),
         "warc_head": pa.utf8(),
+        **dict.fromkeys(_FIELD_COLUMNS.values(), pa.utf8()),
         "status": pa.int32(),
         "http_head": pa.utf8(),
         "start": pa.int64(),
@@ -48,7 +66,9 @@ def read_warc(spark: SparkSession, path: PathLike) -> DataFrame:
     """One row per record of some plain or `.gz` files, by `file` and unzipped `offset`. A task streams a file.
 
     It has the text of the `warc_head`, the `status` and `http_head` of a block that is an HTTP response, and
-    `payload_at` for `with_payloads`. Any other block is all payload.
+    `payload_at` for `with_payloads`. Any other block is all payload. The usual fields are also columns, as
+    `header` would give them: `record_type`, `record_id`, `target_uri`, `date`, `profile`, `truncated`,
+    `payload_digest`, `refers_to` and `refers_to_date`.
 
     Damage fails no job and costs no intact record. It gives a row that has only its place and a `damage`,
     and reading goes on at the next record start:
@@ -114,7 +134,7 @@ def _records(archive: ArchiveBytes) -> Iterator[tuple]:
     """The columns of `_RECORD` but the file."""
 
     def damaged(offset: int, damage: str) -> tuple:
-        return offset, damage, None, None, None, None, None
+        return offset, damage, *[None] * (len(_RECORD) - _RECORD.get_field_index("warc_head"))
 
     offset, is_reported = 0, False
     while True:
@@ -125,20 +145,51 @@ def _records(archive: ArchiveBytes) -> Iterator[tuple]:
         if start is None:
             break
         head = _head(archive, start, start + _MAX_HEAD_BYTES)
-        length = None if _RECORD_START.search(head, 1) else _CONTENT_LENGTH.search(head)
-        block = start + len(head)
-        if is_reported := not (length and _is_block(archive, block, end := block + int(length[1]))):
-            yield damaged(start, "bad_length" if length else "bad_head")
+        block, length = start + len(head), _stated_length(head)
+        if is_reported := length is None or not _is_block(archive, block, end := block + length):
+            yield damaged(start, "bad_head" if length is None else "bad_length")
             offset = start + 1
             continue
-        status = _STATUS.match(archive.read(block, min(32, end - block)))
+        status = _STATUS.match(archive.read(block, min(_STATUS_BYTES, end - block)))
         http_head = (_head(archive, block, end) or _head(archive, block, end + 4)[: end - block]) if status else b""
-        payload = block + len(http_head)
-        yield start, None, _text(head), status and int(status[1]), status and _text(http_head), payload, end - payload
-        offset = end + len(_BLANK_LINE)
+        yield _record(start, head, status, http_head, end)
+        offset = yield from _sound_records(archive, end + len(_BLANK_LINE))
     yield from (damaged(offset, "bad_gzip") for offset in dict.fromkeys(archive.breaks))
 
 
+def _sound_records(archive: ArchiveBytes, offset: int) -> Generator[tuple, None, int]:
+    """Cut one stretch of bytes into records for as long as each leads straight to the next; return where that ends.
+
+    This is the fast way through undamaged files. Whatever is doubtful or reaches beyond the stretch is left over.
+    """
+    stretch, start = archive.read(offset, _STRETCH_BYTES), 0
+    if not _RECORD_START.match(stretch) or archive.breaks_within(offset, offset + len(stretch)):
+        return offset
+    while (blank := stretch.find(_BLANK_LINE, start)) >= 0:
+        head = stretch[start : (block := blank + len(_BLANK_LINE))]
+        length = _stated_length(head)
+        if length is None or not _RECORD_JOINT.match(stretch, end := block + length):
+            break
+        status = _STATUS.match(stretch, block, min(block + _STATUS_BYTES, end))
+        payload = min(stretch.index(_BLANK_LINE, block) + len(_BLANK_LINE), end) if status else block
+        yield _record(offset + start, head, status, stretch[block:payload], offset + end)
+        start = end + len(_BLANK_LINE)
+    return offset + start
+
+
+def _record(start: int, head: bytes, status: re.Match | None, http_head: bytes, end: int) -> tuple:
+    text, payload = _text(head), start + len(head) + len(http_head)
+    fields = {name.lower(): value for name, value in reversed(_FIELD.findall(text))}
+    http = (int(status[1]), _text(http_head)) if status else (None, None)
+    return start, None, text, *map(fields.get, _FIELD_COLUMNS), *http, payload, end - payload
+
+
+def _stated_length(head: bytes) -> int | None:
+    """The length of the block after a head; None if it states none, or is cut short by the next record's."""
+    length = None if _RECORD_START.search(head, 1) else _CONTENT_LENGTH.search(head)
+    return length and int(length[1])
+
+
 def _next_start(archive: ArchiveBytes, offset: int, end: float = float("inf")) -> int | None:
     while offset is not None and not _RECORD_START.match(archive.read(offset, _START_BYTES)):
         offset = archive.find(b"WARC/", offset + 1, end)

@@ -9,7 +9,7 @@ import pytest
 from ebbline.llm.archive_bytes import ArchiveBytes
 from ebbline.llm.jobs import resolved_revisits
 from ebbline.llm.revisits import canonical_url, resolve_revisits
-from ebbline.llm.warc import headers, read_warc, with_payloads
+from ebbline.llm.warc import _records, header, headers, read_warc, with_payloads
 from tests.llm.corpus import ordered, with_clashing_columns
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
@@ -57,6 +57,9 @@ def test_canonical_urls(spark):
         " <https://me@example.com:443/A/b?z=1&utm_source=x&&a=2#top> ": "example.com/A/b?a=2&z=1",
         "http://example.com:443/?": "example.com:443/",
         "ftp://example.com/file": "ftp://example.com/file",
+        "https://example.com//a?gclid=1#b?c": "example.com//a",
+        "https://example.com?b&a": "example.com/?a&b",
+        "not a url?": None,
         "not a url": None,
         None: None,
     }
@@ -108,6 +111,31 @@ def test_a_damaged_file_returns_every_intact_record_and_reports_the_damage(spark
         assert {row.damage for row in own} == {None, *damage}, name
 
 
+def test_cutting_whole_stretches_finds_what_going_record_by_record_does(tmp_path, monkeypatch):
+    draw = random.Random(4)
+    blocks = [b"", b"HTTP/1.1 200", b"HTTP/1.1 200\r\nA: b\r\n", b"HTTP/1.1 200\r\n\r\nbody", b"\r\n\r\nWARC/1.1\r\n"]
+    for trial in range(150):
+        records = [record("response", f"r{n}", "http://a.test/", n, draw.choice(blocks)) for n in range(12)]
+        file = tmp_path / ("file.warc.gz" if trial % 2 else "file.warc")
+        content = bytearray(b"".join(members(*records)) if trial % 2 else archive(*records))
+        # Deliberately corrupted in up to two places.
+        for place in draw.sample(range(len(content)), trial % 3):
+            content[place : place + draw.randrange(40)] = draw.choice([b"", b"\r\n\r\n", b"WARC/1.0\r\n", b"7"])
+        file.write_bytes(content)
+        found = []
+        for size in (0, 500, 1 << 17):
+            monkeypatch.setattr("ebbline.llm.warc._STRETCH_BYTES", size)
+            found.append(list(_records(ArchiveBytes(file.as_uri()))))
+        assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_field_columns_hold_the_first_value_of_their_name_in_any_case(spark, tmp_path):
+    fields = ["WARC-Refers-To: \t", "warc-refers-to:  first one \t", "WARC-Refers-To: next", "WARC-Profile: a\r\n b"]
+    (tmp_path / "file.warc").write_bytes(archive(record("metadata", "r", "", 0, b"", *fields)))
+    columns = ("record_type", "target_uri", "truncated", "profile", "refers_to", header("warc_head", "WARC-Refers-To"))
+    assert read_warc(spark, tmp_path).select(*columns).first() == ("metadata", None, None, "a b", *["first one"] * 2)
+
+
 def test_a_file_is_read_again_for_bytes_that_are_no_longer_held(tmp_path, monkeypatch):
     for name, size in (("_WINDOW_BYTES", 100), ("_PIECE_BYTES", 30), ("_READ_BYTES", 7)):
         monkeypatch.setattr(f"ebbline.llm.archive_bytes.{name}", size)
