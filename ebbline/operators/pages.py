@@ -15,6 +15,8 @@ from ebbline.functions.utc import day_label
 from ebbline.operators.performance import by_year, summarize
 from ebbline.operators.reports import HEADLINE_FIGURES, headline_text, trade_text, yearly_text
 from ebbline.operators.series import Series, count, highest
+from ebbline.operators.signals import INDICATORS
+from ebbline.sources.tables import PRICES
 
 # Per chart, the factors that set an entry dot below the low and an exit dot above the high.
 MARKER_OFFSETS = {"trades": (0.995, 1.005), "signals": (0.999, 1.001)}
@@ -24,6 +26,7 @@ TRADES_PER_PAGE = 500
 
 # The distance between stacked marks, as a share of the chart's height.
 _STACKING_STEP = 0.03
+_DRAWN_BAR = ("bar_index", "ts", *PRICES, *INDICATORS, "has_label")
 _YEAR_COLUMNS = ("year", "trades", "win_rate", "avg_pnl", "profit_factor", "sharpe", "sortino", "total_pnl")
 _TRADE_COLUMNS = ("entry_day", "entry_price", "exit_day", "exit_price", "result", "pnl_points", "pnl_dollars")
 
@@ -57,28 +60,34 @@ def dashboard_bodies(curve: Series, trades_per_page: int = TRADES_PER_PAGE) -> D
 
 def chart_bodies(signals: Series, trades: DataFrame, bars_per_page: int = BARS_PER_PAGE) -> DataFrame:
     """For each symbol of a numbered `signal_series`: candles, rolling low, signals and trades over a dated axis."""
-    x, (below, above) = F.col("bar_index"), MARKER_OFFSETS["trades"]
-    direction = F.expr("if(close < open, 'down', 'up')")
-    wick = _path(direction, "M", x, " ", -F.col("high"), "V", -F.col("low"))
-    body = _path(direction, "M", F.expr("bar_index - 0.3"), " ", -F.col("open"), "h.6V", -F.col("close"), "h-.6Z")
-    shapes = joined(
-        whole('<g class="candle">', wick, body, "</g>"),
-        _path("floor", "M", F.expr("bar_index - 0.5"), " ", -F.col("min_last_days"), "h1"),
-        _signal_mark("entry", F.col("low") * below),
-        _signal_mark("exit", F.col("high") * above),
-    )
+    below, above = MARKER_OFFSETS["trades"]
+
+    def shape(bar: Column) -> Column:
+        x, direction = bar.bar_index, F.when(bar.close < bar.open, "down").otherwise("up")
+        wick = _path(direction, "M", x, " ", -bar.high, "V", -bar.low)
+        body = _path(direction, "M", x - F.expr("0.3"), " ", -bar.open, "h.6V", -bar.close, "h-.6Z")
+        return joined(
+            whole('<g class="candle">', wick, body, "</g>"),
+            _path("floor", "M", x - F.expr("0.5"), " ", -bar.min_last_days, "h1"),
+            _signal_mark(bar, "entry", bar.low * below),
+            _signal_mark(bar, "exit", bar.high * above),
+        )
 
     def across(index: Column) -> Column:
         return F.round(100 * (index % bars_per_page + 1) / (bars_per_page + 1), 2)
 
-    label = whole('<text class="axis" x="', across(x), '%" y="101%">', day_label("ts"), "</text>")
+    def label(bar: Column) -> Column:
+        text = whole('<text class="axis" x="', across(bar.bar_index), '%" y="101%">', day_label(bar.ts), "</text>")
+        return F.when(bar.has_label, text)
+
+    # Markup is many times the size of its numbers, so it is made only after the last shuffle and sort.
+    placed = {"page": F.expr(f"bar_index DIV {bars_per_page}"), "has_label": has_axis_label()}
+    paged = signals.overall(bars=count()).rows.withColumns(placed).select("symbol", "page", *_DRAWN_BAR)
     candles = (
-        signals.overall(bars=count())
-        .rows.withColumns({"shapes": shapes, "label": F.when(has_axis_label(), label)})
-        .groupBy("symbol", F.expr(f"bar_index DIV {bars_per_page} AS page"))
+        signals.spread(paged, "symbol", "page")
+        .groupBy("symbol", "page")
         .agg(
-            in_order_of("bar_index", F.col("shapes")).alias("shapes"),
-            in_order_of("bar_index", F.col("label")).alias("labels"),
+            F.sort_array(F.collect_list(F.struct(*_DRAWN_BAR))).alias("bars"),
             F.expr(f"nvl(min(least(open, low, min_last_days, if(signal_entry, low * {below}D, NULL))), 0) AS bottom"),
             F.expr(f"nvl(max(greatest(open, high, if(signal_exit, high * {above}D, NULL))), 0) AS top"),
             joined(day_label(F.min("ts")), " to ", day_label(F.max("ts"))).alias("dates"),
@@ -112,12 +121,13 @@ def chart_bodies(signals: Series, trades: DataFrame, bars_per_page: int = BARS_P
         is_sold_here = trade.exit_index < (F.col("page") + 1) * bars_per_page
         return F.when(is_sold_here, whole(*place, money_text(trade.pnl_dollars), "</text>"))
 
+    shapes, labels = (F.array_join(F.transform("bars", part), "") for part in (shape, label))
     lines, profits = (F.array_join(F.transform("trades", part), "") for part in (line, profit))
     box = F.concat_ws(" ", F.col("page") * bars_per_page - 1, -F.col("top"), F.lit(bars_per_page + 1), height)
     picture = joined(
         *("<h2>", F.col("dates"), ", prices from ", F.format_number("bottom", 2), " to ", F.format_number("top", 2)),
-        *('</h2><svg class="chart"><svg preserveAspectRatio="none" viewBox="', box, '">', F.col("shapes"), lines),
-        *("</svg>", F.col("labels"), profits, "</svg>"),
+        *('</h2><svg class="chart"><svg preserveAspectRatio="none" viewBox="', box, '">', shapes, lines),
+        *("</svg>", labels, profits, "</svg>"),
     )
     traded = on_page.agg(F.sort_array(F.collect_list(drawn)).alias("trades"))
     return candles.join(traded, ["symbol", "page"], "left").select("symbol", "page", picture.alias("body"))
@@ -152,10 +162,10 @@ def _equity_chart() -> Column:
     )
 
 
-def _signal_mark(tag: str, level: Column) -> Column:
-    caption = (f"{tag.capitalize()} signal on ", day_label("ts"), ", IBS ", plain_text(F.col("ibs")))
-    bar_index = F.col("bar_index")
-    return F.when(F.col(f"signal_{tag}"), _mark(tag, f"{tag}_signal", bar_index, _dot(bar_index, level, *caption)))
+def _signal_mark(bar: Column, tag: str, level: Column) -> Column:
+    caption = (f"{tag.capitalize()} signal on ", day_label(bar.ts), ", IBS ", plain_text(bar.ibs))
+    dot = _dot(bar.bar_index, level, *caption)
+    return F.when(bar[f"signal_{tag}"], _mark(tag, f"{tag}_signal", bar.bar_index, dot))
 
 
 def _mark(style: Column | str, kind: Column | str, bar_index: Column, dot: Column) -> Column:

@@ -16,7 +16,7 @@ from ebbline.operators.trades import backtest
 from ebbline.plans.backtests import stored_trades
 from ebbline.settings import ALL_DATES, DEFAULT_DATES, DEFAULT_RULE, DateRange, Rule
 from ebbline.sources.folders import PathLike, output_folder
-from ebbline.sources.saved import SavedTable
+from ebbline.sources.saved import PageTable
 from ebbline.sources.tables import PRICES, read_bars, read_instruments, read_table, read_trade_records
 
 
@@ -91,6 +91,6 @@ def price_chart_pages(
     """Draw each symbol's candles, rolling low, signals and trades as HTML pages, saved as `price_chart_pages`."""
     run = backtest(read_bars(spark, data_dir).filter(within("ts", dates)), read_instruments(spark, data_dir), rule)
     html = document(joined(escaped("symbol"), " chart, page ", F.col("page") + 1), F.col("body"))
-    table = SavedTable(output_folder(spark, out_dir) / "price_chart_pages")
+    table = PageTable(output_folder(spark, out_dir) / "price_chart_pages")
     table.replace(chart_bodies(run.bars, run.trades, bars_per_page).select("symbol", "page", html))
     return table.read()

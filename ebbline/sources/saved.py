@@ -136,6 +136,13 @@ class SavedTable:
         return reader.parquet(*folders)
 
 
+class PageTable(SavedTable):
+    """A Parquet table of markup, which Zstandard packs much tighter than the default codec does."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).option("compression", "zstd")
+
+
 class CsvTable(SavedTable):
     """A CSV export with a header and a fixed schema, replaced as a whole.
 
