@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbline.operators.bars import BAR_KEY, first_hand_bars
 from ebbline.operators.instruments import with_instrument
+from ebbline.operators.joins import attach
 from ebbline.operators.series import highest
 from ebbline.operators.signals import tagged, tradable_series
 from ebbline.operators.trades import PURCHASE, sale_after, settle, within_cap
@@ -36,6 +37,7 @@ class LiveSeries(LiveJob):
     """
 
     feed_table = "price_bars"
+    acts_on = "signal_entry OR signal_exit"
 
     def __init__(self, out: Folder, rule: Rule = DEFAULT_RULE) -> None:
         super().__init__(out)
@@ -57,7 +59,8 @@ class LiveSeries(LiveJob):
     def act(self, bars: DataFrame, version: int) -> None:
         """Save what follows from the rows of a `tradable_series`, each with its upcoming `sale`.
 
-        Bars with a `bar_index` up to `last_known` belong to earlier batches.
+        Bars with a `bar_index` up to `last_known` belong to earlier batches. The last of those and all
+        that meet `acts_on` are there; others may be left out.
         """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -71,23 +74,25 @@ class LiveSeries(LiveJob):
         arrived, waits = arrived.filter("symbol IS NOT NULL"), F.unix_micros("fetched_at").eqNullSafe(newest)
         rows = ready = arrived.filter(~waits).withColumn("known_index", F.lit(None).cast("long"))
         if version > 1:
-            rows = self.remembered.read_for(ready, through=version - 1).unionByName(ready)
-        bars = checkpoint(self._extended_series(rows))
-        recent = bars.filter(f"bar_index > last_index - {self.rule.min_last_days}")
-        fetch = [*BAR_KEY, "fetched_at"]
-        refused = ready.dropDuplicates(fetch).join(bars.hint("merge"), fetch, "left_anti")
+            symbols = checkpoint(ready.select("symbol").distinct())
+            rows = checkpoint(self.remembered.read_for(symbols, through=version - 1)).unionByName(ready)
+        accepted = first_hand_bars(rows, "known_index IS NOT NULL")
+        is_recent = f"bar_index > last_index - {self.rule.min_last_days}"
+        is_needed = f"{self.acts_on} OR bar_index = last_known OR {is_recent}"
+        bars = checkpoint(self._extended_series(accepted, rows).filter(is_needed))
+        recent = bars.filter(is_recent)
         together(
             bars.sparkSession,
             lambda: self.remembered.upsert(recent.selectExpr(*_FEED_COLUMNS, "bar_index AS known_index"), version),
             lambda: self.waiting.replace(arrived.filter(waits), version),
-            lambda: self.set_aside.append(refused.select(*_FEED_COLUMNS), version),
+            lambda: self.set_aside.append(_refused(ready, accepted), version),
             lambda: self.act(bars, version),
         )
 
-    def _extended_series(self, rows: DataFrame) -> DataFrame:
+    def _extended_series(self, accepted: DataFrame, sized_by: DataFrame) -> DataFrame:
         """The remembered and the accepted bars with their signals, numbered on from the bars that are forgotten."""
         return (
-            tradable_series(first_hand_bars(rows, "known_index IS NOT NULL"), self.rule, sized_by=rows)
+            tradable_series(accepted, self.rule, sized_by=sized_by)
             .overall(
                 forgotten=highest("coalesce(known_index - bar_index, 0)"),
                 last_known=highest("coalesce(known_index, -1)"),
@@ -118,6 +123,8 @@ class LivePositions(LiveSeries):
     needs no record of its own: that bar is remembered, and the next one fills it.
     """
 
+    acts_on = "signal_entry"
+
     def __init__(self, out: Folder, instruments: DataFrame, rule: Rule = DEFAULT_RULE) -> None:
         super().__init__(out, rule)
         self.instruments = instruments
@@ -130,8 +137,10 @@ class LivePositions(LiveSeries):
         if version > 1:
             first_sale = (F.coalesce(own, name).alias(name) for name, own in sale_after(F.col("signal_exit")).items())
             sales = bars.filter("bar_index = last_known").select("symbol", *first_sale, F.lit(False).alias("is_new"))
+            sales = checkpoint(sales)
             entries = entries.unionByName(self.still_open.read_for(sales, through=version - 1).join(sales, "symbol"))
         held = within_cap(entries.select("*", "sale.*").drop("sale"), ["symbol"], self.rule.max_open_positions)
+        held = checkpoint(held)
         unsold = held.filter("exit_index IS NULL").select("symbol", "entry_date", "entry_price", "entry_index")
 
         def update_ledger() -> None:
@@ -139,10 +148,19 @@ class LivePositions(LiveSeries):
             status = "if(exit_index IS NULL, 'open', 'closed') AS status"
             self.ledger.upsert(settle(changed).selectExpr("symbol", *TRADE_COLUMNS, status), version)
 
-        traded = held.select("symbol").distinct()
+        traded = checkpoint(held.select("symbol").distinct())
         together(bars.sparkSession, update_ledger, lambda: self.still_open.upsert(unsold, version, cleared=traded))
 
 
+def _refused(fetched: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The fetched bars that were not accepted, each once."""
+    fetch = [*BAR_KEY, "fetched_at"]
+    # A sort is fastest if its first key tells nearly all rows apart.
+    digest = F.xxhash64(*fetch).alias("digest")
+    refused = attach(fetched.select("*", digest), accepted.select(digest, *fetch), ["digest", *fetch], "left_anti")
+    return refused.dropDuplicates(fetch).select(*_FEED_COLUMNS)
+
+
 def _replay_bars(spark: SparkSession, data_dir: PathLike, job: LiveSeries, deliveries: int) -> None:
     for feed in replay(read_table(spark, data_dir, "price_bars", *_FEED_COLUMNS), "fetched_at", job.out, deliveries):
         job.catch_up(feed)

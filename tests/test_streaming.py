@@ -10,8 +10,8 @@ from ebbline.sources.tables import BAR_EXTRAS, PRICES, read_bars, read_instrumen
 from ebbline.streaming.minutes import LiveMinuteBars
 from ebbline.streaming.stores import LiveBarStore, LiveImport
 from ebbline.streaming.totals import LiveRunTotals, stream_run_totals
-from ebbline.streaming.trading import LivePositions, LiveSignals
-from tests.builders import bar, day, files_under, scripted_bars, write_table
+from ebbline.streaming.trading import LivePositions, LiveSignals, stream_positions
+from tests.builders import bar, day, files_under, scripted_bars, write_table, write_tables
 from tests.compare import assert_matches_sql, stated_rows, values_of
 from tests.feeds import deliver, parts_of, run_with_a_failure
 
@@ -112,3 +112,17 @@ def test_a_fetch_split_backwards_over_batches_loses_no_signal_and_rewrites_no_ot
 def test_replaying_into_the_same_folder_again_changes_nothing(spark, awkward, out):
     for _ in range(2):
         assert_matches_sql(stream_run_totals(spark, awkward, out.path, deliveries=3), awkward, "stream_run_totals")
+
+
+def test_the_ledger_is_kept_from_entry_signals_and_recent_bars_alone(spark, tmp_path, out, monkeypatch):
+    kept, act = [], LivePositions.act
+
+    def noting(job, bars, version):
+        kept.append([index for (index,) in values_of(bars, "bar_index")])
+        act(job, bars, version)
+
+    monkeypatch.setattr(LivePositions, "act", noting)
+    tables = write_tables(tmp_path, price_bars=scripted_bars("." * 20 + "b..s" + "." * 77))
+    assert_matches_sql(stream_positions(spark, tables, out.path), tables, "stream_positions")
+    last = kept[0][-1]
+    assert last > 40 and kept[0] == [20, *range(last - 9, last + 1)]
