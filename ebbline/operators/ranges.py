@@ -6,23 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.utc import SECONDS_PER_DAY
-from ebbline.operators.joins import attach
+from ebbline.operators.joins import attach, look_up
 from ebbline.operators.series import count, in_order
 from ebbline.sources.folders import checkpoint
 
 _PERIOD_SECONDS = 32 * SECONDS_PER_DAY
+# Comparing a row with up to this many ranges costs less than shuffling it.
+_FEW_RANGES = 64
 # Each level of summary blocks is 2 ** _LEVEL_BITS times as wide as the one below.
 _LEVEL_BITS = 4
 
 
-def rows_in_ranges(rows: DataFrame, instant: str, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rows_in_ranges(
+    rows: DataFrame, instant: str, ranges: DataFrame, keys: Sequence[str], *, measure: bool = False
+) -> DataFrame:
     """Join each range [`start`, `end`) with the rows of the same keys whose `instant` lies in it.
 
     The join is on calendar periods, so a range meets only the rows of the periods that it touches.
+
+    Args:
+        measure: Whether the ranges are cheap to count. A key with few of them then has all time as one
+            period, and if the ranges prove small enough that way, `rows` are not shuffled at all.
     """
     own, first, last = (f"floor(unix_seconds({column}) / {_PERIOD_SECONDS})" for column in (instant, "start", "end"))
-    touched = ranges.filter("start < end").selectExpr("*", f"explode(sequence({first}, {last})) AS _period")
-    paired = attach(rows.selectExpr("*", f"{own} AS _period"), touched, [*keys, "_period"], "inner")
+    ranges, join = ranges.filter("start < end"), look_up if measure else attach
+    if measure:
+        crowds = checkpoint(ranges.groupBy(*keys).agg(F.expr(f"count(*) > {_FEW_RANGES} AS _is_crowded")))
+        rows, ranges = (look_up(side, crowds, keys, "inner") for side in (rows, ranges))
+        own, first, last = (f"if(_is_crowded, {period}, 0)" for period in (own, first, last))
+    touched = ranges.selectExpr("*", f"explode(sequence({first}, {last})) AS _period").drop("_is_crowded")
+    paired = join(rows.selectExpr("*", f"{own} AS _period").drop("_is_crowded"), touched, [*keys, "_period"], "inner")
     return paired.filter(f"{instant} >= start AND {instant} < end").drop("_period")
 
 

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators.bars import latest_bars
-from ebbline.operators.joins import attach, look_up
+from ebbline.operators.bars import BAR_KEY, latest_bars
+from ebbline.operators.joins import attach
 from ebbline.operators.ranges import rows_in_ranges
 from ebbline.operators.requests import resolve_requests, with_effective_lookback
 from ebbline.sources.exports import history_csv
@@ -23,6 +23,7 @@ def _save(out: Folder, taken: DataFrame, statuses: DataFrame, report_name: str)
     """Save the bars that each `config_id` takes as `history`, and the statuses as `report_name`.
 
     A request that takes no bars keeps those that it was served before, as do requests of earlier batches.
+    If the bars have a `fetched_at`, they are versions and the last-fetched counts.
     """
     history, report = history_csv(out), KeyedTable(out / report_name, "config_id")
 
@@ -33,7 +34,9 @@ def _save(out: Folder, taken: DataFrame, statuses: DataFrame, report_name: str)
             log.warning("%d requests have no data, and nothing is written for them; see %s", unserved, report.folder)
         return reported
 
-    return together(out.spark, save_report, lambda: history.upsert(taken.select(*history.columns)))[0]
+    are_versions = "fetched_at" in taken.columns
+    lines = history.newest_lines(taken, "fetched_at") if are_versions else taken.select(*history.columns)
+    return together(out.spark, save_report, lambda: history.upsert(lines))[0]
 
 
 def extract_requested_history(spark: SparkSession, data_dir: PathLike, out_dir: PathLike | None = None) -> DataFrame:
@@ -43,13 +46,12 @@ def extract_requested_history(spark: SparkSession, data_dir: PathLike, out_dir:
     """
     versions = read_bars(spark, data_dir, *BAR_EXTRAS)
     configs = read_table(spark, data_dir, "run_configs")
-    requests, bars = together(
-        spark,
-        lambda: checkpoint(resolve_requests(configs, versions)),
-        lambda: checkpoint(latest_bars(look_up(versions, configs.select("symbol"), ["symbol"], "left_semi"))),
+    requests = checkpoint(resolve_requests(configs, versions))
+    taken, instants = (
+        rows_in_ranges(bars, "ts", requests, ["symbol"], measure=True)
+        for bars in (versions, latest_bars(versions.select(*BAR_KEY)))
     )
-    taken = rows_in_ranges(bars, "ts", requests, ["symbol"])
-    sizes = taken.groupBy("config_id").agg(
+    sizes = instants.groupBy("config_id").agg(
         F.count("*").alias("bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     statuses = requests.join(sizes, "config_id", "left").selectExpr(

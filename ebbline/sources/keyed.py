@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.functions.utc import utc_date
 from ebbline.operators.joins import look_up
+from ebbline.operators.series import newest
 from ebbline.session import fixed_partitions
 from ebbline.sources.folders import Folder, checkpoint
 from ebbline.sources.saved import MARK_SUCCESS, CsvTable, SavedTable, Version
@@ -170,7 +171,19 @@ class KeyedCsvTable(KeyedTable, CsvTable):
         self.order = order
         self.shelf_size = shelf_size
 
+    def newest_lines(self, rows: DataFrame, version: str) -> DataFrame:
+        """For each key and place in its order, the row with the greatest `version`, and its `shelf`.
+
+        They are picked in the sort that the files need anyway, so a new table takes them without another shuffle.
+        """
+        place = ["shelf", *self.key, self.order]
+        in_files = self._shelved(rows.select(*self.columns, version)).repartitionByRange(*place)
+        return newest(in_files, place, version).select(*self.columns, "shelf")
+
     def _placed(self, rows: DataFrame, layout: _Layout) -> DataFrame:
+        return rows if "shelf" in rows.columns else self._shelved(rows)
+
+    def _shelved(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("shelf", F.expr(f"{self.key[0]} - pmod({self.key[0]}, {self.shelf_size})"))
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
