@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.strength import is_sound_bar
 from ebbline.functions.utc import utc_date
-from ebbline.operators.bars import period_prices
 from ebbline.operators.clustering import with_cluster
-from ebbline.sources.tables import PRICES
+from ebbline.operators.series import Series, highest, latest, lowest
 
 STRESS_MEASURES = ("range_level", "move_level")
 
@@ -15,7 +14,7 @@ STRESS_MEASURES = ("range_level", "move_level")
 _LEVEL_DECIMALS = 3
 
 
-def market_stress(bars: DataFrame, smoothing_days: int) -> DataFrame:
+def market_stress(bars: Series, smoothing_days: int) -> DataFrame:
     """For every `market_date` with a bar, how large the symbols' daily ranges and moves are; 1 is their usual size.
 
     Each symbol is measured against the median of its own ranges or moves that are not zero, so a
@@ -24,8 +23,8 @@ def market_stress(bars: DataFrame, smoothing_days: int) -> DataFrame:
     day has a level, it counts as usual. All windows run over dates, so the calendar bounds them.
     """
     is_usable = is_sound_bar() & (F.col("low") > 0)
-    usable = bars.withColumns({price: F.when(is_usable, F.col(price)) for price in PRICES})
-    days = usable.groupBy("symbol", utc_date("ts").alias("market_date")).agg(*period_prices())
+    high, low, close = (F.when(is_usable, F.col(price)) for price in ("high", "low", "close"))
+    days = bars.per_period("market_date", utc_date("ts"), high=highest(high), low=lowest(low), close=latest(close))
     history = Window.partitionBy("symbol")
     previous_close = F.expr("lag(close) IGNORE NULLS").over(history.orderBy("market_date"))
     sizes = days.select(
@@ -35,9 +34,9 @@ def market_stress(bars: DataFrame, smoothing_days: int) -> DataFrame:
         F.abs(F.log(F.col("close") / previous_close)).alias("move_level"),
     )
     usual = {name: F.median(F.nullifzero(name)).over(history) for name in STRESS_MEASURES}
-    levels = sizes.withColumns({name: F.col(name) / size for name, size in usual.items()})
-    medians = (F.median(F.round(name, _LEVEL_DECIMALS)).alias(name) for name in STRESS_MEASURES)
-    market = levels.groupBy("market_date").agg(F.count("*").alias("symbols"), *medians)
+    levels = sizes.withColumns({name: F.round(F.col(name) / size, _LEVEL_DECIMALS) for name, size in usual.items()})
+    by_date = bars.spread(levels.drop("symbol"), "market_date").groupBy("market_date")
+    market = by_date.agg(F.count("*").alias("symbols"), *(F.median(name).alias(name) for name in STRESS_MEASURES))
     recent = Window.orderBy("market_date").rowsBetween(1 - smoothing_days, Window.currentRow)
     smoothed = market.withColumns({name: F.round(F.avg(name).over(recent), 9) for name in STRESS_MEASURES})
     return smoothed.fillna(1.0, list(STRESS_MEASURES))

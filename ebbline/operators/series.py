@@ -111,6 +111,11 @@ def highest(value: Column | str) -> Fold:
     return Fold(_expression(value), F.max, F.greatest)
 
 
+def lowest(value: Column | str) -> Fold:
+    """The minimum."""
+    return Fold(_expression(value), F.min, F.least)
+
+
 def latest(value: Column | str) -> Fold:
     """The last non-null value."""
     return Fold(_expression(value), lambda column: F.last(column, True), lambda _, later: later, is_last=True)
@@ -207,6 +212,19 @@ class Series:
         """Partition rows that were made from this series, and are no more than its own, over tasks of bounded size."""
         return spread(rows, self.n_rows, *keys)
 
+    def per_period(self, name: str, period: Column, **folds: Fold) -> DataFrame:
+        """One row of aggregates per series and period, laid out so that windows by series need no further shuffle.
+
+        Chunks are folded where they lie, and only their results are shuffled. Those of a series then share
+        a task, so the periods must be few, like days.
+        """
+        by_chunk = self.rows.groupBy(*self._chunk_key, period.alias(name))
+        parts = by_chunk.agg(*(fold.of_chunk(self.order).alias(column) for column, fold in folds.items()))
+        if not self.is_cut:
+            return parts
+        merged = (replace(fold, value=F.col(column)).of_chunk(CHUNK).alias(column) for column, fold in folds.items())
+        return self.spread(parts, *self.keys).groupBy(*self.keys, name).agg(*merged)
+
     @property
     def _chunk_key(self) -> list[str]:
         return [*self.keys, CHUNK] if self.is_cut else list(self.keys)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.utc import utc_date
-from ebbline.operators.bars import bars_by_symbol
+from ebbline.operators.bars import bar_series
 from ebbline.operators.clustering import with_cluster
 from ebbline.operators.joins import attach
 from ebbline.operators.performance import YEARLY_FIGURES, trade_statistics
@@ -79,7 +79,7 @@ def symbol_clusters(
 
 def market_regimes(spark: SparkSession, data_dir: PathLike, *, smoothing_days: int = 5) -> DataFrame:
     """Label each market day 'calm' or 'stressed' by how large all symbols' recent ranges and moves are."""
-    return with_regime(market_stress(bars_by_symbol(read_bars(spark, data_dir)), smoothing_days))
+    return with_regime(market_stress(bar_series(read_bars(spark, data_dir)), smoothing_days))
 
 
 def market_regime_performance(spark: SparkSession, data_dir: PathLike, *, rule: Rule = DEFAULT_RULE) -> DataFrame:
