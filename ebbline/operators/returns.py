@@ -7,7 +7,7 @@ from ebbline.functions.utc import utc_date
 from ebbline.operators.bars import ACTION_FACTOR
 from ebbline.operators.holdings import with_holdings
 from ebbline.operators.instruments import with_instrument
-from ebbline.operators.series import following, previous, product
+from ebbline.operators.series import following, latest, previous, product
 from ebbline.operators.signals import next_bar, signal_series, tradable_series
 from ebbline.settings import Rule
 
@@ -73,10 +73,11 @@ def daily_exposures(bars: DataFrame, instruments: DataFrame, rule: Rule) -> Data
     """
     signals = signal_series(bars, rule, **next_bar(), previous_close=previous("close"))
     valued = signals.after(factor=product(ACTION_FACTOR)).transform(with_instrument, instruments, "point_value")
-    by_date = with_holdings(valued, rule).rows.groupBy("symbol", utc_date("ts").alias("date"))
-    days = by_date.agg(
-        F.expr("max_by(zeroifnull(positions * mark * point_value), ts) AS exposure"),
-        F.expr("max_by(close * coalesce(factor, 1), if(close * coalesce(factor, 1) > 0, ts, NULL)) AS close"),
+    days = with_holdings(valued, rule).per_period(
+        "date",
+        utc_date("ts"),
+        exposure=latest("zeroifnull(positions * mark * point_value)"),
+        close=latest("if(close * coalesce(factor, 1) > 0, close * coalesce(factor, 1), NULL)"),
     )
     earlier = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     change = F.zeroifnull(F.col("close") / F.last("close", True).over(earlier) - 1)

@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.operators.chunks import spread
 from ebbline.sources.folders import checkpoint
 
 _TILE_SYMBOLS = 1_024
@@ -38,9 +39,10 @@ def value_at_risk(holdings: DataFrame, window: int, tail: int, tile_symbols: int
     by_date = Window.orderBy("date")
     numbers = {"day": F.row_number().over(by_date) - 1, "is_last": F.lead("date").over(by_date).isNull()}
     calendar = checkpoint(holdings.select("date").distinct().withColumns(numbers))
-    n_buckets = math.ceil(holdings.agg(F.approx_count_distinct("symbol")).first()[0] / tile_symbols) or 1
+    n_rows, n_symbols = holdings.agg(F.count("*"), F.approx_count_distinct("symbol")).first()
+    n_buckets = math.ceil(n_symbols / tile_symbols) or 1
 
-    parts = _replay_tiles(holdings.join(F.broadcast(calendar), "date"), window, n_buckets)
+    parts = _replay_tiles(holdings.join(F.broadcast(calendar), "date"), n_rows, window, n_buckets)
     days = (
         parts.repartition("day")
         .select("day", F.posexplode("results").alias("scenario", "result"))
@@ -66,7 +68,7 @@ def value_at_risk(holdings: DataFrame, window: int, tail: int, tile_symbols: int
     )
 
 
-def _replay_tiles(holdings: DataFrame, window: int, n_buckets: int) -> DataFrame:
+def _replay_tiles(holdings: DataFrame, n_rows: int, window: int, n_buckets: int) -> DataFrame:
     """Per bucket and `day` with holdings, the `results` of the window's days and of the next, then the exposure."""
     length = _WINDOWS_PER_TILE * window
 
@@ -95,13 +97,14 @@ def _replay_tiles(holdings: DataFrame, window: int, n_buckets: int) -> DataFrame
     until = F.coalesce(F.lead("day").over(Window.partitionBy("symbol").orderBy("day")), F.col("day") + 1)
     reached = f"sequence((day - 1) DIV {length}, (greatest(day + {window}, until) - 1) DIV {length})"
     holds = f"exposure != 0 AND block BETWEEN day DIV {length} AND (until - 1) DIV {length}"
-    return (
-        holdings.withColumn("until", until)
+    histories = (
+        spread(holdings, n_rows, "symbol")
+        .withColumn("until", until)
         .withColumn("block", F.expr(f"explode({reached})"))
         .groupBy("symbol", "block")
         .agg(F.expr("collect_list(struct(day, until, exposure, change)) AS history"), F.expr(f"any({holds}) AS holds"))
         .filter("holds")
         .withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(n_buckets)))
-        .groupBy("block", "bucket")
-        .applyInArrow(multiply, "day long, results array<double>")
     )
+    tiles = spread(histories, n_rows, "block", "bucket").groupBy("block", "bucket")
+    return tiles.applyInArrow(multiply, "day long, results array<double>")

@@ -5,7 +5,10 @@ import pytest
 from ebbline.operators.bars import bar_series
 from ebbline.operators.chunks import MIN_ROWS_SETTING, TASK_ROWS_SETTING
 from ebbline.operators.regimes import market_stress
+from ebbline.operators.returns import daily_exposures
+from ebbline.plans.portfolio import portfolio_value_at_risk
 from ebbline.session import session_settings
+from ebbline.settings import DEFAULT_RULE
 from ebbline.sources.tables import read_bars, read_instruments
 from tests.builders import bar, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -30,3 +33,14 @@ def test_market_regimes(spark, tables):
         stress = market_stress(bar_series(read_bars(spark, tables)), 5)
         assert shuffles(stress, "symbol") == [6, 6] and shuffles(stress, "market_date") == [6]
     assert_same_rows(rows_of(stress), rows_of(market_stress(bar_series(read_bars(spark, tables)), 5)))
+
+
+def test_portfolio_value_at_risk(spark, tables):
+    bars = read_bars(spark, tables, "dividends", "stock_splits")
+    with session_settings(spark, SMALL_TASKS):
+        assert shuffles(daily_exposures(bars, read_instruments(spark, tables), DEFAULT_RULE), "symbol") == [6, 6]
+    # The later steps work on 900 daily rows.
+    with session_settings(spark, {**SMALL_TASKS, TASK_ROWS_SETTING: "150"}):
+        risk = portfolio_value_at_risk(spark, tables)
+        assert shuffles(risk, "symbol") == shuffles(risk, "block") == [6]
+    assert_matches_sql(risk, tables, "portfolio_value_at_risk")
