@@ -4,6 +4,7 @@ import pytest
 
 from ebbline.operators.bars import bar_series
 from ebbline.operators.chunks import MIN_ROWS_SETTING, TASK_ROWS_SETTING
+from ebbline.operators.correlation import correlation_links, daily_returns
 from ebbline.operators.regimes import market_stress
 from ebbline.operators.returns import daily_exposures
 from ebbline.plans.portfolio import portfolio_value_at_risk
@@ -44,3 +45,12 @@ def test_portfolio_value_at_risk(spark, tables):
         risk = portfolio_value_at_risk(spark, tables)
         assert shuffles(risk, "symbol") == shuffles(risk, "block") == [6]
     assert_matches_sql(risk, tables, "portfolio_value_at_risk")
+
+
+def test_correlated_symbols(spark, tables):
+    with session_settings(spark, SMALL_TASKS):
+        returns = daily_returns(bar_series(read_bars(spark, tables)))
+        assert shuffles(returns, "symbol") == [6, 6]
+    links = correlation_links(returns, 0.9, 60, block_size=1)
+    assert links.rdd.getNumPartitions() == 6
+    assert [sorted(link) for link in links.collect()] == [["B", "C"]]
