@@ -8,6 +8,7 @@ from ebbline.operators.correlation import correlation_links, daily_returns
 from ebbline.operators.regimes import market_stress
 from ebbline.operators.returns import daily_exposures
 from ebbline.plans.portfolio import portfolio_value_at_risk
+from ebbline.plans.research import signal_breadth
 from ebbline.session import session_settings
 from ebbline.settings import DEFAULT_RULE
 from ebbline.sources.tables import read_bars, read_instruments
@@ -54,3 +55,10 @@ def test_correlated_symbols(spark, tables):
     links = correlation_links(returns, 0.9, 60, block_size=1)
     assert links.rdd.getNumPartitions() == 6
     assert [sorted(link) for link in links.collect()] == [["B", "C"]]
+
+
+def test_signal_breadth(spark, tables):
+    with session_settings(spark, SMALL_TASKS):
+        breadth = signal_breadth(spark, tables)
+        assert shuffles(breadth, "symbol") == [6, 6]
+    assert_matches_sql(breadth, tables, "signal_breadth")
