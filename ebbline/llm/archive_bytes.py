@@ -2,13 +2,14 @@
 
 import io
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import BinaryIO
 
 from pyarrow.fs import FileSystem
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
+_SEARCH_BYTES = 1 << 12
 _READ_BYTES = 1 << 16
 _PIECE_BYTES = 1 << 20
 _WINDOW_BYTES = 16 << 20
@@ -28,25 +29,24 @@ class ArchiveBytes:
 
     def read(self, start: int, size: int) -> bytes:
         """So many bytes from an offset, or fewer at the end."""
-        if start >= self._length:
+        end = start + size
+        if not size or start >= self._length or not self._hold(start, end):
             return b""
-        if start < self._base:
-            self._rewind()
-        while self._base + len(self._window) < start + size and self._extend(start):
-            pass
-        return bytes(self._window[start - self._base : start - self._base + size])
+        first = bisect_right(self._starts, start) - 1
+        base = self._starts[first]
+        if end <= self._starts[first + 1]:
+            return self._held[first][start - base : end - base]
+        span = slice(first, bisect_left(self._starts, end))
+        pieces = zip(self._starts[span], self._held[span])
+        return b"".join(piece[max(0, start - base) : end - base] for base, piece in pieces)
 
     def find(self, marker: bytes, start: int, end: float = float("inf")) -> int | None:
         """The offset of the first marker that lies wholly from `start` up to `end`."""
-        if start < self._base:
-            self._rewind()
-        while True:
-            reached = min(self._base + len(self._window), end)
-            if (found := self._window.find(marker, start - self._base, max(0, reached - self._base))) >= 0:
-                return self._base + found
-            start = max(start, reached - len(marker))
-            if reached == end or not self._extend(start):
-                return None
+        while start + len(marker) <= end and self._hold(start, start + 1):
+            if (found := self.read(start, min(_SEARCH_BYTES + len(marker), end - start)).find(marker)) >= 0:
+                return start + found
+            start += _SEARCH_BYTES
+        return None
 
     def breaks_within(self, start: int, end: int) -> bool:
         """Whether bytes are missing after `start` and before `end`."""
@@ -54,20 +54,32 @@ class ArchiveBytes:
         return place < len(self.breaks) and self.breaks[place] < end
 
     def _rewind(self) -> None:
-        self._pieces, self._window, self._base = _unzipped(self._uri), bytearray(), 0
+        # Pieces are kept apart, as one sliding buffer would be copied whole again and again.
+        # `_starts` has the offset of each held piece, and then where the last one ends.
+        self._pieces, self._held, self._starts = _unzipped(self._uri), [], [0]
         self.breaks: list[int] = []
 
+    def _hold(self, start: int, end: int) -> bool:
+        """Have the bytes from `start` up to `end` at hand, as far as the file goes; false if it ends before them."""
+        if start < self._starts[0]:
+            self._rewind()
+        while self._starts[-1] < end and self._extend(start):
+            pass
+        return start < self._starts[-1]
+
     def _extend(self, needed_from: int) -> bool:
-        spare = min(len(self._window) - _WINDOW_BYTES, needed_from - self._base)
+        reached = self._starts[-1]
+        spare = bisect_right(self._starts, min(reached - _WINDOW_BYTES, needed_from)) - 1
         if spare > 0:
-            del self._window[:spare]
-            self._base += spare
+            del self._held[:spare], self._starts[:spare]
         for piece in self._pieces:
-            if piece is not None:
-                self._window += piece
+            if piece is None:
+                self.breaks.append(reached)
+            elif piece:
+                self._held.append(piece)
+                self._starts.append(reached + len(piece))
                 return True
-            self.breaks.append(self._base + len(self._window))
-        self._length = self._base + len(self._window)
+        self._length = reached
         return False
 
 

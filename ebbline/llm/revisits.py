@@ -18,7 +18,7 @@ from ebbline.operators.series import highest, in_order
 # What a 304 answer may update (RFC 9110, section 15.4.5). Nothing here describes the stored bytes.
 UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
-_URL = r"^<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#@]*@)?([^/?#>]+)/?([^?#>]*)\??([^#>]*)"
+_URL_PARTS = (r"^<?([A-Za-z][A-Za-z0-9+.-]*)://", r"(?:[^/?#@]*+@)?([^/?#>]+)", r"/?([^?#>]*)", r"\??([^#>]*)")
 _DEFAULT_PORT = r"^(?:(http:.*):80|(https:.*):443)$"
 _TRACKING_PARAMETER = r"^(?i)(utm_\w+|fbclid|gclid)(=|$)"
 
@@ -30,7 +30,7 @@ def canonical_url(url: Column | str) -> Column:
     The fragment and tracking parameters are dropped, and the other parameters sorted.
     """
     text = F.trim(url)
-    scheme, host, path, query = (F.regexp_extract(text, _URL, group) for group in range(1, 5))
+    scheme, host, path, query = (F.regexp_extract(text, "".join(_URL_PARTS[:part]), part) for part in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), F.nullif(host, F.lit("")))), _DEFAULT_PORT, "$1$2")
     site = F.regexp_replace(origin, r"^https?://(www\.)?", "")
     kept = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
@@ -118,7 +118,7 @@ def _outcome() -> Column:
         F.expr("refers_to_date = latest.captured_at"),
     )
     verdict = F.get(F.lit(["mismatch", "resolved"]), agree.cast("int"))
-    return F.when(F.col("latest").isNull(), "no_response").otherwise(F.coalesce(verdict, F.lit("unverified")))
+    return F.coalesce(verdict, F.when(F.col("latest").isNull(), "no_response").otherwise("unverified"))
 
 
 def _merged(kept: Column, fresh: Column) -> Column:

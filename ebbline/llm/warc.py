@@ -6,10 +6,12 @@ task that reads the file, and no payload is ever shuffled.
 """
 
 import re
-from collections.abc import Generator, Iterator
+from collections.abc import Generator, Iterator, Sequence
 from itertools import batched, chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,7 +31,6 @@ _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", re
 _STATUS = re.compile(rb"HTTP/\S+ (\d{3})")
 _STATUS_BYTES = 32
 _FOLD = re.compile(rb"\r\n[ \t]+")
-_FIELD = re.compile(r"\r\n([^:\r]*):[ \t]*([^\r]*[^\r \t])")
 _MAX_HEAD_BYTES = 1 << 20
 _STRETCH_BYTES = 1 << 17
 _BATCH_RECORDS = 2048
@@ -80,9 +81,9 @@ def read_warc(spark: SparkSession, path: PathLike) -> DataFrame:
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uris = chain.from_iterable(batch["file_path"].to_pylist() for batch in batches)
-        for rows in batched(((uri, *row) for uri in uris for row in _records(ArchiveBytes(uri))), _BATCH_RECORDS):
-            yield pa.record_batch(list(zip(*rows)), schema=_RECORD)
+        for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+            for records in batched(_records(ArchiveBytes(uri)), _BATCH_RECORDS):
+                yield _parsed(uri, records)
 
     listed = spark.read.format("binaryFile").load(str(path)).select("_metadata.file_path")
     place = F.expr("if(damage IS NULL, struct(file, start, size), NULL)")
@@ -116,8 +117,7 @@ def with_payloads(rows: DataFrame) -> DataFrame:
 
 def header(head: Column | str, name: str) -> Column:
     """The value of a head's first field with a name, in any case; null if there is none or it is empty."""
-    value = F.regexp_extract(head, rf"\r\n(?i:{re.escape(name)}):[ \t]*([^\r]*[^\r \t])", 1)
-    return F.nullif(value, F.lit(""))
+    return F.get(F.regexp_extract_all(head, F.lit(rf"\r\n(?i:{re.escape(name)}):[ \t]*([^\r]*[^\r \t])")), 0)
 
 
 def headers(head: Column | str) -> Column:
@@ -130,11 +130,46 @@ def headers(head: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(head, F.lit(r"\r\n([^:\r]*:[^\r]*)")), field)
 
 
+def _parsed(uri: str, records: Sequence[tuple]) -> pa.RecordBatch:
+    """Some records of a file as the columns of `_RECORD`. Their heads are decoded and split all at once."""
+    offsets, damages, warc_heads, statuses, http_heads, starts, sizes = zip(*records)
+    texts = _texts(warc_heads)
+    http = pa.array(statuses, pa.binary()).cast(pa.int32()), _texts(http_heads)
+    columns = [pa.repeat(uri, len(records)), offsets, damages, texts, *_fields(texts), *http, starts, sizes]
+    return pa.record_batch(columns, schema=_RECORD)
+
+
+def _texts(heads: Sequence[bytes | None]) -> pa.Array:
+    """Heads as text, without their blank lines. A line that starts with white space continues the one before it."""
+    joined = b"".join(filter(None, heads))
+    if _FOLD.search(joined):
+        heads = [head and _FOLD.sub(b" ", head) for head in heads]
+    if not joined.isascii():
+        heads = [head and head.decode(errors="replace").encode() for head in heads]
+    return pc.ascii_rtrim(pa.array(heads, pa.binary()).cast(pa.utf8()), "\r\n")
+
+
+def _fields(heads: pa.Array) -> Iterator[pa.Array]:
+    """For each of `_FIELD_COLUMNS`, every head's first value of that name that is not empty."""
+    lines = pc.split_pattern(heads, "\r")
+    halves = pc.split_pattern(lines.flatten(), ":", max_splits=1)
+    has_colon = as_numpy(halves.value_lengths()) == 2
+    owners, places = as_numpy(lines.value_parent_indices())[has_colon], as_numpy(halves.offsets)[:-1][has_colon]
+    names, values = pc.ascii_lower(halves.values.take(places)), pc.ascii_trim(halves.values.take(places + 1), " \t")
+    columns = as_numpy(pc.index_in(names, pa.array(f"\n{name}" for name in _FIELD_COLUMNS)).fill_null(-1))
+    is_given = as_numpy(pc.binary_length(values)) > 0
+    for column in range(len(_FIELD_COLUMNS)):
+        found = np.flatnonzero(is_given & (columns == column))
+        first = np.full(len(heads), len(values))
+        np.minimum.at(first, owners[found], found)
+        yield values.take(pa.array(first, mask=first == len(values)))
+
+
 def _records(archive: ArchiveBytes) -> Iterator[tuple]:
-    """The columns of `_RECORD` but the file."""
+    """Per record: offset, damage, the bytes of its head, status and HTTP head, and its payload's start and size."""
 
     def damaged(offset: int, damage: str) -> tuple:
-        return offset, damage, *[None] * (len(_RECORD) - _RECORD.get_field_index("warc_head"))
+        return offset, damage, None, None, None, None, None
 
     offset, is_reported = 0, False
     while True:
@@ -178,10 +213,8 @@ def _sound_records(archive: ArchiveBytes, offset: int) -> Generator[tuple, None,
 
 
 def _record(start: int, head: bytes, status: re.Match | None, http_head: bytes, end: int) -> tuple:
-    text, payload = _text(head), start + len(head) + len(http_head)
-    fields = {name.lower(): value for name, value in reversed(_FIELD.findall(text))}
-    http = (int(status[1]), _text(http_head)) if status else (None, None)
-    return start, None, text, *map(fields.get, _FIELD_COLUMNS), *http, payload, end - payload
+    payload = start + len(head) + len(http_head)
+    return start, None, head, status and status[1], status and http_head, payload, end - payload
 
 
 def _stated_length(head: bytes) -> int | None:
@@ -209,8 +242,3 @@ def _is_block(archive: ArchiveBytes, start: int, end: int) -> bool:
         return False
     is_followed = after == _BLANK_LINE or _RECORD_START.match(after, len(_BLANK_LINE))
     return bool(is_followed) or _next_start(archive, start, end) is None
-
-
-def _text(head: bytes) -> str:
-    """A line that starts with white space continues the one before it."""
-    return _FOLD.sub(b" ", head).rstrip(b"\r\n").decode(errors="replace")

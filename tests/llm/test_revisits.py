@@ -2,11 +2,12 @@
 
 import gzip
 import random
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
 
-from ebbline.llm.archive_bytes import ArchiveBytes
+from ebbline.llm.archive_bytes import _WINDOW_BYTES, ArchiveBytes
 from ebbline.llm.jobs import resolved_revisits
 from ebbline.llm.revisits import canonical_url, resolve_revisits
 from ebbline.llm.warc import _records, header, headers, read_warc, with_payloads
@@ -136,6 +137,44 @@ def test_field_columns_hold_the_first_value_of_their_name_in_any_case(spark, tmp
     assert read_warc(spark, tmp_path).select(*columns).first() == ("metadata", None, None, "a b", *["first one"] * 2)
 
 
+def test_odd_heads_do_not_disturb_their_neighbours(spark, tmp_path):
+    # Deliberately corrupted fields among sound ones.
+    cases = {
+        b"WARC-Refers-To: a:b": "a:b",
+        b"WARC-Refers-To: \xff\xc3\xa9": "\ufffdé",
+        b"WARC-Refers-To:\r\n\tfolded": "folded",
+        b"WARC-Refers-To: up to\rhere": "up to",
+        b"Other: x\rWARC-Refers-To: no line": None,
+        b"WARC-Refers-To": None,
+        b"WARC-Refers-To : spaced": None,
+    }
+    records = (b"WARC/1.1\r\n%s\r\nContent-Length: 0\r\n\r\n" % field for field in cases)
+    (tmp_path / "file.warc").write_bytes(archive(*records))
+    assert [row.refers_to for row in read_warc(spark, tmp_path).orderBy("offset").collect()] == list(cases.values())
+
+
+def test_passing_through_a_file_does_not_copy_the_held_bytes(tmp_path):
+    size, step = 4 * _WINDOW_BYTES, 1 << 16
+    (tmp_path / "file.gz").write_bytes(gzip.compress(bytes(size), 1))
+    file = ArchiveBytes((tmp_path / "file.gz").as_uri())
+    tracemalloc.start()
+    try:
+        assert sum(len(file.read(start, step)) for start in range(0, size, step)) == size
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * _WINDOW_BYTES
+
+
+def test_damage_after_a_record_too_long_to_hold_is_reported(tmp_path, monkeypatch):
+    for name, size in (("_WINDOW_BYTES", 100), ("_PIECE_BYTES", 30)):
+        monkeypatch.setattr(f"ebbline.llm.archive_bytes.{name}", size)
+    (sound,) = members(response("long", "http://a.test/", 1, body=bytes(50_000)))
+    # Deliberately corrupted: a second member is cut short.
+    (tmp_path / "file.gz").write_bytes(sound + sound[:5])
+    assert [damage for _, damage, *_ in _records(ArchiveBytes((tmp_path / "file.gz").as_uri()))] == [None, "bad_gzip"]
+
+
 def test_a_file_is_read_again_for_bytes_that_are_no_longer_held(tmp_path, monkeypatch):
     for name, size in (("_WINDOW_BYTES", 100), ("_PIECE_BYTES", 30), ("_READ_BYTES", 7)):
         monkeypatch.setattr(f"ebbline.llm.archive_bytes.{name}", size)
